@@ -50,10 +50,24 @@ def flag_or_false(cell: Column | str) -> Column:
     return F.coalesce(F.lower(cell).isin("true", "1"), F.lit(False))
 
 
+def _grouped_digits(size: Column, places: int) -> Column:
+    """``format_number`` for a double that is not negative, corrected where it ignores the true binary value.
+
+    That is at half of the last place, and for large values, which are therefore rebuilt as exact decimals.
+    """
+    half = float(f"5e-{places + 1}")
+    exact = (size / 16).cast("long").cast("decimal(19,0)") * 16 + (size % 16).cast("decimal(15,13)")
+    return (
+        F.when(size == half, f"{half:.{places}f}")
+        .when(size.between(1e12, 1e20), F.format_number(exact, places))
+        .otherwise(F.format_number(size, places))
+    )
+
+
 def format_metric(value: Column | str, places: int, *, grouped: bool = False, signed: bool = False) -> Column:
     """Fixed-point text of the nearest double, half to even, with optional thousands commas and plus sign."""
     value = as_column(value).cast("double")
-    digits = F.format_number(F.abs(value), places)
+    digits = _grouped_digits(F.abs(value), places)
     if not grouped:
         digits = F.replace(digits, F.lit(","), F.lit(""))
     return F.concat(F.when(value < 0, "-").otherwise("+" if signed else ""), digits)

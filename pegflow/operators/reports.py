@@ -43,8 +43,9 @@ def prior_rows(*keys: str) -> WindowSpec:
 
 
 def filter_date_range(daily: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """Rows dated ``start`` through ``end``; either end may be open."""
-    return daily.where(F.col("block_date").between(start or date.min, end or date.max))
+    """Rows dated ``start`` through ``end``. Either end may be open; rows without a date are never in range."""
+    day = F.col("block_date")
+    return daily.where(day.between(start or day, end or day))
 
 
 def filter_assets(mart: DataFrame, symbols: Collection[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pegflow.functions.amounts import AMOUNT, exact_difference, magnitude, or_zero, total
 from pegflow.operators.ranking import numbered, top_rows
+from pegflow.operators.reshape import stack
 from pegflow.sources.schemas import WALLETS_KEY
 
 EXPORTED_WALLETS = 100
@@ -92,13 +93,18 @@ def wallet_rankings(wallets: DataFrame, k: int = 25) -> DataFrame:
     return ranked.select(*choices, *_RANKED_COLUMNS).fillna(0)
 
 
+def count_wallet_types(wallets: DataFrame) -> DataFrame:
+    """Distinct contracts and ordinary accounts; a wallet active in several assets counts once."""
+    by_type = wallets.groupBy(wallet_type().alias("wallet_type"))
+    return by_type.agg(F.count_distinct("wallet_address").alias("wallet_count"))
+
+
 def wallet_type_mix(wallets: DataFrame) -> DataFrame:
-    """Distinct contracts and ordinary accounts, among all rows and among the exported ones."""
-    scopes = wallets.withColumn("wallet_scope", F.lit("all")).unionByName(
-        export_wallets(wallets).withColumn("wallet_scope", F.lit("exported"))
+    """The wallet types among all rows, and among the exported ones."""
+    return stack(
+        count_wallet_types(rows).select(F.lit(scope).alias("wallet_scope"), "*")
+        for scope, rows in {"all": wallets, "exported": export_wallets(wallets)}.items()
     )
-    by_type = scopes.groupBy("wallet_scope", wallet_type().alias("wallet_type"))
-    return by_type.agg(F.count_distinct("wallet_address").alias("wallet_count"))
 
 
 def unlabeled_review_queue(wallets: DataFrame, labels: DataFrame, k: int = 100) -> DataFrame:
