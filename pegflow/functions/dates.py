@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+# The most consecutive days that the bits of one long can tell apart.
+SHORT_SPAN_DAYS = 64
 
 
 def period_number(timestamp: Column | str, seconds: int) -> Column:
@@ -23,11 +25,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(period_number(timestamp, SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(timestamp: Column | str) -> Column:
-    """The instant at which the timestamp's UTC hour begins."""
-    return F.timestamp_seconds(period_number(timestamp, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday of the date's week."""
     return F.trunc(day, "week")
@@ -37,6 +34,18 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def distinct_days(day: Column | str, short_span: bool = False) -> Column:
+    """Aggregate: the exact number of distinct dates.
+
+    Beside another distinct count, ``count_distinct`` makes Spark triple the rows before it shuffles them. If
+    all dates are known to lie within a ``short_span``, setting one bit per day avoids that.
+    """
+    if not short_span:
+        return F.count_distinct(day)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.unix_date(day), SHORT_SPAN_DAYS))
+    return F.bit_count(F.bit_or(bit)).cast("long")
+
+
 def dates_between(first: Column | date, last: Column | date) -> Column:
     """An array of the dates from ``first`` through ``last``, null if there is none."""
     first, last = F.unix_date(F.lit(first)), F.unix_date(F.lit(last))

@@ -19,15 +19,16 @@ def csv_lines(text: Column | str) -> Column:
 
 
 def csv_cells(line: Column | str) -> Column:
-    """The cells of a line, however many there are, with double-quoting undone."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner).otherwise(cell)
-
+    """The cells of a line, however many there are, with their quotes still on."""
     line = as_column(line)
     cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED_CELL}|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(cells, unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), cells).otherwise(F.split(line, ","))
+
+
+def unquote(cell: Column) -> Column:
+    """The text of a cell, with double-quoting undone."""
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED_CELL}\z"), inner).otherwise(cell)
 
 
 def number_or_zero(cell: Column | str, data_type: DataType = DoubleType()) -> Column:

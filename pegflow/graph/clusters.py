@@ -10,23 +10,37 @@ from pegflow.graph.links import mutual_links
 from pegflow.operators.skew import salted_join
 from pegflow.sources.scratch import Saved
 
+POINTER_JUMPS = 3
 
-def _ticket(node: str, draw: int) -> Column:
-    return F.xxhash64(node, F.lit(draw))
+
+def _elect_leaders(links: Saved, draw: int) -> Saved:
+    """Each node points at whichever of itself and its neighbours draws the lowest ticket.
+
+    Its leader lies a few such pointers on, which is nearly always at a node that beats all its neighbours.
+    """
+
+    def ticket(node: str) -> Column:
+        return F.xxhash64(node, F.lit(draw))
+
+    lowest = links.rows.groupBy("wallet").agg(F.min_by("other", ticket("other")).alias("other"))
+    choice = F.when(ticket("other") < ticket("wallet"), F.col("other")).otherwise(F.col("wallet"))
+    pointers = Saved(lowest.select("wallet", choice.alias("leader")))
+    leaders = pointers.rows
+    for _ in range(POINTER_JUMPS):
+        onward = salted_join(leaders, pointers.rows.toDF("leader", "next"), ["leader"], at_most=pointers.count)
+        leaders = onward.select("wallet", F.col("next").alias("leader"))
+    return pointers.advance(leaders)
 
 
 def connected_components(mutual: DataFrame) -> DataFrame:
     """Each ``wallet`` of the mutual links with the ``group_id`` and ``group_size`` of its component.
 
-    On each level every node joins whichever of itself and its neighbours draws the lowest ticket. That removes
-    a constant share of the nodes whatever the graph's shape, so even a long chain takes few levels.
+    Merging nodes into randomly elected leaders removes a constant share of them whatever the graph's shape, so
+    even a long chain takes few levels, and each level is smaller than the last.
     """
     links, levels = Saved(mutual), []
     while links.count or not levels:
-        draw = len(levels)
-        lowest = links.rows.groupBy("wallet").agg(F.min_by("other", _ticket("other", draw)).alias("other"))
-        leader = F.when(_ticket("other", draw) < _ticket("wallet", draw), F.col("other")).otherwise(F.col("wallet"))
-        levels.append(Saved(lowest.select("wallet", leader.alias("leader"))))
+        levels.append(_elect_leaders(links, draw=len(levels)))
         links = links.advance(contract(links, levels[-1]).where("wallet != other"))
     links.discard()
     return final_groups(levels)

@@ -7,13 +7,15 @@ therefore does not pull the whole network into one community, as it does under l
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pegflow.functions.amounts import safe_ratio, total
+from pegflow.functions.amounts import or_zero, safe_ratio, total
 from pegflow.graph.contraction import contract, final_groups
 from pegflow.graph.links import Links, mutual_links
+from pegflow.operators.ranking import rank_every_row
 from pegflow.operators.reshape import stack
 from pegflow.operators.skew import salted_join
 from pegflow.sources.scratch import Saved
@@ -22,8 +24,8 @@ log = logging.getLogger(__name__)
 
 PASSES_PER_LEVEL = 5
 # If all nodes moved at once, neighbours would swap places for ever. This many in a hundred may move in a pass.
-MOVING_PERCENT = 70
-MIN_MODULARITY_GAIN = 0.002
+MOVING_PERCENT = 50
+MIN_MODULARITY_GAIN = 0.01
 
 
 def _nodes(links: Saved) -> tuple[Saved, float]:
@@ -31,12 +33,11 @@ def _nodes(links: Saved) -> tuple[Saved, float]:
     nodes = links.rows.groupBy("wallet").agg(
         F.sum("weight").alias("strength"), total("weight", F.col("wallet") == F.col("other")).alias("inside")
     )
-    saved = Saved(
-        nodes.withColumn("leader", F.col("wallet")),
-        weight=F.sum("strength"),
-        modularity=safe_ratio(F.sum("inside") - safe_ratio(F.sum(F.pow("strength", 2)), F.sum("strength")), F.sum("strength")),
-    )
-    return saved, saved.stats["modularity"] or 0.0
+    weight = F.sum("strength")
+    expected_inside = safe_ratio(F.sum(F.pow("strength", 2)), weight)
+    modularity = or_zero(safe_ratio(F.sum("inside") - expected_inside, weight))
+    saved = Saved(nodes.withColumn("leader", F.col("wallet")), weight=weight, modularity=modularity)
+    return saved, saved.stats["modularity"]
 
 
 def _move_nodes(ties: Links, members: Saved, total_weight: int, seed: str) -> DataFrame:
@@ -81,45 +82,47 @@ def _settle(links: Saved, nodes: Saved, depth: int) -> Saved:
     return members
 
 
-def detect_communities(mutual: DataFrame) -> DataFrame:
+def detect_communities(mutual: Saved) -> DataFrame:
     """Each ``wallet`` of the weighted mutual links with the ``group_id`` and ``group_size`` of its community."""
-    links = Saved(mutual)
+    # The first level only trades addresses for small numbers, in an order that no partitioning can change.
+    ranked = rank_every_row(mutual.rows.select("wallet").distinct(), ["wallet"])
+    levels = [Saved(ranked.select("wallet", F.col("rank_no").alias("leader")))]
+    links = Saved(contract(mutual, levels[0]))
     nodes, modularity = _nodes(links)
-    levels = []
-    while True:
+    gain = math.inf
+    while gain >= MIN_MODULARITY_GAIN:
         level = _settle(links, nodes, len(levels))
         links = links.advance(contract(links, level))
         nodes, reached = _nodes(links)
-        gained = reached - modularity
-        if gained > 0 or not levels:
+        if (gain := reached - modularity) > 0:
             levels.append(level)
             modularity = reached
         else:
             level.discard()
-        if gained < MIN_MODULARITY_GAIN:
-            break
     links.discard()
     nodes.discard()
-    log.info("Communities reached a modularity of %.3f in %d levels", modularity, len(levels))
+    log.info("Communities reached a modularity of %.3f", modularity)
     return final_groups(levels)
 
 
 def wallet_communities(payments: DataFrame) -> DataFrame:
     """Every paying or paid wallet's community, and the share of its payments that stay inside it."""
-    with Links(mutual_links(payments)) as links:
-        members = Saved(detect_communities(links.rows))
-        inside = (
-            links.follow(members.rows.drop("group_size"))
-            .groupBy(F.col("other").alias("wallet"), "group_id")
-            .agg(F.sum("weight").alias("inside"))
-        )
-        overall = links.rows.groupBy("wallet").agg(F.sum("weight").alias("payment_count"))
-        described = members.rows.join(inside, ["wallet", "group_id"], "left").fillna(0).join(overall, "wallet")
-        result = described.select(
+    links = Saved(mutual_links(payments))
+    members = Saved(detect_communities(links)).rows
+    by_community = (
+        salted_join(links.rows, members.drop("group_size"), ["wallet"], at_most=links.count)
+        .groupBy(F.col("other").alias("wallet"), "group_id")
+        .agg(F.sum("weight").alias("inside"))
+    )
+    overall = links.rows.groupBy("wallet").agg(F.sum("weight").alias("payment_count"))
+    return (
+        members.join(by_community, ["wallet", "group_id"], "left")
+        .join(overall, "wallet")
+        .select(
             F.col("wallet").alias("wallet_address"),
             F.col("group_id").alias("community_id"),
             F.col("group_size").alias("community_size"),
             "payment_count",
-            safe_ratio("inside", "payment_count").alias("inside_share"),
+            safe_ratio(or_zero("inside"), "payment_count").alias("inside_share"),
         )
-        return members.advance(result).rows
+    )

@@ -18,8 +18,8 @@ def wallet_core(payments: DataFrame, k: int = 3) -> DataFrame:
     """
     weak = F.col("core_degree") < k
     with Links(mutual_links(payments).drop("weight")) as links:
-        degrees = links.rows.groupBy("wallet").agg(F.count("*").alias("core_degree"), F.count("*").alias("total_degree"))
-        members = Saved(degrees, weak=F.count_if(weak))
+        degrees = links.rows.groupBy("wallet").agg(F.count("*").alias("core_degree"))
+        members = Saved(degrees.withColumn("total_degree", F.col("core_degree")), weak=F.count_if(weak))
         while members.stats["weak"]:
             cut = links.follow(members.rows.where(weak).select("wallet"))
             losses = cut.select(F.col("other").alias("wallet"), F.lit(-1).alias("core_degree"))

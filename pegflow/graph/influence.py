@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,27 +29,44 @@ def _step(links: Links, scores: DataFrame, damping: float) -> DataFrame:
     )
 
 
+def _numbered_shares(payments: DataFrame) -> tuple[Saved, Links]:
+    """The wallets with a ``number`` each, and the links between those numbers with the payer's ``share``.
+
+    Numbers are a fraction of the size of addresses, in every one of some forty shuffles.
+    """
+    by_pair = directed_links(payments).groupBy("wallet", "other")
+    paid = Saved(by_pair.agg(F.sum(F.col("amount").cast("double")).alias("paid")))
+    ends = stack([paid.rows.drop("other"), paid.rows.select(F.col("other").alias("wallet"))])
+    spending = ends.groupBy("wallet").agg(F.sum("paid").alias("spent"))
+    wallets = Saved(spending.withColumn("number", F.monotonically_increasing_id()))
+
+    payees = wallets.rows.select(F.col("wallet").alias("other"), F.col("number").alias("payee"))
+    with_payers = salted_join(paid.rows, wallets.rows, ["wallet"], at_most=paid.count)
+    with_both = salted_join(with_payers, payees, ["other"], at_most=paid.count)
+    shares = with_both.select("number", "payee", safe_ratio("paid", "spent"))
+    # A weightless link to itself keeps a wallet that nobody pays in the result, and carries its last score.
+    loops = wallets.rows.select("number", F.col("number").alias("payee"), F.lit(0.0))
+    links = Links(shares.union(loops).toDF("wallet", "other", "share"))
+    paid.discard()
+    return wallets, links
+
+
 def wallet_influence_rank(payments: DataFrame, damping: float = 0.85, tolerance: float = 0.0099) -> DataFrame:
     """Every wallet's score, within a relative ``tolerance`` of the exact solution. Scores add up to 1.
 
     Teleporting and wallets that pay nobody give all wallets the same amount, which only scales the solution.
     So the loop solves ``score = 1 + damping * inflow``, which needs no global sum per step, and scales at the
-    end. From below, each score's remaining relative error is at most the largest rise of the last step.
+    end. Scores only rise, and the relative error left in any is at most the largest rise of the last step.
     """
-    paid = Saved(directed_links(payments).groupBy("wallet", "other").agg(F.sum(F.col("amount").cast("double")).alias("paid")))
-    ends = stack([paid.rows.drop("other"), paid.rows.select(F.col("other").alias("wallet"))])
-    scores = Saved(ends.groupBy("wallet").agg(F.sum("paid").alias("spent"), F.lit(1.0).alias("score")))
-    shares = salted_join(paid.rows, scores.rows, ["wallet"], at_most=paid.count).select(
-        "wallet", "other", safe_ratio("paid", "spent").alias("share")
-    )
-    # A weightless link to itself keeps a wallet that nobody pays in the result, and carries its last score.
-    loops = scores.rows.select("wallet", F.col("wallet").alias("other"), F.lit(0.0).alias("share"))
-    with Links(stack([shares, loops])) as links:
-        paid.discard()
-        while scores.stats.get("rise", 1.0) > tolerance:
+    wallets, links = _numbered_shares(payments)
+    scores = Saved(wallets.rows.select(F.col("number").alias("wallet"), F.lit(1.0).alias("score")))
+    measures = {"rise": or_zero(F.max(F.col("score") - F.col("previous"))), "sum": F.sum("score")}
+    with links:
+        while scores.stats.get("rise", math.inf) > tolerance:
             stepped = scores.rows
             for _ in range(STEPS_PER_SAVE):
                 stepped = _step(links, stepped, damping)
-            scores = scores.advance(stepped, rise=or_zero(F.max(F.col("score") - F.col("previous"))), sum=F.sum("score"))
+            scores = scores.advance(stepped, **measures)
+    named = wallets.rows.join(scores.rows.withColumnRenamed("wallet", "number"), "number")
     score = safe_ratio("score", F.lit(scores.stats["sum"]))
-    return scores.rows.select(F.col("wallet").alias("wallet_address"), score.alias("score"))
+    return named.select(F.col("wallet").alias("wallet_address"), score.alias("score"))

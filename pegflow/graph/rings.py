@@ -14,9 +14,8 @@ _DAY = ["block_date", "asset_symbol"]
 
 def _ranked_links(payments: DataFrame) -> DataFrame:
     """Each day's links between wallets that both pay and are paid; ``uphill`` if the receiver is the busier."""
-    links = Saved(
-        payments.groupBy(*_DAY, "from_address", "to_address").agg(F.sum("amount").alias("amount"), F.count("*").alias("payments"))
-    )
+    by_pair = payments.groupBy(*_DAY, "from_address", "to_address")
+    links = Saved(by_pair.agg(F.sum("amount").alias("amount"), F.count("*").alias("payments")))
     degrees = (
         account_legs(links.rows)
         .groupBy(*_DAY, "wallet_address")
@@ -28,10 +27,9 @@ def _ranked_links(payments: DataFrame) -> DataFrame:
     for side in ("from", "to"):
         keys = [*_DAY, f"{side}_address"]
         ranked = salted_join(ranked, degrees.toDF(*keys, f"{side}_degree"), keys, at_most=links.count)
-    sender, receiver = (
-        F.struct(F.col(f"{side}_degree").alias("degree"), F.col(f"{side}_address").alias("address")) for side in ("from", "to")
-    )
-    return links.advance(ranked.select(*links.rows.columns, (sender < receiver).alias("uphill"))).rows
+    level = F.col("from_degree") == F.col("to_degree")
+    uphill = F.when(level, F.expr("from_address < to_address")).otherwise(F.expr("from_degree < to_degree"))
+    return links.advance(ranked.select(*links.rows.columns, uphill.alias("uphill"))).rows
 
 
 def circular_flows(payments: DataFrame) -> DataFrame:

@@ -63,18 +63,18 @@ def best_routes(links: Saved, starts: DataFrame, extend: Extend, network: Sequen
     graphs apart. A pass follows only the links of wallets whose route just improved.
     """
     keys = [*network, "source", "wallet"]
-    improved = F.count_if("improved")
+    route, improved = F.col("route"), F.count_if("improved")
     best = Saved(starts.withColumns({"source": F.col("wallet"), "improved": F.lit(True)}), improved=improved)
     with _bypass_relays(links, best.rows, extend, network) as graph:
         while best.stats["improved"]:
-            frontier = best.rows.where("improved").select(*keys, F.col("route").alias("so_far"))
-            offers = graph.follow(frontier).select(
-                *network, "source", F.col("other").alias("wallet"), extend(F.col("so_far"), F.col("route")).alias("route")
+            known = best.rows.select(*keys, route.alias("known"), "improved")
+            offers = graph.follow(known.where("improved")).select(
+                *network, "source", F.col("other").alias("wallet"), extend(F.col("known"), route).alias("route")
             )
             merged = (
-                stack([best.rows.select(*keys, "route", F.col("route").alias("known")), offers.dropna(subset="route")])
+                stack([known.withColumn("route", F.col("known")), offers.dropna(subset="route")])
                 .groupBy(*keys)
-                .agg(F.min("route").alias("route"), (~F.min("route").eqNullSafe(F.min("known"))).alias("improved"))
+                .agg(F.min(route).alias("route"), (~F.min(route).eqNullSafe(F.min("known"))).alias("improved"))
             )
             best = best.advance(merged, improved=improved)
     return best.rows.drop("improved")

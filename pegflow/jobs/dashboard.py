@@ -22,7 +22,7 @@ def dashboard_panels(marts: Marts, scope: Scope, top_wallets: int = 25) -> dict[
     }
     return {
         "overview_kpis": reports.overview_kpis(scoped.network, scoped.share),
-        "network_trend": reports.network_trend(scoped.share, scoped.network),
+        "network_trend": reports.network_trend(scoped.network, scoped.share),
         "asset_metric_series": reports.asset_metric_series(scoped.flows),
         "asset_snapshot": reports.asset_snapshot(scoped.flows),
         "latest_asset_rows": reports.latest_asset_rows(scoped.flows),

@@ -60,7 +60,9 @@ def refresh_exports(spark: SparkSession, source: str, target: str | None, window
     return reports_folder(target)
 
 
-def mart_csv_export(spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW) -> DataFrame:
+def mart_csv_export(
+    spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
+) -> DataFrame:
     """Rebuild and export the marts, and list the rows of the four files as read back."""
     exports = read_exports(spark, refresh_exports(spark, source, target, window))
     listing = stack(

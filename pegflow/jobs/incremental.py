@@ -2,23 +2,24 @@
 
 Distinct counts cannot be updated from the counts alone, so each mart keeps the rows behind it, stored by day.
 Those are committed first and the mart last, both under the load's number: whenever a run stops, applying the
-load again finishes it and doubles nothing.
+load again finishes it and doubles nothing. The first load starts a mart afresh, so it must bring all rows so far.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegflow.config import Load, start_of_day
 from pegflow.defaults import LOADS
+from pegflow.functions.dates import SHORT_SPAN_DAYS
 from pegflow.operators import marts
 from pegflow.operators.accounts import attach_contract_flag
+from pegflow.operators.holdings import HOLDING
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import salted_join
 from pegflow.operators.staging import filter_arrivals
 from pegflow.operators.transfers import wallet_legs
 from pegflow.plans.ledger import Ledger
@@ -46,9 +47,12 @@ class DailyFlowsUpdater:
             *FLOWS_KEY, "transaction_hash", "from_address", "to_address", "amount"
         )
         self.transfers.append(current, load, drop=_days_before(self.transfers, start))
-        touched = self.transfers.read(self.transfers.partitions_of(current))
+        recomputed = marts.stablecoin_daily_flows(self.transfers.read_near(current))
+        if not self.mart.has_any_load():
+            self.mart.replace(recomputed, load)
+            return
         expired = self.mart.read().where(F.col("block_date") < start)
-        self.mart.merge(marts.stablecoin_daily_flows(touched), FLOWS_KEY, deletes=expired, load=load)
+        self.mart.merge(recomputed, FLOWS_KEY, deletes=expired, load=load)
 
 
 class WalletActivityUpdater:
@@ -73,19 +77,21 @@ class WalletActivityUpdater:
         )
         self.legs.append(arrived, load, drop=_days_before(self.legs, start))
         legs = self.legs.read()
-        if not self.mart.exists():
-            self.mart.replace(self._rows(legs, accounts), load)
+        if not self.mart.has_any_load():
+            self.mart.replace(self._rows(legs, accounts, start), load)
             return
-        gained = legs.where(F.col("load_no") == load).select(*WALLETS_KEY)
-        lost = self.mart.read().where(F.col("first_seen_at") < start_of_day(start)).select(*WALLETS_KEY)
-        changed = Saved(gained.unionByName(lost).select("asset_symbol", "wallet_address").distinct())
-        affected = salted_join(legs, changed.rows, ["asset_symbol", "wallet_address"], "left_semi")
-        self.mart.merge(self._rows(affected, accounts), WALLETS_KEY, deletes=lost, load=load)
+        gained = legs.where(F.col("load_no") == load)
+        lost = self.mart.read().where(F.col("first_seen_at") < start_of_day(start))
+        # Once saved, the keys have a known size: a few are broadcast, and many are joined straight from a
+        # shuffle, where adaptive execution splits the partition of a hot wallet.
+        changed = Saved(stack([gained, lost]).select(*HOLDING).distinct())
+        affected = legs.join(changed.rows, HOLDING, "left_semi")
+        self.mart.merge(self._rows(affected, accounts, start), WALLETS_KEY, deletes=lost, load=load)
         changed.discard()
 
-    @staticmethod
-    def _rows(legs: DataFrame, accounts: DataFrame) -> DataFrame:
-        rollup = marts.wallet_rollup(legs, F.max("load_no").alias("last_load_no"))
+    def _rows(self, legs: DataFrame, accounts: DataFrame, start: date) -> DataFrame:
+        short_span = _days_before(self.legs, start + timedelta(days=SHORT_SPAN_DAYS)) == self.legs.partitions()
+        rollup = marts.wallet_rollup(legs, F.max("load_no").alias("last_load_no"), short_span=short_span)
         return attach_contract_flag(rollup, accounts).select(*MART_SCHEMAS[WALLETS].names, "last_load_no")
 
 
@@ -98,11 +104,12 @@ def incremental_daily_flows(
 ) -> DataFrame:
     """Apply loads of transfers to the flows mart, and return the mart as it stood after each."""
     ledger, updater = Ledger(spark, source), DailyFlowsUpdater(spark, target_or_new(spark, target, "flows"))
-    editions = []
     for load in loads:
         updater.apply(load.number, _delivered(ledger, load), load.window.start)
-        editions.append(updater.mart.read().select(F.lit(load.number).cast("long").alias("load_no"), "*"))
-    return stack(editions)
+    return stack(
+        updater.mart.read_after(load.number).select(F.lit(load.number).cast("long").alias("load_no"), "*")
+        for load in loads
+    )
 
 
 def incremental_wallet_activity(

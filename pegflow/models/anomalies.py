@@ -69,26 +69,28 @@ def learn_norms(wallets: DataFrame) -> DataFrame:
     return wallets.withColumn("peer_group", memberships).groupBy("peer_group").agg(*map(norm, TRAITS))
 
 
-def rank_anomalies(wallets: DataFrame, norms: DataFrame) -> DataFrame:
-    """All wallets by ``anomaly_score``, their distance from the norm in spreads, with the main ``reasons``."""
+def _finding(trait: str) -> Column:
+    """How many spreads a wallet's trait lies from its group's median, and on which side."""
+    norm = F.col(f"{trait}_norm")
+    departure = (F.col(trait) - norm["median"]) / norm["spread"]
+    side = F.when(departure < 0, "below").otherwise("above")
+    return F.struct(F.abs(departure).alias("size"), F.lit(TRAITS[trait]).alias("trait"), side.alias("side"))
 
-    def finding(trait: str) -> Column:
-        norm = F.col(f"{trait}_norm")
-        departure = (F.col(trait) - norm["median"]) / norm["spread"]
-        direction = F.when(departure < 0, "below").otherwise("above")
-        return F.struct(F.abs(departure).alias("size"), F.lit(TRAITS[trait]).alias("trait"), direction.alias("direction"))
 
-    strongest = F.filter(
-        F.slice("findings", 1, MAX_REASONS), lambda found, place: (place == 0) | (found["size"] >= MIN_REASON_DEPARTURE)
-    )
-    reasons = F.transform(
-        strongest, lambda found: F.format_string("%s is %.1f spreads %s its peers", found["trait"], found["size"], found["direction"])
-    )
+def _reason(finding: Column) -> Column:
+    return F.format_string("%s is %.1f spreads %s its peers", finding["trait"], finding["size"], finding["side"])
+
+
+def rank_anomalies(wallets: DataFrame, norms: DataFrame) -> DataFrame:
+    """All wallets by ``anomaly_score``, their distance from the norm in spreads, with the main ``reasons``."""
+    strongest = F.slice("findings", 1, MAX_REASONS)
+    notable = F.filter(strongest, lambda found, place: (place == 0) | (found["size"] >= MIN_REASON_DEPARTURE))
     squares = F.aggregate("findings", F.lit(0.0), lambda so_far, found: so_far + found["size"] ** 2)
     scored = Saved(
         wallets.join(norms, "peer_group")
-        .withColumn("findings", F.sort_array(F.array(*map(finding, TRAITS)), asc=False))
-        .select("wallet_address", "is_contract", "peer_group", F.sqrt(squares).alias("anomaly_score"), reasons.alias("reasons"))
+        .withColumn("findings", F.sort_array(F.array(*map(_finding, TRAITS)), asc=False))
+        .withColumns({"anomaly_score": F.sqrt(squares), "reasons": F.transform(notable, _reason)})
+        .select("wallet_address", "is_contract", "peer_group", "anomaly_score", "reasons")
     )
     ranked = rank_every_row(scored.rows, [F.desc("anomaly_score"), "wallet_address"])
     scored.discard()

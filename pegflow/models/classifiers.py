@@ -17,14 +17,14 @@ from pegflow.models.storage import ModelFolder
 from pegflow.operators.accounts import attach_contract_flag, contract_flags, current_labels
 from pegflow.sources.scratch import Saved
 
-FOREST = {"numTrees": 60, "maxDepth": 9, "minInstancesPerNode": 2, "seed": 1}
+FOREST = {"numTrees": 40, "maxDepth": 8, "minInstancesPerNode": 2, "seed": 1}
 WALLETS_PER_TRAINING_TASK = 20_000
 
 
-def _data_split(known: str, unknown_name: str) -> Column:
+def _data_split(known: Column, unknown_name: str) -> Column:
     """A quarter of the known wallets is held out, by address, so a wallet stays on its side from run to run."""
     held_out = F.right("wallet_address", F.lit(1)).isin(*"0123")
-    return F.when(F.col(known).isNull(), unknown_name).when(held_out, "test").otherwise("train")
+    return F.when(known.isNull(), unknown_name).when(held_out, "test").otherwise("train")
 
 
 def _train(wallets: DataFrame, features: Sequence[str], answer: Column) -> PipelineModel | None:
@@ -34,14 +34,16 @@ def _train(wallets: DataFrame, features: Sequence[str], answer: Column) -> Pipel
     if not size:
         return None
     # Trees sample rows by position, so a fixed layout makes the forest depend on the train wallets alone.
-    laid_out = examples.repartition(1 + size // WALLETS_PER_TRAINING_TASK, "wallet_address").sortWithinPartitions("wallet_address")
+    tasks = 1 + size // WALLETS_PER_TRAINING_TASK
+    laid_out = examples.repartition(tasks, "wallet_address").sortWithinPartitions("wallet_address")
     class_no = (F.array_position(F.lit(classes), F.col("answer")) - 1).cast("double")
     # Spare classes are never predicted. Spark refuses a single class, and a forest of exactly two holds on to
     # the session, which cannot be sent to tasks once it has observed a metric.
     label = class_no.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(3, len(classes))}})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(**FOREST).fit(assembler.transform(laid_out).select("features", label))
-    return PipelineModel([assembler, forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)])
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes)
+    return PipelineModel([assembler, forest, namer])
 
 
 def label_inputs(tracked: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -52,9 +54,9 @@ def label_inputs(tracked: DataFrame, accounts: DataFrame) -> DataFrame:
 def score_labels(model: PipelineModel | None, inputs: DataFrame) -> DataFrame:
     """Add ``predicted_category`` and ``confidence`` to ``label_inputs``; both are null without a model."""
     if model is None:
-        return inputs.withColumns({"predicted_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return inputs.selectExpr("*", "string(NULL) AS predicted_category", "double(NULL) AS confidence")
     confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(inputs).select(*inputs.columns, F.col("predicted").alias("predicted_category"), confidence.alias("confidence"))
+    return model.transform(inputs).select(*inputs.columns, "predicted_category", confidence.alias("confidence"))
 
 
 def score_contracts(model: PipelineModel | None, features: DataFrame) -> DataFrame:
@@ -68,39 +70,37 @@ def score_contracts(model: PipelineModel | None, features: DataFrame) -> DataFra
 
 def propose_labels(tracked: DataFrame, accounts: DataFrame, labels: DataFrame, folder: ModelFolder) -> DataFrame:
     """Train on analysts' labels, publish the model with its held-out accuracy, and label every wallet."""
-    inputs = label_inputs(tracked, accounts)
-    known = current_labels(labels).withColumnRenamed("category", "known_category")
-    joined = inputs.join(known, "wallet_address", "left")
-    wallets = Saved(joined.withColumn("data_split", _data_split("known_category", "unlabeled"))).rows
-    model = _train(wallets, feature_names(inputs), F.col("known_category"))
-    scored = score_labels(model, wallets)
-
-    by_category = (
+    inputs, known = label_inputs(tracked, accounts), F.col("known_category")
+    joined = inputs.join(current_labels(labels).toDF("wallet_address", "known_category"), "wallet_address", "left")
+    wallets = Saved(joined.withColumn("data_split", _data_split(known, "unlabeled")))
+    model = _train(wallets.rows, feature_names(inputs), known)
+    scored = wallets.advance(score_labels(model, wallets.rows).drop(*feature_names(inputs))).rows
+
+    measures = (
         scored.where(F.col("data_split") == "test")
-        .groupBy("known_category")
-        .agg(F.count("*").alias("wallets"), F.count_if(F.col("predicted_category") == F.col("known_category")).alias("right"))
-    )
-    measures = by_category.agg(
-        F.sum("wallets").alias("test_wallets"),
-        (F.sum("right") / F.sum("wallets")).alias("accuracy"),
-        (F.max("wallets") / F.sum("wallets")).alias("commonest_category_accuracy"),
+        .groupBy(known)
+        .agg(F.count("*").alias("wallets"), F.count_if(F.col("predicted_category") == known).alias("right"))
+        .agg(
+            F.sum("wallets").alias("test_wallets"),
+            (F.sum("right") / F.sum("wallets")).alias("accuracy"),
+            (F.max("wallets") / F.sum("wallets")).alias("commonest_category_accuracy"),
+        )
     )
     folder.publish(measures.first().asDict(), model)
-    return scored.select("wallet_address", "known_category", "data_split", "predicted_category", "confidence")
+    return scored
 
 
 def predict_contracts(tracked: DataFrame, accounts: DataFrame, folder: ModelFolder) -> DataFrame:
     """Train on known contract flags, publish the model with its held-out AUC, and score every wallet."""
-    features = wallet_features(tracked)
-    known = contract_flags(accounts).withColumnRenamed("is_contract", "known_flag")
-    joined = features.join(known, "wallet_address", "left")
-    wallets = Saved(joined.withColumn("data_split", _data_split("known_flag", "unknown"))).rows
-    model = _train(wallets, feature_names(features), F.col("known_flag").cast("string"))
-    scored = score_contracts(model, wallets)
-
-    held_out = scored.where(F.col("data_split") == "test").withColumn("label", F.col("known_flag").cast("double"))
-    contracts, others = held_out.agg(F.count_if("known_flag"), F.count_if(~F.col("known_flag"))).first()
+    features, known = wallet_features(tracked), F.col("known_flag")
+    joined = features.join(contract_flags(accounts).toDF("wallet_address", "known_flag"), "wallet_address", "left")
+    wallets = Saved(joined.withColumn("data_split", _data_split(known, "unknown")))
+    model = _train(wallets.rows, feature_names(features), known.cast("string"))
+    scored = wallets.advance(score_contracts(model, wallets.rows).drop(*feature_names(features))).rows
+
+    held_out = scored.where(F.col("data_split") == "test").withColumn("label", known.cast("double"))
+    contracts, others = held_out.agg(F.count_if(known), F.count_if(~known)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="contract_score")
     area = evaluator.evaluate(held_out) if contracts and others else None
     folder.publish({"test_contracts": contracts, "test_others": others, "area_under_roc": area}, model)
-    return scored.select("wallet_address", "known_flag", "data_split", "contract_score")
+    return scored

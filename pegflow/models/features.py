@@ -91,18 +91,15 @@ def _counterparty_features(legs: DataFrame) -> DataFrame:
 
 
 def _calendar_features(legs: DataFrame) -> DataFrame:
-    return _describe(
-        legs.groupBy("wallet_address", "block_date", "asset_symbol").count(),
-        active_days=F.log1p(F.size(F.collect_set("block_date"))),
-        assets_used=F.size(F.collect_set("asset_symbol")),
-        busiest_day=F.log1p(F.max("count")),
-    )
+    days = legs.groupBy("wallet_address", "block_date").count()
+    return _describe(days, active_days=F.log1p(F.count("*")), busiest_day=F.log1p(F.max("count")))
 
 
 def wallet_features(tracked: DataFrame) -> DataFrame:
     """One row per wallet: ``wallet_address`` and non-null doubles. Counts and amounts are on a log scale."""
     amount = F.col("amount").cast("double")
-    legs = wallet_legs(tracked.withColumns({"size": F.floor(F.log1p(amount) * _LOG_STEPS), "is_whole": amount % 1 == 0}))
+    size = F.floor(F.log1p(amount) * _LOG_STEPS)
+    legs = wallet_legs(tracked.withColumns({"size": size, "is_whole": amount % 1 == 0}))
     features = _transfer_features(legs)
     for describe in (_transaction_features, _counterparty_features, _calendar_features):
         features = features.join(describe(legs), "wallet_address")

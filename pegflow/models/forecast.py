@@ -31,7 +31,7 @@ def _daily_counts(tracked: DataFrame, trained_through: date, last: date) -> Data
 def forecast_transfer_counts(tracked: DataFrame, trained_through: date, days_ahead: int = 7) -> DataFrame:
     """The forecast for each symbol and day after ``trained_through``, beside the actual count and a flat mean."""
     everything, symbol = Window.partitionBy(), Window.partitionBy("asset_symbol")
-    symbol_week = Window.partitionBy("asset_symbol", "week_no")
+    symbol_week, weekday = Window.partitionBy("asset_symbol", "week_no"), Window.partitionBy(F.weekday("block_date"))
     day_no, known = F.col("day_no"), F.col("known")
     level, middle = F.col("week_level"), F.col("week_middle")
     slope = or_zero(F.regr_slope(level, middle).over(symbol))
@@ -42,7 +42,7 @@ def forecast_transfer_counts(tracked: DataFrame, trained_through: date, days_ahe
         .withColumns({"week_no": F.ceil(day_no / 7), "known": F.when(day_no <= 0, F.col("actual_count"))})
         .withColumn("day_total", F.sum(known).over(Window.partitionBy("block_date")))
         .withColumn("against_week", safe_ratio("day_total", F.avg("day_total").over(Window.partitionBy("week_no"))))
-        .withColumn("pattern", F.coalesce(F.median("against_week").over(Window.partitionBy(F.weekday("block_date"))), F.lit(1.0)))
+        .withColumn("pattern", F.coalesce(F.median("against_week").over(weekday), F.lit(1.0)))
         .withColumns(
             {
                 "week_level": F.median(safe_ratio(known, "pattern")).over(symbol_week),
@@ -62,7 +62,6 @@ def forecast_transfer_counts(tracked: DataFrame, trained_through: date, days_ahe
 
 def forecast_errors(forecast: DataFrame) -> dict[str, float]:
     """The absolute errors of the forecast and of the flat baseline, summed over all rows."""
-    errors = [
-        total(F.abs(F.col(f"{name}_count") - F.col("actual_count"))).alias(f"{name}_error") for name in ("forecast", "baseline")
-    ]
+    actual = F.col("actual_count")
+    errors = [total(F.abs(F.col(f"{name}_count") - actual)).alias(f"{name}_error") for name in ("forecast", "baseline")]
     return forecast.agg(total("actual_count").alias("actual_transfers"), *errors).first().asDict()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegflow.functions.amounts import total
+from pegflow.functions.dates import distinct_days
 from pegflow.operators.transfers import wallet_legs
 from pegflow.sources.scratch import Saved
 
@@ -37,11 +38,11 @@ def assign_clusters(points: DataFrame, coordinates: Sequence[str], k: int, name:
     return model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias(name))
 
 
-def segment_wallets(tracked: DataFrame, segments: int = 6) -> DataFrame:
+def segment_wallets(tracked: DataFrame, segments: int = 6, short_span: bool = False) -> DataFrame:
     """Each wallet's ``MEASURES`` across assets, their scaled logarithms and its ``segment``."""
     wallets = wallet_legs(tracked).groupBy("wallet_address").agg(
         F.count_distinct("transaction_hash").alias("transaction_count"),
-        F.count_distinct("block_date").alias("active_days"),
+        distinct_days("block_date", short_span).alias("active_days"),
         total("inflow").alias("gross_inflow"),
         total("outflow").alias("gross_outflow"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pegflow.functions.addresses import is_burn, is_mint
 from pegflow.functions.amounts import WEI_PER_GWEI, exact_difference, fee_wei, safe_ratio, total, wei_to_eth
+from pegflow.functions.dates import distinct_days
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.fees import receipts_within
 from pegflow.operators.transfers import distinct_endpoints, wallet_legs
@@ -158,7 +159,7 @@ def stablecoin_network_share(tracked: DataFrame, network: DataFrame) -> DataFram
     return attach_network_share(tracked_daily_totals(tracked), network)
 
 
-def wallet_rollup(legs: DataFrame, *extra: Column) -> DataFrame:
+def wallet_rollup(legs: DataFrame, *extra: Column, short_span: bool = False) -> DataFrame:
     """Activity per asset and wallet, plus any ``extra`` aggregates. A self-transfer counts in both flows."""
     return (
         legs.groupBy(*WALLETS_KEY)
@@ -168,14 +169,14 @@ def wallet_rollup(legs: DataFrame, *extra: Column) -> DataFrame:
             F.count_distinct("transaction_hash").alias("transaction_count"),
             F.sum("inflow").alias("gross_inflow"),
             F.sum("outflow").alias("gross_outflow"),
-            F.count_distinct("block_date").alias("active_days"),
+            distinct_days("block_date", short_span).alias("active_days"),
             *extra,
         )
         .withColumn("net_flow", exact_difference("gross_inflow", "gross_outflow"))
     )
 
 
-def stablecoin_wallet_activity(tracked: DataFrame, accounts: DataFrame) -> DataFrame:
+def stablecoin_wallet_activity(tracked: DataFrame, accounts: DataFrame, short_span: bool = False) -> DataFrame:
     """The wallet mart. Net flow covers the given transfers only, so under a lookback it is not a balance."""
-    flagged = attach_contract_flag(wallet_rollup(wallet_legs(tracked)), accounts)
+    flagged = attach_contract_flag(wallet_rollup(wallet_legs(tracked), short_span=short_span), accounts)
     return flagged.select(*MART_SCHEMAS[WALLETS].names)

@@ -10,7 +10,7 @@ from pegflow.operators.ranking import top_rows
 from pegflow.operators.staging import stage_assets
 
 
-def judge_edits(edits: DataFrame) -> DataFrame:
+def check_edits(edits: DataFrame) -> DataFrame:
     """Add ``reason``: why an edit is rejected, or null if it is valid."""
     kind = F.col("edit_kind")
     reason = (
@@ -23,13 +23,13 @@ def judge_edits(edits: DataFrame) -> DataFrame:
 
 
 def rejected_edits(edits: DataFrame) -> DataFrame:
-    return judge_edits(edits).dropna(subset="reason")
+    return check_edits(edits).dropna(subset="reason")
 
 
 def apply_edits(registry: DataFrame, edits: DataFrame) -> DataFrame:
     """The registry after each contract's latest valid edit. Addresses match in any case."""
     contract = F.lower("contract_address")
-    valid = judge_edits(edits).where("reason IS NULL").withColumn("contract", contract)
+    valid = check_edits(edits).where("reason IS NULL").withColumn("contract", contract)
     latest = top_rows(valid, [F.desc("edited_at"), F.desc("edit_id")], 1, within=["contract"])
     untouched = registry.withColumn("contract", contract).join(latest, "contract", "left_anti")
     upserts = latest.where(F.col("edit_kind") == "upsert")

@@ -146,7 +146,7 @@ def overview_kpis(network: DataFrame, share: DataFrame) -> DataFrame:
     )
 
 
-def network_trend(share: DataFrame, network: DataFrame) -> DataFrame:
+def network_trend(network: DataFrame, share: DataFrame) -> DataFrame:
     """Each day of the share mart beside the network's transactions and fees, null if it lacks that day."""
     tracked = share.select("block_date", "stablecoin_transaction_count", "share_of_network_transactions")
     overall = network.select("block_date", "transaction_count", "total_gas_paid_eth")

@@ -23,11 +23,11 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` lies within the range it has in ``other``; no others can match on it.
+    """The rows whose whole-number ``column`` lies within the range it has in ``other``; no others can match.
 
-    The bounds are scalar subqueries, which Spark evaluates first and pushes into the scan.
+    The two bounds are fetched now, because only as literals do both reach the Parquet reader.
     """
-    lowest, highest = (other.select(bound(column)).scalar() for bound in (F.min, F.max))
+    lowest, highest = other.agg(F.min(column), F.max(column)).first()
     return rows.where(F.col(column).between(lowest, highest))
 
 

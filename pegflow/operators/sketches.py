@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from pegflow.config import Lookback
 from pegflow.functions.addresses import is_wallet, wallet_or_null
-from pegflow.functions.amounts import WEI_PER_GWEI, or_zero
+from pegflow.functions.amounts import WEI_PER_GWEI, total
 from pegflow.functions.dates import dates_between
 from pegflow.operators.reshape import stack
+from pegflow.sources.scratch import Saved
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -27,6 +28,11 @@ def _wallet_sketch() -> Column:
     return F.hll_union(*sides)
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch's count. Merging it with itself first drops a correction that depends on the order of the rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_active_wallets(transfers: DataFrame) -> DataFrame:
     """Estimated distinct wallets and transactions per day for every token, monitored or not."""
     return (
@@ -34,8 +40,8 @@ def approx_active_wallets(transfers: DataFrame) -> DataFrame:
         .groupBy("block_date", "token_address")
         .agg(
             F.count("*").alias("transfer_count"),
-            F.hll_sketch_estimate(_wallet_sketch()).alias("approx_wallets"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("transaction_hash", HLL_PRECISION)).alias("approx_transactions"),
+            _estimate(_wallet_sketch()).alias("approx_wallets"),
+            _estimate(F.hll_sketch_agg("transaction_hash", HLL_PRECISION)).alias("approx_transactions"),
         )
     )
 
@@ -68,7 +74,7 @@ def approx_range_wallets(sketches: DataFrame, window: Lookback, choices: Sequenc
         stack([active_days, every_day])
         .groupBy("asset_choice", F.col("block_date").alias("end_date"))
         .agg(
-            or_zero(F.sum("transfer_count")).alias("transfer_count"),
+            total("transfer_count").alias("transfer_count"),
             # The union of nothing has the default precision, which the others could not be merged with.
             F.when(F.count("wallet_sketch") > 0, F.hll_union_agg("wallet_sketch")).alias("wallet_sketch"),
         )
@@ -79,7 +85,7 @@ def approx_range_wallets(sketches: DataFrame, window: Lookback, choices: Sequenc
         "start_date",
         "end_date",
         F.sum("transfer_count").over(from_start).alias("transfer_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("wallet_sketch").over(from_start)).alias("approx_wallets"),
+        _estimate(F.hll_union_agg("wallet_sketch").over(from_start)).alias("approx_wallets"),
     )
 
 
@@ -104,7 +110,8 @@ def approx_transfer_size_quantiles(tracked: DataFrame) -> DataFrame:
 
 def approx_gas_price_quantiles(fees: DataFrame, tracked: DataFrame) -> DataFrame:
     """Daily gas prices of the transactions that move a monitored asset, and of all others."""
-    moving = tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()
+    # Saved, so that the join reads it straight from a shuffle and adaptive execution can split a hot hash.
+    moving = Saved(tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()).rows
     gwei = F.col("effective_gas_price_wei").cast("double") / WEI_PER_GWEI
     return (
         fees.where(F.col("effective_gas_price_wei").isNotNull())

@@ -41,8 +41,8 @@ def _with_pieces(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataF
 
 
 def spread(facts: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Salt rows by their content, so that a retried task deals them the same way."""
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col("_pieces"))
+    """Salt rows by content and partition, which splits exact copies too and is the same when a task is retried."""
+    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_pieces"))
     return _with_pieces(facts, keys, hot).withColumn(SALT, salt).drop("_pieces")
 
 
@@ -55,7 +55,7 @@ def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFra
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """Inner, left, semi or anti join of ``facts``, free of exact copies, with a lookup of any size.
+    """Inner, left, semi or anti join of ``facts`` with a lookup of any size.
 
     Callers that know ``facts`` to have ``at_most`` so many rows spare a small input the search for hot keys.
     """

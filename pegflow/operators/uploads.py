@@ -10,9 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pegflow.functions.amounts import total
-from pegflow.functions.text import csv_cells, csv_lines
+from pegflow.functions.text import csv_cells, csv_lines, unquote
 from pegflow.operators.exports import coerce_cell, file_name
 from pegflow.sources.schemas import DATE, DOUBLE, FLAG, MART_SCHEMAS, TEXT, WALLETS, figure_columns
 
@@ -46,7 +47,7 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 def _files_named(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
     chosen = uploads.where(F.col("file_name").isin(*names)).withColumn("lines", csv_lines("csv_text"))
-    return chosen.withColumn("header", csv_cells(F.get("lines", 0)))
+    return chosen.withColumn("header", F.transform(csv_cells(F.get("lines", 0)), unquote))
 
 
 def _position(column: Column | str) -> Column:
@@ -64,6 +65,10 @@ def _data_rows(files: DataFrame, layout: Column) -> DataFrame:
     )
 
 
+def _cell(position: Column | str, data_type: DataType) -> Column:
+    return coerce_cell(unquote(F.get("cells", position)), data_type)
+
+
 def daily_upload_figures(uploads: DataFrame) -> DataFrame:
     """The figures of the three daily files in long form. Metrics that a file lacks are skipped."""
     expected = F.create_map(*[F.lit(part) for entry in DAILY_METRICS.items() for part in entry])
@@ -77,8 +82,8 @@ def daily_upload_figures(uploads: DataFrame) -> DataFrame:
     )
     rows = _data_rows(_files_named(uploads, list(DAILY_METRICS)), layout).withColumns(
         {
-            "block_date": coerce_cell(F.get("cells", "layout.block_date"), DATE),
-            "asset_symbol": coerce_cell(F.get("cells", "layout.asset_symbol"), TEXT),
+            "block_date": _cell("layout.block_date", DATE),
+            "asset_symbol": _cell("layout.asset_symbol", TEXT),
         }
     )
     return rows.select("*", F.inline("layout.metrics")).select(
@@ -88,7 +93,7 @@ def daily_upload_figures(uploads: DataFrame) -> DataFrame:
         "upload_id",
         "block_date",
         "asset_symbol",
-        coerce_cell(F.get("cells", "position"), DOUBLE).alias("metric_value"),
+        _cell("position", DOUBLE).alias("metric_value"),
     )
 
 
@@ -99,6 +104,6 @@ def wallet_upload_rows(uploads: DataFrame) -> DataFrame:
 
     def typed(name: str) -> Column:
         position = F.col("layout")[name]
-        return F.when(position.isNotNull(), coerce_cell(F.get("cells", position), WALLET_COLUMNS[name]))
+        return F.when(position.isNotNull(), _cell(position, WALLET_COLUMNS[name]))
 
     return rows.select("file_id", "row_no", "upload_id", *[typed(name).alias(name) for name in WALLET_COLUMNS])

@@ -47,10 +47,14 @@ def export_wallets(wallets: DataFrame, k: int = EXPORTED_WALLETS) -> DataFrame:
     return wallets.orderBy(*export_order()).limit(k)
 
 
-def top_net_flow_wallets(wallets: DataFrame, k: int = 50) -> DataFrame:
+def largest_net_flows(wallets: DataFrame, k: int) -> DataFrame:
     """The ``k`` asset and wallet pairs with the largest absolute net flow."""
-    leaders = top_rows(wallets, [magnitude("net_flow").desc(), *WALLETS_KEY], k)
-    return leaders.select(
+    return top_rows(wallets, [magnitude("net_flow").desc(), *WALLETS_KEY], k)
+
+
+def top_net_flow_wallets(wallets: DataFrame, k: int = 50) -> DataFrame:
+    """The largest net flows, with the columns that a concentration review looks at."""
+    return largest_net_flows(wallets, k).select(
         "rank_no", "asset_symbol", "wallet_address", "issuer", *_FLOWS, "transaction_count", "is_contract"
     )
 
@@ -67,18 +71,20 @@ def rank_wallets(wallets: DataFrame, mode: str, k: int = 25) -> DataFrame:
 
 
 def _shortlist(wallets: DataFrame, k: int) -> DataFrame:
-    """The few rows that can be in the export or among the first ``k`` of any ranking, found in one pass."""
-    orders = {mode: (_ranking_value(mode), F.lit(0).cast("long")) for mode in RANKING_MODES}
-    orders["export"] = (magnitude("net_flow"), F.col("transaction_count"))
-    entries = [F.struct(value.alias("value"), tie.alias("tie")) for value, tie in orders.values()]
-    entered = wallets.select("*", F.posexplode(F.array(*entries)).alias("list_no", "entry")).select("*", "entry.*")
-    order = [F.desc("value"), F.desc("tie"), *WALLETS_KEY]
-    leaders = top_rows(entered, order, max(k, EXPORTED_WALLETS), within=["list_no", "is_contract"])
-    return leaders.select(*wallets.columns).distinct()
+    """The few rows that are in the export, or among the first ``k`` of their wallet type by some mode."""
+    leaders = [
+        of_type.withColumn("value", _ranking_value(mode)).orderBy(F.desc("value"), *WALLETS_KEY).limit(k)
+        for of_type in (wallets.where("is_contract"), wallets.where("NOT is_contract"))
+        for mode in RANKING_MODES
+    ]
+    return stack([export_wallets(wallets), *leaders]).drop("value").distinct()
 
 
 def wallet_rankings(wallets: DataFrame, k: int = 25) -> DataFrame:
-    """Every ranking at once: among all or only the exported rows, for each segment, by each mode."""
+    """Every ranking at once: among all or only the exported rows, for each segment, by each mode.
+
+    The mart is scanned several times and never sorted, so it should be a stored one.
+    """
     exported = F.when(F.col("rank_no") <= EXPORTED_WALLETS, "exported")
     values = F.create_map(*[part for mode in RANKING_MODES for part in (F.lit(mode), _ranking_value(mode))])
     entered = (

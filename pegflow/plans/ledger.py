@@ -1,13 +1,15 @@
-"""The relations of one source, from staged tables to marts, as lazy DataFrames."""
+"""The relations of one source, from staged tables to marts, each planned when it is first used."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.config import Lookback
+from pegflow.functions.dates import SHORT_SPAN_DAYS
 from pegflow.operators import marts, staging, transfers
 from pegflow.operators.marts import Marts
 from pegflow.sources.raw import source_scan
@@ -69,10 +71,23 @@ class Ledger:
     def tracked(self) -> DataFrame:
         return transfers.tracked_transfers(self.transfers, self.assets)
 
+    @cached_property
+    def short_span(self) -> bool:
+        """Whether the transfers in view end within ``SHORT_SPAN_DAYS``, which Parquet's statistics can tell."""
+        if self.window is None or self.window.days >= SHORT_SPAN_DAYS:
+            return False
+        beyond = self.window.start + timedelta(days=SHORT_SPAN_DAYS)
+        return staging.filter_block_dates(self.raw("token_transfers"), beyond).isEmpty()
+
     @cached_property
     def payments(self) -> DataFrame:
         return transfers.payments(self.tracked)
 
+    @cached_property
+    def transaction_stats(self) -> DataFrame:
+        """The part of the network mart that shares and trends are measured against. It needs no blocks."""
+        return marts.daily_transaction_stats(self.transactions, self.receipts)
+
     @cached_property
     def network(self) -> DataFrame:
         return marts.daily_network_activity(self.transactions, self.receipts, self.blocks)
@@ -83,11 +98,11 @@ class Ledger:
 
     @cached_property
     def share(self) -> DataFrame:
-        return marts.stablecoin_network_share(self.tracked, self.network)
+        return marts.stablecoin_network_share(self.tracked, self.transaction_stats)
 
     @cached_property
     def wallets(self) -> DataFrame:
-        return marts.stablecoin_wallet_activity(self.tracked, self.accounts)
+        return marts.stablecoin_wallet_activity(self.tracked, self.accounts, self.short_span)
 
     @property
     def marts(self) -> Marts:

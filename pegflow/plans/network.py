@@ -8,7 +8,9 @@ from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
 from pegflow.graph import clusters, communities, core, influence, rings, routes
 from pegflow.operators.accounts import service_wallets
-from pegflow.operators.wallet_reports import top_net_flow_wallets
+from pegflow.operators.marts import wallet_rollup
+from pegflow.operators.transfers import wallet_legs
+from pegflow.operators.wallet_reports import largest_net_flows
 from pegflow.plans.ledger import Ledger
 
 
@@ -46,4 +48,4 @@ def mint_distance(spark: SparkSession, source: str) -> DataFrame:
 def review_wallet_tracing(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 5) -> DataFrame:
     """Where funds from the wallets with the largest net flows could have gone, and how soon."""
     ledger = Ledger(spark, source, window)
-    return routes.trace_funds(ledger.payments, top_net_flow_wallets(ledger.wallets, k))
+    return routes.trace_funds(ledger.payments, largest_net_flows(wallet_rollup(wallet_legs(ledger.tracked)), k))

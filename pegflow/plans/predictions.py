@@ -31,14 +31,19 @@ def contract_flag_prediction(spark: SparkSession, source: str, target: str | Non
     return classifiers.predict_contracts(ledger.tracked, ledger.accounts, folder)
 
 
-def wallet_segments(spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW) -> DataFrame:
+def wallet_segments(
+    spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
+) -> DataFrame:
     """Sort wallets into six segments by activity and size."""
-    segmented = segments.segment_wallets(Ledger(spark, source, window).tracked)
+    ledger = Ledger(spark, source, window)
+    segmented = segments.segment_wallets(ledger.tracked, short_span=ledger.short_span)
     store(segments.segment_profiles(segmented), target, "wallet_segment_profiles")
     return segmented.drop(*segments.COORDINATES)
 
 
-def wallet_anomaly_triage(spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW) -> DataFrame:
+def wallet_anomaly_triage(
+    spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
+) -> DataFrame:
     """Rank all wallets for review by how far they depart from their peers, with reasons."""
     ledger = Ledger(spark, source, window)
     wallets = anomalies.peer_groups(ledger.tracked, ledger.accounts)

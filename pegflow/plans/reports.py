@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.config import Lookback, Scope
 from pegflow.defaults import SCOPE, WINDOW
-from pegflow.operators import reports, wallet_reports
+from pegflow.operators import marts, reports, wallet_reports
 from pegflow.plans.ledger import Ledger
+from pegflow.sources.scratch import Saved
+
+
+def _network_and_share(ledger: Ledger, *figures: str) -> tuple[DataFrame, DataFrame]:
+    """Both marts from a single join of transactions and receipts, with the network cut to what is needed."""
+    network = Saved(ledger.transaction_stats.select("block_date", "transaction_count", *figures)).rows
+    return network, marts.stablecoin_network_share(ledger.tracked, network)
 
 
 def overview_kpis(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Four headline figures and their change against the prior week."""
-    ledger = Ledger(spark, source, window)
-    return reports.overview_kpis(ledger.network, ledger.share)
+    return reports.overview_kpis(*_network_and_share(Ledger(spark, source, window)))
 
 
 def report_filter_options(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
@@ -30,19 +36,18 @@ def subset_network_share(
 ) -> DataFrame:
     """The daily network share of some assets, estimated from the marts alone."""
     ledger = Ledger(spark, source, window)
-    return reports.subset_network_share(ledger.network, ledger.flows, scope)
+    return reports.subset_network_share(ledger.transaction_stats, ledger.flows, scope)
 
 
 def network_trend(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Daily monitored-asset activity beside the network's transactions and fees."""
-    ledger = Ledger(spark, source, window)
-    return reports.network_trend(ledger.share, ledger.network)
+    return reports.network_trend(*_network_and_share(Ledger(spark, source, window), "total_gas_paid_eth"))
 
 
 def network_growth_split(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Whether monitored assets or other activity moved each day's network usage."""
     ledger = Ledger(spark, source, window)
-    return reports.network_growth_split(ledger.network, ledger.share)
+    return reports.network_growth_split(ledger.transaction_stats, marts.tracked_daily_totals(ledger.tracked))
 
 
 def volume_change_attribution(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
@@ -77,12 +82,12 @@ def top_net_flow_wallets(spark: SparkSession, source: str, window: Lookback = WI
 
 def wallet_rankings(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 25) -> DataFrame:
     """The leading wallets of each segment by net flow, inflow, outflow and transactions."""
-    return wallet_reports.wallet_rankings(Ledger(spark, source, window).wallets, k)
+    return wallet_reports.wallet_rankings(Saved(Ledger(spark, source, window).wallets).rows, k)
 
 
 def wallet_type_mix(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Active contracts against ordinary accounts, overall and among the exported wallets."""
-    return wallet_reports.wallet_type_mix(Ledger(spark, source, window).wallets)
+    return wallet_reports.wallet_type_mix(Saved(Ledger(spark, source, window).wallets).rows)
 
 
 def unlabeled_review_queue(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 100) -> DataFrame:

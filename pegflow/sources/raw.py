@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pegflow.sources import files
 from pegflow.sources.schemas import RAW_SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -33,8 +34,11 @@ def source_stream(spark: SparkSession, source: str, name: str, files_per_batch:
         return reader.table(table)
     # Without this, a file copied in with a modification time over a week old would be skipped in silence.
     reader = reader.option("maxFileAge", "36500d")
-    # A file stream refuses the path of a single file but accepts a pattern that matches it.
-    return reader.schema(RAW_SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
+    path = f"{source}/{name}.parquet"
+    if files.is_file(spark, path):
+        # A file stream refuses the path of a single file but accepts a pattern that matches it.
+        path = f"{source}/{{{name}.parquet}}"
+    return reader.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def require_columns(spark: SparkSession, source: str, name: str) -> None:

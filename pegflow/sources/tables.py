@@ -39,6 +39,9 @@ class _Commit:
     # Applied load numbers as [first, last] runs.
     loads: list[list[int]] = field(default_factory=list)
 
+    def has_load(self, load: int) -> bool:
+        return any(first <= load <= last for first, last in self.loads)
+
 
 class Table:
     """A stored table, optionally split by a date or whole-number column.
@@ -62,7 +65,10 @@ class Table:
         return self.version > 0
 
     def has_load(self, load: int | None) -> bool:
-        return load is not None and any(first <= load <= last for first, last in self._latest().loads)
+        return load is not None and self._latest().has_load(load)
+
+    def has_any_load(self) -> bool:
+        return bool(self._latest().loads)
 
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
@@ -74,18 +80,12 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of the given partitions only if any are named. Later writes do not change them."""
-        commit = self._latest()
-        schema = StructType.fromJson(commit.schema) if commit.schema else self.schema
-        if schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        wanted = commit.pieces if partitions is None else partitions
-        paths = [f"{self.path}/{piece}" for value in wanted for piece in commit.pieces.get(value, ())]
-        if not commit.merge_keys:
-            return self._scan(schema, paths)
-        changes = self._scan(StructType([*schema, *_CHANGE_COLUMNS]), paths)
-        newest_first = Window.partitionBy(*commit.merge_keys).orderBy(F.desc("_version"), "_deleted")
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return newest.where("_deleted IS NOT TRUE").select(*schema.names)
+        return self._rows(self._latest(), partitions)
+
+    def read_after(self, load: int) -> DataFrame:
+        """The rows as they stood when this load had just been applied."""
+        version = 1 + bisect_left(range(1, self.version + 1), True, key=lambda n: self._fetch(n).has_load(load))
+        return self._rows(self._fetch(version))
 
     def read_near(self, frame: DataFrame) -> DataFrame:
         """The stored rows in the partitions that the rows of ``frame`` belong to."""
@@ -143,6 +143,19 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
+    def _rows(self, commit: _Commit, partitions: Collection[str] | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema) if commit.schema else self.schema
+        if schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        wanted = commit.pieces if partitions is None else partitions
+        paths = [f"{self.path}/{piece}" for value in wanted for piece in commit.pieces.get(value, ())]
+        if not commit.merge_keys:
+            return self._scan(schema, paths)
+        changes = self._scan(StructType([*schema, *_CHANGE_COLUMNS]), paths)
+        newest_first = Window.partitionBy(*commit.merge_keys).orderBy(F.desc("_version"), "_deleted")
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return newest.where("_deleted IS NOT TRUE").select(*schema.names)
+
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
@@ -178,6 +191,9 @@ class Table:
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
+    def _fetch(self, version: int) -> _Commit:
+        return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+
     def _latest(self) -> _Commit:
         def is_missing(version: int) -> bool:
             return not files.exists(self.spark, self._commit_path(version))
@@ -187,8 +203,7 @@ class Table:
         if not is_missing(ceiling):
             while not is_missing(ceiling):
                 ceiling *= 2
-            version = bisect_left(range(1, ceiling), True, key=is_missing)
-            self._known = _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version))))
+            self._known = self._fetch(bisect_left(range(1, ceiling), True, key=is_missing))
         return self._known
 
 

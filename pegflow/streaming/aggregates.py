@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
 from pegflow.functions.amounts import safe_ratio, total
-from pegflow.functions.dates import utc_hour
+from pegflow.functions.dates import SECONDS_PER_HOUR, period_number
 from pegflow.jobs.incremental import DailyFlowsUpdater
 from pegflow.operators.holdings import HOLDING
 from pegflow.operators.reshape import stack, unseen, within_range_of
@@ -33,7 +33,9 @@ def stream_daily_flows(
     return updater.mart.read()
 
 
-def stream_holder_balances(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_holder_balances(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every wallet's balance in every monitored asset live."""
     job = StreamJob(spark, source, target, "live_balances", pace)
     balances = wallet_legs(job.tracked()).groupBy(*HOLDING).agg(
@@ -50,16 +52,27 @@ def stream_sliding_volume(
     periods = (
         job.tracked(window)
         .groupBy(F.window("block_timestamp", "24 hours", "6 hours"), "asset_symbol")
-        .agg(F.count("*").alias("transfer_count"), total("amount").alias("volume"), net_issuance().alias("net_issuance"))
+        .agg(
+            F.count("*").alias("transfer_count"),
+            total("amount").alias("volume"),
+            net_issuance().alias("net_issuance"),
+        )
         .withColumns({"period_start": F.col("window.start"), "period_end": F.col("window.end")})
         .select("period_start", "asset_symbol", "period_end", "transfer_count", "volume", "net_issuance")
     )
     return job.upsert(periods, ["period_start", "asset_symbol"])
 
 
-def _hourly_share(counts: DataFrame) -> DataFrame:
+def _hourly_counts(sightings: DataFrame) -> DataFrame:
+    hour_start = F.timestamp_seconds(F.col("hour_no") * SECONDS_PER_HOUR).alias("hour_start")
+    counts = [F.count(F.when(F.col("side") == name, F.col("transaction_hash"))).alias(name) for name in _HOURLY_COUNTS]
+    return sightings.groupBy(hour_start).agg(*counts)
+
+
+def _hourly_share(*counts: DataFrame) -> DataFrame:
+    """Add up hourly counts, and set the tracked against the network's."""
     network, tracked = _HOURLY_COUNTS
-    hours = counts.groupBy("hour_start").agg(*[total(name).alias(name) for name in _HOURLY_COUNTS])
+    hours = stack(counts).groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _HOURLY_COUNTS])
     return hours.withColumn("share_of_network_transactions", safe_ratio(tracked, network))
 
 
@@ -72,18 +85,19 @@ def stream_hourly_network_share(
     """
     job = StreamJob(spark, source, target, "hourly_network_share", pace)
     sides = (stage_transactions(job.raw("chain_transactions"), window), job.tracked(window))
-    # A row without a hash adds 0, but still makes its hour appear.
-    hour, adds = utc_hour("block_timestamp"), F.col("transaction_hash").isNotNull().cast("int")
+    hour_no = period_number("block_timestamp", SECONDS_PER_HOUR).alias("hour_no")
     sightings = stack(
-        side.select("block_date", hour.alias("hour_start"), "transaction_hash", adds.alias(count))
-        for side, count in zip(sides, _HOURLY_COUNTS, strict=True)
+        side.select("block_date", hour_no, "transaction_hash", F.lit(name).alias("side"))
+        for side, name in zip(sides, _HOURLY_COUNTS, strict=True)
     )
-    seen, hours = job.state(sightings, partition_by="block_date"), job.output(_hourly_share(sightings))
+    seen = job.state(sightings, partition_by="block_date")
+    hours = job.output(_hourly_share(_hourly_counts(sightings)))
 
     def count_new(batch: Saved, number: int) -> None:
-        new = Saved(unseen(batch.rows, within_range_of(seen.read_near(batch.rows), batch.rows, "hour_start")))
-        so_far = hours.read().join(new.rows.select("hour_start").distinct(), "hour_start", "left_semi")
-        hours.merge(_hourly_share(stack([so_far, new.rows])), ["hour_start"], load=number)
+        new = Saved(unseen(batch.rows, within_range_of(seen.read_near(batch.rows), batch.rows, "hour_no")))
+        added = _hourly_counts(new.rows)
+        so_far = hours.read().join(added, "hour_start", "left_semi")
+        hours.merge(_hourly_share(so_far, added), ["hour_start"], load=number)
         seen.append(new.rows, number)
         new.discard()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
 from pegflow.functions.addresses import is_burn, is_mint
 from pegflow.functions.amounts import fee_wei, wei_to_eth
-from pegflow.functions.dates import micros_between, utc_date
+from pegflow.functions.dates import dates_between, micros_between, utc_date
 from pegflow.operators import staging
 from pegflow.operators.accounts import current_labels
 from pegflow.operators.counterparties import labels_for
@@ -24,10 +25,11 @@ from pegflow.sources.scratch import Saved
 from pegflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 RECEIPT_TOLERANCE = timedelta(days=7)
-BLOCKS_PER_PARTITION = 100_000
 
 
-def stream_transfer_dedup(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_transfer_dedup(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep a table that holds each transfer event once, however often or late it is delivered."""
     job = StreamJob(spark, source, target, "transfer_events", pace)
     deliveries = transfer_events(job.raw("token_transfers")).withColumn("block_date", utc_date("block_timestamp"))
@@ -82,14 +84,17 @@ def stream_transaction_fees(
     deliveries = (
         stack([transactions, receipts])
         .dropna(subset="transaction_hash")
-        .withColumn("block_range", F.floor(F.col("block_number") / BLOCKS_PER_PARTITION))
+        .withColumn("ingested_on", utc_date("ingested_at"))
     )
-    delivered = job.state(deliveries, partition_by="block_range")
+    delivered = job.state(deliveries, partition_by="ingested_on")
     fees = job.output(_matched_fees(deliveries, deliveries, tolerance))
+    days = math.ceil(tolerance / timedelta(days=1))
+    reach = dates_between(F.date_sub("ingested_on", days), F.date_add("ingested_on", days))
 
     def append_matches(batch: Saved, number: int) -> None:
         new = batch.rows
-        old = within_range_of(delivered.read_near(new), new, "block_number")
+        days_in_reach = new.select("ingested_on").distinct().withColumn("ingested_on", F.explode(reach))
+        old = within_range_of(delivered.read_near(days_in_reach), new, "block_number")
         pairs = stack([_matched_fees(new, stack([new, old]), tolerance), _matched_fees(old, new, tolerance)])
         fees.append(pairs, number)
         delivered.append(new, number)
@@ -114,7 +119,7 @@ def stream_large_transfer_alerts(
     large = (
         job.tracked(window)
         .where(F.col("amount") >= threshold)
-        .select("transaction_hash", "event_index", "block_timestamp", "asset_symbol", "from_address", "to_address", "amount")
+        .drop("block_number", "block_date", "asset_name", "issuer")
         .dropDuplicates()
         .withColumn("alert_kind", F.when(is_mint(), "mint").when(is_burn(), "burn").otherwise("transfer"))
     )

@@ -184,9 +184,9 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
             "edit_id": number,
             "edited_at": pick([march(5), march(6)]),
             "edit_kind": pick(["upsert", "upsert", "upsert", "remove", "Remove", "pause"]),
-            **asset(pick([str.upper, str.lower])(pick(tokens[-7:])), maybe(pick(["ORVD", "new"])), pick([12, 18, 19, None])),
+            **asset(pick([token, token.upper()]), maybe(pick(["ORVD", "new"])), pick([12, 18, 19, None])),
         }
-        for number in range(10)
+        for number, token in enumerate(rng.choices(tokens[-7:], k=10))
     ]
     return {
         "monitored_assets": registry,
@@ -207,9 +207,11 @@ def _hostile_upload(rng: random.Random, file_id: int) -> dict:
     header = [rng.choice([name, f'"{name}"']) for name in rng.sample(columns, rng.randint(4, len(columns)))]
     cells = [
         *("", "12", " 12 ", "-1.5e3", "+.5", "7.", "1 2", "NaN", "Infinity", "1d", "0x10", '"1,204.5"', '"8"', '""'),
-        *("2024-02-29", "2023-02-29", "2024-2-9", " 2024-03-01", "2024", "TRUE", "1", "yes", " true", '"say ""hi"", ok"'),
+        *("2024-02-29", "2023-02-29", "2024-2-9", " 2024-03-01", "2024"),
+        *("TRUE", "1", "yes", " true", '"say ""hi"", ok"'),
     ]
     lines = [",".join(rng.choices(cells, k=len(header) + rng.randint(-2, 1))) for _ in range(rng.choice([0, 3, 6]))]
     text = rng.choice(["\n", "\r\n"]).join(["", ",".join(header), "", *lines, *lines[:1]]) + rng.choice(["", "\n"])
     name = rng.choice([f"{mart}.csv"] * 8 + [f"{mart}.CSV", f" {mart}.csv"])
-    return {"file_id": file_id, "upload_id": rng.randrange(7), "file_name": name, "csv_text": rng.choice([text] * 9 + [None, ""])}
+    content = rng.choice([text] * 9 + [None, ""])
+    return {"file_id": file_id, "upload_id": rng.randrange(7), "file_name": name, "csv_text": content}

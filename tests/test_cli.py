@@ -9,7 +9,7 @@ import pytest
 from pegflow.catalog import QUERIES
 from pegflow.cli import main
 from tests.comparison import rows
-from tests.ledgers import UNMONITORED, address, march, transfer, write_ledger
+from tests.ledgers import UNMONITORED, address, transfer, write_ledger
 
 
 def run(command: str) -> None:

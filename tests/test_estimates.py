@@ -9,6 +9,7 @@ import pytest
 from pegflow.functions.addresses import ZERO_ADDRESS
 from pegflow.plans import estimates
 from tests.comparison import records, stated
+from tests.ledgers import address, deliver, transfer
 
 
 @pytest.fixture(params=["large_source", "hostile_source", "empty_source"])
@@ -53,6 +54,16 @@ def test_active_wallets(spark, ledger):
         assert result["approx_transactions"] == near(len({row["transaction_hash"] for row in group}))
 
 
+def test_order_repeats_and_case_change_no_estimate(spark, tmp_path):
+    transfers = [transfer(address(1), address(number)) for number in range(2, 20_001)]
+    noisy = [{**row, "to_address": row["to_address"].upper()} for row in transfers[::-1]] + transfers[::3]
+    estimated = []
+    for name, delivered in {"plain": transfers, "noisy": noisy}.items():
+        deliver(tmp_path / name, "token_transfers", delivered)
+        estimated.append(estimates.approx_active_wallets(spark, str(tmp_path / name)).first()[3:])
+    assert estimated[0] == estimated[1] == (near(20_000), near(19_999))
+
+
 def test_range_wallets(spark, ledger):
     tracked = records(stated("tracked_transfers", ledger))
     results = grouped(records(estimates.approx_range_wallets(spark, ledger)), "asset_choice", "start_date", "end_date")
@@ -95,12 +106,13 @@ def test_gas_price_quantiles(spark, ledger):
 
 
 def test_heavy_senders(spark, ledger):
-    sent = [row for row in records(stated("tracked_history", ledger)) if row["from_address"] not in (None, ZERO_ADDRESS)]
+    tracked = records(stated("tracked_history", ledger))
+    sent = [row for row in tracked if row["from_address"] not in (None, ZERO_ADDRESS)]
     results = grouped(records(estimates.approx_heavy_senders(spark, ledger)), "asset_symbol")
     for symbol, transfers in grouped(sent, "asset_symbol").items():
         counts, size = Counter(row["from_address"] for row in transfers), len(transfers)
-        listed = results.pop(symbol, [])
-        assert {row["wallet_address"] for row in listed} >= {wallet for wallet in counts if counts[wallet] >= size / 100}
+        listed, heavy = results.pop(symbol, []), {wallet for wallet in counts if counts[wallet] >= size / 100}
+        assert {row["wallet_address"] for row in listed} >= heavy
         for row in listed:
             true_count = counts[row["wallet_address"]]
             assert row["symbol_transfer_count"] == size

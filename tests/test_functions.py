@@ -32,7 +32,8 @@ def evaluate(spark, values, schema, *expressions):
 def test_scaling_keeps_every_digit(spark, cases):
     expected = [Decimal(f"{units}E-{places}") if units < 10 ** (20 + places) else None for units, places in cases]
     as_text = [(str(units), places) for units, places in cases]
-    assert evaluate(spark, as_text, "units string, places int", amounts.scale_units("units", F.col("places"))) == expected
+    scaled = amounts.scale_units("units", F.col("places"))
+    assert evaluate(spark, as_text, "units string, places int", scaled) == expected
 
 
 @few_batches
@@ -80,7 +81,8 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
 def test_cells_survive_a_trip_through_a_csv_line(spark, table):
     written = io.StringIO()
     csv.writer(written).writerows(table)
-    assert evaluate(spark, written.getvalue().splitlines(), "line string", text.csv_cells("line")) == table
+    cells = F.transform(text.csv_cells("line"), text.unquote)
+    assert evaluate(spark, written.getvalue().splitlines(), "line string", cells) == table
 
 
 def test_junk_numbers_are_zero_and_counts_are_truncated(spark):

@@ -31,7 +31,10 @@ def shapes(tmp_path_factory) -> str:
         *[transfer(*rng.sample(crowd, 2), rng.randint(1, 900), rng.randint(1, 28)) for _ in range(60)],
         *[transfer(*rng.sample(crowd, 2), day=9, address=SIX_PLACES, quantity="5") for _ in range(10)],
         # A long chain whose payments share instants, and run against time once near its end.
-        *[transfer(a, b, 50, 2 + (step // 4 if step != 60 else 0)) for step, (a, b) in enumerate(pairwise([HUB, *chain]))],
+        *[
+            transfer(a, b, 50, day=2 if step == 60 else 2 + step // 4)
+            for step, (a, b) in enumerate(pairwise([HUB, *chain]))
+        ],
         *[transfer(a, b) for a, b in pairwise(ring)],
         *[transfer(a, b) for a, b in combinations(clique, 2)],
         # Each wallet of the strip keeps three neighbours only until the next one has gone.

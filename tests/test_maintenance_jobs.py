@@ -1,7 +1,5 @@
 """Incremental loads and backfills when they are stopped, replayed or reordered."""
 
-from datetime import date
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ A, B, C, D = map(address, range(1, 5))
 
 
 def test_flows_loads_are_applied_once_across_a_stop(spark, hostile_source, target):
-    with stopped_at(f"{FLOWS}/commits/0*2.json"):
+    with stopped_at(f"{FLOWS}/commits/0*3.json"):
         incremental.incremental_daily_flows(spark, hostile_source, target)
     editions = incremental.incremental_daily_flows(spark, hostile_source, target)
     assert_same_rows(editions, stated("incremental_daily_flows", hostile_source))
@@ -109,7 +107,7 @@ def test_quarantine_keeps_rows_unchanged_and_a_reload_adds_none(spark, tmp_path,
     first = transfer(A.upper(), B)
     again = {**first, "to_address": B.upper(), "ingested_at": march(12)}
     bad_address, bad_quantity = transfer(A + " ", B, quantity=None, day=11), transfer(A.upper(), B, quantity="-1")
-    source = write_ledger(tmp_path, token_transfers=[again, first, again, first, bad_address, bad_address, bad_quantity])
+    source = write_ledger(tmp_path, token_transfers=[again, first, bad_address] * 2 + [bad_quantity])
     with stopped_at("quarantined_transfers/commits"):
         validated_transfer_load(spark, source, target)
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Models on held-out data: good enough, blind to what is held out, and usable once stored."""
 
+import operator
 import random
 from collections import Counter
 from datetime import date
@@ -40,20 +41,22 @@ def test_labels_beat_guessing_and_ignore_test_labels(spark, source, target, tmp_
 
     relabelled = with_held_out_changed(source, tmp_path / "changed", "wallet_labels", "category", lambda _: "casino")
     columns = ["wallet_address", "predicted_category", "confidence"]
-    assert rows(predictions.wallet_label_classifier(spark, relabelled).select(columns)) == rows(proposed.select(columns))
+    retrained = predictions.wallet_label_classifier(spark, relabelled)
+    assert rows(retrained.select(columns)) == rows(proposed.select(columns))
 
 
 def test_contracts_outrank_others_and_ignore_test_flags(spark, source, target, tmp_path):
     scored = predictions.contract_flag_prediction(spark, source, target)
     held_out = records(scored.where("data_split = 'test'"))
-    contracts, others = ([row["contract_score"] for row in held_out if row["known_flag"] is flag] for flag in (True, False))
+    contracts = [row["contract_score"] for row in held_out if row["known_flag"]]
+    others = [row["contract_score"] for row in held_out if not row["known_flag"]]
     area = (np.sign(np.subtract.outer(contracts, others)).mean() + 1) / 2
     folder = ModelFolder(spark, f"{target}/contract_model")
     assert min(len(contracts), len(others)) >= 30
     assert area >= 0.75
     assert folder.report()["area_under_roc"] == pytest.approx(area, abs=0.01)
 
-    swapped = with_held_out_changed(source, tmp_path / "changed", "chain_accounts", "is_contract", lambda flag: not flag)
+    swapped = with_held_out_changed(source, tmp_path / "changed", "chain_accounts", "is_contract", operator.not_)
     rescored = classifiers.score_contracts(folder.load(), wallet_features(Ledger(spark, source).tracked))
     columns = ["wallet_address", "contract_score"]
     for other in (predictions.contract_flag_prediction(spark, swapped), rescored):

@@ -76,10 +76,9 @@ def test_exports_are_ordinary_csv(finished, hostile_source):
         written = list(csv.DictReader(file))
     expected = records(stated("exported_wallets", hostile_source).sort_by("row_no"))
     assert list(written[0]) == MART_SCHEMAS[WALLETS].names
-    assert [(row["asset_name"], row["issuer"], row["gross_inflow"]) for row in written] == [
-        (row["asset_name"] or "", row["issuer"] or "", "" if row["gross_inflow"] is None else f"{row['gross_inflow']:f}")
-        for row in expected
-    ]
+    for cells, row in zip(written, expected, strict=True):
+        assert (cells["asset_name"], cells["issuer"]) == (row["asset_name"] or "", row["issuer"] or "")
+        assert cells["gross_inflow"] == ("" if row["gross_inflow"] is None else f"{row['gross_inflow']:f}")
 
 
 def test_brief_lines_state_their_figures(spark, finished, hostile_source, tmp_path):

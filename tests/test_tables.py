@@ -96,7 +96,8 @@ def test_saved_steps_are_measured_and_removed(spark):
 
 def test_a_cluster_needs_a_shared_folder():
     def session(master: str, **settings: str) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work/pegflow"
     assert Path(scratch.shared_root(session("local[2]"))).is_dir()

@@ -26,7 +26,8 @@ GWEI = 10**9
 @pytest.fixture(scope="module")
 def ledger(tmp_path_factory) -> str:
     def orvd(name, day, sender, receiver, tokens):
-        return transfer(sender, receiver, day=day, transaction_hash=name, address=SIX_PLACES, quantity=f"{tokens}000000")
+        quantity = str(tokens * 10**6)
+        return transfer(sender, receiver, day=day, transaction_hash=name, address=SIX_PLACES, quantity=quantity)
 
     signed = [(1, A, B), (1, A, B), (2, B, A), (2, C, None), (3, B, A), (3, A, A), (3, A, C)]
     receipts = [(1, 21_000, 10, 1), (1, 50_000, 20, 1), (2, 30_000, 10, 1), (2, 100_000, 10, 0), (99, 21_000, 10, 1)]
