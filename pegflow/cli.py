@@ -21,8 +21,10 @@ from pegflow.streaming.runner import Pace
 OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that 'list' prints"},
     "file": {"type": Path, "help": "SQL that names marts in braces, such as {stablecoin_daily_flows}"},
+    "table": {"help": "name of a table in the target"},
     "--source": {"help": "folder of the raw Parquet tables, or catalog:<namespace>"},
     "--target": {"help": "folder of the stored tables"},
+    "--namespace": {"help": "catalog namespace of the views"},
     "--registry-csv": {"help": "CSV file of the monitored assets"},
     "--as-of": {"type": date.fromisoformat, "help": "the date the lookback counts back from; default today, UTC"},
     "--lookback-days": {"type": int, "default": 30},
@@ -77,6 +79,11 @@ def load_registry(spark: SparkSession, args: Namespace) -> None:
     warehouse.load_registry(spark, args.registry_csv, args.target).show(truncate=False)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Point catalog views at the stored marts."""
+    warehouse.Warehouse(spark, args.target).publish(args.namespace)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the stored marts as four CSV files."""
     exports.export_marts(spark, args.target, args.output)
@@ -111,6 +118,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(warehouse.Warehouse(spark, args.target).sql(args.file.read_text(encoding="utf-8")), args)
 
 
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a stored table no longer needs."""
+    for folder in warehouse.Warehouse(spark, args.target).table(args.table).obsolete_folders():
+        print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run any query, job or stream by name."""
     function = QUERIES[args.name]
@@ -132,11 +145,13 @@ COMMANDS = {
     run: ("--source --target", f"{_WINDOW} --registry-csv"),
     build: ("--source --target", f"{_WINDOW} --registry-csv"),
     load_registry: ("--registry-csv --target", ""),
+    publish: ("--target --namespace", ""),
     export: ("--target --output", ""),
     brief: ("--input --output", ""),
     report: ("--output", f"--target --input {_SCOPE} -k"),
     backfill: ("--source --target", "--start --end"),
     sql: ("file --target", "--output --format"),
+    obsolete: ("table --target", ""),
     query: ("name --source", f"--target {_WINDOW} {_SCOPE} --symbol -k --interval --files-per-batch --output --format"),
 }
 

@@ -20,7 +20,7 @@ from pegflow.plans.ledger import Ledger
 from pegflow.plans.staging import publish_view
 from pegflow.sources.csv_files import read_registry_csv
 from pegflow.sources.raw import source_scan
-from pegflow.sources.schemas import FLOWS, NETWORK, REGISTRY, SHARE, WALLETS
+from pegflow.sources.schemas import FLOWS, MART_SCHEMAS, NETWORK, REGISTRY, SHARE, WALLETS
 from pegflow.sources.scratch import target_or_new
 from pegflow.sources.tables import Table, store
 
@@ -45,9 +45,15 @@ class Warehouse:
     def marts(self) -> Marts:
         return Marts.load(self.read)
 
+    def publish(self, namespace: str) -> None:
+        """Point catalog views in an existing ``namespace`` at the current marts, for SQL clients and BI tools."""
+        for name in MART_SCHEMAS:
+            folder = self.table(name).plain_folder()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{folder}`")
+
     def sql(self, query: str, **parameters: object) -> DataFrame:
-        """Run a saved query that names marts as ``{stablecoin_daily_flows}`` and parameters as ``:name``."""
-        named = {name: mart for name, mart in self.marts().by_name().items() if f"{{{name}}}" in query}
+        """Run a saved query that names tables as ``{stablecoin_daily_flows}`` and parameters as ``:name``."""
+        named = {name: self.read(name) for name in (REGISTRY, *MART_SCHEMAS) if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **named)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+UNLABELED = "unlabeled"
+
 
 def contract_flags(accounts: DataFrame) -> DataFrame:
     """``is_contract`` per address: true if any sighting says so, null if none says anything."""

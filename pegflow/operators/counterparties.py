@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pegflow.functions.addresses import ZERO_ADDRESS
 from pegflow.functions.amounts import exact_difference, safe_ratio, total
+from pegflow.operators.accounts import UNLABELED
 from pegflow.operators.ranking import top_rows
 from pegflow.operators.skew import salted_join
 from pegflow.operators.transfers import account_legs
@@ -20,7 +21,7 @@ def labels_for(side: str, current_labels: DataFrame) -> DataFrame:
 def _category(side: str) -> Column:
     address, name = F.col(f"{side}_address"), f"{side}_category"
     special = F.when(address.isNull(), "missing").when(address == ZERO_ADDRESS, "zero")
-    return F.coalesce(special, name, F.lit("unlabeled")).alias(name)
+    return F.coalesce(special, name, F.lit(UNLABELED)).alias(name)
 
 
 def label_flow_matrix(tracked: DataFrame, current_labels: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegflow.functions.addresses import ZERO_ADDRESS, is_wallet
 from pegflow.functions.amounts import exact_difference, safe_ratio, total
 from pegflow.functions.dates import dates_between
+from pegflow.operators.accounts import UNLABELED
 from pegflow.operators.ranking import rank_every_row, top_rows
 from pegflow.operators.reshape import fill_dates
 from pegflow.operators.transfers import account_legs, net_flow, net_issuance, transfers_of_symbol, wallet_legs
@@ -58,23 +61,39 @@ def holder_concentration(balances: DataFrame) -> DataFrame:
     )
 
 
+def _through_ledger_end(daily: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
+    """Fill each series with idle days, from its own first day to the last day of any series."""
+    bounded = daily.withColumn("ledger_end", F.max("block_date").over(Window.partitionBy()))
+    return fill_dates(bounded, keys, dates_between(F.min("block_date"), F.max("ledger_end")), figures)
+
+
 def circulating_supply(tracked: DataFrame) -> DataFrame:
     """Running supply and turnover per symbol, on every day from its first transfer to the ledger's last."""
-    daily = (
-        tracked.groupBy("asset_symbol", "block_date")
-        .agg(net_issuance().alias("net_issuance"), total("amount").alias("volume"))
-        .withColumn("ledger_end", F.max("block_date").over(Window.partitionBy()))
-    )
-    calendar = dates_between(F.min("block_date"), F.max("ledger_end"))
+    by_day = tracked.groupBy("asset_symbol", "block_date")
+    daily = by_day.agg(net_issuance().alias("net_issuance"), total("amount").alias("volume"))
     to_date = Window.partitionBy("asset_symbol").orderBy("block_date")
     return (
-        fill_dates(daily, ["asset_symbol"], calendar, ["net_issuance", "volume"])
+        _through_ledger_end(daily, ["asset_symbol"], ["net_issuance", "volume"])
         .withColumn("supply", F.sum("net_issuance").over(to_date))
         .withColumn("turnover", F.when(F.col("supply") > 0, safe_ratio("volume", "supply")))
         .select("asset_symbol", "block_date", "net_issuance", "supply", "volume", "turnover")
     )
 
 
+def category_reserves(tracked: DataFrame, current_labels: DataFrame) -> DataFrame:
+    """Per symbol and day, what the wallets of each label category took in on balance, and hold in total."""
+    series = ["asset_symbol", "category"]
+    daily = (
+        wallet_days(tracked)
+        .join(current_labels, "wallet_address", "left")
+        .fillna({"category": UNLABELED})
+        .groupBy(*series, "block_date")
+        .agg(net_flow().alias("net_flow"))
+    )
+    reserves = F.sum("net_flow").over(Window.partitionBy(*series).orderBy("block_date"))
+    return _through_ledger_end(daily, series, ["net_flow"]).withColumn("reserves", reserves)
+
+
 def wallet_days(tracked: DataFrame) -> DataFrame:
     """Inflow and outflow per holding and active day. However busy a wallet is, it has one row a day."""
     by_day = wallet_legs(tracked).groupBy(*HOLDING, "block_date")
@@ -92,6 +111,12 @@ def wallet_daily_balances(tracked: DataFrame) -> DataFrame:
     )
 
 
+def balances_on(history: DataFrame, day: date) -> DataFrame:
+    """Look up every holding's balance at the end of ``day`` in the rows of ``wallet_daily_balances``."""
+    superseded = F.coalesce(F.col("next_active_date") <= day, F.lit(False))
+    return history.where((F.col("block_date") <= day) & ~superseded).select(*HOLDING, "closing_balance")
+
+
 def supply_reconciliation(tracked: DataFrame) -> DataFrame:
     """Each symbol's net issuance, split exactly into positive, negative and unattributed balances."""
     account, balance = F.col("wallet_address"), F.col("balance")

@@ -16,12 +16,12 @@ from pyspark.sql.window import WindowSpec
 from pegflow.config import Scope
 from pegflow.functions.amounts import AMOUNT, approximate_tokens, base_units, magnitude, or_zero, safe_ratio
 from pegflow.functions.text import format_metric
-from pegflow.operators.marts import Marts
+from pegflow.operators.marts import Marts, stablecoin_network_share
 from pegflow.operators.quality import empty_relations
 from pegflow.operators.ranking import top_rows
 from pegflow.operators.reshape import fill_dates, side_by_side, stack
 from pegflow.operators.wallet_reports import filter_wallet_segment
-from pegflow.sources.schemas import ASSET, FLOWS_KEY, MART_SCHEMAS, SHARE
+from pegflow.sources.schemas import ASSET, FLOWS_KEY, MART_SCHEMAS, NETWORK, SHARE
 
 # "The prior week" is this many earlier rows. A day without a row is skipped, not counted as 0.
 PRIOR_ROWS = 7
@@ -29,11 +29,13 @@ PRIOR_ROWS = 7
 SERIES_METRICS = ("quantity_transferred", "transfer_count", "minted_quantity", "burned_quantity", "net_issuance")
 
 # The headline figures of each mart, with the decimal places they are shown with.
-NETWORK_KPIS = {"transaction_count": 0}
-SHARE_KPIS = {
-    "share_of_network_transactions": 4,
-    "stablecoin_quantity_transferred": 2,
-    "stablecoin_active_wallet_count": 0,
+KPIS = {
+    NETWORK: {"transaction_count": 0},
+    SHARE: {
+        "share_of_network_transactions": 4,
+        "stablecoin_quantity_transferred": 2,
+        "stablecoin_active_wallet_count": 0,
+    },
 }
 
 
@@ -94,6 +96,12 @@ def subset_network_share(network: DataFrame, flows: DataFrame, scope: Scope) ->
     )
 
 
+def exact_subset_share(tracked: DataFrame, network: DataFrame, scope: Scope) -> DataFrame:
+    """The share mart for some assets only, counted from their transfers, so that nothing counts twice."""
+    chosen = filter_assets(filter_date_range(tracked, scope.start, scope.end), scope.symbols)
+    return stablecoin_network_share(chosen, network)
+
+
 def scoped_marts(marts: Marts, scope: Scope) -> tuple[Marts, bool]:
     """The marts within a scope, and whether their share had to be estimated for a subset of the assets.
 
@@ -110,20 +118,20 @@ def scoped_marts(marts: Marts, scope: Scope) -> tuple[Marts, bool]:
     return scoped, estimated
 
 
-def latest_vs_prior(daily: DataFrame, metrics: Collection[str]) -> DataFrame:
-    """One row with the newest ``block_date`` and, per metric, a struct of ``latest``, ``prior`` and ``delta``.
+def week_comparison(value: Column | str) -> Column:
+    """Aggregate over the newest rows of a series, ranked from 1: a struct of ``latest``, ``prior`` and ``delta``.
 
-    ``prior`` is the mean over the prior week. Whatever is missing is 0, so an empty mart gives zeros.
+    ``prior`` is the mean of the rows after the first. Whatever is missing is 0, so no rows give zeros.
     """
-    is_latest = F.col("rank_no") == 1
+    value, is_latest = or_zero(value).cast("double"), F.col("rank_no") == 1
+    latest, prior = or_zero(F.max(F.when(is_latest, value))), or_zero(F.avg(F.when(~is_latest, value)))
+    return F.struct(latest.alias("latest"), prior.alias("prior"), (latest - prior).alias("delta"))
 
-    def comparison(metric: str) -> Column:
-        value = or_zero(metric).cast("double")
-        latest, prior = or_zero(F.max(F.when(is_latest, value))), or_zero(F.avg(F.when(~is_latest, value)))
-        return F.struct(latest.alias("latest"), prior.alias("prior"), (latest - prior).alias("delta"))
 
+def latest_vs_prior(daily: DataFrame, metrics: Collection[str]) -> DataFrame:
+    """One row with the newest ``block_date`` and each metric's ``week_comparison``."""
     recent = top_rows(daily, [F.desc("block_date")], PRIOR_ROWS + 1)
-    return recent.agg(F.max("block_date").alias("block_date"), *[comparison(m).alias(m) for m in metrics])
+    return recent.agg(F.max("block_date").alias("block_date"), *[week_comparison(m).alias(m) for m in metrics])
 
 
 def overview_kpis(network: DataFrame, share: DataFrame) -> DataFrame:
@@ -141,8 +149,8 @@ def overview_kpis(network: DataFrame, share: DataFrame) -> DataFrame:
         )
 
     return stack(
-        latest_vs_prior(mart, kpis).select(F.inline(F.array(*[card(*kpi) for kpi in kpis.items()])))
-        for mart, kpis in ((network, NETWORK_KPIS), (share, SHARE_KPIS))
+        latest_vs_prior(mart, KPIS[name]).select(F.inline(F.array(*[card(*kpi) for kpi in KPIS[name].items()])))
+        for name, mart in {NETWORK: network, SHARE: share}.items()
     )
 
 

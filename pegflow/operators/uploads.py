@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 from pegflow.functions.amounts import total
 from pegflow.functions.text import csv_cells, csv_lines, unquote
 from pegflow.operators.exports import coerce_cell, file_name
+from pegflow.operators.ranking import top_rows
+from pegflow.operators.reports import KPIS, PRIOR_ROWS, week_comparison
 from pegflow.sources.schemas import DATE, DOUBLE, FLAG, MART_SCHEMAS, TEXT, WALLETS, figure_columns
 
 REQUIRED_FILES = sorted(file_name(mart) for mart in MART_SCHEMAS)
@@ -107,3 +109,27 @@ def wallet_upload_rows(uploads: DataFrame) -> DataFrame:
         return F.when(position.isNotNull(), _cell(position, WALLET_COLUMNS[name]))
 
     return rows.select("file_id", "row_no", "upload_id", *[typed(name).alias(name) for name in WALLET_COLUMNS])
+
+
+def upload_kpis(uploads: DataFrame) -> DataFrame:
+    """The headline figures of every usable upload, from the last file of each name.
+
+    Rows without a real date, such as a total that somebody typed in, are left out; of two rows for one date
+    the upper counts as the newer.
+    """
+    last_files = uploads.groupBy("upload_id", "file_name").agg(F.max("file_id").alias("file_id"))
+    headline_files = uploads.where(F.col("file_name").isin(*map(file_name, KPIS)))
+    figures = (
+        daily_upload_figures(headline_files.join(last_files, "file_id", "left_semi"))
+        .where(F.col("metric").isin(*[metric for metrics in KPIS.values() for metric in metrics]))
+        .dropna(subset="block_date")
+    )
+    series = ["upload_id", "metric"]
+    return (
+        top_rows(figures, [F.desc("block_date"), "row_no"], PRIOR_ROWS + 1, within=series)
+        .groupBy(*series)
+        .agg(F.max("block_date").alias("latest_day"), week_comparison("metric_value").alias("figure"))
+        .select(*series, "latest_day", "figure.*")
+        .withColumnsRenamed({"latest": "latest_value", "prior": "prior_mean"})
+        .join(validate_uploads(uploads).where("is_usable"), "upload_id", "left_semi")
+    )

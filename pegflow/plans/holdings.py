@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.defaults import HOLDER_SYMBOL
 from pegflow.operators import holdings
+from pegflow.operators.accounts import current_labels
 from pegflow.plans.ledger import Ledger
 from pegflow.sources.tables import store
 
@@ -30,6 +31,12 @@ def circulating_supply(spark: SparkSession, source: str) -> DataFrame:
     return holdings.circulating_supply(Ledger(spark, source).tracked)
 
 
+def category_reserves(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each asset exchanges, bridges, treasuries and other kinds of wallet hold, day by day."""
+    ledger = Ledger(spark, source)
+    return holdings.category_reserves(ledger.tracked, current_labels(ledger.labels))
+
+
 def supply_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Each asset's issuance against its wallets' balances, and what dirty rows leave unexplained."""
     return holdings.supply_reconciliation(Ledger(spark, source).tracked)

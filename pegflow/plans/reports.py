@@ -39,6 +39,12 @@ def subset_network_share(
     return reports.subset_network_share(ledger.transaction_stats, ledger.flows, scope)
 
 
+def exact_subset_share(spark: SparkSession, source: str, window: Lookback = WINDOW, scope: Scope = SCOPE) -> DataFrame:
+    """The daily network share of some assets, with shared wallets and transactions counted once."""
+    ledger = Ledger(spark, source, window)
+    return reports.exact_subset_share(ledger.tracked, ledger.transaction_stats, scope)
+
+
 def network_trend(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Daily monitored-asset activity beside the network's transactions and fees."""
     return reports.network_trend(*_network_and_share(Ledger(spark, source, window), "total_gas_paid_eth"))

@@ -21,3 +21,8 @@ def upload_daily_load(spark: SparkSession, source: str) -> DataFrame:
 def upload_wallet_load(spark: SparkSession, source: str) -> DataFrame:
     """The rows of the uploaded wallet reports, with junk numbers as 0 and junk flags as false."""
     return uploads.wallet_upload_rows(source_scan(spark, source, "report_uploads"))
+
+
+def upload_kpis(spark: SparkSession, source: str) -> DataFrame:
+    """The four headline figures of every usable upload, against its own prior week."""
+    return uploads.upload_kpis(source_scan(spark, source, "report_uploads"))

@@ -137,6 +137,12 @@ class Table:
         if len(pieces) >= MAX_PIECES:
             self.replace(self.read())
 
+    def plain_folder(self) -> str:
+        """A folder of ordinary Parquet with the current rows of an unpartitioned table, for other tools."""
+        if len(self._latest().pieces.get(_UNPARTITIONED, ())) != 1:
+            self.replace(self.read())
+        return f"{self.path}/{self._latest().pieces[_UNPARTITIONED][0]}"
+
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear while no writer runs."""
         live = {piece.split("/")[1] for folders in self._latest().pieces.values() for piece in folders}

@@ -197,7 +197,7 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "chain_accounts": with_repeats(accounts),
         "wallet_labels": with_repeats(labels),
         "registry_edits": edits,
-        "report_uploads": [_hostile_upload(rng, number) for number in range(50)],
+        "report_uploads": [_hostile_upload(rng, number) for number in range(90)],
     }
 
 
@@ -210,7 +210,13 @@ def _hostile_upload(rng: random.Random, file_id: int) -> dict:
         *("2024-02-29", "2023-02-29", "2024-2-9", " 2024-03-01", "2024"),
         *("TRUE", "1", "yes", " true", '"say ""hi"", ok"'),
     ]
-    lines = [",".join(rng.choices(cells, k=len(header) + rng.randint(-2, 1))) for _ in range(rng.choice([0, 3, 6]))]
+    days = [f"2024-05-{day:02d}" for day in range(1, 12)] * 5
+
+    def line() -> str:
+        row = [rng.choice(cells + days if "block_date" in name else cells) for name in [*header, "surplus"]]
+        return ",".join(row[: len(header) + rng.randint(-2, 1)])
+
+    lines = [line() for _ in range(rng.choice([0, 1, 3, 14, 14, 14, 14]))]
     text = rng.choice(["\n", "\r\n"]).join(["", ",".join(header), "", *lines, *lines[:1]]) + rng.choice(["", "\n"])
     name = rng.choice([f"{mart}.csv"] * 8 + [f"{mart}.CSV", f" {mart}.csv"])
     content = rng.choice([text] * 9 + [None, ""])

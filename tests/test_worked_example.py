@@ -12,6 +12,7 @@ from pegflow.functions.addresses import ZERO_ADDRESS as ZERO
 from pegflow.jobs import briefs, exports
 from pegflow.jobs.warehouse import CHECKS, Warehouse, build
 from pegflow.operators import brief, reports, wallet_reports
+from pegflow.operators.holdings import balances_on
 from pegflow.plans import holdings
 from tests.comparison import records, rows
 from tests.ledgers import SIX_PLACES, UNMONITORED, address, march, transfer, write_ledger
@@ -173,3 +174,16 @@ def test_brief_takes_each_mart_s_own_newest_day(spark, warehouse, tmp_path):
 def test_saved_sql_runs_on_the_stored_marts(warehouse):
     query = "SELECT sum(net_issuance) FROM {stablecoin_daily_flows} WHERE asset_symbol = :symbol"
     assert rows(warehouse.sql(query, symbol="ORVD")) == [(90,)]
+
+
+def test_catalog_views_follow_the_stored_marts(spark, warehouse, tmp_path):
+    spark.sql(f"CREATE DATABASE worked_example LOCATION '{tmp_path}'")
+    warehouse.publish("worked_example")
+    for name, mart in warehouse.marts().by_name().items():
+        assert rows(spark.table(f"worked_example.{name}")) == rows(mart)
+
+
+def test_balances_can_be_looked_up_for_any_date(spark, ledger):
+    history = holdings.wallet_daily_balances(spark, ledger).where("asset_symbol = 'ORVD'")
+    expected = {date(2025, 2, 27): [], date(2025, 2, 28): [50], D1: [120, 30], date(2030, 1, 1): [120, 20]}
+    assert {day: [row[-1] for row in rows(balances_on(history, day))] for day in expected} == expected
