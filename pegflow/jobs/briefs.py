@@ -29,11 +29,9 @@ SCOPED_BRIEF_FILE = "stablecoin_ops_brief.md"
 
 def _write_documents(summary: DataFrame, output: str, brief_file: str) -> DataFrame:
     """Write both documents from one evaluation of the one-row summary, and return that row."""
-    spark = summary.sparkSession
     summary = Saved(summary).rows
-    context, markdown = summary.select(brief.summary_json(), brief.summary_markdown()).first()
-    files.write_text(spark, f"{output}/{CONTEXT_FILE}", context + "\n")
-    files.write_text(spark, f"{output}/{brief_file}", markdown + "\n")
+    for name, render in {CONTEXT_FILE: brief.summary_json, brief_file: brief.brief_markdown}.items():
+        files.write_text(summary.sparkSession, f"{output}/{name}", render(summary).first()[0] + "\n")
     return summary
 
 

@@ -66,14 +66,11 @@ class WalletActivityUpdater:
         """Take in a load of tracked transfers, and stop counting those before ``start``."""
         if self.mart.has_load(load):
             return
-        arrived = wallet_legs(tracked.where(F.col("block_date") >= start)).select(
-            *WALLETS_KEY,
-            "transaction_hash",
-            "block_timestamp",
-            "block_date",
-            "inflow",
-            "outflow",
-            F.lit(load).cast("long").alias("load_no"),
+        arrived = (
+            wallet_legs(tracked.where(F.col("block_date") >= start))
+            .groupBy(*WALLETS_KEY, "transaction_hash", "block_timestamp", "block_date")
+            .agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
+            .withColumn("load_no", F.lit(load).cast("long"))
         )
         self.legs.append(arrived, load, drop=_days_before(self.legs, start))
         legs = self.legs.read()

@@ -21,7 +21,7 @@ from pegflow.plans.staging import publish_view
 from pegflow.sources.csv_files import read_registry_csv
 from pegflow.sources.raw import source_scan
 from pegflow.sources.schemas import FLOWS, MART_SCHEMAS, NETWORK, REGISTRY, SHARE, WALLETS
-from pegflow.sources.scratch import target_or_new
+from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import Table, store
 
 log = logging.getLogger(__name__)
@@ -83,19 +83,17 @@ def load_registry(spark: SparkSession, registry_csv: str, target: str | None = N
 
 
 def replace_marts(ledger: Ledger, target: str) -> Marts:
-    """Replace the four marts in full. Only the share waits for another, as it reads the stored network mart."""
+    """Replace the four marts in full. The share is measured against the network mart as stored."""
     tracked = ledger.tracked
-
-    def network_and_share() -> tuple[DataFrame, DataFrame]:
-        network = store(ledger.network, target, NETWORK)
-        return network, store(marts.stablecoin_network_share(tracked, network), target, SHARE)
-
-    (network, share), flows, wallets = together(
+    network, flows, wallets, totals = together(
         ledger.spark,
-        network_and_share,
+        lambda: store(ledger.network, target, NETWORK),
         lambda: store(ledger.flows, target, FLOWS),
         lambda: store(ledger.wallets, target, WALLETS),
+        lambda: Saved(marts.tracked_daily_totals(tracked)),
     )
+    share = store(marts.attach_network_share(totals.rows, network), target, SHARE)
+    totals.discard()
     return Marts(network, flows, share, wallets)
 
 

@@ -46,6 +46,7 @@ HEADINGS = {
     "wallets": "## Wallets worth a look",
 }
 # A line is a template and its figures, each with its decimal places or None for text.
+PLACES_IN_USE = (0, 2, 4)
 FIGURE_LINES = {
     "day": [("Figures run through %s.", {"latest_day": None})],
     "network": [
@@ -135,8 +136,8 @@ def ops_summary(marts: Marts, signed: bool = False) -> DataFrame:
     )
 
 
-def summary_json() -> Column:
-    """The summary row as an indented JSON document, for other programs to read."""
+def summary_json(summary: DataFrame) -> DataFrame:
+    """One row with the summary as an indented JSON document, for other programs to read."""
     document = F.struct(
         "latest_day",
         F.struct(*NETWORK_FIGURES).alias("network"),
@@ -144,37 +145,51 @@ def summary_json() -> Column:
         "asset_highlights",
         "top_wallets",
     )
-    return F.to_json(document, {"pretty": "true", "ignoreNullFields": "false"})
+    return summary.select(F.to_json(document, {"pretty": "true", "ignoreNullFields": "false"}).alias("json"))
 
 
-def _line(record: Column, template: str, figures: dict[str, int | None]) -> Column:
-    texts = [
-        F.coalesce(record[name].cast("string"), F.lit("")) if places is None else format_metric(record[name], places)
+def _draft(record: Column, template: str, figures: dict[str, int | None]) -> Column:
+    """A line before formatting: its template, and each figure's full text with its decimal places."""
+    values = [
+        F.struct(record[name].cast("string").alias("text"), F.lit(places).cast("int").alias("places"))
         for name, places in figures.items()
     ]
-    return F.struct(F.array(*texts).alias("figures"), F.format_string(template, *texts).alias("line_text"))
+    return F.struct(F.lit(template).alias("template"), F.array(*values).alias("values"))
 
 
-def _sections() -> dict[str, Column]:
-    """Section name -> the array of its lines."""
-    summary = F.struct("latest_day", *NETWORK_FIGURES, *SHARE_FIGURES)
-    sections = {name: F.array(*[_line(summary, *line) for line in lines]) for name, lines in FIGURE_LINES.items()}
-    sections["assets"] = F.transform("asset_highlights", lambda asset: _line(asset, *ASSET_LINE))
-    sections["wallets"] = F.transform("top_wallets", lambda wallet: _line(wallet, *WALLET_LINE))
-    return sections
+def _shown(value: Column) -> Column:
+    numbers = [F.when(value["places"] == places, format_metric(value["text"], places)) for places in PLACES_IN_USE]
+    return F.coalesce(*numbers, value["text"], F.lit(""))
 
 
 def brief_lines(summary: DataFrame) -> DataFrame:
     """One row per line of the brief that states figures."""
-    sections = F.create_map(*[part for name, lines in _sections().items() for part in (F.lit(name), lines)])
+    row = F.struct("latest_day", *NETWORK_FIGURES, *SHARE_FIGURES)
+    drafts = {name: F.array(*[_draft(row, *line) for line in lines]) for name, lines in FIGURE_LINES.items()}
+    drafts["assets"] = F.transform("asset_highlights", lambda asset: _draft(asset, *ASSET_LINE))
+    drafts["wallets"] = F.transform("top_wallets", lambda wallet: _draft(wallet, *WALLET_LINE))
+    sections = F.map_from_arrays(F.lit(list(drafts)), F.array(*drafts.values()))
+    interleaved = F.zip_with(F.split("template", "%s"), "figures", lambda words, figure: F.concat_ws("", words, figure))
     return (
         summary.select(F.explode(sections).alias("section_name", "lines"))
         .select("section_name", F.posexplode("lines").alias("position", "line"))
-        .select("section_name", (F.col("position") + 1).cast("long").alias("line_no"), "line.*")
+        .select(
+            "section_name",
+            (F.col("position") + 1).cast("long").alias("line_no"),
+            F.transform("line.values", _shown).alias("figures"),
+            "line.template",
+        )
+        .withColumn("line_text", F.array_join(interleaved, ""))
+        .drop("template")
     )
 
 
-def summary_markdown() -> Column:
-    """The summary row as a Markdown document, for people to read."""
-    sections = [F.concat_ws("\n", F.lit(HEADINGS[name]), lines["line_text"]) for name, lines in _sections().items()]
-    return F.concat_ws("\n\n", F.lit(TITLE), *sections, F.lit(QUESTIONS))
+def brief_markdown(summary: DataFrame) -> DataFrame:
+    """One row with the brief as a Markdown document, for people to read."""
+
+    def section(name: str) -> Column:
+        lines = F.collect_list(F.when(F.col("section_name") == name, F.struct("line_no", "line_text")))
+        return F.concat_ws("\n", F.lit(HEADINGS[name]), F.sort_array(lines)["line_text"])
+
+    document = F.concat_ws("\n\n", F.lit(TITLE), *map(section, HEADINGS), F.lit(QUESTIONS))
+    return brief_lines(summary).agg(document.alias("markdown"))

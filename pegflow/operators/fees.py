@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pegflow.functions.amounts import fee_wei, total, wei_to_eth
 from pegflow.operators.reshape import within_range_of
+from pegflow.operators.skew import screened_join
 from pegflow.sources.schemas import TRANSACTION_KEY
 
 
@@ -18,9 +19,15 @@ def receipts_within(receipts: DataFrame, dated: DataFrame) -> DataFrame:
     return within_range_of(receipts, dated, "block_number")
 
 
+def transactions_with_receipts(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Every pair of a transaction row and a receipt of the same block and hash. Repeats on either side multiply."""
+    return screened_join(transactions, receipts_within(receipts, transactions), TRANSACTION_KEY, "left")
+
+
 def transaction_fees(transactions: DataFrame, receipts: DataFrame) -> DataFrame:
     """One row per transaction and matching receipt, or with null outcome and fee where there is none."""
-    return transactions.join(receipts_within(receipts, transactions), TRANSACTION_KEY, "left").select(
+    signed = transactions.select(*TRANSACTION_KEY, "block_date", "from_address")
+    return transactions_with_receipts(signed, receipts).select(
         "transaction_hash",
         "block_number",
         "block_date",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,15 +12,17 @@ from pegflow.config import Lookback
 from pegflow.functions.addresses import is_wallet, wallet_or_null
 from pegflow.functions.amounts import WEI_PER_GWEI, total
 from pegflow.functions.dates import dates_between
+from pegflow.operators.fees import receipts_within
 from pegflow.operators.reshape import stack
-from pegflow.sources.scratch import Saved
+from pegflow.operators.skew import looks_skewed, screened_join
+from pegflow.sources.schemas import TRANSACTION_KEY
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
 # Quantile estimates are within 1/2,000 of the rows of their true rank.
 QUANTILE_ACCURACY = 2_000
-# A frequent-items sketch of this many counters miscounts by under 0.2% of the rows.
-SENDER_COUNTERS = 1_500
+# With this many counters for each sender that could be heavy, a sketch miscounts by under a fifth of the share.
+COUNTERS_PER_HEAVY_SENDER = 15
 
 
 def _wallet_sketch() -> Column:
@@ -108,34 +111,41 @@ def approx_transfer_size_quantiles(tracked: DataFrame) -> DataFrame:
     )
 
 
-def approx_gas_price_quantiles(fees: DataFrame, tracked: DataFrame) -> DataFrame:
+def approx_gas_price_quantiles(transactions: DataFrame, receipts: DataFrame, tracked: DataFrame) -> DataFrame:
     """Daily gas prices of the transactions that move a monitored asset, and of all others."""
-    # Saved, so that the join reads it straight from a shuffle and adaptive execution can split a hot hash.
-    moving = Saved(tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()).rows
     gwei = F.col("effective_gas_price_wei").cast("double") / WEI_PER_GWEI
+    signed = transactions.select(*TRANSACTION_KEY, "block_date").dropna(subset="transaction_hash")
+    prices = receipts_within(receipts, transactions).select(*TRANSACTION_KEY, gwei.alias("gwei")).dropna()
+    moving = tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()
+    flooded = looks_skewed(["transaction_hash"], signed, prices)
+    priced = screened_join(signed, prices, TRANSACTION_KEY, "inner", flooded)
     return (
-        fees.where(F.col("effective_gas_price_wei").isNotNull())
-        .join(moving, "transaction_hash", "left")
+        screened_join(priced, moving, ["transaction_hash"], "left", flooded)
         .fillna({"moves_stablecoin": False})
         .groupBy("block_date", "moves_stablecoin")
-        .agg(F.count("*").alias("transaction_count"), *_quantiles(gwei, p50_gwei=0.5, p95_gwei=0.95))
+        .agg(F.count("*").alias("transaction_count"), *_quantiles(F.col("gwei"), p50_gwei=0.5, p95_gwei=0.95))
     )
 
 
 def approx_heavy_senders(tracked: DataFrame, share: float = 0.01) -> DataFrame:
     """The wallets that send at least ``share`` of a symbol's transfers, and perhaps some just under it.
 
-    The cut lies a quarter below the share, which is more than the sketch can miscount, so none is missed.
+    Sketches are merged per day and then per symbol, so no task takes in a sketch from every input file. The
+    cut lies a quarter below the share, which is more than they can miscount, so no heavy sender is missed.
     """
-    counters = max(SENDER_COUNTERS, int(SENDER_COUNTERS * 0.01 / share))
-    frequent = F.call_function("approx_top_k", F.col("from_address"), F.lit(counters), F.lit(counters))
+    counters = F.lit(math.ceil(COUNTERS_PER_HEAVY_SENDER / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("from_address"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
     return (
         tracked.where(is_wallet("from_address"))
+        .groupBy("asset_symbol", "block_date")
+        .agg(F.count("*").alias("transfers"), sketch.alias("sketch"))
         .groupBy("asset_symbol")
-        .agg(F.count("*").alias("symbol_transfer_count"), frequent.alias("frequent"))
+        .agg(F.sum("transfers").alias("symbol_transfer_count"), merged.alias("sketch"))
         .select(
             "asset_symbol",
-            F.inline("frequent").alias("wallet_address", "approx_transfer_count"),
+            F.inline(frequent).alias("wallet_address", "approx_transfer_count"),
             "symbol_transfer_count",
         )
         .where(F.col("approx_transfer_count") >= 0.75 * share * F.col("symbol_transfer_count"))

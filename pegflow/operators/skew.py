@@ -1,8 +1,9 @@
 """Joins in which one key, such as an exchange's wallet, holds a large share of the rows.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which an aggregated
-lookup does not. So hot keys are counted and salted here: their rows are dealt into pieces, and only their
-lookup rows are repeated, once per piece. The result is that of a plain join.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an aggregated
+lookup does not, and it goes by compressed size, which hides a flood of copies. So hot keys are counted and
+salted here: their rows are dealt into pieces, and only their rows on the other side are repeated, once per
+piece. The result is that of a plain join.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pegflow.operators.reshape import stack
+
 ROWS_PER_PIECE_SETTING = "spark.pegflow.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 250_000
 SALT = "_salt"
@@ -19,6 +22,7 @@ SALT = "_salt"
 # Bounds the one thing this library asks Spark to broadcast. Any further key holds under 1/10,000 of the rows
 # and is joined without salt.
 MAX_HOT_KEYS = 10_000
+_SCREENING_BUCKETS = 16_384
 
 
 def rows_per_piece(spark: SparkSession) -> int:
@@ -26,6 +30,14 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
+def looks_skewed(keys: Sequence[str], *sides: DataFrame) -> bool:
+    """A cheap screening, for keys that are normally unique: whether any hash bucket stands out by a piece."""
+    bucket = F.pmod(F.xxhash64(*keys), _SCREENING_BUCKETS)
+    sizes = stack(side.select(*keys) for side in sides).groupBy(bucket).count()
+    excess = sizes.agg(F.max("count") - F.sum("count") / _SCREENING_BUCKETS).first()[0]
+    return (excess or 0) > rows_per_piece(sizes.sparkSession)
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too frequent for one task, with the number of ``_pieces`` each needs."""
     limit = rows_per_piece(facts.sparkSession)
@@ -36,26 +48,28 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_pieces(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     # Keys are compared as a struct, under which a null key can be hot like any other.
-    matched = frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return matched.drop("_hot_key").fillna({"_pieces": 1})
+    return frame.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left").drop("_hot_key")
 
 
-def spread(facts: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Salt rows by content and partition, which splits exact copies too and is the same when a task is retried."""
-    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_pieces"))
-    return _with_pieces(facts, keys, hot).withColumn(SALT, salt).drop("_pieces")
+def spread(facts: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str = SALT) -> DataFrame:
+    """Give the rows of hot keys a salt from 1 up, and all others 0.
+
+    The salt comes from a row's content and partition, so it splits exact copies too and survives a retry.
+    """
+    piece = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.col("_pieces")) + 1
+    return _with_pieces(facts, keys, hot).withColumn(salt, F.coalesce(piece, F.lit(0))).drop("_pieces")
 
 
-def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Repeat the rows of hot keys for every salt that ``spread`` can give them."""
-    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_pieces") - 1))
-    return _with_pieces(lookup, keys, hot).withColumn(SALT, salts).drop("_pieces")
+def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str = SALT) -> DataFrame:
+    """Repeat each row for every salt that ``spread`` can give its key."""
+    salts = F.coalesce(F.sequence(F.lit(1), "_pieces"), F.lit([0]))
+    return _with_pieces(lookup, keys, hot).withColumn(salt, F.explode(salts)).drop("_pieces")
 
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
 ) -> DataFrame:
-    """Inner, left, semi or anti join of ``facts`` with a lookup of any size.
+    """Inner, left, semi or anti join of ``facts`` with a lookup of any size that has few rows per key.
 
     Callers that know ``facts`` to have ``at_most`` so many rows spare a small input the search for hot keys.
     """
@@ -63,3 +77,22 @@ def salted_join(
         return facts.join(lookup, list(keys), how)
     hot = hot_keys(facts, keys)
     return spread(facts, keys, hot).join(replicate(lookup, keys, hot), [*keys, SALT], how).drop(SALT)
+
+
+def screened_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", flooded: bool | None = None
+) -> DataFrame:
+    """Inner or left join on keys that should be unique, but may be flooded with repeats on either side.
+
+    It is a plain join unless ``flooded``, and then salts each side against the other. The sides are screened
+    unless the caller has already screened what they are made from.
+    """
+    if not (looks_skewed(keys, left, right) if flooded is None else flooded):
+        return left.join(right, list(keys), how)
+    right = right.dropna(subset=list(keys)).withColumn("_matched", F.lit(True))
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    joined = replicate(spread(left, keys, hot_left), keys, hot_right, "_right_salt").join(
+        replicate(spread(right, keys, hot_right, "_right_salt"), keys, hot_left), [*keys, SALT, "_right_salt"], how
+    )
+    # A left row was only repeated if it has matches, so a repeat that found none in its piece is surplus.
+    return joined.where("_matched OR _right_salt = 0").drop(SALT, "_right_salt", "_matched")

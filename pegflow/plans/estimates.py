@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.config import Lookback
 from pegflow.defaults import SYMBOL_CHOICES, WINDOW
-from pegflow.operators import fees, sketches
+from pegflow.operators import sketches
 from pegflow.plans.ledger import Ledger
 from pegflow.sources.tables import store
 
@@ -38,8 +38,7 @@ def approx_transfer_size_quantiles(spark: SparkSession, source: str, window: Loo
 def approx_gas_price_quantiles(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Estimated daily gas prices of monitored-asset transactions against all others."""
     ledger = Ledger(spark, source, window)
-    priced = fees.transaction_fees(ledger.transactions, ledger.receipts)
-    return sketches.approx_gas_price_quantiles(priced, ledger.tracked)
+    return sketches.approx_gas_price_quantiles(ledger.transactions, ledger.receipts, ledger.tracked)
 
 
 def approx_heavy_senders(spark: SparkSession, source: str) -> DataFrame:

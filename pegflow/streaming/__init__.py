@@ -1,9 +1,8 @@
 """Structured Streaming jobs that keep stored tables live.
 
-Ledger rows can arrive days late and must still count, so no job has a watermark. Where the state is no larger
-than the result (balances, periods, alerts) it lives in Spark's state store. Where it would be as large as the
-ledger (every event, hash or receipt seen) it lives in tables split by date, of which a batch reads only
-the days it touches.
+Ledger rows can arrive days late and must still count, so no job has a watermark. Running totals, whose state
+is no larger than their result, live in Spark's state store. State that would be as large as the ledger (every
+event, hash or receipt seen) lives in tables split by date, of which a batch reads only the days it touches.
 
 Every job keeps its checkpoint beside its tables in ``target``; calling it again with the same target resumes.
 """

@@ -90,8 +90,8 @@ def stream_hourly_network_share(
         side.select("block_date", hour_no, "transaction_hash", F.lit(name).alias("side"))
         for side, name in zip(sides, _HOURLY_COUNTS, strict=True)
     )
-    seen = job.state(sightings, partition_by="block_date")
-    hours = job.output(_hourly_share(_hourly_counts(sightings)))
+    seen = job.state(sightings.schema, partition_by="block_date")
+    hours = job.output(_hourly_share(_hourly_counts(sightings)).schema)
 
     def count_new(batch: Saved, number: int) -> None:
         new = Saved(unseen(batch.rows, within_range_of(seen.read_near(batch.rows), batch.rows, "hour_no")))
@@ -116,7 +116,7 @@ def stream_wallet_sessions(
     """Keep each wallet's bursts of activity, open ones included. A late transfer may fuse stored sessions."""
     job = StreamJob(spark, source, target, "wallet_sessions", pace)
     tracked = job.tracked(window).select("block_timestamp", "from_address", "to_address", "amount")
-    sessions = job.output(session_fragments(tracked, gap))
+    sessions = job.output(session_fragments(tracked, gap).schema)
 
     def fuse(batch: Saved, number: int) -> None:
         fragments = session_fragments(batch.rows, gap)
@@ -124,7 +124,9 @@ def stream_wallet_sessions(
             F.min("session_start").alias("first_new"), F.max("session_end").alias("last_new")
         )
         in_reach = within_gap("session_end", "first_new", gap) & within_gap("last_new", "session_start", gap)
-        reopened = sessions.read().join(spans, "wallet_address").where(in_reach).select(*fragments.columns)
+        # The semi join is pushed down to the scan, so other wallets' stored changes are never resolved.
+        stored = sessions.read().join(spans, "wallet_address", "left_semi")
+        reopened = stored.join(spans, "wallet_address").where(in_reach).select(*fragments.columns)
         sessions.merge(fuse_sessions(stack([reopened, fragments]), gap), SESSION_KEY, deletes=reopened, load=number)
 
     job.run(tracked, fuse)

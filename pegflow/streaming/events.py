@@ -7,24 +7,34 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
 from pegflow.functions.addresses import is_burn, is_mint
-from pegflow.functions.amounts import fee_wei, wei_to_eth
+from pegflow.functions.amounts import AMOUNT, fee_wei, wei_to_eth
 from pegflow.functions.dates import dates_between, micros_between, utc_date
 from pegflow.operators import staging
 from pegflow.operators.accounts import current_labels
 from pegflow.operators.counterparties import labels_for
 from pegflow.operators.reshape import stack, unseen, within_range_of
-from pegflow.operators.skew import salted_join
+from pegflow.operators.skew import salted_join, screened_join
 from pegflow.operators.validation import transfer_events
 from pegflow.plans.ledger import Ledger
-from pegflow.sources.schemas import TRANSACTION_KEY
+from pegflow.sources.schemas import DATE, INSTANT, LONG, TEXT, TRANSACTION_KEY, schema_of
 from pegflow.sources.scratch import Saved
 from pegflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 RECEIPT_TOLERANCE = timedelta(days=7)
+FEES_SCHEMA = schema_of(
+    transaction_hash=TEXT,
+    block_number=LONG,
+    block_timestamp=INSTANT,
+    from_address=TEXT,
+    tx_status=LONG,
+    fee_eth=AMOUNT,
+    block_date=DATE,
+)
 
 
 def stream_transfer_dedup(
@@ -33,7 +43,7 @@ def stream_transfer_dedup(
     """Keep a table that holds each transfer event once, however often or late it is delivered."""
     job = StreamJob(spark, source, target, "transfer_events", pace)
     deliveries = transfer_events(job.raw("token_transfers")).withColumn("block_date", utc_date("block_timestamp"))
-    events = job.output(deliveries, partition_by="block_date")
+    events = job.output(deliveries.schema, partition_by="block_date")
 
     def append_new(batch: Saved, number: int) -> None:
         stored = within_range_of(events.read_near(batch.rows), batch.rows, "block_number")
@@ -53,9 +63,10 @@ def _matched_fees(transactions: DataFrame, receipts: DataFrame, tolerance: timed
     )
     apart = F.abs(micros_between("ingested_at", "receipt_ingested_at"))
     return (
-        signed.join(outcomes, TRANSACTION_KEY)
+        screened_join(signed, outcomes, TRANSACTION_KEY)
         .where(apart <= tolerance // timedelta(microseconds=1))
-        .select("transaction_hash", "block_number", "block_timestamp", "from_address", "tx_status", "fee_eth")
+        .withColumn("block_date", utc_date("block_timestamp"))
+        .select(*FEES_SCHEMA.names)
     )
 
 
@@ -86,8 +97,8 @@ def stream_transaction_fees(
         .dropna(subset="transaction_hash")
         .withColumn("ingested_on", utc_date("ingested_at"))
     )
-    delivered = job.state(deliveries, partition_by="ingested_on")
-    fees = job.output(_matched_fees(deliveries, deliveries, tolerance))
+    delivered = job.state(deliveries.schema, partition_by="ingested_on")
+    fees = job.output(FEES_SCHEMA, partition_by="block_date")
     days = math.ceil(tolerance / timedelta(days=1))
     reach = dates_between(F.date_sub("ingested_on", days), F.date_add("ingested_on", days))
 
@@ -100,7 +111,7 @@ def stream_transaction_fees(
         delivered.append(new, number)
 
     job.run(deliveries, append_matches)
-    return fees.read()
+    return fees.read().drop("block_date")
 
 
 def stream_large_transfer_alerts(
@@ -119,18 +130,18 @@ def stream_large_transfer_alerts(
     large = (
         job.tracked(window)
         .where(F.col("amount") >= threshold)
-        .drop("block_number", "block_date", "asset_name", "issuer")
-        .dropDuplicates()
+        .drop("block_number", "asset_name", "issuer")
         .withColumn("alert_kind", F.when(is_mint(), "mint").when(is_burn(), "burn").otherwise("transfer"))
     )
-    unlabelled = large.withColumns({f"{side}_category": F.lit(None).cast("string") for side in ("from", "to")})
-    alerts = job.output(unlabelled)
+    schema = StructType([*large.schema, *schema_of(from_category=TEXT, to_category=TEXT)])
+    alerts = job.output(schema, partition_by="block_date")
 
     def append_alerts(batch: Saved, number: int) -> None:
-        rows, labels = batch.rows, current_labels(Ledger(spark, source).labels)
+        rows = unseen(batch.rows, alerts.read_near(batch.rows))
+        labels = current_labels(Ledger(spark, source).labels)
         for side in ("from", "to"):
             rows = salted_join(rows, labels_for(side, labels), [f"{side}_address"], "left", at_most=batch.count)
-        alerts.append(rows.select(*unlabelled.columns), number)
+        alerts.append(rows.select(*schema.names), number)
 
     job.run(large, append_alerts)
-    return alerts.read()
+    return alerts.read().drop("block_date")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pegflow.config import Lookback
 from pegflow.plans.ledger import Ledger
@@ -38,12 +39,12 @@ class StreamJob:
     def tracked(self, window: Lookback | None = None) -> DataFrame:
         return Ledger(self.spark, self.source, window).track(self.raw("token_transfers"))
 
-    def output(self, like: DataFrame, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path, like.schema, partition_by)
+    def output(self, schema: StructType, partition_by: str | None = None) -> Table:
+        return Table(self.spark, self.path, schema, partition_by)
 
-    def state(self, like: DataFrame, partition_by: str) -> Table:
+    def state(self, schema: StructType, partition_by: str) -> Table:
         """A table of what earlier batches brought. Commit it after the output, which is derived from it."""
-        return Table(self.spark, f"{self.path}_state", like.schema, partition_by)
+        return Table(self.spark, f"{self.path}_state", schema, partition_by)
 
     def run(self, stream: DataFrame, apply: Callable[[Saved, int], None], mode: str = "append") -> None:
         """Hand each batch and its number to ``apply``, which passes the number on to its tables as the load.
@@ -69,6 +70,6 @@ class StreamJob:
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep the output equal to a streaming aggregate by merging the rows each batch changes."""
-        table = self.output(aggregate)
+        table = self.output(aggregate.schema)
         self.run(aggregate, lambda changed, number: table.merge(changed.rows, keys, load=number), mode="update")
         return table.read()

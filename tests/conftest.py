@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pegflow.operators.skew import ROWS_PER_PIECE_SETTING
 from pegflow.session import build_session
 from tests.ledgers import hostile_tables, write_ledger
-from tests.settings import session_settings
+from tests.settings import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -28,8 +28,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: hot keys are salted and nothing is broadcast unasked."""
-    with session_settings(spark, {ROWS_PER_PIECE_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,8 +10,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import SparkSession
 
+from pegflow.operators.skew import ROWS_PER_PIECE_SETTING
 from pegflow.sources import files
 
+# Makes small inputs take the paths of large ones: hot keys are salted and nothing is broadcast unasked.
+AS_IF_LARGE = {ROWS_PER_PIECE_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

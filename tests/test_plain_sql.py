@@ -1,25 +1,35 @@
 """Every query with a plain SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from pegflow import plain_sql
 from pegflow.catalog import QUERIES
 from tests.comparison import assert_same_rows, stated
+from tests.settings import AS_IF_LARGE, session_settings
+
 
-pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has_statement(name)])
+@pytest.fixture(scope="module", params=["source", "hostile_source", "empty_source"])
+def ledger(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
-def test_on_the_sample_ledger(spark, source, name):
-    expected = stated(name, source)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, source), expected)
+@pytest.fixture(scope="module")
+def results(request, spark, ledger, hostile_source) -> dict[str, Future]:
+    """The outcomes of the selected queries. They run side by side, as each is too small to fill the cores."""
 
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, ledger).toArrow()
 
-def test_on_a_hostile_ledger(spark, hostile_source, as_if_large, name):
-    expected = stated(name, hostile_source)
-    assert expected.num_rows
-    assert_same_rows(QUERIES[name](spark, hostile_source), expected)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with session_settings(spark, AS_IF_LARGE if ledger == hostile_source else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in QUERIES if name in selected}
 
 
-def test_on_an_empty_ledger(spark, empty_source, name):
-    assert_same_rows(QUERIES[name](spark, empty_source), stated(name, empty_source))
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has_statement(name)])
+def test_query_agrees_with_its_statement(results, ledger, empty_source, name):
+    expected = stated(name, ledger)
+    assert expected.num_rows or ledger == empty_source
+    assert_same_rows(results[name].result(), expected)

@@ -105,6 +105,20 @@ def test_a_salted_join_is_a_plain_join_even_with_too_many_hot_keys(spark, skewed
     assert_same_rows(skew.salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_screened_join_salts_only_a_flood_and_keeps_every_pair(spark, as_if_large, plan, how):
+    def side(name: str, copies: dict[int | None, int]) -> DataFrame:
+        keys = [key for key, count in copies.items() for _ in range(count)]
+        return spark.range(1).select(F.explode(F.lit(keys)).alias("key"), F.lit(name).alias(name))
+
+    left = side("left", {1: 30, 2: 1, 3: 20, 4: 25, 5: 1, None: 20})
+    right = side("right", {1: 1, 2: 30, 3: 20, 6: 25, None: 20})
+    joined = skew.screened_join(left, right, ["key"], how)
+    assert_same_rows(joined, left.join(right, "key", how))
+    assert skew.SALT in plan(joined)
+    assert skew.SALT not in plan(skew.screened_join(left.distinct(), right.distinct(), ["key"], how))
+
+
 def test_ranks_and_running_sums_carry_across_ranges(spark):
     values = spark.range(400).selectExpr("id % 2 AS group", "id", "cast(id AS decimal(38,18)) AS amount")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
