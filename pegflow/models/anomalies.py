@@ -1,43 +1,50 @@
 """Ranking wallets by how far they depart from wallets like them.
 
-An exchange is not odd for being large, so "normal" is learnt per peer group: contracts and ordinary accounts
-are each divided by k-means on their behaviour. A wallet is then measured, trait by trait, against its group's
-median and spread, which a few extreme members cannot shift. The traits that stand out are its reasons.
+Normal is learnt per peer group: contracts or ordinary accounts at a similar level of activity. Each wallet is
+measured, trait by trait, against its group's median and spread, which a few extreme members cannot shift. The
+traits are sizes, ratios and shares rather than counts, so an exchange is not odd merely for being busy. Those
+that stand out are given as the reasons.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegflow.models.features import wallet_features
-from pegflow.models.segments import assign_clusters, standardize
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.ranking import rank_every_row
 from pegflow.operators.wallet_reports import wallet_type
 from pegflow.sources.scratch import Saved
 
-# Feature -> how a reason names it.
+
+class Trait(NamedTuple):
+    """``min_spread`` keeps a small difference from looking extreme among peers that are all exactly alike."""
+
+    wording: str
+    formula: str
+    min_spread: float
+
+
+_LOGARITHM, _SHARE = 0.5, 0.2
 TRAITS = {
-    "transfers_sent": "number of transfers sent",
-    "transfers_received": "number of transfers received",
-    "value_sent": "value sent",
-    "value_received": "value received",
-    "typical_size": "typical transfer size",
-    "largest_transfer": "largest transfer",
-    "size_variation": "variation in transfer size",
-    "payees": "number of payees",
-    "payers": "number of payers",
-    "largest_batch": "number of transfers in one transaction",
-    "busiest_day": "number of transfers in one day",
-    "active_days": "number of active days",
+    "size": Trait("typical transfer size", "typical_size", _LOGARITHM),
+    "peak": Trait("largest transfer relative to its typical one", "largest_transfer - typical_size", _LOGARITHM),
+    "net_flow": Trait("size of net flow", "net_flow_size", _LOGARITHM),
+    "fan_out": Trait("ratio of payees to payers", "payees - payers", _LOGARITHM),
+    "batching": Trait("number of transfers per transaction", "transfers - transactions", _LOGARITHM),
+    "burst": Trait("share of transfers on its busiest day", "exp(busiest_day - transfers)", _SHARE),
+    "dependence": Trait("share of transfers with one counterparty", "main_counterparty_share", _SHARE),
+    "back_and_forth": Trait("share of counterparties that both pay it and are paid", "two_way_share", _SHARE),
+    "whole_amounts": Trait("share of transfers in whole tokens", "whole_amount_share", _SHARE),
+    "issuance": Trait("share of mints and burns", "mint_share + burn_share", _SHARE),
 }
-BEHAVIOUR_CLUSTERS = 8
+# Name -> the fewest transactions of a wallet at that level of activity.
+ACTIVITY_LEVELS = {"busy": 16, "regular": 4, "occasional": 2, "one-off": 1}
 # A group too small to define what is normal is measured against all wallets instead.
-MIN_PEERS, MIN_PEER_SHARE = 20, 0.01
-EVERYONE = "all wallets"
-# Many wallets are exactly alike in a trait. The spread is at least this, in standard deviations of all wallets.
-MIN_SPREAD = 0.5
+MIN_PEERS, EVERYONE = 20, "all wallets"
 MAX_REASONS, MIN_REASON_DEPARTURE = 3, 2.0
 
 # Between its 10th and 90th percentiles a normal distribution spans this many standard deviations.
@@ -45,36 +52,40 @@ _DECILE_SPAN = 2.563
 
 
 def peer_groups(tracked: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every wallet with its standardised traits and the ``peer_group`` it is measured against."""
-    traits = wallet_features(tracked).select("wallet_address", *TRAITS)
-    wallets = Saved(attach_contract_flag(traits, accounts))
-    points = standardize(wallets.rows, {name: F.col(name) for name in TRAITS})
-    clustered = assign_clusters(points, list(TRAITS), BEHAVIOUR_CLUSTERS, "cluster")
-    grouped = clustered.withColumn("peer_group", F.concat_ws(" ", wallet_type(), "cluster")).drop("cluster")
-    enough = F.col("count") >= max(MIN_PEERS, MIN_PEER_SHARE * wallets.count)
-    established = [row.peer_group for row in grouped.groupBy("peer_group").count().where(enough).collect()]
-    peer_group = F.when(F.col("peer_group").isin(established), F.col("peer_group")).otherwise(EVERYONE)
-    return wallets.advance(grouped.withColumn("peer_group", peer_group)).rows
+    """Every wallet with its traits and the ``peer_group`` it is measured against."""
+    transactions = F.rint(F.expm1("transactions"))
+    level = F.coalesce(*[F.when(transactions >= least, name) for name, least in ACTIVITY_LEVELS.items()])
+    wallets = Saved(
+        attach_contract_flag(wallet_features(tracked), accounts).select(
+            "wallet_address",
+            "is_contract",
+            F.concat_ws(" ", level, wallet_type()).alias("peer_group"),
+            *[F.expr(trait.formula).alias(name) for name, trait in TRAITS.items()],
+        )
+    ).rows
+    sizes = dict(wallets.groupBy("peer_group").count().collect())
+    too_small = F.col("peer_group").isin([group for group, size in sizes.items() if size < MIN_PEERS])
+    return wallets.withColumn("peer_group", F.when(too_small, EVERYONE).otherwise(F.col("peer_group")))
 
 
 def learn_norms(wallets: DataFrame) -> DataFrame:
     """Per peer group, and for everyone, the ``median`` and ``spread`` of each trait."""
 
-    def norm(trait: str) -> Column:
-        deciles = F.percentile_approx(trait, [0.1, 0.5, 0.9], 1_000)
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(MIN_SPREAD))
-        return F.struct(deciles[1].alias("median"), spread.alias("spread")).alias(f"{trait}_norm")
+    def norm(name: str) -> Column:
+        deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], 1_000)
+        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(TRAITS[name].min_spread))
+        return F.struct(deciles[1].alias("median"), spread.alias("spread")).alias(f"{name}_norm")
 
     memberships = F.explode(F.array_distinct(F.array("peer_group", F.lit(EVERYONE))))
     return wallets.withColumn("peer_group", memberships).groupBy("peer_group").agg(*map(norm, TRAITS))
 
 
-def _finding(trait: str) -> Column:
+def _finding(name: str) -> Column:
     """How many spreads a wallet's trait lies from its group's median, and on which side."""
-    norm = F.col(f"{trait}_norm")
-    departure = (F.col(trait) - norm["median"]) / norm["spread"]
+    norm = F.col(f"{name}_norm")
+    departure = (F.col(name) - norm["median"]) / norm["spread"]
     side = F.when(departure < 0, "below").otherwise("above")
-    return F.struct(F.abs(departure).alias("size"), F.lit(TRAITS[trait]).alias("trait"), side.alias("side"))
+    return F.struct(F.abs(departure).alias("size"), F.lit(TRAITS[name].wording).alias("trait"), side.alias("side"))
 
 
 def _reason(finding: Column) -> Column:
@@ -83,15 +94,15 @@ def _reason(finding: Column) -> Column:
 
 def rank_anomalies(wallets: DataFrame, norms: DataFrame) -> DataFrame:
     """All wallets by ``anomaly_score``, their distance from the norm in spreads, with the main ``reasons``."""
+    findings = F.sort_array(F.array(*map(_finding, TRAITS)), asc=False)
+    squares = F.aggregate("findings", F.lit(0.0), lambda so_far, found: so_far + found["size"] ** 2)
     strongest = F.slice("findings", 1, MAX_REASONS)
     notable = F.filter(strongest, lambda found, place: (place == 0) | (found["size"] >= MIN_REASON_DEPARTURE))
-    squares = F.aggregate("findings", F.lit(0.0), lambda so_far, found: so_far + found["size"] ** 2)
-    scored = Saved(
+    scored = (
         wallets.join(norms, "peer_group")
-        .withColumn("findings", F.sort_array(F.array(*map(_finding, TRAITS)), asc=False))
-        .withColumns({"anomaly_score": F.sqrt(squares), "reasons": F.transform(notable, _reason)})
+        .withColumn("findings", findings)
+        .withColumns({"anomaly_score": F.sqrt(squares), "reasons": notable})
         .select("wallet_address", "is_contract", "peer_group", "anomaly_score", "reasons")
     )
-    ranked = rank_every_row(scored.rows, [F.desc("anomaly_score"), "wallet_address"])
-    scored.discard()
-    return ranked.drop("group_size")
+    ranked = rank_every_row(scored, [F.desc("anomaly_score"), "wallet_address"])
+    return ranked.withColumn("reasons", F.transform("reasons", _reason)).drop("group_size")

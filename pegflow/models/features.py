@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pegflow.functions.addresses import ZERO_ADDRESS
 from pegflow.functions.amounts import safe_ratio, total
 from pegflow.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, period_number
-from pegflow.operators.transfers import wallet_legs
+from pegflow.operators.transfers import net_flow, wallet_legs
 
 _LOG_STEPS = 100
 
@@ -40,11 +40,13 @@ def _transfer_features(legs: DataFrame) -> DataFrame:
     seconds = F.unix_seconds("block_timestamp")
     return _describe(
         legs,
+        transfers=F.log1p(F.count("*")),
         transfers_sent=F.log1p(F.count_if(sends)),
         transfers_received=F.log1p(F.count_if(~sends)),
         sending_share=_share(sends),
         value_sent=F.log1p(total("outflow")),
         value_received=F.log1p(total("inflow")),
+        net_flow_size=F.log1p(F.abs(net_flow())),
         typical_size=_mean(size) / _LOG_STEPS,
         typical_size_sent=_mean(F.when(sends, size)) / _LOG_STEPS,
         typical_size_received=_mean(F.when(~sends, size)) / _LOG_STEPS,

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pegflow.functions.amounts import total
@@ -18,36 +16,36 @@ MEASURES = ("transaction_count", "active_days", "gross_inflow", "gross_outflow")
 COORDINATES = tuple(f"{measure}_z" for measure in MEASURES)
 
 
-def standardize(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add each value under its name, scaled over all rows to mean 0 and variance 1, or 0 if it is constant."""
-    moments = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values.values()]
-    return rows.withColumns(
+def _with_coordinates(wallets: DataFrame) -> DataFrame:
+    """Add each measure's logarithm, scaled over all wallets to mean 0 and variance 1, or 0 if it is constant."""
+    logarithms = [F.log1p(measure) for measure in MEASURES]
+    moments = wallets.agg(*[F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logarithms]).first()
+    return wallets.withColumns(
         {
             name: (value - mean) / spread if varies else F.lit(0.0)
-            for (name, value), (mean, spread, varies) in zip(values.items(), rows.agg(*moments).first(), strict=True)
+            for name, value, (mean, spread, varies) in zip(COORDINATES, logarithms, moments, strict=True)
         }
     )
 
 
-def assign_clusters(points: DataFrame, coordinates: Sequence[str], k: int, name: str) -> DataFrame:
-    """Add the column ``name``: the number of the nearest of ``k`` centres fitted to the points."""
-    if points.isEmpty():
-        return points.withColumn(name, F.lit(0).cast("long"))
-    vectors = points.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=k, seed=1, maxIter=30, tol=0.01).fit(vectors)
-    return model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias(name))
-
-
 def segment_wallets(tracked: DataFrame, segments: int = 6, short_span: bool = False) -> DataFrame:
     """Each wallet's ``MEASURES`` across assets, their scaled logarithms and its ``segment``."""
-    wallets = wallet_legs(tracked).groupBy("wallet_address").agg(
-        F.count_distinct("transaction_hash").alias("transaction_count"),
-        distinct_days("block_date", short_span).alias("active_days"),
-        total("inflow").alias("gross_inflow"),
-        total("outflow").alias("gross_outflow"),
+    wallets = Saved(
+        wallet_legs(tracked)
+        .groupBy("wallet_address")
+        .agg(
+            F.count_distinct("transaction_hash").alias("transaction_count"),
+            distinct_days("block_date", short_span).alias("active_days"),
+            total("inflow").alias("gross_inflow"),
+            total("outflow").alias("gross_outflow"),
+        )
     )
-    logarithms = {name: F.log1p(measure) for name, measure in zip(COORDINATES, MEASURES, strict=True)}
-    return assign_clusters(standardize(Saved(wallets).rows, logarithms), COORDINATES, segments, "segment")
+    points = _with_coordinates(wallets.rows)
+    if not wallets.count:
+        return points.withColumn("segment", F.lit(0).cast("long"))
+    vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
+    model = KMeans(k=segments, seed=1, maxIter=30, tol=0.01).fit(vectors)
+    return model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias("segment"))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

@@ -42,33 +42,34 @@ HEADINGS = {
     "day": "## Reporting day",
     "network": "## The network",
     "share": "## Monitored assets on the network",
-    "assets": "## Asset by asset",
-    "wallets": "## Wallets worth a look",
+    "assets": "## Asset by asset\n| Asset | Issuer | Moved | Change in supply | Wallets |\n|---|---|--:|--:|--:|",
+    "wallets": "## Wallets worth a look\n| Asset | Wallet | Net flow | Transactions |\n|---|---|--:|--:|",
 }
 # A line is a template and its figures, each with its decimal places or None for text.
 PLACES_IN_USE = (0, 2, 4)
+_CHANGE = "  - a change of %s from the mean of the week before"
 FIGURE_LINES = {
     "day": [("Figures run through %s.", {"latest_day": None})],
     "network": [
-        ("- %s transactions on the latest day", {"transaction_count": 0}),
-        ("- %s transactions against the mean of the week before", {"transaction_delta_vs_prior_7d": 2}),
+        ("- %s transactions", {"transaction_count": 0}),
+        (_CHANGE, {"transaction_delta_vs_prior_7d": 2}),
         ("- %s ETH spent on fees", {"gas_paid_eth": 4}),
-        ("- %s ETH against the mean of the week before", {"gas_delta_vs_prior_7d": 4}),
+        (_CHANGE, {"gas_delta_vs_prior_7d": 4}),
     ],
     "share": [
-        ("- %s of all transactions moved a monitored asset", {"share_of_network_transactions": 4}),
-        ("- %s against the mean of the week before", {"share_delta_vs_prior_7d": 4}),
-        ("- %s such transactions", {"stablecoin_transaction_count": 0}),
+        ("- a share of %s of all transactions", {"share_of_network_transactions": 4}),
+        (_CHANGE, {"share_delta_vs_prior_7d": 4}),
+        ("- %s transactions", {"stablecoin_transaction_count": 0}),
         ("- %s tokens moved, at face value", {"stablecoin_quantity_transferred": 2}),
     ],
 }
-LISTED_ITEM = "- **"
+LISTED_ITEM = "| **"
 ASSET_LINE = (
-    LISTED_ITEM + "%s** [%s] moved %s; supply changed by %s; %s wallets took part",
+    LISTED_ITEM + "%s** | %s | %s | %s | %s |",
     {"asset_symbol": None, "issuer": None, "quantity_transferred": 2, "net_issuance": 2, "active_wallet_count": 0},
 )
 WALLET_LINE = (
-    LISTED_ITEM + "%s** `%s` netted %s over %s transactions",
+    LISTED_ITEM + "%s** | `%s` | %s | %s |",
     {"asset_symbol": None, "wallet_address": None, "net_flow": 2, "transaction_count": 0},
 )
 QUESTIONS = """## Questions to follow up

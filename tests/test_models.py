@@ -136,9 +136,12 @@ def test_forecast_learns_weekends_but_not_spikes_or_the_future(spark, tmp_path):
 
 def test_triage_puts_planted_anomalies_first_and_says_why(spark, tmp_path):
     rng = random.Random(3)
-    crowd, whale, sprayer = [address(number) for number in range(100, 500)], address(1), address(2)
+    crowd = [address(number) for number in range(100, 500)]
+    whale, sprayer, exchange = address(1), address(2), address(3)
+    # The exchange behaves like everybody else, only a hundred times as often.
+    ordinary = [rng.sample(crowd, 2) for _ in range(4_000)] + [rng.sample([exchange, user], 2) for user in crowd] * 5
     transfers = [
-        *[transfer(*rng.sample(crowd, 2), rng.randint(50, 150), rng.randint(1, 30)) for _ in range(4_000)],
+        *[transfer(*pair, rng.randint(50, 150), rng.randint(1, 30)) for pair in ordinary],
         transfer(whale, None, 900_000_000),
         *[transfer(sprayer, wallet, 100, transaction_hash="spray") for wallet in crowd[:150]],
         transfer(crowd[0], crowd[0], quantity="n/a"),
@@ -146,11 +149,12 @@ def test_triage_puts_planted_anomalies_first_and_says_why(spark, tmp_path):
     triage = predictions.wallet_anomaly_triage(spark, write_ledger(tmp_path, token_transfers=transfers))
     ranked = records(triage.orderBy("rank_no"))
     scores = [row["anomaly_score"] for row in ranked]
-    assert [row["rank_no"] for row in ranked] == list(range(1, len(crowd) + 3))
+    assert [row["rank_no"] for row in ranked] == list(range(1, len(crowd) + 4))
     assert scores == sorted(scores, reverse=True)
     reasons = {row["wallet_address"]: " / ".join(row["reasons"]) for row in ranked[:2]}
     assert "typical transfer size" in reasons[whale]
-    assert "transfers in one transaction" in reasons[sprayer]
+    assert "transfers per transaction" in reasons[sprayer]
+    assert exchange not in [row["wallet_address"] for row in ranked[:10]]
 
 
 @pytest.mark.parametrize(

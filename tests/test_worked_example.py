@@ -166,8 +166,8 @@ def test_brief_takes_each_mart_s_own_newest_day(spark, warehouse, tmp_path):
 
     markdown = Path(tmp_path, briefs.BRIEF_FILE).read_text()
     headings = [line for line in markdown.splitlines() if line.startswith("#")]
-    assert headings == [brief.TITLE, *brief.HEADINGS.values(), brief.QUESTIONS.splitlines()[0]]
-    assert f"- **ORVD** `{A}` netted 70.00 over 3 transactions\n" in markdown
+    assert headings == [part.splitlines()[0] for part in (brief.TITLE, *brief.HEADINGS.values(), brief.QUESTIONS)]
+    assert f"| **ORVD** | `{A}` | 70.00 | 3 |\n" in markdown
     assert markdown.count("?\n") == 3
 
 
