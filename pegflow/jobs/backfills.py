@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
-from pegflow.functions.amounts import or_zero
 from pegflow.jobs.warehouse import Warehouse, store_registry
 from pegflow.operators import marts, registry, staging
 from pegflow.plans.ledger import Ledger
@@ -70,9 +69,7 @@ class NetworkHistory:
 
         present = self.table.partitions_of(staging.stage_transactions(raw("chain_transactions", first, last)))
         pending = sorted(date.fromisoformat(day) for day in set(present) - set(self.table.partitions()))
-        if not pending:
-            return []
-        run_no = self.table.read().agg(or_zero(F.max("run_no")) + 1).first()[0]
+        run_no = self._next_run_no()
         for offset in range(0, len(pending), days_per_step):
             days = pending[offset : offset + days_per_step]
             transactions = staging.stage_transactions(raw("chain_transactions", days[0], days[-1]))
@@ -82,8 +79,14 @@ class NetworkHistory:
                 staging.stage_blocks(raw("chain_blocks", days[0], days[-1])),
             )
             self.table.replace_partitions(rows.withColumn("run_no", F.lit(run_no).cast(LONG)))
+        if not self.table.exists():
+            self.table.replace(self.table.read())
         return pending
 
+    def _next_run_no(self) -> int:
+        """The run that creates the table is the first, even if it finds no dates to store."""
+        return (self.table.read().agg(F.max("run_no")).first()[0] or 1) + 1 if self.table.exists() else 1
+
 
 def network_history_backfill(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW

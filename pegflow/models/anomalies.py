@@ -32,7 +32,8 @@ _LOGARITHM, _SHARE = 0.5, 0.2
 TRAITS = {
     "size": Trait("typical transfer size", "typical_size", _LOGARITHM),
     "peak": Trait("largest transfer relative to its typical one", "largest_transfer - typical_size", _LOGARITHM),
-    "net_flow": Trait("size of net flow", "net_flow_size", _LOGARITHM),
+    # By chance alone, a net flow grows with the square root of the number of transfers.
+    "net_flow": Trait("net flow for its number of transfers", "net_flow_size - transfers / 2", _LOGARITHM),
     "fan_out": Trait("ratio of payees to payers", "payees - payers", _LOGARITHM),
     "batching": Trait("number of transfers per transaction", "transfers - transactions", _LOGARITHM),
     "burst": Trait("share of transfers on its busiest day", "exp(busiest_day - transfers)", _SHARE),

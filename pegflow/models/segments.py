@@ -44,7 +44,8 @@ def segment_wallets(tracked: DataFrame, segments: int = 6, short_span: bool = Fa
     if not wallets.count:
         return points.withColumn("segment", F.lit(0).cast("long"))
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
-    model = KMeans(k=segments, seed=1, maxIter=30, tol=0.01).fit(vectors)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=30, tol=0.01, solver="row").fit(vectors)
     return model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias("segment"))
 
 

@@ -103,6 +103,13 @@ def test_history_backfill_redoes_only_the_unfinished_range(spark, hostile_source
     assert rows(history.table.read().where("run_no = 1").select("block_date")) == [(day,) for day in days[2:7]]
 
 
+def test_a_first_backfill_without_dates_still_counts_and_a_third_writes_nothing(spark, tmp_path, target):
+    source = write_ledger(tmp_path, chain_transactions=[transfer(A, B)])
+    for _ in range(2):
+        assert rows(backfills.network_history_backfill(spark, source, target).select("run_no")) == [(2,)]
+        assert backfills.NetworkHistory(spark, target).table.version == 2
+
+
 def test_quarantine_keeps_rows_unchanged_and_a_reload_adds_none(spark, tmp_path, target):
     first = transfer(A.upper(), B)
     again = {**first, "to_address": B.upper(), "ingested_at": march(12)}

@@ -105,9 +105,11 @@ def test_segments_are_tight_and_their_profiles_stored(spark, source, target):
     assert profiles[:, 1:] == pytest.approx(np.column_stack([np.bincount(assigned), means]))
 
 
-def test_identical_wallets_share_a_segment(spark, tmp_path):
-    source = write_ledger(tmp_path, token_transfers=[transfer(address(n), address(n), "0.1") for n in range(1, 8)])
-    assert Counter(row["segment"] for row in records(predictions.wallet_segments(spark, source))) == {0: 7}
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_identical_wallets_share_a_segment(spark, tmp_path, kinds):
+    transfers = [transfer(address(number), address(number), f"{number % kinds}.1") for number in range(1, 10)]
+    wallets = records(predictions.wallet_segments(spark, write_ledger(tmp_path, token_transfers=transfers)))
+    assert Counter(row["segment"] for row in wallets) == dict.fromkeys(range(kinds), 9 // kinds)
 
 
 def test_forecast_beats_the_flat_baseline(spark, large_source, target):
