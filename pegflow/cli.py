@@ -6,18 +6,25 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.catalog import QUERIES
-from pegflow.config import SEGMENTS, Lookback, Scope
-from pegflow.jobs import backfills, briefs, daily_run, dashboard, exports, warehouse
+from pegflow.config import SEGMENTS, Load, Lookback, Scope
+from pegflow.jobs import backfills, briefs, daily_run, dashboard, exports, incremental, warehouse
 from pegflow.session import build_session
 from pegflow.sources.csv_files import write_csv_folder
 from pegflow.streaming.runner import Pace
 
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that 'list' prints"},
     "file": {"type": Path, "help": "SQL that names marts in braces, such as {stablecoin_daily_flows}"},
@@ -28,6 +35,9 @@ OPTIONS = {
     "--registry-csv": {"help": "CSV file of the monitored assets"},
     "--as-of": {"type": date.fromisoformat, "help": "the date the lookback counts back from; default today, UTC"},
     "--lookback-days": {"type": int, "default": 30},
+    "--load-no": {"type": int, "help": "number of the load"},
+    "--since": {"type": _instant, "help": "ingestion time at which the load begins; leave out for the first"},
+    "--before": {"type": _instant, "help": "ingestion time at which the next load will begin"},
     "--input": {"help": "folder of the four exported CSV files"},
     "--output": {"help": "folder to write to"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
@@ -74,6 +84,13 @@ def build(spark: SparkSession, args: Namespace) -> None:
     warehouse.warehouse_build(spark, args.source, args.target, _window(args), args.registry_csv).show(truncate=False)
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Apply one numbered load of transfers to the flows and wallet marts, unless they already have it."""
+    loads = [Load(args.load_no, _window(args), args.since, args.before)]
+    incremental.incremental_daily_flows(spark, args.source, args.target, loads)
+    incremental.incremental_wallet_activity(spark, args.source, args.target, loads)
+
+
 def load_registry(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored registry with a CSV file."""
     warehouse.load_registry(spark, args.registry_csv, args.target).show(truncate=False)
@@ -144,6 +161,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     run: ("--source --target", f"{_WINDOW} --registry-csv"),
     build: ("--source --target", f"{_WINDOW} --registry-csv"),
+    update: ("--source --target --load-no --before", f"--since {_WINDOW}"),
     load_registry: ("--registry-csv --target", ""),
     publish: ("--target --namespace", ""),
     export: ("--target --output", ""),

@@ -96,11 +96,9 @@ class Table:
         if not self.has_load(load):
             self._commit(frame.schema, self._write(frame), load)
 
-    def replace_partitions(self, frame: DataFrame, drop: Collection[str] = ()) -> list[str]:
-        """Replace the partitions that ``frame`` has rows for, and return them. Others in ``drop`` go."""
-        written = self._write(frame)
-        self._commit(frame.schema, self._pieces_without(drop) | written)
-        return sorted(written)
+    def replace_partitions(self, frame: DataFrame, drop: Collection[str] = ()) -> None:
+        """Replace the partitions that ``frame`` has rows for, and let go of any others in ``drop``."""
+        self._commit(frame.schema, self._pieces_without(drop) | self._write(frame))
 
     def append(self, frame: DataFrame, load: int | None = None, drop: Collection[str] = ()) -> None:
         """Add rows, and let go of the partitions in ``drop``."""

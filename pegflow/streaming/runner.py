@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from pegflow.config import Lookback
 from pegflow.plans.ledger import Ledger
+from pegflow.sources import files
 from pegflow.sources.raw import source_stream
 from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import Table
@@ -32,6 +33,10 @@ class StreamJob:
     def __init__(self, spark: SparkSession, source: str, target: str | None, name: str, pace: Pace):
         self.spark, self.source, self.pace = spark, source, pace
         self.path = f"{target_or_new(spark, target, 'stream')}/{name}"
+        self.checkpoint = f"{self.path}_checkpoint"
+        if files.exists(spark, self.path) and not files.exists(spark, self.checkpoint):
+            # Batches would be numbered from 0 again, and the tables would take them for replays.
+            raise FileNotFoundError(f"{self.path} has lost its checkpoint; restore it or choose a new target")
 
     def raw(self, table: str) -> DataFrame:
         return source_stream(self.spark, self.source, table, self.pace.files_per_batch)
@@ -61,7 +66,7 @@ class StreamJob:
                 batch.discard()
 
         trigger = {"processingTime": self.pace.interval} if self.pace.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.path}_checkpoint")
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         query = writer.foreachBatch(each_batch).trigger(**trigger).start()
         try:
             query.awaitTermination()

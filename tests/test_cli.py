@@ -8,6 +8,8 @@ import pytest
 
 from pegflow.catalog import QUERIES
 from pegflow.cli import main
+from pegflow.jobs.warehouse import Warehouse
+from pegflow.sources.schemas import FLOWS, WALLETS
 from tests.comparison import rows
 from tests.ledgers import UNMONITORED, address, transfer, write_ledger
 
@@ -58,3 +60,19 @@ def test_query_passes_on_the_options_its_function_takes(spark, tmp_path):
     source = write_ledger(tmp_path, token_transfers=[transfer(address(1), address(n), n) for n in (2, 3, 4)])
     run(f"query top_holders --source {source} --symbol qlrs -k 2 --output {tmp_path}/holders")
     assert rows(spark.read.parquet(f"{tmp_path}/holders")) == [(1, address(4), 4), (2, address(3), 3)]
+
+
+def test_loads_take_over_from_a_full_build(spark, tmp_path, target, capsys):
+    source = write_ledger(tmp_path, token_transfers=[transfer(address(1), None, day, day) for day in (4, 6, 9)])
+    common = f"--source {source} --target {target} --lookback-days 3"
+    run(f"query stablecoin_daily_flows {common} --as-of 2025-03-09")
+    run(f"update {common} --as-of 2025-03-04 --load-no 1 --before 2025-03-05")
+    for _ in range(2):
+        run(f"update {common} --as-of 2025-03-08 --load-no 2 --since 2025-03-05 --before 2025-03-09T00:00")
+    stored = Warehouse(spark, target)
+    assert rows(stored.read(FLOWS).select("quantity_transferred")) == [(6,)]
+    assert rows(stored.read(WALLETS).select("net_flow", "last_load_no")) == [(-6, 2)]
+
+    capsys.readouterr()
+    run(f"obsolete {FLOWS} --target {target}")
+    assert len(capsys.readouterr().out.splitlines()) == 1

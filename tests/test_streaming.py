@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from pegflow.catalog import QUERIES
+from pegflow.sources.tables import Table
 from pegflow.streaming.aggregates import stream_holder_balances, stream_wallet_sessions
 from pegflow.streaming.runner import Pace
 from tests.comparison import assert_same_rows, rows, stated
@@ -53,6 +54,12 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, tmp_
     ]
 
 
+def test_tables_without_their_checkpoint_are_refused(spark, empty_source, target):
+    Table(spark, f"{target}/live_balances").replace(spark.range(1), load=0)
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        stream_holder_balances(spark, empty_source, target)
+
+
 def test_a_late_transfer_fuses_two_stored_sessions(spark, tmp_path, target):
     def at(*hours: float) -> list[dict]:
         return [transfer(address(1), None, day=10 + hour / 24) for hour in hours]
