@@ -9,6 +9,7 @@ from pegflow.functions.addresses import wallet_or_null
 from pegflow.functions.amounts import magnitude, safe_ratio, total
 from pegflow.functions.dates import week_start
 from pegflow.operators.reshape import stack
+from pegflow.operators.skew import looks_flooded, screened_join
 from pegflow.operators.transfers import account_legs, distinct_endpoints, net_flow, net_issuance
 
 
@@ -90,22 +91,20 @@ def asset_pair_overlap(tracked: DataFrame) -> DataFrame:
 
 def cross_asset_swaps(tracked: DataFrame, transactions: DataFrame) -> DataFrame:
     """Daily totals of the transactions whose signer ends up with less of one symbol and more of one other."""
-    party = ["block_date", "transaction_hash", "wallet_address"]
-    net, symbol = F.col("net"), F.col("asset_symbol")
-    trades = (
-        account_legs(tracked)
-        .groupBy(*party, "asset_symbol")
+    signers = transactions.groupBy("transaction_hash").agg(F.min("from_address").alias("signer"))
+    moves = tracked.select("transaction_hash", "block_date", "asset_symbol", "from_address", "to_address", "amount")
+    signed = screened_join(moves, signers, ["transaction_hash"], flooded=looks_flooded("transaction_hash", moves))
+    transaction = ["block_date", "transaction_hash", "signer"]
+    return (
+        account_legs(signed)
+        .where("wallet_address = signer")
+        .groupBy(*transaction, "asset_symbol")
         .agg(net_flow().alias("net"))
-        .where(net != 0)
-        .groupBy(*party)
-        .agg(F.sort_array(F.collect_list(F.struct(net, symbol))).alias("nets"))
-        .where(F.size("nets") == 2)
+        .where("net != 0")
+        .groupBy(*transaction)
+        .agg(F.sort_array(F.collect_list(F.struct("net", "asset_symbol"))).alias("nets"))
         .withColumns({"sold": F.get("nets", 0), "bought": F.get("nets", 1)})
-        .where("sold.net < 0 AND bought.net > 0")
-    )
-    signers = transactions.groupBy("transaction_hash").agg(F.min("from_address").alias("wallet_address"))
-    return (
-        trades.join(signers, ["transaction_hash", "wallet_address"])
+        .where("size(nets) = 2 AND sold.net < 0 AND bought.net > 0")
         .groupBy(
             "block_date",
             F.col("sold.asset_symbol").alias("sold_symbol"),
@@ -113,7 +112,7 @@ def cross_asset_swaps(tracked: DataFrame, transactions: DataFrame) -> DataFrame:
         )
         .agg(
             F.count("*").alias("swap_count"),
-            F.count_distinct("wallet_address").alias("trader_count"),
+            F.count_distinct("signer").alias("trader_count"),
             magnitude(F.sum("sold.net")).alias("sold_amount"),
             F.sum("bought.net").alias("bought_amount"),
         )

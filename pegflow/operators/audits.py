@@ -10,19 +10,17 @@ from pyspark.sql import functions as F
 from pegflow.functions.amounts import total
 from pegflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_date
 from pegflow.operators.reshape import stack
+from pegflow.operators.skew import with_copies
 from pegflow.sources.schemas import TRANSACTION_KEY
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
 
 
 def _matches(dated: DataFrame, other: DataFrame, keys: list[str], **conditions: Column) -> DataFrame:
-    """Per date, how many rows of ``dated`` meet each condition on their number of ``matches`` in ``other``.
-
-    Both sides are counted by key first, so repeated keys neither multiply nor pile up in one task.
-    """
+    """Per date, the ``copies`` in ``dated`` that meet each condition on their number of ``matches`` in ``other``."""
     matches = other.groupBy(*keys).agg(F.count("*").alias("matches"))
-    matched = dated.groupBy("block_date", *keys).count().join(matches, keys, "left").fillna({"matches": 0})
-    return matched.groupBy("block_date").agg(*[total("count", test).alias(name) for name, test in conditions.items()])
+    matched = dated.join(matches, keys, "left").fillna({"matches": 0})
+    return matched.groupBy("block_date").agg(*[total("copies", test).alias(name) for name, test in conditions.items()])
 
 
 def source_integrity_audit(
@@ -30,13 +28,19 @@ def source_integrity_audit(
 ) -> DataFrame:
     """Per day, the rows of each table and how many of them lack, or have too many, counterparts."""
     every, none, several = F.lit(True), F.col("matches") == 0, F.col("matches") > 1
+    by_block = transactions.groupBy("block_date", "block_number").agg(F.count("*").alias("copies"))
+    by_key = with_copies(transactions.select("block_date", *TRANSACTION_KEY), "block_number")
+    by_hash, transfers_by_hash = (
+        with_copies(rows.select("block_date", "transaction_hash"), "transaction_hash")
+        for rows in (transactions, transfers)
+    )
     findings = stack(
         [
             blocks.groupBy("block_date").agg(F.count("*").alias("block_rows")),
-            _matches(transactions, blocks, ["block_number"], transaction_rows=every, without_block=none),
-            _matches(transactions, receipts, ["transaction_hash"], without_receipt=none),
-            _matches(transactions, receipts, TRANSACTION_KEY, not_in_block=none, several_receipts=several),
-            _matches(transfers, transactions, ["transaction_hash"], transfer_rows=every, orphan_transfers=none),
+            _matches(by_block, blocks, ["block_number"], transaction_rows=every, without_block=none),
+            _matches(by_hash, receipts, ["transaction_hash"], without_receipt=none),
+            _matches(by_key, receipts, TRANSACTION_KEY, not_in_block=none, several_receipts=several),
+            _matches(transfers_by_hash, transactions, ["transaction_hash"], transfer_rows=every, orphan_transfers=none),
         ]
     )
     daily = findings.groupBy("block_date").agg(*[total(name).alias(name) for name in findings.columns[1:]])

@@ -27,18 +27,15 @@ def _category(side: str) -> Column:
 def label_flow_matrix(tracked: DataFrame, current_labels: DataFrame) -> DataFrame:
     """Daily transfers and volume per symbol between the categories of sender and receiver."""
     day = ["block_date", "asset_symbol"]
-    sums = [F.sum(name).alias(name) for name in ("transfer_count", "volume")]
-    pairs = tracked.groupBy(*day, "from_address", "to_address").agg(
-        F.count("*").alias("transfer_count"), total("amount").alias("volume")
-    )
+    transfers = tracked.select(*day, "from_address", "to_address", "amount")
     return (
-        salted_join(pairs, labels_for("from", current_labels), ["from_address"], "left")
+        salted_join(transfers, labels_for("from", current_labels), ["from_address"], "left")
         # With senders reduced to their categories, even the busiest receiver has only a few rows a day.
         .groupBy(*day, _category("from"), "to_address")
-        .agg(*sums)
+        .agg(F.count("*").alias("transfer_count"), total("amount").alias("volume"))
         .join(labels_for("to", current_labels), "to_address", "left")
         .groupBy(*day, "from_category", _category("to"))
-        .agg(*sums)
+        .agg(F.sum("transfer_count").alias("transfer_count"), F.sum("volume").alias("volume"))
     )
 
 

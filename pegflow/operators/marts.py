@@ -17,6 +17,7 @@ from pegflow.functions.amounts import WEI_PER_GWEI, exact_difference, fee_wei, s
 from pegflow.functions.dates import distinct_days
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.fees import receipts_within
+from pegflow.operators.skew import with_copies
 from pegflow.operators.transfers import distinct_endpoints, wallet_legs
 from pegflow.sources.schemas import (
     FLOWS,
@@ -52,7 +53,7 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
     """Transactions, successes, gas and fees per day, over every pair of a transaction row and its receipts.
 
     Redelivered rows on either side multiply. Their counts are multiplied instead of their rows being paired,
-    so the join stays one to one however often something was delivered.
+    so the join never grows, however often something was delivered.
     """
     outcomes = (
         receipts_within(receipts, transactions)
@@ -64,10 +65,9 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
             F.sum(fee_wei()).alias("fee"),
         )
     )
-    copies = F.col("count")
+    copies = F.col("copies")
     return (
-        transactions.groupBy("block_date", *TRANSACTION_KEY)
-        .count()
+        with_copies(transactions.select("block_date", *TRANSACTION_KEY), "block_number")
         .join(outcomes, TRANSACTION_KEY, "left")
         .groupBy("block_date")
         .agg(

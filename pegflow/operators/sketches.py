@@ -14,7 +14,7 @@ from pegflow.functions.amounts import WEI_PER_GWEI, total
 from pegflow.functions.dates import dates_between
 from pegflow.operators.fees import receipts_within
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import looks_skewed, screened_join
+from pegflow.operators.skew import looks_flooded, screened_join
 from pegflow.sources.schemas import TRANSACTION_KEY
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
@@ -117,7 +117,7 @@ def approx_gas_price_quantiles(transactions: DataFrame, receipts: DataFrame, tra
     signed = transactions.select(*TRANSACTION_KEY, "block_date").dropna(subset="transaction_hash")
     prices = receipts_within(receipts, transactions).select(*TRANSACTION_KEY, gwei.alias("gwei")).dropna()
     moving = tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()
-    flooded = looks_skewed(["transaction_hash"], signed, prices)
+    flooded = looks_flooded("transaction_hash", signed, prices)
     priced = screened_join(signed, prices, TRANSACTION_KEY, "inner", flooded)
     return (
         screened_join(priced, moving, ["transaction_hash"], "left", flooded)

@@ -30,14 +30,20 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
-def looks_skewed(keys: Sequence[str], *sides: DataFrame) -> bool:
-    """A cheap screening, for keys that are normally unique: whether any hash bucket stands out by a piece."""
-    bucket = F.pmod(F.xxhash64(*keys), _SCREENING_BUCKETS)
-    sizes = stack(side.select(*keys) for side in sides).groupBy(bucket).count()
-    excess = sizes.agg(F.max("count") - F.sum("count") / _SCREENING_BUCKETS).first()[0]
+def looks_flooded(key: str, *sides: DataFrame) -> bool:
+    """A cheap screening of a column whose values normally have few rows: does a hash bucket of it stand out?"""
+    sizes = stack(side.select(key) for side in sides).groupBy(F.pmod(F.xxhash64(key), _SCREENING_BUCKETS)).count()
+    excess = sizes.agg(F.max("count") - 2 * F.sum("count") / _SCREENING_BUCKETS).first()[0]
     return (excess or 0) > rows_per_piece(sizes.sparkSession)
 
 
+def with_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Weigh rows by their number of ``copies``. Equal rows are collapsed only if a flood is worth that shuffle."""
+    if looks_flooded(key, rows):
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return rows.withColumn("copies", F.lit(1))
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too frequent for one task, with the number of ``_pieces`` each needs."""
     limit = rows_per_piece(facts.sparkSession)
@@ -84,10 +90,10 @@ def screened_join(
 ) -> DataFrame:
     """Inner or left join on keys that should be unique, but may be flooded with repeats on either side.
 
-    It is a plain join unless ``flooded``, and then salts each side against the other. The sides are screened
-    unless the caller has already screened what they are made from.
+    It is a plain join unless ``flooded``, and then salts each side against the other. The sides are screened by
+    the first key, unless the caller has already screened what they are made from.
     """
-    if not (looks_skewed(keys, left, right) if flooded is None else flooded):
+    if not (looks_flooded(keys[0], left, right) if flooded is None else flooded):
         return left.join(right, list(keys), how)
     right = right.dropna(subset=list(keys)).withColumn("_matched", F.lit(True))
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)

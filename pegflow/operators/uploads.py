@@ -48,8 +48,10 @@ def validate_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def _files_named(uploads: DataFrame, names: Sequence[str]) -> DataFrame:
-    chosen = uploads.where(F.col("file_name").isin(*names)).withColumn("lines", csv_lines("csv_text"))
-    return chosen.withColumn("header", F.transform(csv_cells(F.get("lines", 0)), unquote))
+    """The files with their ``lines`` and ``header``, spread out first because parsing costs far more than moving."""
+    chosen = uploads.where(F.col("file_name").isin(*names)).repartition("file_id")
+    header = F.transform(csv_cells(F.get("lines", 0)), unquote)
+    return chosen.withColumn("lines", csv_lines("csv_text")).withColumn("header", header)
 
 
 def _position(column: Column | str) -> Column:
@@ -61,7 +63,8 @@ def _data_rows(files: DataFrame, layout: Column) -> DataFrame:
     """One row per data line, with its ``cells`` and its file's ``layout``."""
     return (
         files.withColumn("layout", layout)
-        .select("file_id", "upload_id", "layout", F.posexplode("lines").alias("row_no", "line"))
+        # For an inner explode the optimizer would add a filter that splits every file all over again.
+        .select("file_id", "upload_id", "layout", F.posexplode_outer("lines").alias("row_no", "line"))
         .where("row_no > 0")
         .withColumns({"row_no": F.col("row_no").cast("long"), "cells": csv_cells("line")})
     )
@@ -88,7 +91,7 @@ def daily_upload_figures(uploads: DataFrame) -> DataFrame:
             "asset_symbol": _cell("layout.asset_symbol", TEXT),
         }
     )
-    return rows.select("*", F.inline("layout.metrics")).select(
+    return rows.select("*", F.inline_outer("layout.metrics")).dropna(subset="metric").select(
         "file_id",
         "row_no",
         "metric",

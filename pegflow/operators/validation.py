@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegflow.functions.addresses import is_well_formed
 from pegflow.functions.amounts import whole_digits
 from pegflow.functions.dates import utc_date
+from pegflow.operators.skew import looks_flooded
 from pegflow.sources.schemas import RAW_SCHEMAS
 
 ACCEPTED = "accepted"
@@ -26,12 +27,20 @@ def transfer_events(raw: DataFrame) -> DataFrame:
     return events.withColumnRenamed("address", "token_address")
 
 
+def _mark_repeats(rows: DataFrame, part: Column | str) -> DataFrame:
+    """Among the accepted deliveries of an event that are in the same ``part``, all but the earliest are repeats."""
+    event = [F.lower(name) if name in _ADDRESSES else name for name in _COLUMNS if name != "ingested_at"]
+    place = F.row_number().over(Window.partitionBy(*event, part).orderBy("ingested_at", *_ADDRESSES))
+    outcome = F.col("outcome")
+    return rows.withColumn("outcome", F.when((outcome == ACCEPTED) & (place > 1), "repeat").otherwise(outcome))
+
+
 def classify_transfers(raw: DataFrame) -> DataFrame:
     """Add ``block_date`` and ``outcome`` to otherwise unchanged rows.
 
     The outcome is ``bad_address`` or ``bad_quantity`` for unusable rows, ``accepted`` for the earliest delivery
-    of an event and ``repeat`` for its others. Deliveries first compete within the input split they were read
-    from, and only each split's winner goes on, so a flood of copies never meets in one task.
+    of an event and ``repeat`` for its others. If there is a flood of copies, deliveries first compete within the
+    input split they were read from, and only each split's winner meets the others.
     """
     address, sender, receiver = (is_well_formed(F.lower(name)) for name in _ADDRESSES)
     outcome = (
@@ -45,9 +54,6 @@ def classify_transfers(raw: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.spark_partition_id().alias("split"),
     )
-    contending = F.col("outcome") == ACCEPTED
-    event = [F.lower(name) if name in _ADDRESSES else name for name in _COLUMNS if name != "ingested_at"]
-    for heat in (F.col("split"), F.when(~contending, F.col("split"))):
-        place = F.row_number().over(Window.partitionBy(*event, heat).orderBy("ingested_at", *_ADDRESSES))
-        rows = rows.withColumn("outcome", F.when(contending & (place > 1), "repeat").otherwise(F.col("outcome")))
-    return rows.drop("split")
+    if looks_flooded("block_number", raw):
+        rows = _mark_repeats(rows, "split")
+    return _mark_repeats(rows, F.when(F.col("outcome") != ACCEPTED, F.col("split"))).drop("split")

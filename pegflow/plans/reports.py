@@ -21,6 +21,11 @@ def _network_and_share(ledger: Ledger, *figures: str) -> tuple[DataFrame, DataFr
     return network, marts.stablecoin_network_share(ledger.tracked, network)
 
 
+def _wallet_figures(ledger: Ledger) -> DataFrame:
+    """The wallet mart computed once, for reports that go over it several times."""
+    return Saved(ledger.wallets.drop("first_seen_at", "last_seen_at")).rows
+
+
 def overview_kpis(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Four headline figures and their change against the prior week."""
     return reports.overview_kpis(*_network_and_share(Ledger(spark, source, window)))
@@ -88,12 +93,12 @@ def top_net_flow_wallets(spark: SparkSession, source: str, window: Lookback = WI
 
 def wallet_rankings(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 25) -> DataFrame:
     """The leading wallets of each segment by net flow, inflow, outflow and transactions."""
-    return wallet_reports.wallet_rankings(Saved(Ledger(spark, source, window).wallets).rows, k)
+    return wallet_reports.wallet_rankings(_wallet_figures(Ledger(spark, source, window)), k)
 
 
 def wallet_type_mix(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Active contracts against ordinary accounts, overall and among the exported wallets."""
-    return wallet_reports.wallet_type_mix(Saved(Ledger(spark, source, window).wallets).rows)
+    return wallet_reports.wallet_type_mix(_wallet_figures(Ledger(spark, source, window)))
 
 
 def unlabeled_review_queue(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 100) -> DataFrame:
