@@ -106,7 +106,8 @@ class Ledger:
 
     @property
     def marts(self) -> Marts:
-        return Marts(self.network, self.flows, self.share, self.wallets)
+        share = marts.stablecoin_network_share(self.tracked, self.network)
+        return Marts(self.network, self.flows, share, self.wallets)
 
     def staged_views(self) -> dict[str, DataFrame]:
         """The staged relations under the names they are published by."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if file_system.getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
         # Hidden checksum files would make a report unreadable once somebody edits it by hand.
         file_system = file_system.getRawFileSystem()
     return file_system, hadoop_path

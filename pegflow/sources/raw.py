@@ -6,7 +6,10 @@ folder of files, or ``catalog:<namespace>`` for tables of those names in the ses
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pegflow.sources import files
 from pegflow.sources.schemas import RAW_SCHEMAS
@@ -42,9 +45,20 @@ def source_stream(spark: SparkSession, source: str, name: str, files_per_batch:
 
 
 def require_columns(spark: SparkSession, source: str, name: str) -> None:
-    """Fail if a raw table lacks a declared column, which a scan would fill with nulls."""
-    table = _catalog_table(source, name)
-    stored = spark.table(table) if table else spark.read.parquet(f"{source}/{name}.parquet")
-    present = {column.lower() for column in stored.columns}
-    if missing := [column for column in RAW_SCHEMAS[name].names if column not in present]:
-        raise ValueError(f"{name} in {source} lacks the columns {', '.join(missing)}")
+    """Fail if a raw table, or any one of its files, lacks a declared column, which a scan would fill with nulls."""
+    declared = RAW_SCHEMAS[name].names
+
+    def check(stored: DataFrame, place: str) -> None:
+        present = {column.lower() for column in stored.columns}
+        if missing := [column for column in declared if column not in present]:
+            raise ValueError(f"{place} lacks the columns {', '.join(missing)}")
+
+    raw = source_scan(spark, source, name)
+    if table := _catalog_table(source, name):
+        check(raw, table)
+        return
+    check(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    # That looked at one file. Of the others, only those in which some column is all null need a look.
+    filled = raw.groupBy("_metadata.file_path").agg(F.least(*map(F.count, declared)).alias("fewest"))
+    for suspect in filled.where("fewest = 0").toLocalIterator():
+        check(spark.read.parquet(unquote(suspect.file_path)), suspect.file_path)

@@ -129,8 +129,10 @@ def test_quarantine_keeps_rows_unchanged_and_a_reload_adds_none(spark, tmp_path,
     assert all(quarantined.count(row) == expected.count(row) for row in expected)
 
 
-def test_loading_fails_if_a_column_is_missing(spark, small_source, tmp_path, target):
+@pytest.mark.parametrize("file_name", ["first.parquet", "the last.parquet"])
+def test_loading_fails_if_any_file_lacks_a_column(spark, small_source, tmp_path, target, file_name):
+    source = write_ledger(tmp_path, token_transfers=[transfer(A, None), transfer(A, B)])
     narrower = pq.read_table(f"{small_source}/token_transfers.parquet").drop_columns("quantity")
-    pq.write_table(narrower, tmp_path / "token_transfers.parquet")
+    pq.write_table(narrower, tmp_path / "token_transfers.parquet" / file_name)
     with pytest.raises(ValueError, match="lacks the columns quantity"):
-        validated_transfer_load(spark, str(tmp_path), target)
+        validated_transfer_load(spark, source, target)
