@@ -27,7 +27,7 @@ def _elect_leaders(links: Saved, draw: int) -> Saved:
     pointers = Saved(lowest.select("wallet", choice.alias("leader")))
     leaders = pointers.rows
     for _ in range(POINTER_JUMPS):
-        onward = salted_join(leaders, pointers.rows.toDF("leader", "next"), ["leader"], at_most=pointers.count)
+        onward = salted_join(leaders, pointers.rows.toDF("leader", "next"), ["leader"], at_most=links.count)
         leaders = onward.select("wallet", F.col("next").alias("leader"))
     return pointers.advance(leaders)
 

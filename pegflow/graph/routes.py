@@ -14,26 +14,38 @@ from pyspark.sql import functions as F
 from pegflow.functions.addresses import ZERO_ADDRESS, is_wallet
 from pegflow.graph.links import Links, directed_links
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import salted_join
+from pegflow.operators.skew import rows_per_piece, salted_join
 from pegflow.sources.scratch import Saved
 
 Extend = Callable[[Column, Column], Column]
 
+# The results of this many passes are folded into one, so that plans stay small however long a search runs.
+MAX_SAVED_PASSES = 8
+
+
+def _relays(links: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wallets that a single link leads to and that lead on, with that link's ``feeder`` and ``lead_in``."""
+    incoming = links.withColumnsRenamed({"wallet": "feeder", "other": "wallet", "route": "lead_in"})
+    feeds = F.count("feeder")
+    return (
+        stack([incoming, links.select(*keys)])
+        .groupBy(*keys)
+        .agg(
+            ((feeds == 1) & (F.count("*") > feeds)).alias("is_relay"),
+            *[F.first(name, ignorenulls=True).alias(name) for name in ("feeder", "lead_in")],
+        )
+        .where("is_relay")
+    )
+
 
 def _bypass_relays(links: Saved, starts: DataFrame, extend: Extend, network: Sequence[str]) -> Links:
-    """Move the start of each link back past any relays: wallets that only a single link leads to.
+    """Move the start of each link back past any relays.
 
     Funds are often passed down long chains of such single-use wallets. Doubling the distance of each relay's
     pointer skips a chain in a logarithmic number of passes, where walking it would take a pass per hop.
     """
     keys = [*network, "wallet"]
-    fed_once = (
-        links.rows.withColumnsRenamed({"wallet": "feeder", "other": "wallet"})
-        .groupBy(*keys)
-        .agg(F.count("*").alias("feeds"), F.first("feeder").alias("feeder"), F.first("route").alias("lead_in"))
-        .where("feeds = 1")
-    )
-    relays = Saved(fed_once.join(starts, keys, "left_anti"))
+    relays = Saved(_relays(links.rows, keys).join(starts, keys, "left_anti"))
     # Relays in a closed ring never run out of jumps, so the loop ends when the number of jumps stops falling.
     jumps, jumps_before = relays.count, None
     while jumps not in (0, jumps_before):
@@ -56,28 +68,45 @@ def _bypass_relays(links: Saved, starts: DataFrame, extend: Extend, network: Seq
     return bypassed
 
 
+def _best(found: Sequence[Saved], keys: Sequence[str]) -> DataFrame:
+    return stack(routes.rows for routes in found).groupBy(*keys).agg(F.min("route").alias("route"))
+
+
+def _improvements(offers: DataFrame, found: Sequence[Saved], keys: Sequence[str]) -> Saved:
+    """The best offer for each wallet, where it beats all routes found so far."""
+
+    def better(offered: DataFrame, known: DataFrame) -> DataFrame:
+        both = stack([offered, known.withColumnRenamed("route", "known")]).groupBy(*keys)
+        compared = both.agg(F.min("route").alias("route"), F.min("known").alias("known"))
+        return compared.where("known IS NULL OR route < known").drop("known")
+
+    known = stack(routes.rows for routes in found)
+    if sum(routes.count for routes in found) <= rows_per_piece(offers.sparkSession):
+        return Saved(better(offers, known))
+    # Late passes have few offers. Once their size is known, the many known routes are only scanned for them.
+    saved = Saved(offers.groupBy(*keys).agg(F.min("route").alias("route")))
+    return saved.advance(better(saved.rows, known.join(saved.rows, list(keys), "left_semi")))
+
+
 def best_routes(links: Saved, starts: DataFrame, extend: Extend, network: Sequence[str] = ()) -> DataFrame:
     """The best ``route`` from each ``source`` to every ``wallet`` it can reach, however far.
 
     ``starts`` holds each source as a ``wallet`` with its empty route. The ``network`` columns keep separate
-    graphs apart. A pass follows only the links of wallets whose route just improved.
+    graphs apart. A pass extends, and writes, only the routes that have just improved.
     """
     keys = [*network, "source", "wallet"]
-    route, improved = F.col("route"), F.count_if("improved")
-    best = Saved(starts.withColumns({"source": F.col("wallet"), "improved": F.lit(True)}), improved=improved)
-    with _bypass_relays(links, best.rows, extend, network) as graph:
-        while best.stats["improved"]:
-            known = best.rows.select(*keys, route.alias("known"), "improved")
-            offers = graph.follow(known.where("improved")).select(
-                *network, "source", F.col("other").alias("wallet"), extend(F.col("known"), route).alias("route")
-            )
-            merged = (
-                stack([known.withColumn("route", F.col("known")), offers.dropna(subset="route")])
-                .groupBy(*keys)
-                .agg(F.min(route).alias("route"), (~F.min(route).eqNullSafe(F.min("known"))).alias("improved"))
-            )
-            best = best.advance(merged, improved=improved)
-    return best.rows.drop("improved")
+    found = [Saved(starts.withColumn("source", F.col("wallet")))]
+    with _bypass_relays(links, found[0].rows, extend, network) as graph:
+        while found[-1].count:
+            reached = graph.follow(found[-1].rows.withColumnRenamed("route", "so_far"))
+            offers = reached.withColumns({"wallet": F.col("other"), "route": extend(F.col("so_far"), F.col("route"))})
+            improved = _improvements(offers.select(*keys, "route").dropna(subset="route"), found, keys)
+            if len(found) == MAX_SAVED_PASSES:
+                found, folded = [Saved(_best(found, keys))], found
+                for routes in folded:
+                    routes.discard()
+            found.append(improved)
+    return _best(found, keys)
 
 
 def mint_distance(tracked: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _train(wallets: DataFrame, features: Sequence[str], answer: Column) -> Pipel
     laid_out = examples.repartition(tasks, "wallet_address").sortWithinPartitions("wallet_address")
     class_no = (F.array_position(F.lit(classes), F.col("answer")) - 1).cast("double")
     # Spare classes are never predicted. Spark refuses a single class, and a forest of exactly two holds on to
-    # the session, which cannot be sent to tasks once it has observed a metric.
+    # the session, which cannot be sent to tasks if anybody has used an Observation in it.
     label = class_no.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(3, len(classes))}})
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(**FOREST).fit(assembler.transform(laid_out).select("features", label))

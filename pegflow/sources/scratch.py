@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegflow.sources.files import WorkFolder
@@ -34,19 +34,25 @@ class Saved:
     """An intermediate result, computed once and written to the shared folder.
 
     This cuts lineage as ``checkpoint()`` does. It also gives the optimizer the true size of the rows, whereas
-    a checkpoint inherits an estimate that multiplies with every join of a loop. ``count`` and the
-    ``aggregates`` (read from ``stats``) are measured during the write, at no extra pass.
+    a checkpoint inherits an estimate that multiplies with every join of a loop.
     """
 
     def __init__(self, frame: DataFrame, **aggregates: Column):
         spark = frame.sparkSession
+        self._aggregates = {"count": F.count("*"), **aggregates}
         self._folder = WorkFolder(spark, shared_root(spark), "step")
-        observation = Observation()
-        measures = [column.alias(name) for name, column in {"count": F.count("*"), **aggregates}.items()]
-        frame.observe(observation, *measures).write.parquet(self._folder.path)
+        frame.write.parquet(self._folder.path)
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
-        self.stats = observation.get
-        self.count: int = self.stats["count"]
+
+    @cached_property
+    def stats(self) -> dict:
+        """The row count and the given aggregates, read from the saved rows when first asked for."""
+        measures = [column.alias(name) for name, column in self._aggregates.items()]
+        return self.rows.agg(*measures).first().asDict()
+
+    @property
+    def count(self) -> int:
+        return self.stats["count"]
 
     def advance(self, frame: DataFrame, **aggregates: Column) -> Saved:
         """Save the next step of a loop and give up this one."""

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from pegflow.functions.addresses import ZERO_ADDRESS
+from pegflow.graph import routes
 from pegflow.plans import network
 from tests.comparison import records, rows, stated
 from tests.ledgers import SIX_PLACES, address, march, transfer, write_ledger
@@ -62,10 +63,11 @@ def shapes(tmp_path_factory) -> str:
 
 
 @pytest.fixture(params=["shapes", "small_source"])
-def graph(request) -> str:
+def graph(request, monkeypatch) -> str:
     """The built graph under the settings of a large one, and the sample ledger under ordinary settings."""
     if request.param == "shapes":
         request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(routes, "MAX_SAVED_PASSES", 3)
     return request.getfixturevalue(request.param)
 
 

@@ -88,8 +88,8 @@ def test_many_small_writes_are_folded_together(spark, tmp_path, pairs, monkeypat
 def test_saved_steps_are_measured_and_removed(spark):
     first = scratch.Saved(spark.range(10), largest=F.max("id"))
     files = first.rows.inputFiles()
-    second = first.advance(first.rows.where("id < 3"))
-    assert (first.count, first.stats["largest"], second.count) == (10, 9, 3)
+    assert first.stats == {"count": 10, "largest": 9}
+    assert first.advance(first.rows.where("id < 3")).count == 3
     assert all(scratch.shared_root(spark).removeprefix("file:") in path for path in files)
     assert not any(Path(path.removeprefix("file://")).exists() for path in files)
 
