@@ -48,10 +48,11 @@ def connected_components(mutual: DataFrame) -> DataFrame:
 
 def wallet_clusters(payments: DataFrame, services: DataFrame) -> DataFrame:
     """Groups of wallets linked by payments that involve no service, since services would link everybody."""
-    links = Saved(mutual_links(payments))
-    direct = links.rows
-    for end in ("wallet", "other"):
-        direct = salted_join(direct, services.toDF(end), [end], "left_anti", at_most=links.count)
-    clusters = connected_components(direct)
-    links.discard()
+    ends = ("from_address", "to_address")
+    pairs = Saved(payments.select(*ends).distinct())
+    direct = pairs.rows
+    for end in ends:
+        direct = salted_join(direct, services.toDF(end), [end], "left_anti", at_most=pairs.count)
+    clusters = connected_components(mutual_links(direct))
+    pairs.discard()
     return clusters.toDF("wallet_address", "cluster_id", "cluster_size")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pegflow.operators.skew import SALT, hot_keys, replicate, rows_per_piece, spread
-from pegflow.operators.transfers import account_legs
 from pegflow.sources.scratch import Saved
 
 
@@ -19,8 +18,8 @@ def directed_links(transfers: DataFrame) -> DataFrame:
 
 def mutual_links(payments: DataFrame) -> DataFrame:
     """A link each way between any two wallets with a payment; ``weight`` counts their payments."""
-    ends = [F.col("wallet_address").alias("wallet"), F.col("counterparty").alias("other")]
-    return account_legs(payments).groupBy(*ends).agg(F.count("*").alias("weight"))
+    both_ways = F.stack(F.lit(2), "from_address", "to_address", "to_address", "from_address").alias("wallet", "other")
+    return payments.select(both_ways).groupBy("wallet", "other").agg(F.count("*").alias("weight"))
 
 
 class Links:

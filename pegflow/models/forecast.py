@@ -28,35 +28,44 @@ def _daily_counts(tracked: DataFrame, trained_through: date, last: date) -> Data
     return fill_dates(daily, ["asset_symbol"], calendar, ["actual_count"])
 
 
+def _with_weekday_pattern(days: DataFrame) -> DataFrame:
+    """Add ``pattern``: how this weekday's total typically compares with its week's mean, or 1 if that is unknown."""
+    same_day, same_week, same_weekday = map(Window.partitionBy, ("block_date", "week_no", F.weekday("block_date")))
+    return (
+        days.withColumn("day_total", F.sum("known_count").over(same_day))
+        .withColumn("against_week", safe_ratio("day_total", F.avg("day_total").over(same_week)))
+        .withColumn("pattern", F.coalesce(F.median("against_week").over(same_weekday), F.lit(1.0)))
+    )
+
+
+def _with_trend(days: DataFrame) -> DataFrame:
+    """Add ``trend``: the least-squares line through the symbol's weekly medians, with the pattern taken out."""
+    symbol, symbol_week = Window.partitionBy("asset_symbol"), Window.partitionBy("asset_symbol", "week_no")
+    weeks = days.withColumns(
+        {
+            "level": F.median(safe_ratio("known_count", "pattern")).over(symbol_week),
+            "midweek": F.avg("day_no").over(symbol_week),
+        }
+    )
+    slope = or_zero(F.regr_slope("level", "midweek").over(symbol))
+    days_from_centre = F.col("day_no") - F.regr_avgx("level", "midweek").over(symbol)
+    return weeks.withColumn("trend", F.avg("level").over(symbol) + slope * days_from_centre)
+
+
 def forecast_transfer_counts(tracked: DataFrame, trained_through: date, days_ahead: int = 7) -> DataFrame:
     """The forecast for each symbol and day after ``trained_through``, beside the actual count and a flat mean."""
-    everything, symbol = Window.partitionBy(), Window.partitionBy("asset_symbol")
-    symbol_week, weekday = Window.partitionBy("asset_symbol", "week_no"), Window.partitionBy(F.weekday("block_date"))
-    day_no, known = F.col("day_no"), F.col("known")
-    level, middle = F.col("week_level"), F.col("week_middle")
-    slope = or_zero(F.regr_slope(level, middle).over(symbol))
-    trend = F.avg(level).over(symbol) + slope * (day_no - F.regr_avgx(level, middle).over(symbol))
+    day_no = F.datediff("block_date", F.lit(trained_through))
+    days = _daily_counts(tracked, trained_through, trained_through + timedelta(days=days_ahead)).withColumns(
+        {"day_no": day_no, "week_no": F.ceil(day_no / 7), "known_count": F.when(day_no <= 0, F.col("actual_count"))}
+    )
+    training_days = 1 - F.min("day_no").over(Window.partitionBy())
+    baseline = F.sum("known_count").over(Window.partitionBy("asset_symbol")) / training_days
+    forecast = F.greatest(F.col("trend") * F.col("pattern"), F.lit(0.0))
     return (
-        _daily_counts(tracked, trained_through, trained_through + timedelta(days=days_ahead))
-        .withColumn("day_no", F.datediff("block_date", F.lit(trained_through)))
-        .withColumns({"week_no": F.ceil(day_no / 7), "known": F.when(day_no <= 0, F.col("actual_count"))})
-        .withColumn("day_total", F.sum(known).over(Window.partitionBy("block_date")))
-        .withColumn("against_week", safe_ratio("day_total", F.avg("day_total").over(Window.partitionBy("week_no"))))
-        .withColumn("pattern", F.coalesce(F.median("against_week").over(weekday), F.lit(1.0)))
-        .withColumns(
-            {
-                "week_level": F.median(safe_ratio(known, "pattern")).over(symbol_week),
-                "week_middle": F.avg(day_no).over(symbol_week),
-            }
-        )
-        .select(
-            "asset_symbol",
-            "block_date",
-            "actual_count",
-            (F.sum(known).over(symbol) / (1 - F.min(day_no).over(everything))).alias("baseline_count"),
-            F.greatest(trend * F.col("pattern"), F.lit(0.0)).alias("forecast_count"),
-        )
-        .where(F.col("block_date") > trained_through)
+        _with_trend(_with_weekday_pattern(days))
+        .withColumns({"baseline_count": baseline, "forecast_count": forecast})
+        .where("day_no > 0")
+        .select("asset_symbol", "block_date", "actual_count", "baseline_count", "forecast_count")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pegflow.catalog import QUERIES
 from pegflow.defaults import WINDOW
 from pegflow.functions.dates import utc_date
+from pegflow.graph.links import Links
 from pegflow.operators import skew
 from pegflow.operators.ranking import rank_every_row
 from pegflow.plans.ledger import Ledger
@@ -119,6 +120,14 @@ def test_a_screened_join_salts_only_a_flood_and_keeps_every_pair(spark, as_if_la
     assert skew.SALT not in plan(skew.screened_join(left.distinct(), right.distinct(), ["key"], how))
 
 
+def test_following_a_large_graph_shuffles_only_the_state(spark, skewed, as_if_large, capsys):
+    with Links(skewed.toDF("wallet", "other")) as links:
+        followed = links.follow(spark.range(5).toDF("wallet"))
+        followed.explain()
+        assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
+        assert followed.count() == 1_002
+
+
 def test_ranks_and_running_sums_carry_across_ranges(spark):
     values = spark.range(400).selectExpr("id % 2 AS group", "id", "cast(id AS decimal(38,18)) AS amount")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
