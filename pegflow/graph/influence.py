@@ -62,11 +62,15 @@ def wallet_influence_rank(payments: DataFrame, damping: float = 0.85, tolerance:
     scores = Saved(wallets.rows.select(F.col("number").alias("wallet"), F.lit(1.0).alias("score")))
     measures = {"rise": or_zero(F.max(F.col("score") - F.col("previous"))), "sum": F.sum("score")}
     with links:
-        while scores.stats.get("rise", math.inf) > tolerance:
+        steps = STEPS_PER_SAVE
+        while steps > 0:
             stepped = scores.rows
-            for _ in range(STEPS_PER_SAVE):
+            for _ in range(min(steps, STEPS_PER_SAVE)):
                 stepped = _step(links, stepped, damping)
             scores = scores.advance(stepped, **measures)
+            # Rises shrink by about the damping factor per step, which tells how many steps remain.
+            rise = scores.stats["rise"]
+            steps = math.ceil(math.log(tolerance / rise, damping)) if rise > tolerance else 0
     named = wallets.rows.join(scores.rows.withColumnRenamed("wallet", "number"), "number")
     score = safe_ratio("score", F.lit(scores.stats["sum"]))
     return named.select(F.col("wallet").alias("wallet_address"), score.alias("score"))

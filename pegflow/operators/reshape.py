@@ -31,9 +31,15 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(lowest, highest))
 
 
-def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct rows that ``seen`` lacks, with null equal to null. Copies collapse before the join."""
-    return rows.distinct().subtract(seen.select(*rows.columns))
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The distinct rows that ``seen`` lacks, with null equal to null.
+
+    An anti join would shuffle all of ``seen`` for even a few rows. Cutting it down to their values of ``key``
+    first needs only a scan, as long as those values are few enough for Spark to broadcast.
+    """
+    wanted = rows.select(F.col(key).alias("_wanted")).distinct()
+    candidates = seen.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    return rows.distinct().subtract(candidates.select(*rows.columns))
 
 
 def fill_dates(daily: DataFrame, keys: Sequence[str], dates: Column, figures: Sequence[str]) -> DataFrame:

@@ -94,7 +94,8 @@ def stream_hourly_network_share(
     hours = job.output(_hourly_share(_hourly_counts(sightings)).schema)
 
     def count_new(batch: Saved, number: int) -> None:
-        new = Saved(unseen(batch.rows, within_range_of(seen.read_near(batch.rows), batch.rows, "hour_no")))
+        stored = within_range_of(seen.read_near(batch.rows), batch.rows, "hour_no")
+        new = Saved(unseen(batch.rows, stored, "transaction_hash"))
         added = _hourly_counts(new.rows)
         so_far = hours.read().join(added, "hour_start", "left_semi")
         hours.merge(_hourly_share(so_far, added), ["hour_start"], load=number)

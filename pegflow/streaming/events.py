@@ -47,7 +47,7 @@ def stream_transfer_dedup(
 
     def append_new(batch: Saved, number: int) -> None:
         stored = within_range_of(events.read_near(batch.rows), batch.rows, "block_number")
-        events.append(unseen(batch.rows, stored), number)
+        events.append(unseen(batch.rows, stored, "block_number"), number)
 
     job.run(deliveries, append_new)
     return events.read().drop("block_date")
@@ -137,7 +137,7 @@ def stream_large_transfer_alerts(
     alerts = job.output(schema, partition_by="block_date")
 
     def append_alerts(batch: Saved, number: int) -> None:
-        rows = unseen(batch.rows, alerts.read_near(batch.rows))
+        rows = unseen(batch.rows, alerts.read_near(batch.rows), "transaction_hash")
         labels = current_labels(Ledger(spark, source).labels)
         for side in ("from", "to"):
             rows = salted_join(rows, labels_for(side, labels), [f"{side}_address"], "left", at_most=batch.count)
