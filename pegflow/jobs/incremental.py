@@ -20,6 +20,7 @@ from pegflow.operators import marts
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.holdings import HOLDING
 from pegflow.operators.reshape import stack
+from pegflow.operators.skew import salted_join
 from pegflow.operators.staging import filter_arrivals
 from pegflow.operators.transfers import wallet_legs
 from pegflow.plans.ledger import Ledger
@@ -79,10 +80,9 @@ class WalletActivityUpdater:
             return
         gained = legs.where(F.col("load_no") == load)
         lost = self.mart.read().where(F.col("first_seen_at") < start_of_day(start))
-        # Once saved, the keys have a known size: a few are broadcast, and many are joined straight from a
-        # shuffle, where adaptive execution splits the partition of a hot wallet.
+        # Once saved, the keys have a known size, so that for a small load Spark only scans the legs.
         changed = Saved(stack([gained, lost]).select(*HOLDING).distinct())
-        affected = legs.join(changed.rows, HOLDING, "left_semi")
+        affected = salted_join(legs, changed.rows, HOLDING, "left_semi", at_most=legs.count())
         self.mart.merge(self._rows(affected, accounts, start), WALLETS_KEY, deletes=lost, load=load)
         changed.discard()
 
