@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame transformations. They know nothing about where the ledger is stored."""
+"""DataFrame-to-DataFrame transformations. They know nothing about where the ledger is stored.
+
+Most only build a plan. A few first run a small job to choose it, such as finding a block range or screening a
+join key for repeats.
+"""

@@ -1,7 +1,7 @@
 """The four marts: network activity, asset flows, share of the network, and wallet activity.
 
-Marts keep nulls where a figure is unknown; only reports read them as 0. Each side of a join is aggregated
-first, so a busy wallet or a flood of redelivered rows collapses before it is shuffled.
+Marts keep nulls where a figure is unknown; only reports read them as 0. Aggregation comes before joining,
+so a busy wallet or a flood of redelivered rows collapses instead of piling up in one task.
 """
 
 from __future__ import annotations
