@@ -28,6 +28,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
 def test_from_a_registry_file_to_reports(spark, tmp_path, target, capsys):
     transfers = [transfer(address(1), address(day), day, day, address=UNMONITORED) for day in (5, 9, 10)]
     source = write_ledger(tmp_path, token_transfers=transfers, chain_transactions=transfers)
