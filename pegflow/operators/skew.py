@@ -46,10 +46,13 @@ def with_copies(rows: DataFrame, key: str) -> DataFrame:
 
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too frequent for one task, with the number of ``_pieces`` each needs."""
-    limit = rows_per_piece(facts.sparkSession)
-    frequent = facts.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    hottest = frequent.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
-    return hottest.select(F.struct(*keys).alias("_hot_key"), F.ceil(F.col("_rows") / limit).alias("_pieces"))
+    return _hottest(facts.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+
+def _hottest(counted: DataFrame, keys: Sequence[str], rows: str) -> DataFrame:
+    limit = rows_per_piece(counted.sparkSession)
+    hottest = counted.where(F.col(rows) > limit).orderBy(F.desc(rows), *keys).limit(MAX_HOT_KEYS)
+    return hottest.select(F.struct(*keys).alias("_hot_key"), F.ceil(F.col(rows) / limit).alias("_pieces"))
 
 
 def _with_pieces(frame: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -81,7 +84,15 @@ def salted_join(
     """
     if at_most is not None and at_most <= rows_per_piece(facts.sparkSession):
         return facts.join(lookup, list(keys), how)
-    hot = hot_keys(facts, keys)
+    return _join_in_pieces(facts, lookup, keys, how, hot_keys(facts, keys))
+
+
+def counted_join(facts: DataFrame, totals: DataFrame, keys: Sequence[str], rows: str, how: str = "inner") -> DataFrame:
+    """A salted join of ``facts`` with their own totals per key, whose column ``rows`` already tells what is hot."""
+    return _join_in_pieces(facts, totals, keys, how, _hottest(totals, keys, rows))
+
+
+def _join_in_pieces(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: DataFrame) -> DataFrame:
     return spread(facts, keys, hot).join(replicate(lookup, keys, hot), [*keys, SALT], how).drop(SALT)
 
 
