@@ -52,10 +52,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, columns: Callable[[Colum
 
     ``columns`` receives the finding as a struct, which is null for a row that has none.
     """
-    name = f"_{uuid4().hex}"
+    name, *own_key = (f"_{uuid4().hex}" for _ in range(3))
     packed = findings.select(F.struct(*findings.columns).alias(name))
-    same_row = [own == F.col(name)[field] for own, field in zip(row_key(), ROW_KEY, strict=True)]
-    return docs.join(packed, same_row, "left").withColumns(columns(F.col(name))).drop(name)
+    # With the key in columns of its own, the text is shuffled only if the caller goes on to use it.
+    keyed = docs.withColumns(dict(zip(own_key, row_key(), strict=True)))
+    same_row = [F.col(own) == F.col(name)[field] for own, field in zip(own_key, ROW_KEY, strict=True)]
+    return keyed.join(packed, same_row, "left").withColumns(columns(F.col(name))).drop(name, *own_key)
 
 
 def text_function(compute: Callable[[list[bytes]], pa.Array], returns: str, batch_bytes: int) -> Callable[..., Column]:

@@ -249,19 +249,23 @@ def _links_between_labels(nodes: DataFrame, texts: DataFrame, similarity: Simila
 
 
 def _component_ids(nodes: Saved, links: Saved) -> Saved:
-    """The smallest document id in the component of each ``fingerprint``."""
+    """For each ``fingerprint``, a key of its component and the smallest document id in it."""
     groups = connected_components(links.rows).select(F.col("wallet").alias("label"), "group_id")
     joined = salted_join(nodes.rows.select("fingerprint", "doc_id", "label"), groups, ["label"], "left", nodes.count)
     members = save(joined.select("fingerprint", "doc_id", F.coalesce("group_id", "label").alias("group_id")))
-    smallest = members.rows.groupBy("group_id").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("sets"))
-    return members.advance(counted_join(members.rows, smallest, ["group_id"], "sets").select("fingerprint", "component_id"))
+    smallest = members.rows.groupBy("group_id").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.xxhash64("fingerprint")).alias("key"), F.count("*").alias("sets")
+    )
+    named = counted_join(members.rows, smallest, ["group_id"], "sets")
+    return members.advance(named.select("fingerprint", "component_id", "key"))
 
 
 def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), cell_size: int = 256) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the smallest id that links lead to, and ``kept``, true for that id.
 
     A null or empty text is linked with nothing. Rows that share an id are each placed by their own text. A row
-    without an id links others like any row, and is kept only if its whole component has no id.
+    without an id links others like any row, and is kept only if its whole component has no id. Where ids cannot tell
+    components apart, ``group_key`` does; it is null for a text without words.
     ``cell_size`` sets how many texts a task compares at once and does not change the result.
     """
     texts = keyed_texts(docs)
@@ -277,7 +281,11 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     def columns(found: Column) -> dict[str, Column]:
         component = F.coalesce(found.component_id, F.col("doc_id").cast("long"))
-        size = F.coalesce(found.n_shingles, F.lit(0))
-        return {"n_shingles": size, "component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+        return {
+            "n_shingles": F.coalesce(found.n_shingles, F.lit(0)),
+            "component_id": component,
+            "kept": component.eqNullSafe(F.col("doc_id")),
+            "group_key": found.key,
+        }
 
     return with_findings(docs, placed.rows, columns)

@@ -2,25 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegflow.llm.bottom_k import Similarity
+from pegflow.llm.class_lm import score_texts
 from pegflow.llm.corpus import text_bytes
+from pegflow.llm.decontamination import find_leaks
+from pegflow.llm.license_scan import find_licenses
+from pegflow.llm.line_dedup import remove_shared_lines
 from pegflow.llm.near_dedup import mark_near_duplicates
+from pegflow.llm.quality_rules import apply_quality_rules
+from pegflow.llm.secret_scan import BASE_RULES, find_secrets
 from pegflow.llm.substring_dedup import remove_repeats
+from pegflow.llm.tokenizer import encode_pieces
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def _size(values: Column | str) -> Column:
+    return F.size(values).cast("long")
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document holds benchmark items with at most a tenth edited, which ones, and where."""
+    return find_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_distinct("leaks.item_id").alias("item_ids"),
+        "leaks",
+    )
+
+
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """The licences that each document declares, their most restrictive category, and the sentences that say so."""
+    found = find_licenses(read_table(spark, source, "documents"))
+    return found.select("doc_id", "licenses", "license_category", "license_sentences")
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group of near duplicates, linked where 80% of their pairs of adjacent words are common."""
     marked = mark_near_duplicates(read_table(spark, source, "documents"), Similarity(shingle_words=2))
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def document_pieces(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(read_table(spark, source, "documents"), model_path)
+    return encoded.select("doc_id", _size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under a class bigram model, with a tenth of the ids held out of training.
+
+    A document without an id is held out too.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
+    scored = score_texts(read_table(spark, source, "documents"), trains=~held_out)
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def document_secrets(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets as kind:start:end, with counts and a digest of those of the three base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(_size(of_kinds(kind)).alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
     zero = F.lit(0).cast("long")
@@ -28,6 +90,20 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
         "doc_id",
         F.octet_length(text_bytes()).cast("long").alias("n_bytes"),
         F.aggregate("removed_spans", zero, lambda total, span: total + span.end - span.start).alias("n_removed"),
-        F.size("removed_spans").cast("long").alias("n_spans"),
+        _size("removed_spans").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def shared_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document loses because three or more documents share them, and a digest of the rest."""
+    return remove_shared_lines(read_table(spark, source, "documents")).select(
+        "doc_id", "n_lines", _size("dropped_lines").alias("n_dropped"), F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def document_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's measures and verdict, under cutoffs that the labels certify for its language."""
+    judged = apply_quality_rules(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "strictness", "failed_rules")

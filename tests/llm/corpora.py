@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,18 @@ def frame(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
 def stored_rows(source: str, table: str = "documents", key: str = "doc_id") -> list[Row]:
     columns = pq.read_table(f"{source}/{table}.parquet", columns=[key, "text"]).to_pydict()
     return list(zip(columns[key], columns["text"], strict=True))
+
+
+def write_corpus(folder: Path, rows: Iterable[Row], labels: Iterable[tuple] = (), items: Iterable[Row] = ()) -> str:
+    """A source with these documents, quality labels and benchmark items."""
+    text, number = pa.string(), pa.int64()
+    documents = [(doc_id, body, None if doc_id is None else "en", "web", body and len(body) or 0) for doc_id, body in rows]
+    tables = {
+        "documents": ({"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number}, documents),
+        "labels": ({"doc_id": number, "quality": pa.int32()}, labels),
+        "benchmark": ({"item_id": number, "text": text}, items),
+    }
+    for name, (columns, content) in tables.items():
+        records = [dict(zip(columns, row, strict=True)) for row in content]
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+    return str(folder)
