@@ -79,3 +79,9 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 
 def as_lists(values: np.ndarray | pa.Array, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
+
+
+def as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of so many values, each as one string of their bytes."""
+    offsets = offsets_of(sizes * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegflow.llm.arrays import as_lists, offsets_of, runs, small_batches
+from pegflow.llm.arrays import as_binary, as_lists, offsets_of, runs, small_batches
 from pegflow.llm.corpus import ROW_KEY, discard, keyed_texts, save, with_findings
 from pegflow.llm.exchange import BOUNDARY, FIXED, RARE, affinities, class_pairs, exchange
 from pegflow.operators.skew import salted_join
@@ -69,11 +69,6 @@ class _Tokens:
         return pc.index_in(self.words, value_set=known).fill_null(-1).to_numpy()[self.codes]
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = offsets_of(sizes * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray().join(column.to_pylist()), np.uint8), pc.binary_length(column).to_numpy()
 
@@ -106,7 +101,7 @@ def _count_pairs(rows: DataFrame, sequence: Callable[[pa.Array], np.ndarray], si
             symbols = sequence(batch["text"]).astype(np.int64)
             pairs += np.bincount(np.roll(symbols, 1) * size + symbols, minlength=pairs.size).reshape(pairs.shape)
         seen = pairs.any(axis=1).nonzero()[0]
-        yield pa.record_batch([seen, _packed(pairs[seen].ravel(), np.full(len(seen), size))], ["first", "counts"])
+        yield pa.record_batch([seen, as_binary(pairs[seen].ravel(), np.full(len(seen), size))], ["first", "counts"])
 
     def total(batches: _Batches) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -130,7 +125,7 @@ def _gather_neighbours(batches: _Batches, core: pa.Array, core_classes: np.ndarr
         entries = np.sort(tokens.codes[outside].astype(np.int64) << 16 | classes[outside + 1] << 8 | classes[outside - 1])
         firsts, sizes = runs(entries >> 16)
         words = tokens.words.take(entries[firsts] >> 16)
-        yield pa.record_batch([words, _packed(entries.astype("<u2"), sizes)], ["word", "neighbours"])
+        yield pa.record_batch([words, as_binary(entries.astype("<u2"), sizes)], ["word", "neighbours"])
 
 
 def _choose_classes(batches: _Batches, gains: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -192,7 +187,7 @@ def _encode(batches: _Batches, sent: pa.RecordBatch, smoothing: float) -> Iterat
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*ROW_KEY, "trains")},
-                "classes": _packed(classes[places], tokens.sizes),
+                "classes": as_binary(classes[places], tokens.sizes),
                 "n_known": tokens.sizes - per_text,
                 "log_counts": np.add.reduceat(log_counts[places], starts[:-1]),
                 "pending": as_lists(pa.StructArray.from_arrays(fields, ["at", "word"]), per_text),
@@ -211,7 +206,7 @@ def _fill_in(batches: _Batches, smoothing: float) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*ROW_KEY, "trains")},
-                "classes": _packed(classes, sizes),
+                "classes": as_binary(classes, sizes),
                 "n_known": batch["n_known"].to_numpy() + per_text,
                 "log_counts": batch["log_counts"].to_numpy() + gained,
             }

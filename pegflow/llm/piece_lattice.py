@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 
-from pegflow.llm.arrays import ranges
+from pegflow.llm.arrays import mix, ranges, runs
 from pegflow.llm.suffix_array import sorted_by_prefix
 
 # Neither byte occurs in UTF-8. The first keeps words apart, and the second sorts after any continuation of a piece.
@@ -17,7 +17,8 @@ SEPARATOR, _ABOVE_ALL = b"\xfe", b"\xff"
 # The edge over one byte of a character that is no piece. It also stands before the first piece of a word.
 NO_PIECE = -1
 
-Edge = tuple[int, int, int]
+# The starts, ends and ids of edges that end equally far into their words, by end and then by start.
+Wave = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class Lattice:
@@ -32,8 +33,8 @@ class Lattice:
         self._lengths = np.array([len(piece) for piece in ordered])
         self._is_character = np.array([len(piece.decode()) == 1 for piece in ordered])
 
-    def edges(self, text: bytes) -> Iterable[Edge]:
-        """The start, end and id of each occurrence, by end and then by start."""
+    def waves(self, text: bytes, depths: np.ndarray) -> Iterator[Wave]:
+        """Each occurrence as an edge, in order of ``depths``: how far a position lies into its word."""
         values = np.frombuffer(text, np.uint8)
         in_word = values != SEPARATOR[0]
         suffixes = sorted_by_prefix(text, (in_word & (values >> 6 != 0b10)).nonzero()[0], self._width)
@@ -47,27 +48,26 @@ class Lattice:
         unknown = in_word.nonzero()[0]
         ids = np.concatenate((np.repeat(self._ids, counts), np.full(len(unknown), NO_PIECE)))
         starts, ends = np.concatenate((starts, unknown)), np.concatenate((starts + lengths, unknown + 1))
-        order = np.argsort(ends << 32 | starts)
-        return zip(*(memoryview(column[order]) for column in (starts, ends, ids)), strict=True)
+        order = np.argsort((depths[ends] * len(depths) + ends) * self._width - (ends - starts))
+        starts, ends, ids = starts[order], ends[order], ids[order]
+        for first, size in zip(*runs(depths[ends]), strict=True):
+            yield starts[first : first + size], ends[first : first + size], ids[first : first + size]
 
 
 class BestScorePath:
-    """Unigram models: the path whose scores have the highest sum (Viterbi)."""
+    """Unigram models: the path whose scores have the highest sum (Viterbi). On a tie, the longer last piece wins."""
 
     def __init__(self, scores: Sequence[float], unknown_score: float):
-        self._scores, self._unknown_score = scores, unknown_score
+        self._scores = np.append(scores, unknown_score)
 
-    def last_pieces(self, text: bytes, edges: Iterable[Edge]) -> list[int]:
+    def last_pieces(self, text: bytes, waves: Iterable[Wave]) -> np.ndarray:
         """For each position, the last piece on the chosen path from the start of its word."""
-        last, best = [NO_PIECE] * (len(text) + 1), [0.0] * (len(text) + 1)
-        reached = 0
-        for start, end, piece in edges:
-            if piece == NO_PIECE:
-                score = best[start] + (self._unknown_score if text[start] >> 6 != 0b10 else 0.0)
-            else:
-                score = best[start] + self._scores[piece]
-            if end > reached or score > best[end]:
-                last[end], best[end], reached = piece, score, end
+        last, best = np.full(len(text) + 1, NO_PIECE), np.zeros(len(text) + 1)
+        opens_character = np.frombuffer(text, np.uint8) >> 6 != 0b10
+        for starts, ends, ids in waves:
+            scores = best[starts] + self._scores[ids] * opens_character[starts]
+            winners = np.lexsort((-scores, ends))[runs(ends)[0]]
+            last[ends[winners]], best[ends[winners]] = ids[winners], scores[winners]
         return last
 
 
@@ -78,13 +78,13 @@ class MergeOrderPath:
     position just one edge extends a chosen path, which is a test on two pieces and worth remembering.
     """
 
-    _REMEMBERED_PAIRS = 500_000
+    _MEMORY_BITS = 21
 
     def __init__(self, pieces: Mapping[bytes, int], scores: Sequence[float]):
         self._texts = {number: piece for piece, number in pieces.items()}
         self._scores = {piece: scores[number] for piece, number in pieces.items()}
         self._histories: dict[int, list[tuple[bytes, bytes, float]]] = {NO_PIECE: [(SEPARATOR, SEPARATOR, -math.inf)]}
-        self._verdicts: dict[int, bool] = {}
+        self._verdicts: np.ndarray | None = None
 
     def _history(self, piece: int) -> list[tuple[bytes, bytes, float]]:
         """The piece's first and last part and its next merge's score, merge by merge. Empty if it never forms."""
@@ -113,17 +113,23 @@ class MergeOrderPath:
             i, j = (i + 1, j) if next_left >= next_right else (i, j + 1)
         return False
 
-    def last_pieces(self, text: bytes, edges: Iterable[Edge]) -> list[int]:
+    def _fit(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """``_stay_apart`` for many pairs. A table of fixed size remembers the latest pair and verdict of each slot."""
+        if self._verdicts is None:
+            self._verdicts = np.full(1 << self._MEMORY_BITS, -1)
+        pairs = (lefts + 1) << 24 | (rights + 1)
+        slots = (mix(pairs.view(np.uint64)) >> (64 - self._MEMORY_BITS)).view(np.int64)
+        entries = self._verdicts.take(slots)
+        if len(missing := (entries >> 1 != pairs).nonzero()[0]):
+            new, places = np.unique(pairs[missing], return_inverse=True)
+            verdicts = [self._stay_apart((pair >> 24) - 1, (pair & 0xFFFFFF) - 1) for pair in new.tolist()]
+            entries[missing] = self._verdicts[slots[missing]] = (new << 1 | verdicts)[places]
+        return entries & 1 == 1
+
+    def last_pieces(self, text: bytes, waves: Iterable[Wave]) -> np.ndarray:
         """For each position, the last piece on the chosen path from the start of its word."""
-        if len(self._verdicts) > self._REMEMBERED_PAIRS:
-            self._verdicts.clear()
-        last, verdicts, reached = [NO_PIECE] * (len(text) + 1), self._verdicts, 0
-        for start, end, piece in edges:
-            if end > reached:
-                pair = (last[start] << 24) + piece
-                fits = verdicts.get(pair)
-                if fits is None:
-                    fits = verdicts[pair] = self._stay_apart(last[start], piece)
-                if fits:
-                    last[end], reached = piece, end
+        last = np.full(len(text) + 1, NO_PIECE)
+        for starts, ends, ids in waves:
+            fits = self._fit(last[starts], ids)
+            last[ends[fits]] = ids[fits]
         return last

@@ -8,10 +8,8 @@ reads the model and applies its normalization. Nothing is shuffled.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from pegflow.llm.arrays import as_lists, bounded_slices
+from pegflow.llm.arrays import as_lists, bounded_slices, offsets_of, ranges, text_slices
 from pegflow.llm.corpus import text_function, with_fields
 from pegflow.llm.piece_lattice import NO_PIECE, SEPARATOR, BestScorePath, Lattice, MergeOrderPath
 
@@ -32,6 +30,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
+_BATCH_BYTES = 4 << 20
 _REMEMBERED_WORDS = 500_000
 _LATTICE_BYTES = 1 << 18
 _IDS_AT_ONCE = 1 << 19
@@ -83,45 +82,49 @@ class PieceCodec:
         unknown_score = min(scores[number] for number in pieces.values()) - _UNKNOWN_PENALTY
         self._vocabulary, self._lattice = vocabulary, Lattice(pieces)
         self._path = MergeOrderPath(pieces, scores) if vocabulary.merges else BestScorePath(scores, unknown_score)
-        self._surfaces, self._lengths = pa.array(vocabulary.surfaces), list(map(len, vocabulary.surfaces))
+        self._surfaces = pa.array(vocabulary.surfaces)
+        self._lengths = np.append(pc.binary_length(self._surfaces), 1)
         self._splits_at_spaces = not any(b" " in piece.lstrip(b" ") for piece in pieces)
         self._normalizer: SentencePieceProcessor | None = None
-        self._encoded: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """The normalized text, cut before each run of spaces if no piece can span such a place."""
+    def _words(self, texts: list[bytes]) -> pa.ListArray:
+        """Each normalized text, cut before each run of spaces if no piece can span such a place."""
         if self._normalizer is None:
             self._normalizer = SentencePieceProcessor(model_proto=self._vocabulary.serialized)
         cut = SEPARATOR + b" " if self._splits_at_spaces else b" "
-        marked = self._normalizer.normalize(text).replace(_SPACE_MARK.encode(), cut) if text else b""
-        return marked.replace(b" " + SEPARATOR, b" ").split(SEPARATOR)
-
-    def _learn(self, words: list[bytes]) -> None:
-        text, byte_ids, unknown = SEPARATOR.join(words), self._vocabulary.byte_ids, self._vocabulary.unknown_id
-        last, start = self._path.last_pieces(text, self._lattice.edges(text)), 0
-        for word in words:
-            at, ids = start + len(word), array("i")
-            while at > start:
-                if (piece := last[at]) != NO_PIECE:
-                    ids.append(piece)
-                    at -= self._lengths[piece]
-                    continue
-                at -= 1
-                # Without pieces for bytes, a whole run of unknown characters is one unknown piece.
-                if not ids or not ids[-1] == byte_ids[text[at]] == unknown:
-                    ids.append(byte_ids[text[at]])
-            self._encoded[word] = ids[::-1].tobytes()
-            start += len(word) + 1
+        marked = (text and self._normalizer.normalize(text).replace(_SPACE_MARK.encode(), cut) for text in texts)
+        return pc.split_pattern(pa.array([text.replace(b" " + SEPARATOR, b" ") for text in marked]), SEPARATOR)
+
+    def _segment(self, words: pa.Array) -> pa.ListArray:
+        text = pc.binary_join(as_lists(words, [len(words)]), SEPARATOR)[0].as_py()
+        sizes = pc.binary_length(words).to_numpy()
+        starts, depths = offsets_of(sizes + 1), ranges(0, sizes + 1)
+        last = self._path.last_pieces(text, self._lattice.waves(text, depths))
+
+        on_path, at = np.zeros(len(depths), bool), starts[1:] - 1
+        while len(at := at[depths[at] > 0]):
+            on_path[at] = True
+            at -= self._lengths[last[at]]
+        ends = on_path.nonzero()[0]
+        as_byte = np.take(self._vocabulary.byte_ids, np.frombuffer(text, np.uint8)[ends - 1])
+        ids = np.where(last[ends] == NO_PIECE, as_byte, last[ends]).astype(np.int32)
+        # Without pieces for bytes, a whole run of unknown characters is one unknown piece.
+        unknown = ids == self._vocabulary.unknown_id
+        counts = ~(unknown & np.roll(unknown, 1) & (depths[ends] > 1))
+        return as_lists(ids[counts], np.diff(np.searchsorted(ends[counts], starts)))
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        if len(self._encoded) > _REMEMBERED_WORDS:
-            self._encoded.clear()
-        worded = [self._words(text) for text in texts]
-        new = list(set(filterfalse(self._encoded.__contains__, chain.from_iterable(worded))))
-        for part in bounded_slices(np.fromiter(map(len, new), np.int64), _LATTICE_BYTES):
-            self._learn(new[part])
-        packed = [b"".join(map(self._encoded.__getitem__, words)) for words in worded]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        worded = self._words(texts)
+        # The words met first are mostly the frequent ones. Put in front, they keep their numbers.
+        known = self._known_words[:_REMEMBERED_WORDS]
+        numbered = pa.concat_arrays([known, worded.flatten()]).dictionary_encode()
+        new = numbered.dictionary[len(known) :]
+        segmented = [self._segment(new[part]) for part in text_slices(new, _LATTICE_BYTES)]
+        self._known_words = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids[: len(known)], *segmented])
+        by_word = self._known_ids.take(numbered.indices[len(known) :])
+        return pa.ListArray.from_arrays(by_word.offsets.take(worded.offsets), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         unknown = self._vocabulary.unknown_id
@@ -144,7 +147,7 @@ def encode_pieces(docs: DataFrame, model_path: str | Path | None = None) -> Data
         same = [decoded == text for decoded, text in zip(codec.decode(ids), texts, strict=True)]
         return pa.StructArray.from_arrays([ids, pa.array(same)], ["piece_ids", "round_trip"])
 
-    encoded = text_function(encode, "struct<piece_ids:array<int>,round_trip:boolean>", batch_bytes=1 << 20)("text")
+    encoded = text_function(encode, "struct<piece_ids:array<int>,round_trip:boolean>", _BATCH_BYTES)("text")
     return with_fields(docs, encoded, lambda found: {name: found[name] for name in ("piece_ids", "round_trip")})
 
 

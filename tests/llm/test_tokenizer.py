@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,9 +30,14 @@ def library() -> SentencePieceProcessor:
 
 
 def test_lattice_holds_every_occurrence_and_bridges_unknown_characters():
-    edges = Lattice({b"a": 0, b"b": 1, b"ab": 2, b"aba": 3, b"bb": 4}).edges(b"abab" + SEPARATOR + "bé".encode())
-    first_word = [(0, 1, 0), (0, 2, 2), (1, 2, 1), (0, 3, 3), (2, 3, 0), (2, 4, 2), (3, 4, 1)]
-    assert list(edges) == [*first_word, (5, 6, 1), (6, 7, NO_PIECE), (7, 8, NO_PIECE)]
+    lattice = Lattice({b"a": 0, b"b": 1, b"ab": 2, b"aba": 3, b"bb": 4})
+    waves = lattice.waves(b"abab" + SEPARATOR + "bé".encode(), np.array([0, 1, 2, 3, 4, 0, 1, 2, 3]))
+    assert [list(zip(*wave, strict=True)) for wave in waves] == [
+        [(0, 1, 0), (5, 6, 1)],
+        [(0, 2, 2), (1, 2, 1), (6, 7, NO_PIECE)],
+        [(0, 3, 3), (2, 3, 0), (7, 8, NO_PIECE)],
+        [(2, 4, 2), (3, 4, 1)],
+    ]
 
 
 @settings(deadline=None, max_examples=60)
