@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegflow.llm.arrays import text_slices
@@ -41,6 +41,12 @@ def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(*key, text_bytes().alias("text"), *others)
 
 
+def once_per_row(joined: DataFrame) -> DataFrame:
+    """Drop the repeats of a row after a join on the row key, whose partitioning and order this reuses."""
+    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.lit(0)))
+    return joined.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def with_fields(docs: DataFrame, value: Column, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Compute ``value`` once per row and add the columns derived from it, whatever the input's columns are called."""
     name = f"_{uuid4().hex}"

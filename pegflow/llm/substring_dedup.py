@@ -16,12 +16,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pegflow.llm.arrays import as_lists, merged_intervals, mix, offsets_of, ranges, runs, small_batches, whole_groups
-from pegflow.llm.corpus import ROW_KEY, bind, discard, keyed_texts, save, text_bytes, with_findings
+from pegflow.llm.corpus import ROW_KEY, bind, discard, keyed_texts, once_per_row, save, text_bytes, with_findings
 from pegflow.llm.suffix_array import SuffixSorter, leading_words
 from pegflow.operators.skew import counted_join
 
@@ -135,12 +135,14 @@ def _plan_by_row(stretches: DataFrame, shards: DataFrame, shard_size: int) -> Da
 
 
 def _fetch(texts: DataFrame, plan: DataFrame, min_length: int) -> DataFrame:
-    """The wanted stretches with their bytes. They are cut out before the row is unfolded, which would copy its text."""
-    joined = texts.join(plan.where(F.size("wanted") > 0), list(ROW_KEY))
-    filled = F.transform(
-        "wanted", lambda it: it.withField("text", F.substring("text", it.start + 1, it.windows + min_length - 1))
-    )
-    return joined.select(*ROW_KEY, filled.alias("filled")).dropDuplicates(ROW_KEY).select(*ROW_KEY, F.inline("filled"))
+    """The wanted stretches with their bytes."""
+
+    def filled(text: Column) -> Column:
+        return F.transform("wanted", lambda it: it.withField("text", text.substr(it.start + 1, it.windows + overhang)))
+
+    overhang = min_length - 1
+    joined = once_per_row(texts.join(plan.where(F.size("wanted") > 0).drop("alone"), list(ROW_KEY)))
+    return joined.select(*ROW_KEY, F.inline(bind(F.col("text"), filled)))
 
 
 def _split_crowded(stretches: DataFrame, min_length: int) -> DataFrame:
