@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import inspect
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,9 @@ from pegflow.config import SEGMENTS, Load, Lookback, Scope
 from pegflow.jobs import backfills, briefs, daily_run, dashboard, exports, incremental, warehouse
 from pegflow.session import build_session
 from pegflow.sources.csv_files import write_csv_folder
+from pegflow.sources.raw import source_scan
+from pegflow.sources.schemas import REGISTRY
+from pegflow.sources.scratch import LOCAL_FOLDER_VARIABLE
 from pegflow.streaming.runner import Pace
 
 
@@ -39,6 +44,7 @@ OPTIONS = {
     "--since": {"type": _instant, "help": "ingestion time at which the load begins; leave out for the first"},
     "--before": {"type": _instant, "help": "ingestion time at which the next load will begin"},
     "--input": {"help": "folder of the four exported CSV files"},
+    "--queries": {"help": "folder of export_*.sql files to run in place of the four standard exports"},
     "--output": {"help": "folder to write to"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "--start": {"type": date.fromisoformat, "help": "first date"},
@@ -48,7 +54,7 @@ OPTIONS = {
     "--segment": {"choices": SEGMENTS, "default": "All"},
     "-k": {"type": int, "help": "length of a top list, or least degree in the core"},
     "--interval": {"help": "keep a stream running, with a batch this often, such as '1 minute'"},
-    "--files-per-batch": {"type": int, "help": "most files that a stream reads in one batch"},
+    "--files-per-batch": {"type": int, "default": Pace.files_per_batch, "help": "most files in a stream's batch"},
 }
 _WINDOW = "--as-of --lookback-days"
 _SCOPE = "--start --end --symbols --segment"
@@ -80,30 +86,42 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
-    """Replace the registry and the four marts, and run the checks."""
+    """Replace the four marts, using the stored registry unless another is given, and run the checks."""
     warehouse.warehouse_build(spark, args.source, args.target, _window(args), args.registry_csv).show(truncate=False)
 
 
 def update(spark: SparkSession, args: Namespace) -> None:
     """Apply one numbered load of transfers to the flows and wallet marts, unless they already have it."""
-    loads = [Load(args.load_no, _window(args), args.since, args.before)]
-    incremental.incremental_daily_flows(spark, args.source, args.target, loads)
-    incremental.incremental_wallet_activity(spark, args.source, args.target, loads)
+    load = Load(args.load_no, _window(args), args.since, args.before)
+    incremental.update_marts(spark, args.source, args.target, load)
 
 
 def load_registry(spark: SparkSession, args: Namespace) -> None:
-    """Replace the stored registry with a CSV file."""
-    warehouse.load_registry(spark, args.registry_csv, args.target).show(truncate=False)
+    """Replace the stored registry with a CSV file (--registry-csv) or with a source's own (--source)."""
+    if bool(args.registry_csv) == bool(args.source):
+        raise SystemExit("give either --registry-csv or --source")
+    if args.source:
+        warehouse.replace_registry(source_scan(spark, args.source, REGISTRY), args.target).show(truncate=False)
+    else:
+        warehouse.load_registry(spark, args.registry_csv, args.target).show(truncate=False)
+
+
+def edit_registry(spark: SparkSession, args: Namespace) -> None:
+    """Apply a source's requested edits to the stored registry."""
+    backfills.edit_registry(spark, args.source, args.target).show(truncate=False)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Point catalog views at the stored marts."""
+    """Keep catalog views on the stored marts, through every later build and update."""
     warehouse.Warehouse(spark, args.target).publish(args.namespace)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the stored marts as four CSV files."""
-    exports.export_marts(spark, args.target, args.output)
+    """Write the stored marts as four CSV files, or one file for each saved query."""
+    if args.queries:
+        exports.export_saved_queries(spark, args.queries, args.target, args.output)
+    else:
+        exports.export_marts(spark, args.target, args.output)
 
 
 def brief(spark: SparkSession, args: Namespace) -> None:
@@ -137,7 +155,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def obsolete(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a stored table no longer needs."""
-    for folder in warehouse.Warehouse(spark, args.target).table(args.table).obsolete_folders():
+    for folder in warehouse.Warehouse(spark, args.target).obsolete_folders(args.table):
         print(folder)
 
 
@@ -162,9 +180,10 @@ COMMANDS = {
     run: ("--source --target", f"{_WINDOW} --registry-csv"),
     build: ("--source --target", f"{_WINDOW} --registry-csv"),
     update: ("--source --target --load-no --before", f"--since {_WINDOW}"),
-    load_registry: ("--registry-csv --target", ""),
+    load_registry: ("--target", "--registry-csv --source"),
+    edit_registry: ("--source --target", ""),
     publish: ("--target --namespace", ""),
-    export: ("--target --output", ""),
+    export: ("--target --output", "--queries"),
     brief: ("--input --output", ""),
     report: ("--output", f"--target --input {_SCOPE} -k"),
     backfill: ("--source --target", "--start --end"),
@@ -196,4 +215,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pegflow").setLevel(logging.INFO)
-    args.handler(SparkSession.getActiveSession() or build_session(), args)
+    # Only a single-machine session without a checkpoint folder uses this one, which goes when the command ends.
+    with TemporaryDirectory(prefix="pegflow-") as scratch:
+        os.environ.setdefault(LOCAL_FOLDER_VARIABLE, scratch)
+        args.handler(SparkSession.getActiveSession() or build_session(), args)

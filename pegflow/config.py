@@ -13,6 +13,10 @@ def start_of_day(day: date) -> datetime:
     return datetime.combine(day, time.min, UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
 @dataclass(frozen=True)
 class Lookback:
     """The UTC dates from ``days`` before ``as_of`` onwards.

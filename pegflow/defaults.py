@@ -27,3 +27,6 @@ LOADS = (
     Load(2, Lookback(date(2025, 3, 28)), since=_SECOND_DELIVERY, before=_THIRD_DELIVERY),
     Load(3, WINDOW, since=_THIRD_DELIVERY),
 )
+
+# Full builds: one from what the first load brought, and one from everything.
+REBUILDS = (LOADS[0], Load(2, WINDOW))

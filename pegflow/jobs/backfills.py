@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
-from pegflow.jobs.warehouse import Warehouse, store_registry
+from pegflow.jobs.warehouse import Warehouse, replace_registry, store_registry
 from pegflow.operators import marts, registry, staging
 from pegflow.plans.ledger import Ledger
 from pegflow.sources.schemas import FLOWS, LONG, MART_SCHEMAS, NETWORK, REGISTRY, schema_of
@@ -21,6 +21,22 @@ REJECTED_EDITS = "rejected_registry_edits"
 NETWORK_HISTORY = "network_history"
 
 
+def _edited_registry(warehouse: Warehouse, ledger: Ledger) -> Saved:
+    """The registry after the source's requested edits. Those that are rejected are stored with their reasons."""
+    edits = ledger.raw("registry_edits")
+    store(registry.rejected_edits(edits), warehouse.location, REJECTED_EDITS)
+    return Saved(registry.apply_edits(ledger.registry, edits))
+
+
+def edit_registry(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Apply the requested edits to the stored registry alone. The marts follow with the next build or update."""
+    warehouse = Warehouse(spark, target)
+    edited = _edited_registry(warehouse, warehouse.ledger(source))
+    assets = replace_registry(edited.rows, target)
+    edited.discard()
+    return assets
+
+
 def registry_edit_backfill(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
 ) -> DataFrame:
@@ -29,22 +45,21 @@ def registry_edit_backfill(
     Whole symbols are recomputed because assets that share one share a wallet count. The registry is replaced
     last, so a run that stops earlier still sees the same difference when it starts again.
     """
-    warehouse, ledger = Warehouse(spark, target_or_new(spark, target, "warehouse")), Ledger(spark, source, window)
+    warehouse = Warehouse(spark, target_or_new(spark, target, "warehouse"))
+    ledger, mart = warehouse.ledger(source, window), warehouse.table(FLOWS)
     if not warehouse.table(REGISTRY).exists():
         store_registry(ledger.registry, warehouse.location)
-    current, mart = staging.stage_assets(warehouse.read(REGISTRY)), warehouse.table(FLOWS)
     if not mart.exists():
-        mart.replace(Ledger(spark, source, window, current).flows)
+        mart.replace(ledger.flows)
 
-    edits = ledger.raw("registry_edits")
-    store(registry.rejected_edits(edits), warehouse.location, REJECTED_EDITS)
-    edited = Saved(registry.apply_edits(current, edits))
-    if symbols := registry.changed_symbols(current, edited.rows):
+    edited = _edited_registry(warehouse, ledger)
+    if symbols := registry.changed_symbols(ledger.registry, edited.rows):
         changed = F.upper("asset_symbol").isin(symbols)
         rebuilt = Ledger(spark, source, window, edited.rows.where(changed)).flows
         mart.replace(mart.read().where(~changed).unionByName(rebuilt))
         store_registry(edited.rows, warehouse.location)
     edited.discard()
+    warehouse.refresh_views()
     return mart.read()
 
 

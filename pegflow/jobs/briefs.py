@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from pegflow.config import Lookback, Scope
 from pegflow.defaults import SCOPE, WINDOW
 from pegflow.jobs.exports import read_exports, refresh_exports, reports_folder
-from pegflow.jobs.warehouse import replace_marts
+from pegflow.jobs.warehouse import Warehouse, replace_marts
 from pegflow.operators import brief
 from pegflow.operators.exports import exported_marts
 from pegflow.operators.marts import Marts
 from pegflow.operators.quality import empty_relations
 from pegflow.operators.reports import scoped_marts
-from pegflow.plans.ledger import Ledger
 from pegflow.sources import files
 from pegflow.sources.scratch import Saved, target_or_new
 
@@ -71,5 +70,5 @@ def scoped_ops_summary(
 ) -> DataFrame:
     """Rebuild the marts, and write and return the summary for chosen dates, assets and wallet segment."""
     target = target_or_new(spark, target, "warehouse")
-    marts = replace_marts(Ledger(spark, source, window), target)
+    marts = replace_marts(Warehouse(spark, target).ledger(source, window), target)
     return write_scoped_brief(marts, scope, f"{reports_folder(target)}/scoped")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+import logging
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from pegflow.operators.reshape import stack
 from pegflow.sources import files
 from pegflow.sources.scratch import target_or_new
 
+log = logging.getLogger(__name__)
+
 STAGES = ("build", "export", "brief")
 PROGRESS_FILE = "daily_run.json"
 
@@ -32,6 +35,8 @@ class Progress:
     lookback_days: int
     attempts: int = 0
     finished: dict[str, int] = field(default_factory=dict)
+    source: str | None = None
+    registry_csv: str | None = None
 
     @property
     def window(self) -> Lookback:
@@ -59,13 +64,15 @@ class DailyRun:
         """Run the unfinished stages up to and including ``through``.
 
         Without ``as_of``, an unfinished run keeps the date it started with, even after midnight, and a new run
-        takes today's. Another date or lookback than the recorded one starts a new run.
+        takes today's. Another date, lookback, source or registry file than the recorded one starts a new run.
         """
         wanted = STAGES[: STAGES.index(through) + 1]
         progress = self._resume_or_start(as_of, lookback_days)
         if stages := [stage for stage in progress.pending if stage in wanted]:
             progress.attempts += 1
             self._record(progress)
+        else:
+            log.warning("Nothing to do: the run as of %s has already finished its %s stage", progress.as_of, through)
         for stage in stages:
             self._run_stage(stage, progress.window)
             progress.finished[stage] = progress.attempts
@@ -106,9 +113,8 @@ class DailyRun:
         if as_of is None and recorded and recorded.pending:
             as_of = recorded.window.as_of
         window = Lookback(as_of, lookback_days) if as_of else Lookback.ending_today(lookback_days)
-        if recorded and recorded.window == window:
-            return recorded
-        return Progress(window.as_of.isoformat(), window.days)
+        fresh = Progress(window.as_of.isoformat(), window.days, source=self.source, registry_csv=self.registry_csv)
+        return recorded if recorded and replace(recorded, attempts=0, finished={}) == fresh else fresh
 
     def _run_stage(self, stage: str, window: Lookback) -> None:
         if stage == "build":

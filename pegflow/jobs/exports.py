@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +11,17 @@ from pyspark.sql import functions as F
 from pegflow.config import Lookback
 from pegflow.defaults import WINDOW
 from pegflow.jobs.concurrency import together
-from pegflow.jobs.warehouse import Warehouse, replace_marts
+from pegflow.jobs.warehouse import MAIN_AMOUNTS, Warehouse, replace_marts
 from pegflow.operators.exports import coerce_mart, exported_marts, file_name, file_order
 from pegflow.operators.marts import Marts
 from pegflow.operators.reshape import stack
-from pegflow.plans.ledger import Ledger
-from pegflow.sources.csv_files import read_csv, read_numbered_csv, write_csv
-from pegflow.sources.schemas import FLOWS, MART_SCHEMAS, NETWORK, SHARE, WALLETS
+from pegflow.sources import files
+from pegflow.sources.csv_files import read_csv, read_numbered_csv, write_csv, write_ordered_csv
+from pegflow.sources.schemas import MART_SCHEMAS, WALLETS
 from pegflow.sources.scratch import target_or_new
 
 # The amount by which a row of each file is recognised in the export listing.
-MAIN_AMOUNTS = {
-    NETWORK: "total_gas_paid_eth",
-    FLOWS: "quantity_transferred",
-    SHARE: "stablecoin_quantity_transferred",
-    WALLETS: "net_flow",
-}
+_LISTED_AMOUNTS = {**MAIN_AMOUNTS, WALLETS: "net_flow"}
 
 
 def reports_folder(target: str) -> str:
@@ -42,6 +38,21 @@ def export_marts(spark: SparkSession, location: str, output: str) -> None:
     together(spark, *writes)
 
 
+def export_saved_queries(spark: SparkSession, queries: str, location: str, output: str) -> list[str]:
+    """Run each ``export_*.sql`` in the folder ``queries`` on the marts at ``location``, and return the files written.
+
+    They run in name order, and each gives one CSV file in ``output``, named as its query without "export_".
+    """
+    saved = [name for name in files.list_names(spark, queries) if fnmatchcase(name, "export_*.sql")]
+    written = [name.removesuffix(".sql").replace("export_", "") + ".csv" for name in saved]
+    if not saved:
+        raise FileNotFoundError(f"no export_*.sql in {queries}")
+    for name, result in zip(saved, written, strict=True):
+        rows = Warehouse(spark, location).sql(files.read_text(spark, f"{queries}/{name}"))
+        write_ordered_csv(rows, f"{output}/{result}")
+    return written
+
+
 def read_exports(spark: SparkSession, folder: str) -> Marts:
     """The four files exactly as exported, with ``row_no``. A missing or altered file fails."""
     return Marts.load(lambda mart: read_numbered_csv(spark, f"{folder}/{file_name(mart)}", MART_SCHEMAS[mart]))
@@ -55,7 +66,7 @@ def read_edited_exports(spark: SparkSession, folder: str) -> Marts:
 def refresh_exports(spark: SparkSession, source: str, target: str | None, window: Lookback) -> str:
     """Rebuild the marts, export them, and return the folder of the files."""
     target = target_or_new(spark, target, "warehouse")
-    replace_marts(Ledger(spark, source, window), target)
+    replace_marts(Warehouse(spark, target).ledger(source, window), target)
     export_marts(spark, target, reports_folder(target))
     return reports_folder(target)
 
@@ -66,7 +77,7 @@ def mart_csv_export(
     """Rebuild and export the marts, and list the rows of the four files as read back."""
     exports = read_exports(spark, refresh_exports(spark, source, target, window))
     listing = stack(
-        rows.withColumns({"file_name": F.lit(file_name(mart)), "main_amount": F.col(MAIN_AMOUNTS[mart])})
+        rows.withColumns({"file_name": F.lit(file_name(mart)), "main_amount": F.col(_LISTED_AMOUNTS[mart])})
         for mart, rows in exports.by_name().items()
     )
     return listing.select(

@@ -1,108 +1,212 @@
-"""Keeping marts current load by load, instead of rebuilding them.
+"""Keeping marts current load by load, at a cost that follows the load instead of the mart.
 
-Distinct counts cannot be updated from the counts alone, so each mart keeps the rows behind it, stored by day.
-Those are committed first and the mart last, both under the load's number: whenever a run stops, applying the
-load again finishes it and doubles nothing. The first load starts a mart afresh, so it must bring all rows so far.
+Sums are added to. Distinct counts cannot be, so each mart keeps the keys it has counted, stored by day and sorted for
+lookup, and adds only new ones. These tables are committed first and the mart last, all under the load's number:
+whenever a run stops, applying the load again finishes it and doubles nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pegflow.config import Load, start_of_day
+from pegflow.config import Load, epoch_micros, start_of_day
 from pegflow.defaults import LOADS
-from pegflow.functions.dates import SHORT_SPAN_DAYS
+from pegflow.functions.amounts import exact_difference, or_zero, total
+from pegflow.jobs.warehouse import Warehouse, arrival_mark
 from pegflow.operators import marts
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.holdings import HOLDING
-from pegflow.operators.reshape import stack
-from pegflow.operators.skew import salted_join
-from pegflow.operators.staging import filter_arrivals
-from pegflow.operators.transfers import wallet_legs
+from pegflow.operators.reshape import among, stack, unseen
+from pegflow.operators.transfers import distinct_endpoints, wallet_legs
 from pegflow.plans.ledger import Ledger
 from pegflow.sources.schemas import FLOWS, FLOWS_KEY, MART_SCHEMAS, WALLETS, WALLETS_KEY
 from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import Table
 
+_DAY_AND_SYMBOL = ["block_date", "asset_symbol"]
 
-def _days_before(table: Table, start: date) -> list[str]:
-    return [day for day in table.partitions() if day < start.isoformat()]
+
+def _outdated_days(table: Table, start: date, afresh: bool) -> list[str]:
+    return [day for day in table.partitions() if afresh or day < start.isoformat()]
 
 
 class DailyFlowsUpdater:
-    """Maintains the flows mart in ``target``. A load recomputes only the days it has rows for."""
+    """Maintains the flows mart in ``target``. A load changes only the days and symbols it has rows for."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.mart = Table(spark, f"{target}/{FLOWS}", MART_SCHEMAS[FLOWS])
-        self.transfers = Table(spark, f"{target}/{FLOWS}_transfers", partition_by="block_date")
+        self.state = Table(spark, f"{target}/{FLOWS}_counted", partition_by="block_date", sort_by="member")
 
-    def apply(self, load: int, tracked: DataFrame, start: date) -> None:
+    def apply(self, load: int, tracked: DataFrame, start: date, note: dict | None = None) -> None:
         """Take in a load of tracked transfers, and drop the days before ``start``."""
         if self.mart.has_load(load):
             return
-        current = tracked.where(F.col("block_date") >= start).select(
-            *FLOWS_KEY, "transaction_hash", "from_address", "to_address", "amount"
+        afresh = not self.mart.exists() or bool(note and note["since"] is None)
+        current = tracked.where(F.col("block_date") >= start)
+        hashes = current.select(*FLOWS_KEY, F.col("transaction_hash").alias("member"), F.lit(False).alias("is_wallet"))
+        wallets = distinct_endpoints(current, _DAY_AND_SYMBOL).toDF(*_DAY_AND_SYMBOL, "member")
+        members = stack([hashes.dropna(subset="member"), wallets.withColumn("is_wallet", F.lit(True))])
+        new = members.distinct() if afresh else unseen(members, self.state.read_near(current), "member")
+        self.state.append(new.withColumn("load_no", F.lit(load)), load, _outdated_days(self.state, start, afresh), note)
+
+        counted = self.state.read_near(current).where(F.col("load_no") == load)
+        rows = self._added_up(self.mart.read().limit(0) if afresh else self.mart.read(), current, counted)
+        if afresh:
+            self.mart.replace(rows, load, note)
+        else:
+            self.mart.merge(rows, FLOWS_KEY, self.mart.read().where(F.col("block_date") < start), load, note)
+
+    @staticmethod
+    def _added_up(stored: DataFrame, current: DataFrame, counted: DataFrame) -> DataFrame:
+        """The rows of the days and symbols in ``current``, with its sums and the newly counted keys added."""
+        sums = marts.flow_sums()
+        added = current.groupBy(*FLOWS_KEY).agg(*[figure.alias(name) for name, figure in sums.items()])
+        hashes = counted.where("NOT is_wallet").groupBy(*FLOWS_KEY).agg(F.count("*").alias("transaction_count"))
+        wallets = counted.where("is_wallet").groupBy(*_DAY_AND_SYMBOL).agg(F.count("*").alias("new_wallets"))
+        # Assets that share a symbol share its count of wallets, also one that first appears with this load.
+        so_far = F.max("active_wallet_count").over(Window.partitionBy(*_DAY_AND_SYMBOL))
+        return (
+            stack([stored.join(added, _DAY_AND_SYMBOL, "left_semi"), added, hashes])
+            .groupBy(*FLOWS_KEY)
+            .agg(
+                *[F.sum(name).alias(name) for name in sums],
+                total("transaction_count").alias("transaction_count"),
+                F.max("active_wallet_count").alias("active_wallet_count"),
+            )
+            .join(wallets, _DAY_AND_SYMBOL, "left")
+            .withColumn("active_wallet_count", F.nullif(or_zero(so_far) + or_zero("new_wallets"), F.lit(0)))
+            .withColumn("net_issuance", exact_difference("minted_quantity", "burned_quantity"))
+            .select(*MART_SCHEMAS[FLOWS].names)
         )
-        self.transfers.append(current, load, drop=_days_before(self.transfers, start))
-        recomputed = marts.stablecoin_daily_flows(self.transfers.read_near(current))
-        if not self.mart.has_any_load():
-            self.mart.replace(recomputed, load)
-            return
-        expired = self.mart.read().where(F.col("block_date") < start)
-        self.mart.merge(recomputed, FLOWS_KEY, deletes=expired, load=load)
 
 
 class WalletActivityUpdater:
-    """Maintains the wallet mart in ``target``. A load rewrites only the wallets that gain or lose a transfer."""
+    """Maintains the wallet mart in ``target``. A load rewrites only the wallets that gain or lose a transfer.
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.mart = Table(spark, f"{target}/{WALLETS}")
-        self.legs = Table(spark, f"{target}/{WALLETS}_legs", partition_by="block_date")
+    The state has one row per wallet, day and load, however busy the wallet is. A transaction counts on the last day
+    on which it was seen, so that it expires exactly when its last transfer does.
+    """
 
-    def apply(self, load: int, tracked: DataFrame, accounts: DataFrame, start: date) -> None:
+    def __init__(self, spark: SparkSession, target: str, accounts: DataFrame):
+        self.accounts = accounts
+        self.mart = Table(spark, f"{target}/{WALLETS}", sort_by="first_seen_at")
+        self.state = Table(spark, f"{target}/{WALLETS}_days", partition_by="block_date", sort_by="wallet_address")
+        self.hashes = Table(spark, f"{target}/{WALLETS}_hashes", partition_by="block_date", sort_by="transaction_hash")
+
+    def apply(self, load: int, tracked: DataFrame, start: date, note: dict | None = None) -> None:
         """Take in a load of tracked transfers, and stop counting those before ``start``."""
         if self.mart.has_load(load):
             return
-        arrived = (
-            wallet_legs(tracked.where(F.col("block_date") >= start))
-            .groupBy(*WALLETS_KEY, "transaction_hash", "block_timestamp", "block_date")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
-            .withColumn("load_no", F.lit(load).cast("long"))
-        )
-        self.legs.append(arrived, load, drop=_days_before(self.legs, start))
-        legs = self.legs.read()
-        if not self.mart.has_any_load():
-            self.mart.replace(self._rows(legs, accounts, start), load)
+        afresh = not self.mart.exists() or bool(note and note["since"] is None)
+        legs = wallet_legs(tracked.where(F.col("block_date") >= start))
+        later = Saved(self._later_sightings(legs, start, afresh))
+        days = self._daily_changes(legs, later.rows).withColumn("load_no", F.lit(load).cast("long"))
+        self.state.append(days, load, _outdated_days(self.state, start, afresh), note)
+        self.hashes.append(later.rows.drop("counted_on"), load, _outdated_days(self.hashes, start, afresh))
+        later.discard()
+        if afresh:
+            self.mart.replace(self._rows(self.state.read(), self.accounts), load, note)
             return
-        gained = legs.where(F.col("load_no") == load)
         lost = self.mart.read().where(F.col("first_seen_at") < start_of_day(start))
-        # Once saved, the keys have a known size, so that for a small load Spark only scans the legs.
-        changed = Saved(stack([gained, lost]).select(*HOLDING).distinct())
-        affected = salted_join(legs, changed.rows, HOLDING, "left_semi", at_most=legs.count())
-        self.mart.merge(self._rows(affected, accounts, start), WALLETS_KEY, deletes=lost, load=load)
+        changed = Saved(stack(rows.select(*HOLDING) for rows in (legs, lost)).distinct())
+        days = among(self.state.read(), changed.rows, "wallet_address").join(changed.rows, HOLDING, "left_semi")
+        accounts = among(self.accounts, changed.rows.withColumnRenamed("wallet_address", "address"), "address")
+        self.mart.merge(self._rows(days, accounts), WALLETS_KEY, lost, load, note)
         changed.discard()
 
-    def _rows(self, legs: DataFrame, accounts: DataFrame, start: date) -> DataFrame:
-        short_span = _days_before(self.legs, start + timedelta(days=SHORT_SPAN_DAYS)) == self.legs.partitions()
-        rollup = marts.wallet_rollup(legs, F.max("load_no").alias("last_load_no"), short_span=short_span)
+    def _later_sightings(self, legs: DataFrame, start: date, afresh: bool) -> DataFrame:
+        """The transactions of wallets that are new, or seen after the day that they are ``counted_on``."""
+        keys = [*WALLETS_KEY, "transaction_hash"]
+        arrived = legs.dropna(subset="transaction_hash").select(*keys, "block_date")
+        known = arrived.limit(0) if afresh else among(self.hashes.read(), arrived, "transaction_hash")
+        counted = known.where(F.col("block_date") >= start).withColumnRenamed("block_date", "counted_on")
+        both = stack([arrived, counted]).groupBy(*keys)
+        latest = both.agg(F.max("block_date").alias("block_date"), F.max("counted_on").alias("counted_on"))
+        return latest.where("counted_on IS NULL OR block_date > counted_on")
+
+    @staticmethod
+    def _daily_changes(legs: DataFrame, later: DataFrame) -> DataFrame:
+        moves = F.stack(F.lit(2), "block_date", F.lit(1), "counted_on", F.lit(-1)).alias("block_date", "transactions")
+        counts = later.select(*WALLETS_KEY, moves).dropna(subset="block_date")
+        return stack([legs, counts]).groupBy(*WALLETS_KEY, "block_date").agg(
+            F.min("block_timestamp").alias("first_seen_at"),
+            F.max("block_timestamp").alias("last_seen_at"),
+            *[F.sum(name).alias(name) for name in ("transactions", "inflow", "outflow")],
+        )
+
+    @staticmethod
+    def _rows(days: DataFrame, accounts: DataFrame) -> DataFrame:
+        rollup = days.groupBy(*WALLETS_KEY).agg(
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            total("transactions").alias("transaction_count"),
+            F.sum("inflow").alias("gross_inflow"),
+            F.sum("outflow").alias("gross_outflow"),
+            exact_difference(F.sum("inflow"), F.sum("outflow")).alias("net_flow"),
+            F.count_distinct("block_date").alias("active_days"),
+            F.max("load_no").alias("last_load_no"),
+        )
         return attach_contract_flag(rollup, accounts).select(*MART_SCHEMAS[WALLETS].names, "last_load_no")
 
 
-def _delivered(ledger: Ledger, load: Load) -> DataFrame:
-    return ledger.track(filter_arrivals(ledger.raw("token_transfers"), "ingested_at", load.since, load.before))
+Updater = DailyFlowsUpdater | WalletActivityUpdater
+
+
+def _bounds(updater: Updater, ledger: Ledger, load: Load) -> dict:
+    """The microseconds of arrival from which, if any, and before which a load is read, and what else it rests on.
+
+    A mart records these with its rows. A load goes on where the last one ended, so an overlap counts once and a gap
+    is refused. It starts afresh, with all rows so far, if it has no ``since``, if the mart was built rather than
+    loaded, or if the registry has changed or the lookback grown.
+    """
+    if updater.state.has_load(load.number):
+        return updater.state.note
+    last, start = updater.mart.note, load.window.start.isoformat()
+    registry = str(ledger.assets.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0])
+    before = epoch_micros(load.before) if load.before else ledger.raw("token_transfers").agg(arrival_mark()).first()[0]
+    reached = (last.get("before") if load.since else None) or 0
+    continues = load.since and last.get("registry") == registry and last["start"] <= start
+    if continues and epoch_micros(load.since) > reached:
+        skipped = _arrivals(ledger, reached, epoch_micros(load.since))
+        if not skipped.isEmpty():
+            raise ValueError(f"load {load.number} leaves out transfers that arrived after the last load")
+    since = reached if continues else None
+    return {"since": since, "before": max(before or 0, reached), "registry": registry, "start": start}
+
+
+def _arrivals(ledger: Ledger, since: int | None, before: int) -> DataFrame:
+    arrived = ledger.raw("token_transfers").where(F.col("ingested_at") < F.timestamp_micros(F.lit(before)))
+    return arrived if since is None else arrived.where(F.col("ingested_at") >= F.timestamp_micros(F.lit(since)))
+
+
+def _apply_loads(warehouse: Warehouse, source: str, loads: Sequence[Load], *updaters: Updater) -> None:
+    for load in loads:
+        ledger = warehouse.ledger(source, load.window)
+        for updater in (updater for updater in updaters if not updater.mart.has_load(load.number)):
+            bounds = _bounds(updater, ledger, load)
+            tracked = Saved(ledger.track(_arrivals(ledger, bounds["since"], bounds["before"])))
+            updater.apply(load.number, tracked.rows, date.fromisoformat(bounds["start"]), bounds)
+            tracked.discard()
+    warehouse.refresh_views()
+
+
+def update_marts(spark: SparkSession, source: str, target: str, load: Load) -> None:
+    """Apply one load of transfers to the flows and wallet marts, unless they already have it."""
+    wallets = WalletActivityUpdater(spark, target, Ledger(spark, source).accounts)
+    _apply_loads(Warehouse(spark, target), source, [load], DailyFlowsUpdater(spark, target), wallets)
 
 
 def incremental_daily_flows(
     spark: SparkSession, source: str, target: str | None = None, loads: Sequence[Load] = LOADS
 ) -> DataFrame:
     """Apply loads of transfers to the flows mart, and return the mart as it stood after each."""
-    ledger, updater = Ledger(spark, source), DailyFlowsUpdater(spark, target_or_new(spark, target, "flows"))
-    for load in loads:
-        updater.apply(load.number, _delivered(ledger, load), load.window.start)
+    target = target_or_new(spark, target, "flows")
+    updater = DailyFlowsUpdater(spark, target)
+    _apply_loads(Warehouse(spark, target), source, loads, updater)
     return stack(
         updater.mart.read_after(load.number).select(F.lit(load.number).cast("long").alias("load_no"), "*")
         for load in loads
@@ -113,7 +217,7 @@ def incremental_wallet_activity(
     spark: SparkSession, source: str, target: str | None = None, loads: Sequence[Load] = LOADS
 ) -> DataFrame:
     """Apply loads of transfers to the wallet mart by upserts and deletes, and return the mart."""
-    ledger, updater = Ledger(spark, source), WalletActivityUpdater(spark, target_or_new(spark, target, "wallets"))
-    for load in loads:
-        updater.apply(load.number, _delivered(ledger, load), ledger.accounts, load.window.start)
+    target = target_or_new(spark, target, "wallets")
+    updater = WalletActivityUpdater(spark, target, Ledger(spark, source).accounts)
+    _apply_loads(Warehouse(spark, target), source, loads, updater)
     return updater.mart.read()

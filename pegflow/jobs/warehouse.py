@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegflow.config import Lookback
-from pegflow.defaults import WINDOW
-from pegflow.functions.amounts import valid_decimals
+from pegflow.config import Load, Lookback
+from pegflow.defaults import REBUILDS, WINDOW
+from pegflow.functions.amounts import total, valid_decimals
+from pegflow.functions.dates import SHORT_SPAN_DAYS, utc_date
 from pegflow.jobs.concurrency import together
 from pegflow.operators import marts
 from pegflow.operators.marts import Marts
-from pegflow.operators.quality import quality_report
+from pegflow.operators.quality import EXPECTATIONS, run_checks
 from pegflow.operators.reshape import stack
 from pegflow.operators.staging import stage_assets
 from pegflow.plans.ledger import Ledger
 from pegflow.plans.staging import publish_view
+from pegflow.sources import files
 from pegflow.sources.csv_files import read_registry_csv
-from pegflow.sources.raw import source_scan
-from pegflow.sources.schemas import FLOWS, MART_SCHEMAS, NETWORK, REGISTRY, SHARE, WALLETS
+from pegflow.sources.schemas import FLOWS, MART_SCHEMAS, NETWORK, RAW_SCHEMAS, REGISTRY, SHARE, WALLETS
 from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import Table, store
 
@@ -28,6 +34,15 @@ log = logging.getLogger(__name__)
 
 CHECKS = "quality_report"
 REGISTRY_CHECKS = "registry_checks"
+VIEWS_FILE = "published_views.json"
+
+# The amount that sums up each mart.
+MAIN_AMOUNTS = {
+    NETWORK: "total_gas_paid_eth",
+    FLOWS: "quantity_transferred",
+    SHARE: "stablecoin_quantity_transferred",
+    WALLETS: "gross_inflow",
+}
 
 
 class Warehouse:
@@ -45,21 +60,69 @@ class Warehouse:
     def marts(self) -> Marts:
         return Marts.load(self.read)
 
+    def ledger(self, source: str, window: Lookback | None = None, ingested_before: datetime | None = None) -> Ledger:
+        """A source as every job on this warehouse sees it: through the stored registry, or its own if there is none."""
+        registry = None
+        if self.table(REGISTRY).exists():
+            stored = self.read(REGISTRY)
+            written = "written_address" if "written_address" in stored.columns else "contract_address"
+            registry = stored.withColumn("contract_address", F.col(written)).select(*RAW_SCHEMAS[REGISTRY].names)
+        return Ledger(self.spark, source, window, registry, ingested_before)
+
+    def totals_by_symbol(self) -> DataFrame:
+        """What the stored registry, flows mart and wallet mart hold of each symbol, which shows whether they agree."""
+        rows = stack(
+            [
+                self.read(REGISTRY).select("asset_symbol", F.lit(1).alias("registry_rows")),
+                self.read(WALLETS).select("asset_symbol", F.lit(1).alias("wallet_rows"), "gross_inflow"),
+                self.read(FLOWS).select("asset_symbol", "transfer_count", "quantity_transferred"),
+            ]
+        )
+        figures = ("registry_rows", "wallet_rows", "transfer_count", "quantity_transferred", "gross_inflow")
+        return rows.groupBy("asset_symbol").agg(*[total(name).alias(name) for name in figures])
+
     def publish(self, namespace: str) -> None:
-        """Point catalog views in an existing ``namespace`` at the current marts, for SQL clients and BI tools."""
-        for name in MART_SCHEMAS:
-            folder = self.table(name).plain_folder()
-            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{folder}`")
+        """Make the marts readable as views in an existing ``namespace``, now and after every later build or update."""
+        record = self._views()
+        self._record_views(sorted({*record["namespaces"], namespace}), record["folders"])
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the published views, if any, at the current marts. Until that is done, both editions count as read."""
+        record = self._views()
+        if not record["namespaces"]:
+            return
+        folders = {name: self.table(name).plain_folder() for name in MART_SCHEMAS if self.table(name).exists()}
+        names = [folder.rpartition("/")[2] for folder in folders.values()]
+        self._record_views(record["namespaces"], record["folders"] + names)
+        for namespace in record["namespaces"]:
+            for name, folder in folders.items():
+                self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM parquet.`{folder}`")
+        self._record_views(record["namespaces"], names)
+
+    def obsolete_folders(self, name: str) -> list[str]:
+        """The folders of a table that neither it nor a view reads, for a retention job to clear."""
+        viewed = self._views()["folders"]
+        return [folder for folder in self.table(name).obsolete_folders() if folder.rpartition("/")[2] not in viewed]
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run a saved query that names tables as ``{stablecoin_daily_flows}`` and parameters as ``:name``."""
         named = {name: self.read(name) for name in (REGISTRY, *MART_SCHEMAS) if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **named)
 
+    def _views(self) -> dict[str, list[str]]:
+        if not files.exists(self.spark, f"{self.location}/{VIEWS_FILE}"):
+            return {"namespaces": [], "folders": []}
+        return json.loads(files.read_text(self.spark, f"{self.location}/{VIEWS_FILE}"))
+
+    def _record_views(self, namespaces: list[str], folders: list[str]) -> None:
+        record = json.dumps({"namespaces": namespaces, "folders": folders})
+        files.write_text(self.spark, f"{self.location}/{VIEWS_FILE}", record)
+
 
 def _report_checks(relations: dict[str, DataFrame], target: str, name: str) -> None:
     """Store the results of the checks, and log those that failed. A failure withdraws nothing."""
-    for check in store(quality_report(relations), target, name).where("NOT passed").collect():
+    for check in store(run_checks(relations), target, name).where("NOT passed").collect():
         log.warning(
             "%s.%s fails %s %d times", check.relation_name, check.column_name, check.check_name, check.failures
         )
@@ -67,42 +130,85 @@ def _report_checks(relations: dict[str, DataFrame], target: str, name: str) -> N
 
 def store_registry(registry: DataFrame, target: str) -> DataFrame:
     """Replace the stored registry with a normalised copy. No row is dropped or merged."""
-    return store(stage_assets(registry).withColumn("decimals_ok", valid_decimals("decimals")), target, REGISTRY)
+    staged = stage_assets(registry, keep=(F.col("contract_address").alias("written_address"),))
+    return store(staged.withColumn("decimals_ok", valid_decimals("decimals")), target, REGISTRY).drop("written_address")
 
 
-def load_registry(spark: SparkSession, registry_csv: str, target: str | None = None) -> DataFrame:
-    """Load the hand-kept CSV registry, and report missing or repeated entries.
-
-    A malformed file fails and leaves the stored registry in place.
-    """
-    target = target_or_new(spark, target, "warehouse")
-    registry = read_registry_csv(spark, registry_csv)
+def replace_registry(registry: DataFrame, target: str) -> DataFrame:
+    """Make this the registry of all later builds and updates, and report missing or repeated entries."""
     assets = store_registry(registry, target)
     _report_checks({REGISTRY: registry, "staged_assets": assets}, target, REGISTRY_CHECKS)
     return assets
 
 
+def load_registry(spark: SparkSession, registry_csv: str, target: str | None = None) -> DataFrame:
+    """Load the hand-kept CSV registry. A malformed file fails and leaves the stored registry in place."""
+    return replace_registry(read_registry_csv(spark, registry_csv), target_or_new(spark, target, "warehouse"))
+
+
+def arrival_mark() -> Column:
+    """Aggregate: the microsecond after the last arrival, from which on rows are still to be taken in."""
+    return F.max(F.unix_micros("ingested_at")) + 1
+
+
 def replace_marts(ledger: Ledger, target: str) -> Marts:
-    """Replace the four marts in full. The share is measured against the network mart as stored."""
-    tracked = ledger.tracked
-    network, flows, wallets, totals = together(
-        ledger.spark,
-        lambda: store(ledger.network, target, NETWORK),
-        lambda: store(ledger.flows, target, FLOWS),
-        lambda: store(ledger.wallets, target, WALLETS),
-        lambda: Saved(marts.tracked_daily_totals(tracked)),
-    )
-    share = store(marts.attach_network_share(totals.rows, network), target, SHARE)
+    """Replace the four marts in full, from one pass over the transfers, and only then move their views on."""
+    warehouse = Warehouse(ledger.spark, target)
+
+    def replace(name: str, rows: DataFrame, **note: object) -> None:
+        warehouse.table(name).replace(rows, note=note)
+
+    def from_transfers() -> Saved:
+        needed = ledger.track(ledger.raw("token_transfers"), keep=("ingested_at",)).drop("event_index", "block_number")
+        tracked = Saved(needed, before=arrival_mark(), span=F.date_diff(F.max("block_date"), F.min("block_date")))
+        short_span, before = (tracked.stats["span"] or 0) < SHORT_SPAN_DAYS, tracked.stats["before"]
+        wallets = marts.stablecoin_wallet_activity(tracked.rows, ledger.accounts, short_span)
+        *_, daily_totals = together(
+            ledger.spark,
+            partial(replace, WALLETS, wallets, before=before),
+            lambda: replace(FLOWS, marts.stablecoin_daily_flows(tracked.rows), before=before),
+            lambda: Saved(marts.tracked_daily_totals(tracked.rows)),
+        )
+        tracked.discard()
+        return daily_totals
+
+    _, totals = together(ledger.spark, lambda: replace(NETWORK, ledger.network), from_transfers)
+    replace(SHARE, marts.attach_network_share(totals.rows, warehouse.read(NETWORK)))
     totals.discard()
-    return Marts(network, flows, share, wallets)
+    warehouse.refresh_views()
+    return warehouse.marts()
+
+
+def stage(
+    warehouse: Warehouse,
+    source: str,
+    window: Lookback,
+    registry_csv: str | None = None,
+    ingested_before: datetime | None = None,
+) -> Ledger:
+    """The first half of a build: store the registry if one is given or none is stored, and publish the staged views."""
+    if registry_csv:
+        store_registry(read_registry_csv(warehouse.spark, registry_csv), warehouse.location)
+    elif not warehouse.table(REGISTRY).exists():
+        store_registry(warehouse.ledger(source).registry, warehouse.location)
+    ledger = warehouse.ledger(source, window, ingested_before)
+    for name, view in ledger.staged_views().items():
+        publish_view(view, name)
+    return ledger
 
 
-def build(spark: SparkSession, source: str, target: str, window: Lookback, registry_csv: str | None = None) -> Ledger:
-    """Publish the views, replace the registry and the marts, and check what was published."""
-    registry = read_registry_csv(spark, registry_csv) if registry_csv else source_scan(spark, source, REGISTRY)
-    ledger = Ledger(spark, source, window, store_registry(registry, target))
-    views = {name: publish_view(view, name) for name, view in ledger.staged_views().items()}
-    _report_checks({REGISTRY: registry, **views, **replace_marts(ledger, target).by_name()}, target, CHECKS)
+def build(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    window: Lookback,
+    registry_csv: str | None = None,
+    ingested_before: datetime | None = None,
+) -> Ledger:
+    """Stage the source, replace the marts, and check what was published and the registry that it came from."""
+    ledger = stage(Warehouse(spark, target), source, window, registry_csv, ingested_before)
+    built = replace_marts(ledger, target).by_name()
+    _report_checks({REGISTRY: ledger.registry, **ledger.staged_views(), **built}, target, CHECKS)
     return ledger
 
 
@@ -115,42 +221,91 @@ def warehouse_build(
 ) -> DataFrame:
     """Build the whole warehouse, and list each published relation with its rows and failed checks."""
     warehouse = Warehouse(spark, target_or_new(spark, target, "warehouse"))
-    ledger = build(spark, source, warehouse.location, window, registry_csv)
-    published = {"table": warehouse.marts().by_name(), "view": ledger.staged_views()}
-    sizes = stack(
-        relation.agg(
-            F.lit(name).alias("relation_name"), F.lit(kind).alias("relation_kind"), F.count("*").alias("row_count")
+    views = build(spark, source, warehouse.location, window, registry_csv).staged_views()
+    checks = warehouse.read(CHECKS).where(F.col("relation_name") != REGISTRY).groupBy("relation_name")
+    checked = checks.agg(F.max("row_count").alias("row_count"), F.count_if(~F.col("passed")).alias("failed_checks"))
+    unchecked = [
+        view.agg(F.lit(name).alias("relation_name"), F.count("*").alias("row_count"))
+        for name, view in views.items()
+        if name not in EXPECTATIONS
+    ]
+    kind = F.when(F.col("relation_name").isin(*views), "view").otherwise("table").alias("relation_kind")
+    return stack([checked, *unchecked]).select("relation_name", kind, "row_count", "failed_checks").fillna(0)
+
+
+def describe_views(spark: SparkSession, namespace: str) -> DataFrame:
+    """The rows, dates and main amount of each mart, as a reader sees them who knows only the namespace."""
+
+    def described(name: str) -> DataFrame:
+        first, last = map(utc_date, ("first_seen_at", "last_seen_at")) if name == WALLETS else ["block_date"] * 2
+        return spark.table(f"{namespace}.{name}").agg(
+            F.lit(name).alias("mart_name"),
+            F.count("*").alias("row_count"),
+            F.min(first).alias("first_date"),
+            F.max(last).alias("last_date"),
+            total(MAIN_AMOUNTS[name]).alias("total_amount"),
         )
-        for kind, relations in published.items()
-        for name, relation in relations.items()
-    )
-    failed = warehouse.read(CHECKS).groupBy("relation_name").agg(F.count_if(~F.col("passed")).alias("failed_checks"))
-    return sizes.join(failed, "relation_name", "left").fillna(0)
+
+    return stack(map(described, MART_SCHEMAS))
+
+
+def mart_catalog_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    namespace: str | None = None,
+    builds: Sequence[Load] = REBUILDS,
+) -> DataFrame:
+    """Publish the marts once and rebuild them, listing what their views show before, during and after a rebuild."""
+    warehouse = Warehouse(spark, target_or_new(spark, target, "warehouse"))
+    namespace, readings = namespace or f"marts_{uuid4().hex}", []
+
+    def read_views() -> None:
+        read_no = F.lit(len(readings) + 1).cast("long").alias("read_no")
+        readings.append(Saved(describe_views(spark, namespace).select(read_no, "*")).rows)
+
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{warehouse.location}/namespace'")
+    warehouse.publish(namespace)
+    for edition in builds:
+        if readings:
+            stage(warehouse, source, edition.window, ingested_before=edition.before)
+            read_views()
+        build(spark, source, warehouse.location, edition.window, ingested_before=edition.before)
+        read_views()
+    return stack(readings)
+
+
+def _rebuild(spark: SparkSession, source: str, target: str | None, window: Lookback, name: str) -> DataFrame:
+    warehouse = Warehouse(spark, target_or_new(spark, target, name))
+    relation = {NETWORK: "network", FLOWS: "flows", SHARE: "share", WALLETS: "wallets"}[name]
+    stored = store(getattr(warehouse.ledger(source, window), relation), warehouse.location, name)
+    warehouse.refresh_views()
+    return stored
 
 
 def daily_network_activity(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
 ) -> DataFrame:
     """Rebuild the mart of daily transactions, active addresses, gas, fees and blocks."""
-    return store(Ledger(spark, source, window).network, target, NETWORK)
+    return _rebuild(spark, source, target, window, NETWORK)
 
 
 def stablecoin_daily_flows(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
 ) -> DataFrame:
     """Rebuild the mart of volume, mints, burns and active wallets per day and asset."""
-    return store(Ledger(spark, source, window).flows, target, FLOWS)
+    return _rebuild(spark, source, target, window, FLOWS)
 
 
 def stablecoin_network_share(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
 ) -> DataFrame:
     """Rebuild the mart of daily activity across monitored assets and its share of the network."""
-    return store(Ledger(spark, source, window).share, target, SHARE)
+    return _rebuild(spark, source, target, window, SHARE)
 
 
 def stablecoin_wallet_activity(
     spark: SparkSession, source: str, target: str | None = None, window: Lookback = WINDOW
 ) -> DataFrame:
     """Rebuild the mart of flows, activity and contract flag per asset and wallet."""
-    return store(Ledger(spark, source, window).wallets, target, WALLETS)
+    return _rebuild(spark, source, target, window, WALLETS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pegflow.functions.amounts import total
 from pegflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_date
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import with_copies
+from pegflow.operators.skew import screened_copies
 from pegflow.sources.schemas import TRANSACTION_KEY
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
@@ -29,9 +29,9 @@ def source_integrity_audit(
     """Per day, the rows of each table and how many of them lack, or have too many, counterparts."""
     every, none, several = F.lit(True), F.col("matches") == 0, F.col("matches") > 1
     by_block = transactions.groupBy("block_date", "block_number").agg(F.count("*").alias("copies"))
-    by_key = with_copies(transactions.select("block_date", *TRANSACTION_KEY), "block_number")
+    by_key = screened_copies(transactions.select("block_date", *TRANSACTION_KEY), "block_number")
     by_hash, transfers_by_hash = (
-        with_copies(rows.select("block_date", "transaction_hash"), "transaction_hash")
+        screened_copies(rows.select("block_date", "transaction_hash"), "transaction_hash")
         for rows in (transactions, transfers)
     )
     findings = stack(

@@ -16,8 +16,7 @@ from pegflow.functions.addresses import is_burn, is_mint
 from pegflow.functions.amounts import WEI_PER_GWEI, exact_difference, fee_wei, safe_ratio, total, wei_to_eth
 from pegflow.functions.dates import distinct_days
 from pegflow.operators.accounts import attach_contract_flag
-from pegflow.operators.fees import receipts_within
-from pegflow.operators.skew import with_copies
+from pegflow.operators.skew import screen, with_copies
 from pegflow.operators.transfers import distinct_endpoints, wallet_legs
 from pegflow.sources.schemas import (
     FLOWS,
@@ -55,8 +54,9 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
     Redelivered rows on either side multiply. Their counts are multiplied instead of their rows being paired,
     so the join never grows, however often something was delivered.
     """
+    blocks = screen("block_number", transactions)
     outcomes = (
-        receipts_within(receipts, transactions)
+        receipts.where(F.col("block_number").between(blocks.lowest, blocks.highest))
         .groupBy(*TRANSACTION_KEY)
         .agg(
             F.count("*").alias("receipts"),
@@ -67,7 +67,7 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
     )
     copies = F.col("copies")
     return (
-        with_copies(transactions.select("block_date", *TRANSACTION_KEY), "block_number")
+        with_copies(transactions.select("block_date", *TRANSACTION_KEY), collapse=blocks.flooded)
         .join(outcomes, TRANSACTION_KEY, "left")
         .groupBy("block_date")
         .agg(
@@ -109,23 +109,28 @@ def active_wallets(tracked: DataFrame, keys: Sequence[str], name: str) -> DataFr
     return distinct_endpoints(tracked, keys).groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def flow_sums() -> dict[str, Column]:
+    """Aggregates over tracked transfers: the figures of the flows mart that can be added up across loads."""
+    return {
+        "transfer_count": F.count("*"),
+        "quantity_transferred": F.sum("amount"),
+        "minted_quantity": F.sum(F.when(is_mint(), F.col("amount")).otherwise(0)),
+        "burned_quantity": F.sum(F.when(is_burn(), F.col("amount")).otherwise(0)),
+        "mint_event_count": F.count_if(is_mint()),
+        "burn_event_count": F.count_if(is_burn()),
+    }
+
+
 def stablecoin_daily_flows(tracked: DataFrame) -> DataFrame:
     """The flows mart: volume, mints, burns and active wallets per day and asset.
 
     Wallets are counted per symbol, so assets that share a symbol show the same count.
     """
     day_and_symbol = ["block_date", "asset_symbol"]
+    sums = [figure.alias(name) for name, figure in flow_sums().items()]
     return (
         tracked.groupBy(*FLOWS_KEY)
-        .agg(
-            F.count("*").alias("transfer_count"),
-            F.count_distinct("transaction_hash").alias("transaction_count"),
-            F.sum("amount").alias("quantity_transferred"),
-            F.sum(F.when(is_mint(), F.col("amount")).otherwise(0)).alias("minted_quantity"),
-            F.sum(F.when(is_burn(), F.col("amount")).otherwise(0)).alias("burned_quantity"),
-            F.count_if(is_mint()).alias("mint_event_count"),
-            F.count_if(is_burn()).alias("burn_event_count"),
-        )
+        .agg(F.count_distinct("transaction_hash").alias("transaction_count"), *sums)
         .withColumn("net_issuance", exact_difference("minted_quantity", "burned_quantity"))
         .join(active_wallets(tracked, day_and_symbol, "active_wallet_count"), day_and_symbol, "left")
         .select(*MART_SCHEMAS[FLOWS].names)
@@ -159,8 +164,8 @@ def stablecoin_network_share(tracked: DataFrame, network: DataFrame) -> DataFram
     return attach_network_share(tracked_daily_totals(tracked), network)
 
 
-def wallet_rollup(legs: DataFrame, *extra: Column, short_span: bool = False) -> DataFrame:
-    """Activity per asset and wallet, plus any ``extra`` aggregates. A self-transfer counts in both flows."""
+def wallet_rollup(legs: DataFrame, short_span: bool = False) -> DataFrame:
+    """Activity per asset and wallet. A self-transfer counts in both flows."""
     return (
         legs.groupBy(*WALLETS_KEY)
         .agg(
@@ -170,7 +175,6 @@ def wallet_rollup(legs: DataFrame, *extra: Column, short_span: bool = False) ->
             F.sum("inflow").alias("gross_inflow"),
             F.sum("outflow").alias("gross_outflow"),
             distinct_days("block_date", short_span).alias("active_days"),
-            *extra,
         )
         .withColumn("net_flow", exact_difference("gross_inflow", "gross_outflow"))
     )

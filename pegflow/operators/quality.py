@@ -48,13 +48,12 @@ def check_relation(relation: DataFrame, expectation: Expectation) -> DataFrame:
         F.struct(F.lit(name).alias("column_name"), F.lit(check).alias("check_name"), count.alias("failures"))
         for (name, check), count in failures.items()
     ]
-    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    totals = groups.agg(F.array(*results).alias("results"), total("rows").alias("row_count"))
+    return totals.select(F.inline("results"), "row_count")
 
 
-def quality_report(
-    relations: Mapping[str, DataFrame], expectations: Mapping[str, Expectation] = EXPECTATIONS
-) -> DataFrame:
-    """One row per check on those of the named relations that have expectations."""
+def run_checks(relations: Mapping[str, DataFrame], expectations: Mapping[str, Expectation] = EXPECTATIONS) -> DataFrame:
+    """One row per check on those of the named relations that have expectations, with the relation's ``row_count``."""
     report = stack(
         check_relation(relation, expectations[name]).select(F.lit(name).alias("relation_name"), "*")
         for name, relation in relations.items()
@@ -63,6 +62,12 @@ def quality_report(
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+def quality_report(
+    relations: Mapping[str, DataFrame], expectations: Mapping[str, Expectation] = EXPECTATIONS
+) -> DataFrame:
+    return run_checks(relations, expectations).drop("row_count")
+
+
 def empty_relations(relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the sorted ``names`` of the relations that hold no rows."""
     names = stack(

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pegflow.functions.amounts import or_zero
 
+# Up to so many values are looked up by name, which lets the Parquet reader skip the pages that lack them.
+MAX_NAMED_VALUES = 200
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with null for the columns a frame lacks."""
@@ -31,15 +34,22 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(lowest, highest))
 
 
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The distinct rows that ``seen`` lacks, with null equal to null.
+def among(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose text ``key``, null included, occurs in ``rows``.
 
-    An anti join would shuffle all of ``seen`` for even a few rows. Cutting it down to their values of ``key``
-    first needs only a scan, as long as those values are few enough for Spark to broadcast.
+    A few values are looked up by name. More need a scan, and a shuffle only if they are too many to broadcast.
     """
     wanted = rows.select(F.col(key).alias("_wanted")).distinct()
-    candidates = seen.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
-    return rows.distinct().subtract(candidates.select(*rows.columns))
+    named = [value for (value,) in wanted.take(MAX_NAMED_VALUES + 1)]
+    if len(named) > MAX_NAMED_VALUES:
+        return stored.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+    listed = F.col(key).isin([value for value in named if value is not None])
+    return stored.where(listed | F.isnull(key) if None in named else listed)
+
+
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The distinct rows that ``seen`` lacks, with null equal to null, without shuffling all of it for a few rows."""
+    return rows.distinct().subtract(among(seen, rows, key).select(*rows.columns))
 
 
 def fill_dates(daily: DataFrame, keys: Sequence[str], dates: Column, figures: Sequence[str]) -> DataFrame:

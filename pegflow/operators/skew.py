@@ -9,9 +9,11 @@ piece. The result is that of a plain join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pegflow.operators.reshape import stack
 
@@ -30,20 +32,39 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
+class Screening(NamedTuple):
+    flooded: bool
+    lowest: object
+    highest: object
+
+
+def screen(key: str, *sides: DataFrame) -> Screening:
+    """One cheap pass over a column whose values normally have few rows: its range, and does a hash bucket stand out?"""
+    values = stack(side.select(key) for side in sides)
+    # Only the range of a number is of use, and keeping that of a text would make Spark sort the rows.
+    ranged = F.col(key) if isinstance(values.schema[key].dataType, NumericType) else F.lit(None).cast("long")
+    buckets = values.groupBy(F.pmod(F.xxhash64(key), _SCREENING_BUCKETS))
+    sizes = buckets.agg(F.count("*").alias("rows"), F.min(ranged).alias("lowest"), F.max(ranged).alias("highest"))
+    excess = F.max("rows") - 2 * F.sum("rows") / _SCREENING_BUCKETS
+    flooded = F.coalesce(excess > rows_per_piece(sizes.sparkSession), F.lit(False))
+    return Screening(*sizes.agg(flooded, F.min("lowest"), F.max("highest")).first())
+
+
 def looks_flooded(key: str, *sides: DataFrame) -> bool:
-    """A cheap screening of a column whose values normally have few rows: does a hash bucket of it stand out?"""
-    sizes = stack(side.select(key) for side in sides).groupBy(F.pmod(F.xxhash64(key), _SCREENING_BUCKETS)).count()
-    excess = sizes.agg(F.max("count") - 2 * F.sum("count") / _SCREENING_BUCKETS).first()[0]
-    return (excess or 0) > rows_per_piece(sizes.sparkSession)
+    return screen(key, *sides).flooded
 
 
-def with_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Weigh rows by their number of ``copies``. Equal rows are collapsed only if a flood is worth that shuffle."""
-    if looks_flooded(key, rows):
+def with_copies(rows: DataFrame, collapse: bool = True) -> DataFrame:
+    """Weigh rows by their number of ``copies``. Without a flood, collapsing equal rows may not be worth its shuffle."""
+    if collapse:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return rows.withColumn("copies", F.lit(1))
 
 
+def screened_copies(rows: DataFrame, key: str) -> DataFrame:
+    return with_copies(rows, collapse=looks_flooded(key, rows))
+
+
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too frequent for one task, with the number of ``_pieces`` each needs."""
     return _hottest(facts.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")

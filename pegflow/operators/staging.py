@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegflow.config import Lookback, start_of_day
@@ -77,7 +77,7 @@ def stage_receipts(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def stage_token_transfers(raw: DataFrame, window: Lookback | None = None) -> DataFrame:
+def stage_token_transfers(raw: DataFrame, window: Lookback | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Transfers of every token. The quantity stays checked text, so that scaling parses it only once."""
     return lookback_filter(raw, window).select(
         "transaction_hash",
@@ -89,6 +89,7 @@ def stage_token_transfers(raw: DataFrame, window: Lookback | None = None) -> Dat
         F.lower("from_address").alias("from_address"),
         F.lower("to_address").alias("to_address"),
         whole_digits("quantity").alias("quantity_digits"),
+        *keep,
     )
 
 
@@ -102,7 +103,7 @@ def stage_accounts(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"address": F.lower("address"), "is_contract": F.col("is_contract").cast("boolean")})
 
 
-def stage_assets(registry: DataFrame) -> DataFrame:
+def stage_assets(registry: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
     return registry.select(
         F.lower("contract_address").alias("contract_address"),
         "asset_name",
@@ -111,6 +112,7 @@ def stage_assets(registry: DataFrame) -> DataFrame:
         F.lower("chain").alias("chain"),
         "issuer",
         F.col("decimals").cast("long"),
+        *keep,
     )
 
 

@@ -12,7 +12,7 @@ from pegflow.functions.amounts import exact_difference, scale_units, total, vali
 from pegflow.sources.schemas import ASSET
 
 
-def tracked_transfers(transfers: DataFrame, assets: DataFrame) -> DataFrame:
+def tracked_transfers(transfers: DataFrame, assets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged transfers of the registry's contracts, each with its asset and exact ``amount``.
 
     The amount is null where the quantity or the asset's decimals are unusable; the row still counts. The join
@@ -34,6 +34,7 @@ def tracked_transfers(transfers: DataFrame, assets: DataFrame) -> DataFrame:
         "from_address",
         "to_address",
         scale_units("quantity_digits", F.col("places")).alias("amount"),
+        *keep,
     )
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegflow.config import Lookback
+from pegflow.config import Lookback, Scope
 from pegflow.functions.dates import SHORT_SPAN_DAYS
 from pegflow.operators import marts, staging, transfers
 from pegflow.operators.marts import Marts
@@ -20,16 +20,23 @@ from pegflow.sources.schemas import REGISTRY
 class Ledger:
     """A source seen through a lookback ``window``, or in all its history without one.
 
-    ``own_registry`` stands in for the source's table of monitored assets.
+    ``own_registry`` stands in for the source's table of monitored assets. With ``ingested_before``, the source
+    appears as it stood at that time, except for its blocks and accounts. A ``scope`` narrows its dates further.
     """
 
     spark: SparkSession
     source: str
     window: Lookback | None = None
     own_registry: DataFrame | None = None
+    ingested_before: datetime | None = None
+    scope: Scope = Scope()
 
     def raw(self, name: str) -> DataFrame:
-        return source_scan(self.spark, self.source, name)
+        rows = source_scan(self.spark, self.source, name)
+        if name in ("token_transfers", "chain_transactions", "chain_receipts"):
+            rows = staging.filter_arrivals(rows, "ingested_at", None, self.ingested_before)
+        dated = "block_timestamp" in rows.columns
+        return staging.filter_block_dates(rows, self.scope.start, self.scope.end) if dated else rows
 
     @cached_property
     def registry(self) -> DataFrame:
@@ -63,9 +70,10 @@ class Ledger:
     def labels(self) -> DataFrame:
         return staging.stage_labels(self.raw("wallet_labels"))
 
-    def track(self, raw_transfers: DataFrame) -> DataFrame:
-        """The tracked transfers among some raw ones, such as a single load or a stream."""
-        return transfers.tracked_transfers(staging.stage_token_transfers(raw_transfers, self.window), self.assets)
+    def track(self, raw_transfers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """The tracked transfers among some raw ones, such as a load or a stream, with raw columns to ``keep``."""
+        staged = staging.stage_token_transfers(raw_transfers, self.window, keep)
+        return transfers.tracked_transfers(staged, self.assets, keep)
 
     @cached_property
     def tracked(self) -> DataFrame:

@@ -40,13 +40,13 @@ def subset_network_share(
     spark: SparkSession, source: str, window: Lookback = WINDOW, scope: Scope = SCOPE
 ) -> DataFrame:
     """The daily network share of some assets, estimated from the marts alone."""
-    ledger = Ledger(spark, source, window)
+    ledger = Ledger(spark, source, window, scope=scope)
     return reports.subset_network_share(ledger.transaction_stats, ledger.flows, scope)
 
 
 def exact_subset_share(spark: SparkSession, source: str, window: Lookback = WINDOW, scope: Scope = SCOPE) -> DataFrame:
     """The daily network share of some assets, with shared wallets and transactions counted once."""
-    ledger = Ledger(spark, source, window)
+    ledger = Ledger(spark, source, window, scope=scope)
     return reports.exact_subset_share(ledger.tracked, ledger.transaction_stats, scope)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,21 +41,28 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return read_csv(spark, path, schema).withColumn("row_no", F.monotonically_increasing_id() + 1)
 
 
-def write_csv_folder(frame: DataFrame, folder: str) -> None:
+def write_csv_folder(frame: DataFrame, folder: str, header: bool = True) -> None:
     """Write a new folder of CSV files, with decimals in plain digits and nulls as empty cells."""
     decimals = {f.name: plain_text(frame[f.name]) for f in frame.schema if isinstance(f.dataType, DecimalType)}
     writer = frame.withColumns(decimals).write
-    writer.options(**DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(folder)
+    writer.options(**DIALECT, timestampFormat=_TIMESTAMP_FORMAT).csv(folder, header=header)
 
 
 def write_csv(frame: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write a report of bounded size as one ordered file, in place of an earlier edition."""
-    spark = frame.sparkSession
+    write_ordered_csv(frame.repartition(1).sortWithinPartitions(*order), path)
+
+
+def write_ordered_csv(frame: DataFrame, path: str) -> None:
+    """Write any number of rows as one file, in the order they have. Tasks write its parts, which are then joined."""
+    spark, header = frame.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(frame.columns)
     drafts = files.WorkFolder(spark, path.rpartition("/")[0] or ".", ".draft")
     try:
-        write_csv_folder(frame.repartition(1).sortWithinPartitions(*order), drafts.path)
-        (part,) = [name for name in files.list_names(spark, drafts.path) if name.startswith("part-")]
-        files.publish(spark, f"{drafts.path}/{part}", path)
+        write_csv_folder(frame.toDF(*map(str, range(len(frame.columns)))), drafts.path, header=False)
+        names = [name for name in files.list_names(spark, drafts.path) if name.startswith("part-")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        files.write_text(spark, path, header.getvalue(), [f"{drafts.path}/{name}" for name in names])
     finally:
         drafts.remove()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import is_instance_of
@@ -32,6 +34,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = _resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)
@@ -41,15 +48,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a UTF-8 file. Readers see the old content or the new, never a part."""
+def write_text(spark: SparkSession, path: str, text: str, followed_by: Sequence[str] = ()) -> None:
+    """Create or replace a UTF-8 file, and append the files ``followed_by``. Readers never see a part of it."""
     draft = draft_path(path)
     file_system, hadoop_path = _resolve(spark, draft)
-    stream = file_system.create(hadoop_path, False)
-    try:
+    with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
+        for part in followed_by:
+            with closing(file_system.open(_resolve(spark, part)[1])) as content:
+                content.transferTo(stream)
     publish(spark, draft, path)
 
 

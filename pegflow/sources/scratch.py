@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-import tempfile
-from functools import cache, cached_property
+import os
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegflow.sources.files import WorkFolder
 
-
-@cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="pegflow-")
+# A session's checkpoint folder cannot be set once it runs, so on a single machine this variable may name one instead.
+LOCAL_FOLDER_VARIABLE = "PEGFLOW_LOCAL_SCRATCH"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
-    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return f"{root.rstrip('/')}/pegflow"
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return _local_root()
-    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    """The session's checkpoint folder. The library never picks one, and a cluster never gets a machine's own."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{root.rstrip('/')}/pegflow"
 
 
 def target_or_new(spark: SparkSession, target: str | None, label: str) -> str:
@@ -62,3 +61,8 @@ class Saved:
 
     def discard(self) -> None:
         self._folder.remove()
+
+
+def discard(*steps: Saved) -> None:
+    for step in steps:
+        step.discard()

@@ -24,6 +24,9 @@ from pegflow.sources.scratch import target_or_new
 # A partition written in this many pieces is rewritten as one, which keeps reads of a long-lived table cheap.
 MAX_PIECES = 16
 
+# Pages this small let a reader skip most of a table that is sorted by the column it filters on.
+_ROWS_PER_PAGE = 512
+
 _UNPARTITIONED = ""
 _CHANGE_COLUMNS = schema_of(_version=LONG, _deleted=FLAG)
 
@@ -38,6 +41,8 @@ class _Commit:
     merge_keys: list[str] = field(default_factory=list)
     # Applied load numbers as [first, last] runs.
     loads: list[list[int]] = field(default_factory=list)
+    # What the writer said about these rows. It is valid exactly as long as they are.
+    note: dict = field(default_factory=dict)
 
     def has_load(self, load: int) -> bool:
         return any(first <= load <= last for first, last in self.loads)
@@ -47,15 +52,24 @@ class Table:
     """A stored table, optionally split by a date or whole-number column.
 
     With a declared ``schema``, a table that was never written reads as empty. Writes that pass a ``load``
-    number do nothing if that load is already in the table.
+    number do nothing if that load is already in the table. Files are sorted by ``sort_by``, for cheap lookups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
-        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        self.spark, self.path, self.schema, self.partition_by, self.sort_by = spark, path, schema, partition_by, sort_by
         self._known = _Commit()
 
+    @property
+    def note(self) -> dict:
+        return self._latest().note
+
     @property
     def version(self) -> int:
         """How many writes have taken effect."""
@@ -67,9 +81,6 @@ class Table:
     def has_load(self, load: int | None) -> bool:
         return load is not None and self._latest().has_load(load)
 
-    def has_any_load(self) -> bool:
-        return bool(self._latest().loads)
-
     def partitions(self) -> list[str]:
         """The stored partition values, as text."""
         return sorted(self._latest().pieces)
@@ -91,54 +102,64 @@ class Table:
         """The stored rows in the partitions that the rows of ``frame`` belong to."""
         return self.read(self.partitions_of(frame) if self.partitions() else [])
 
-    def replace(self, frame: DataFrame, load: int | None = None) -> None:
+    def replace(self, frame: DataFrame, load: int | None = None, note: dict | None = None) -> None:
         """Make ``frame`` the whole content of the table."""
         if not self.has_load(load):
-            self._commit(frame.schema, self._write(frame), load)
+            self._commit(frame.schema, self._write(frame), load, note)
 
-    def replace_partitions(self, frame: DataFrame, drop: Collection[str] = ()) -> None:
+    def replace_partitions(self, frame: DataFrame, drop: Collection[str] = (), note: dict | None = None) -> None:
         """Replace the partitions that ``frame`` has rows for, and let go of any others in ``drop``."""
-        self._commit(frame.schema, self._pieces_without(drop) | self._write(frame))
+        self._commit(frame.schema, self._pieces_without(drop) | self._write(frame), note=note)
 
-    def append(self, frame: DataFrame, load: int | None = None, drop: Collection[str] = ()) -> None:
-        """Add rows, and let go of the partitions in ``drop``."""
+    def append(
+        self, frame: DataFrame, load: int | None = None, drop: Collection[str] = (), note: dict | None = None
+    ) -> None:
+        """Let go of the partitions in ``drop``, and add rows."""
         if self.has_load(load):
             return
         pieces = self._pieces_without(drop)
         for value, added in self._write(frame).items():
             pieces[value] = pieces.get(value, []) + added
-        self._commit(frame.schema, pieces, load)
+        self._commit(frame.schema, pieces, load, note)
         if crowded := [value for value, folders in pieces.items() if len(folders) >= MAX_PIECES]:
-            self.replace_partitions(self.read(crowded))
+            self.replace_partitions(self.read(crowded), note=note)
 
     def merge(
-        self, upserts: DataFrame, keys: Sequence[str], deletes: DataFrame | None = None, load: int | None = None
+        self,
+        upserts: DataFrame,
+        keys: Sequence[str],
+        deletes: DataFrame | None = None,
+        load: int | None = None,
+        note: dict | None = None,
     ) -> None:
         """Delete the keys in ``deletes``, then insert or replace the rows of ``upserts``.
 
-        Only the changes are written, so the cost follows their number rather than the size of the table.
+        Only the changes are written. Many small ones are folded together, and the whole table is rewritten only
+        once they have grown to half its size, so the cost follows the changes rather than the table.
         """
         if self.partition_by:
             raise ValueError("a partitioned table is changed by replacing partitions")
         if self.has_load(load):
             return
         if not self.exists():
-            self.replace(upserts, load)
+            self.replace(upserts, load, note)
             return
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             removals = deletes.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         written = self._write(changes.withColumn("_version", F.lit(self.version).cast(LONG)))
-        pieces = self._latest().pieces[_UNPARTITIONED] + written[_UNPARTITIONED]
-        self._commit(upserts.schema, {_UNPARTITIONED: pieces}, load, keys)
-        if len(pieces) >= MAX_PIECES:
-            self.replace(self.read())
+        base, *later = self._latest().pieces[_UNPARTITIONED] + written[_UNPARTITIONED]
+        if crowded := 1 + len(later) >= MAX_PIECES:
+            later = self._write(self._newest_changes(upserts.schema, later, keys))[_UNPARTITIONED]
+        self._commit(upserts.schema, {_UNPARTITIONED: [base, *later]}, load, note, keys)
+        if crowded and 2 * self._size(later[0]) >= self._size(base):
+            self.replace(self.read(), note=note)
 
     def plain_folder(self) -> str:
         """A folder of ordinary Parquet with the current rows of an unpartitioned table, for other tools."""
         if len(self._latest().pieces.get(_UNPARTITIONED, ())) != 1:
-            self.replace(self.read())
+            self.replace(self.read(), note=self.note)
         return f"{self.path}/{self._latest().pieces[_UNPARTITIONED][0]}"
 
     def obsolete_folders(self) -> list[str]:
@@ -152,28 +173,41 @@ class Table:
         if schema is None:
             raise FileNotFoundError(f"no table at {self.path}")
         wanted = commit.pieces if partitions is None else partitions
-        paths = [f"{self.path}/{piece}" for value in wanted for piece in commit.pieces.get(value, ())]
+        pieces = [piece for value in wanted for piece in commit.pieces.get(value, ())]
         if not commit.merge_keys:
-            return self._scan(schema, paths)
-        changes = self._scan(StructType([*schema, *_CHANGE_COLUMNS]), paths)
-        newest_first = Window.partitionBy(*commit.merge_keys).orderBy(F.desc("_version"), "_deleted")
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return newest.where("_deleted IS NOT TRUE").select(*schema.names)
-
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        if not paths:
+            return self._scan(schema, pieces)
+        changes = self._newest_changes(schema, pieces[1:], commit.merge_keys)
+        changed = self._scan(schema, pieces[1:]).select(F.struct(*commit.merge_keys).alias("_changed"))
+        base = self._scan(schema, pieces[:1])
+        untouched = base.join(changed, F.struct(*commit.merge_keys) == F.col("_changed"), "left_anti")
+        return untouched.union(changes.where("NOT _deleted").select(*schema.names))
+
+    def _newest_changes(self, schema: StructType, pieces: list[str], keys: Sequence[str]) -> DataFrame:
+        changes = self._scan(StructType([*schema, *_CHANGE_COLUMNS]), pieces)
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"), "_deleted")
+        return changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _scan(self, schema: StructType, pieces: list[str]) -> DataFrame:
+        if not pieces:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+        paths = [f"{self.path}/{piece}" for piece in pieces]
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _size(self, piece: str) -> int:
+        return files.size(self.spark, f"{self.path}/{piece}")
+
     def _write(self, frame: DataFrame) -> dict[str, list[str]]:
         path = files.WorkFolder(self.spark, f"{self.path}/data", "write").path
-        piece = path.removeprefix(f"{self.path}/")
+        piece, split_by, options = path.removeprefix(f"{self.path}/"), [], {}
+        if self.partition_by:
+            # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
+            frame, split_by = frame.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part"), ["part"]
+        if self.sort_by:
+            frame = frame.sortWithinPartitions(*split_by, self.sort_by)
+            options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
+        frame.write.options(**options).partitionBy(*split_by).parquet(path)
         if not self.partition_by:
-            frame.write.parquet(path)
             return {_UNPARTITIONED: [piece]}
-        # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-        gathered = frame.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part")
-        gathered.write.partitionBy("part").parquet(path)
         names = [name for name in files.list_names(self.spark, path) if name.startswith("part=")]
         return {name.removeprefix("part="): [f"{piece}/{name}"] for name in names}
 
@@ -181,14 +215,19 @@ class Table:
         return {value: folders for value, folders in self._latest().pieces.items() if value not in drop}
 
     def _commit(
-        self, schema: StructType, pieces: dict[str, list[str]], load: int | None = None, keys: Sequence[str] = ()
+        self,
+        schema: StructType,
+        pieces: dict[str, list[str]],
+        load: int | None = None,
+        note: dict | None = None,
+        keys: Sequence[str] = (),
     ) -> None:
         previous = self._latest()
         loads = list(previous.loads)
         if load is not None:
             continues = loads and loads[-1][1] == load - 1
             loads.append([loads.pop()[0] if continues else load, load])
-        commit = _Commit(previous.version + 1, schema.jsonValue(), pieces, list(keys), loads)
+        commit = _Commit(previous.version + 1, schema.jsonValue(), pieces, list(keys), loads, note or {})
         files.write_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
         self._known = commit
 

@@ -13,7 +13,7 @@ from pegflow.functions.amounts import safe_ratio, total
 from pegflow.functions.dates import SECONDS_PER_HOUR, period_number
 from pegflow.jobs.incremental import DailyFlowsUpdater
 from pegflow.operators.holdings import HOLDING
-from pegflow.operators.reshape import stack, unseen, within_range_of
+from pegflow.operators.reshape import among, stack, unseen, within_range_of
 from pegflow.operators.sessions import SESSION_GAP, SESSION_KEY, fuse_sessions, session_fragments, within_gap
 from pegflow.operators.staging import stage_transactions
 from pegflow.operators.transfers import net_flow, net_issuance, wallet_legs
@@ -117,18 +117,22 @@ def stream_wallet_sessions(
     """Keep each wallet's bursts of activity, open ones included. A late transfer may fuse stored sessions."""
     job = StreamJob(spark, source, target, "wallet_sessions", pace)
     tracked = job.tracked(window).select("block_timestamp", "from_address", "to_address", "amount")
-    sessions = job.output(session_fragments(tracked, gap).schema)
+    sessions = job.output(session_fragments(tracked, gap).schema, sort_by="wallet_address")
 
     def fuse(batch: Saved, number: int) -> None:
-        fragments = session_fragments(batch.rows, gap)
-        spans = fragments.groupBy("wallet_address").agg(
+        fragments = Saved(session_fragments(batch.rows, gap), reach=F.unix_micros(F.min("session_start") - gap))
+        spans = fragments.rows.groupBy("wallet_address").agg(
             F.min("session_start").alias("first_new"), F.max("session_end").alias("last_new")
         )
         in_reach = within_gap("session_end", "first_new", gap) & within_gap("last_new", "session_start", gap)
-        # The semi join is pushed down to the scan, so other wallets' stored changes are never resolved.
-        stored = sessions.read().join(spans, "wallet_address", "left_semi")
-        reopened = stored.join(spans, "wallet_address").where(in_reach).select(*fragments.columns)
-        sessions.merge(fuse_sessions(stack([reopened, fragments]), gap), SESSION_KEY, deletes=reopened, load=number)
+        # Both the time and the wallets reach the Parquet reader, so most stored sessions are never read.
+        earliest = F.timestamp_micros(F.lit(fragments.stats["reach"]).cast("long"))
+        stored = among(sessions.read().where(F.col("session_end") >= earliest), fragments.rows, "wallet_address")
+        reopened = Saved(stored.join(spans, "wallet_address").where(in_reach).select(*fragments.rows.columns))
+        fused = fuse_sessions(stack([reopened.rows, fragments.rows]), gap)
+        sessions.merge(fused, SESSION_KEY, deletes=reopened.rows, load=number)
+        fragments.discard()
+        reopened.discard()
 
     job.run(tracked, fuse)
     return sessions.read()

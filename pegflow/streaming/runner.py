@@ -18,9 +18,12 @@ from pegflow.sources.tables import Table
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up or, given an ``interval`` such as "1 minute", until stopped."""
+    """How a stream runs: until it has caught up or, given an ``interval`` such as "1 minute", until stopped.
 
-    files_per_batch: int | None = None
+    A backlog is worked off ``files_per_batch`` files at a time, which bounds the scratch space that a batch takes.
+    """
+
+    files_per_batch: int = 1_000
     interval: str | None = None
 
 
@@ -44,8 +47,8 @@ class StreamJob:
     def tracked(self, window: Lookback | None = None) -> DataFrame:
         return Ledger(self.spark, self.source, window).track(self.raw("token_transfers"))
 
-    def output(self, schema: StructType, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path, schema, partition_by)
+    def output(self, schema: StructType, partition_by: str | None = None, sort_by: str | None = None) -> Table:
+        return Table(self.spark, self.path, schema, partition_by, sort_by)
 
     def state(self, schema: StructType, partition_by: str) -> Table:
         """A table of what earlier batches brought. Commit it after the output, which is derived from it."""

@@ -54,6 +54,15 @@ def test_receipts_are_scanned_within_the_block_range_only(spark, small_source, p
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(block_number", explained)
 
 
+@pytest.mark.parametrize("name", ["subset_network_share", "exact_subset_share"])
+def test_both_dates_of_a_scope_reach_both_scans(spark, small_source, plan, name):
+    pushed = re.findall(r"PushedFilters: .*block_timestamp.*", plan(QUERIES[name](spark, small_source)))
+    assert len(pushed) >= 2
+    for filters in pushed:
+        assert re.search(r"GreaterThanOrEqual\(block_timestamp,2025-03-0[78]", filters)
+        assert re.search(r"LessThan\(block_timestamp,2025-03-2[89]", filters)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_source, plan):
     assert "TakeOrderedAndProject" in plan(QUERIES["top_holders"](spark, small_source))
     assert re.search(r"row_number\(\), 3, Partial", plan(QUERIES["top_counterparties"](spark, small_source)))

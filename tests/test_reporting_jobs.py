@@ -43,7 +43,7 @@ def test_registry_csv_is_normalised_and_checked(spark, tmp_path, target):
             ("0xaa", None, None, None, None, None, 24, False),
             (None, None, "X", None, None, None, None, False),
         ]
-    assert rows(Warehouse(spark, target).read(REGISTRY_CHECKS).where("NOT passed").drop("passed")) == [
+    assert rows(Warehouse(spark, target).read(REGISTRY_CHECKS).where("NOT passed").drop("passed", "row_count")) == [
         (REGISTRY, "asset_symbol", "not_null", 1),
         (REGISTRY, "contract_address", "not_null", 1),
         ("staged_assets", "contract_address", "not_null", 1),

@@ -94,12 +94,13 @@ def test_saved_steps_are_measured_and_removed(spark):
     assert not any(Path(path.removeprefix("file://")).exists() for path in files)
 
 
-def test_a_cluster_needs_a_shared_folder():
+def test_a_cluster_needs_a_shared_folder(monkeypatch):
     def session(master: str, **settings: str) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_root(session("yarn", **{"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work/pegflow"
-    assert Path(scratch.shared_root(session("local[2]"))).is_dir()
+    monkeypatch.setenv(scratch.LOCAL_FOLDER_VARIABLE, "/scratch")
+    assert scratch.shared_root(session("local[2]")) == "/scratch/pegflow"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_root(session("yarn"))
