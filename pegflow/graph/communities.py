@@ -6,6 +6,7 @@ therefore does not pull the whole network into one community, as it does under l
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 
@@ -22,10 +23,10 @@ from pegflow.sources.scratch import Saved
 
 log = logging.getLogger(__name__)
 
-PASSES_PER_LEVEL = 5
 # If all nodes moved at once, neighbours would swap places for ever. This many in a hundred may move in a pass.
 MOVING_PERCENT = 50
-MIN_MODULARITY_GAIN = 0.01
+# Passes and levels go on, however many it takes, until there is less modularity than this left to gain.
+TOLERANCE = 0.001
 
 
 def _nodes(links: Saved) -> tuple[Saved, float]:
@@ -55,18 +56,19 @@ def _move_nodes(ties: Links, members: Saved, total_weight: int, seed: str) -> Da
     choices = options.groupBy(F.col("other").alias("wallet"), "strength").agg(
         F.max(F.struct(gain, is_own, "leader"))["leader"].alias("best"),
         F.max(F.when(is_own, F.col("leader"))).alias("current"),
+        (2 * (F.max(gain) - F.max(F.when(is_own, gain))) / total_weight).alias("prospect"),
     )
     may_move = F.pmod(F.xxhash64("wallet", F.lit(seed)), 100) < MOVING_PERCENT
     return choices.select(
         "wallet",
         "strength",
         F.when(may_move, F.col("best")).otherwise(F.col("current")).alias("leader"),
-        (F.col("best") != F.col("current")).alias("restless"),
+        "prospect",
     )
 
 
 def _settle(links: Saved, nodes: Saved, depth: int) -> Saved:
-    """Let the nodes of one level move between communities, and return where they end up."""
+    """Let the nodes of one level move until all the moves they still want would add less than the tolerance."""
     outward = salted_join(links.rows.where("wallet != other"), nodes.rows, ["wallet"], at_most=links.count)
     # A tie tells ``other`` about the community of ``wallet``; the weightless tie to itself tells it its own.
     ties = stack([outward, nodes.rows.withColumns({"other": F.col("wallet"), "weight": F.lit(0)})]).select(
@@ -74,12 +76,12 @@ def _settle(links: Saved, nodes: Saved, depth: int) -> Saved:
     )
     members, total_weight = nodes, nodes.stats["weight"]
     with Links(ties) as followed:
-        for number in range(PASSES_PER_LEVEL):
+        for number in itertools.count(1):
             moved = _move_nodes(followed, members, total_weight, f"{depth}.{number}")
-            members = members.advance(moved, restless=F.count_if("restless"))
-            if not members.stats["restless"]:
-                break
-    return members
+            members = members.advance(moved, prospect=total("prospect"))
+            if (prospect := members.stats["prospect"]) < TOLERANCE:
+                log.info("Level %d settled after %d passes, with %.5f left to gain", depth, number, prospect)
+                return members
 
 
 def detect_communities(mutual: Saved) -> DataFrame:
@@ -90,7 +92,7 @@ def detect_communities(mutual: Saved) -> DataFrame:
     links = Saved(contract(mutual, levels[0]))
     nodes, modularity = _nodes(links)
     gain = math.inf
-    while gain >= MIN_MODULARITY_GAIN:
+    while gain >= TOLERANCE:
         level = _settle(links, nodes, len(levels))
         links = links.advance(contract(links, level))
         nodes, reached = _nodes(links)
@@ -108,14 +110,15 @@ def detect_communities(mutual: Saved) -> DataFrame:
 def wallet_communities(payments: DataFrame) -> DataFrame:
     """Every paying or paid wallet's community, and the share of its payments that stay inside it."""
     links = Saved(mutual_links(payments))
-    members = Saved(detect_communities(links)).rows
+    communities = Saved(detect_communities(links))
+    members = communities.rows
     by_community = (
         salted_join(links.rows, members.drop("group_size"), ["wallet"], at_most=links.count)
         .groupBy(F.col("other").alias("wallet"), "group_id")
         .agg(F.sum("weight").alias("inside"))
     )
     overall = links.rows.groupBy("wallet").agg(F.sum("weight").alias("payment_count"))
-    return (
+    described = links.advance(
         members.join(by_community, ["wallet", "group_id"], "left")
         .join(overall, "wallet")
         .select(
@@ -126,3 +129,5 @@ def wallet_communities(payments: DataFrame) -> DataFrame:
             safe_ratio(or_zero("inside"), "payment_count").alias("inside_share"),
         )
     )
+    communities.discard()
+    return described.rows

@@ -7,27 +7,40 @@ from pyspark.sql import functions as F
 
 from pegflow.graph.links import Links, mutual_links
 from pegflow.operators.reshape import stack
-from pegflow.sources.scratch import Saved
+from pegflow.sources.scratch import Saved, discard
+
+# So many passes' changes are folded into one, which keeps the plan of a pass small.
+_MAX_CHANGE_SETS = 16
+
+
+def _latest(degrees: DataFrame, *keys: str) -> DataFrame:
+    """Degrees only fall, so the lowest one recorded for a wallet is its latest."""
+    return degrees.groupBy("wallet", *keys).agg(F.min("core_degree").alias("core_degree"))
 
 
 def wallet_core(payments: DataFrame, k: int = 3) -> DataFrame:
     """The largest set of wallets in which each has at least ``k`` neighbours, with their degrees.
 
-    Wallets with too few neighbours are peeled off until none is left. A pass follows only the links of those
-    that leave, and the links themselves are never rewritten.
+    Wallets with too few neighbours are peeled off until none is left. A pass follows only the links of those that
+    leave and writes only the degrees that this changes, so a small frontier shuffles and writes next to nothing.
     """
     weak = F.col("core_degree") < k
     with Links(mutual_links(payments).drop("weight")) as links:
-        degrees = links.rows.groupBy("wallet").agg(F.count("*").alias("core_degree"))
-        members = Saved(degrees.withColumn("total_degree", F.col("core_degree")), weak=F.count_if(weak))
-        while members.stats["weak"]:
-            cut = links.follow(members.rows.where(weak).select("wallet"))
-            losses = cut.select(F.col("other").alias("wallet"), F.lit(-1).alias("core_degree"))
-            remaining = (
-                stack([members.rows.where(~weak), losses])
-                .groupBy("wallet")
-                .agg(F.sum("core_degree").alias("core_degree"), F.max("total_degree").alias("total_degree"))
-                .dropna(subset="total_degree")
-            )
-            members = members.advance(remaining, weak=F.count_if(weak))
-    return members.rows.withColumnRenamed("wallet", "wallet_address")
+        initial = Saved(links.rows.groupBy("wallet").agg(F.count("*").alias("core_degree")), weak=F.count_if(weak))
+        steps = [initial]
+        while steps[-1].stats["weak"]:
+            cut = links.follow(steps[-1].rows.where(weak).select("wallet"))
+            losses = cut.groupBy(F.col("other").alias("wallet")).agg(F.count("*").alias("lost"))
+            # Once saved, the losses have a known size, so that for a few of them the degrees are only scanned.
+            lost = Saved(losses)
+            touched = stack(step.rows for step in steps).join(lost.rows, "wallet")
+            remaining = _latest(touched, "lost").where(~weak)
+            lowered = remaining.select("wallet", (F.col("core_degree") - F.col("lost")).alias("core_degree"))
+            steps.append(lost.advance(lowered, weak=F.count_if(weak)))
+            if len(earlier := steps[1:-1]) >= _MAX_CHANGE_SETS:
+                steps[1:-1] = [Saved(_latest(stack(step.rows for step in earlier)))]
+                discard(*earlier)
+    members = _latest(stack(step.rows for step in steps)).where(~weak)
+    core = Saved(members.join(initial.rows.toDF("wallet", "total_degree"), "wallet"))
+    discard(*steps)
+    return core.rows.withColumnRenamed("wallet", "wallet_address")

@@ -44,11 +44,9 @@ def circular_flows(payments: DataFrame) -> DataFrame:
     def leg(rows: DataFrame, start: str, end: str) -> DataFrame:
         return rows.drop("uphill").toDF(*_DAY, start, end, f"amount_{start}", f"payments_{start}")
 
-    rings = (
-        leg(links.where("uphill"), "x", "y")
-        .join(leg(links.where("NOT uphill"), "z", "x"), [*_DAY, "x"])
-        .join(leg(links, "y", "z"), [*_DAY, "y", "z"])
-    )
+    wedges = leg(links.where("uphill"), "x", "y").join(leg(links.where("NOT uphill"), "z", "x"), [*_DAY, "x"])
+    # Every wallet between the same two hubs waits for the same closing link.
+    rings = salted_join(wedges, leg(links, "y", "z"), [*_DAY, "y", "z"])
     rotation = F.least(F.array("x", "y", "z"), F.array("y", "z", "x"), F.array("z", "x", "y"))
     return rings.select(
         *_DAY,

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from pegflow.functions.addresses import ZERO_ADDRESS
-from pegflow.graph import routes
+from pegflow.graph import communities, routes
 from pegflow.plans import network
 from tests.comparison import records, rows, stated
 from tests.ledgers import SIX_PLACES, address, march, transfer, write_ledger
@@ -177,6 +177,32 @@ def test_communities_recover_planted_groups_despite_a_hub(spark, tmp_path, as_if
         assert row["inside_share"] == pytest.approx(inside / row["payment_count"])
 
 
+def test_every_level_of_communities_settles(spark, source, caplog):
+    with caplog.at_level("INFO", communities.log.name):
+        network.wallet_communities(spark, source)
+    *levels, (modularity,) = [record.args for record in caplog.records if record.name == communities.log.name]
+    print(levels, modularity)
+    assert max(passes for _, passes, _ in levels) > 5
+    assert all(left_to_gain < communities.TOLERANCE for _, _, left_to_gain in levels)
+    assert modularity >= 0.466
+
+
+def test_a_long_strip_is_peeled_to_its_end(spark, tmp_path):
+    wallets = [address(number) for number in range(24)]
+    transfers = [transfer(a, b) for a, b in combinations(wallets[:4], 2)]
+    transfers += [transfer(wallets[index], wallets[index - back]) for index in range(4, 24) for back in (1, 2)]
+    core = network.wallet_core(spark, write_ledger(tmp_path, token_transfers=transfers))
+    assert rows(core) == [(wallet, 3, total) for wallet, total in zip(wallets[:4], (3, 3, 4, 5), strict=True)]
+
+
+def test_many_wallets_between_two_hubs_each_close_a_ring(spark, tmp_path, as_if_large):
+    other_hub, between = address(2), [address(number) for number in range(100, 160)]
+    transfers = [transfer(a, b) for wallet in between for a, b in ((other_hub, wallet), (wallet, HUB))]
+    transfers.append(transfer(HUB, other_hub))
+    rings = network.circular_flows(spark, write_ledger(tmp_path, token_transfers=transfers))
+    assert [ring[2:5] for ring in rows(rings)] == [(HUB, other_hub, wallet) for wallet in between]
+
+
 def test_a_ring_through_a_hub_is_found_once_in_each_direction(spark, tmp_path, as_if_large):
     low, high = address(2), address(3)
     transfers = [
