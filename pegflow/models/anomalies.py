@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegflow.models.features import wallet_features
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.ranking import rank_every_row
 from pegflow.operators.wallet_reports import wallet_type
-from pegflow.sources.scratch import Saved
 
 
 class Trait(NamedTuple):
@@ -44,8 +43,8 @@ TRAITS = {
 }
 # Name -> the fewest transactions of a wallet at that level of activity.
 ACTIVITY_LEVELS = {"busy": 16, "regular": 4, "occasional": 2, "one-off": 1}
-# A group too small to define what is normal is measured against all wallets instead.
-MIN_PEERS, EVERYONE = 20, "all wallets"
+# A group's norms are blended with those of all wallets, which weigh as much as this many of its members.
+PRIOR_PEERS = 20
 MAX_REASONS, MIN_REASON_DEPARTURE = 3, 2.0
 
 # Between its 10th and 90th percentiles a normal distribution spans this many standard deviations.
@@ -56,29 +55,32 @@ def peer_groups(tracked: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every wallet with its traits and the ``peer_group`` it is measured against."""
     transactions = F.rint(F.expm1("transactions"))
     level = F.coalesce(*[F.when(transactions >= least, name) for name, least in ACTIVITY_LEVELS.items()])
-    wallets = Saved(
-        attach_contract_flag(wallet_features(tracked), accounts).select(
-            "wallet_address",
-            "is_contract",
-            F.concat_ws(" ", level, wallet_type()).alias("peer_group"),
-            *[F.expr(trait.formula).alias(name) for name, trait in TRAITS.items()],
-        )
-    ).rows
-    sizes = dict(wallets.groupBy("peer_group").count().collect())
-    too_small = F.col("peer_group").isin([group for group, size in sizes.items() if size < MIN_PEERS])
-    return wallets.withColumn("peer_group", F.when(too_small, EVERYONE).otherwise(F.col("peer_group")))
+    return attach_contract_flag(wallet_features(tracked), accounts).select(
+        "wallet_address",
+        "is_contract",
+        F.concat_ws(" ", level, wallet_type()).alias("peer_group"),
+        *[F.expr(trait.formula).alias(name) for name, trait in TRAITS.items()],
+    )
 
 
 def learn_norms(wallets: DataFrame) -> DataFrame:
-    """Per peer group, and for everyone, the ``median`` and ``spread`` of each trait."""
+    """Per peer group, the ``median`` and ``spread`` of each trait.
+
+    A group of n wallets has the weight n / (n + ``PRIOR_PEERS``) against the norms of all wallets. So a small group
+    leans on those, a large one on its own, and no single wallet tips a group from one to the other.
+    """
+    deciles = [F.percentile_approx(name, [0.1, 0.5, 0.9], 1_000).alias(name) for name in TRAITS]
+    measured = wallets.rollup("peer_group").agg(F.count("*").alias("peers"), *deciles)
+    weight = F.col("peers") / (F.col("peers") + PRIOR_PEERS)
 
     def norm(name: str) -> Column:
-        deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], 1_000)
-        spread = F.greatest((deciles[2] - deciles[0]) / _DECILE_SPAN, F.lit(TRAITS[name].min_spread))
-        return F.struct(deciles[1].alias("median"), spread.alias("spread")).alias(f"{name}_norm")
+        low, median, high = (weight * F.col(name)[at] + (1 - weight) * F.col("overall")[name][at] for at in range(3))
+        spread = F.greatest((high - low) / _DECILE_SPAN, F.lit(TRAITS[name].min_spread))
+        return F.struct(median.alias("median"), spread.alias("spread")).alias(f"{name}_norm")
 
-    memberships = F.explode(F.array_distinct(F.array("peer_group", F.lit(EVERYONE))))
-    return wallets.withColumn("peer_group", memberships).groupBy("peer_group").agg(*map(norm, TRAITS))
+    # There is one row per level of activity and kind of account, and one for all wallets.
+    overall = F.max(F.when(F.isnull("peer_group"), F.struct(*TRAITS))).over(Window.partitionBy())
+    return measured.withColumn("overall", overall).dropna(subset="peer_group").select("peer_group", *map(norm, TRAITS))
 
 
 def _finding(name: str) -> Column:

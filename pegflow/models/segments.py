@@ -14,6 +14,8 @@ from pegflow.sources.scratch import Saved
 
 MEASURES = ("transaction_count", "active_days", "gross_inflow", "gross_outflow")
 COORDINATES = tuple(f"{measure}_z" for measure in MEASURES)
+# Far beyond what convergence takes; reaching it is an error rather than an answer.
+_MAX_ITERATIONS = 1_000
 
 
 def _with_coordinates(wallets: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def segment_wallets(tracked: DataFrame, segments: int = 6, short_span: bool = Fa
         return points.withColumn("segment", F.lit(0).cast("long"))
     vectors = VectorAssembler(inputCols=list(COORDINATES), outputCol="features").transform(points)
     # The block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=1, maxIter=30, tol=0.01, solver="row").fit(vectors)
+    model = KMeans(k=segments, seed=1, maxIter=_MAX_ITERATIONS, tol=0.01, solver="row").fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the segments did not settle in {_MAX_ITERATIONS} iterations")
     return model.transform(vectors).select(*points.columns, F.col("prediction").cast("long").alias("segment"))
 
 

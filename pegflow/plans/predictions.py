@@ -11,7 +11,7 @@ from pegflow.defaults import FORECAST_TRAINED_THROUGH, WINDOW
 from pegflow.models import anomalies, classifiers, forecast, segments
 from pegflow.models.storage import ModelFolder
 from pegflow.plans.ledger import Ledger
-from pegflow.sources.scratch import target_or_new
+from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import store
 
 
@@ -46,8 +46,10 @@ def wallet_anomaly_triage(
 ) -> DataFrame:
     """Rank all wallets for review by how far they depart from their peers, with reasons."""
     ledger = Ledger(spark, source, window)
-    wallets = anomalies.peer_groups(ledger.tracked, ledger.accounts)
-    return anomalies.rank_anomalies(wallets, store(anomalies.learn_norms(wallets), target, "wallet_norms"))
+    wallets = Saved(anomalies.peer_groups(ledger.tracked, ledger.accounts))
+    ranked = anomalies.rank_anomalies(wallets.rows, store(anomalies.learn_norms(wallets.rows), target, "wallet_norms"))
+    wallets.discard()
+    return ranked
 
 
 def transfer_count_forecast(

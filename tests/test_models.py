@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pegflow.jobs.warehouse import Warehouse
-from pegflow.models import classifiers, segments
+from pegflow.models import anomalies, classifiers, segments
 from pegflow.models.features import wallet_features
 from pegflow.models.storage import ModelFolder
 from pegflow.plans import predictions
@@ -136,6 +136,15 @@ def test_forecast_learns_weekends_but_not_spikes_or_the_future(spark, tmp_path):
     ]
 
 
+def test_peer_groups_of_every_size_lean_on_all_wallets_by_one_formula(spark):
+    sizes = {"nineteen": 19, "twenty": 20, "crowd": 500}
+    traits = len(anomalies.TRAITS)
+    values = [(group, *[float(group != "crowd")] * traits) for group, size in sizes.items() for _ in range(size)]
+    norms = anomalies.learn_norms(spark.createDataFrame(values, ["peer_group", *anomalies.TRAITS]))
+    medians = dict(rows(norms.select("peer_group", "size_norm.median")))
+    assert medians == pytest.approx({"nineteen": 19 / 39, "twenty": 20 / 40, "crowd": 0})
+
+
 def test_triage_puts_planted_anomalies_first_and_says_why(spark, tmp_path):
     rng = random.Random(3)
     crowd = [address(number) for number in range(100, 500)]
