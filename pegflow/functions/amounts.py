@@ -5,6 +5,8 @@ An amount is a ``decimal(38,18)``, which uses all the precision Spark has. Spark
 all without an error. The expressions here keep every digit.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -76,6 +78,29 @@ def magnitude(amount: Column | str) -> Column:
     return F.when(amount < 0, exact_difference(F.lit(0), amount)).otherwise(amount)
 
 
+def sign_of_squares(numbers: Column, weights: Column) -> Column:
+    """The sign of the sum of weight * number^2, exactly, for arrays of whole numbers and small whole weights.
+
+    A square has up to 76 digits. So each number is cut into three groups of 13, the products are summed place by place,
+    and the places are combined from the top, until the total is so large that no lower one can change its sign.
+    """
+
+    def places(number: Column, weight: Column) -> Column:
+        digits = F.lpad(F.btrim(plain_text(number), F.lit("-")), 39, "0")
+        high, middle, low = (F.substring(digits, start, 13).cast(WHOLE) for start in (1, 14, 27))
+        products = (high * high, 2 * high * middle, 2 * high * low + middle * middle, 2 * middle * low, low * low)
+        return F.array(*[weight * product for product in products])
+
+    def carry(so_far: Column, place: Column) -> Column:
+        decisive = F.lit(Decimal(10**21))
+        return F.greatest(F.least(so_far, decisive), 0 - decisive) * 10**13 + place
+
+    zero = F.lit(0).cast(WHOLE)
+    terms = F.zip_with(numbers, weights, places)
+    sums = F.aggregate(terms, F.array_repeat(zero, 5), lambda left, right: F.zip_with(left, right, lambda a, b: a + b))
+    return F.signum(F.aggregate(sums, zero, carry))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

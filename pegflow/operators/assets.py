@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegflow.functions.addresses import wallet_or_null
-from pegflow.functions.amounts import magnitude, safe_ratio, total
+from pegflow.functions.addresses import is_burn, is_mint, wallet_or_null
+from pegflow.functions.amounts import exact_difference, magnitude, safe_ratio, total
 from pegflow.functions.dates import week_start
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import looks_flooded, screened_join
+from pegflow.operators.skew import counted_join
 from pegflow.operators.transfers import account_legs, distinct_endpoints, net_flow, net_issuance
+from pegflow.sources.scratch import Saved
 
 
 def issuer_weekly_rollup(tracked: DataFrame) -> DataFrame:
@@ -90,10 +91,17 @@ def asset_pair_overlap(tracked: DataFrame) -> DataFrame:
 
 
 def cross_asset_swaps(tracked: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Daily totals of the transactions whose signer ends up with less of one symbol and more of one other."""
-    signers = transactions.groupBy("transaction_hash").agg(F.min("from_address").alias("signer"))
+    """Daily totals of the transactions whose signer ends up with less of one symbol and more of one other.
+
+    A signer may be on record at any date. So all history is scanned, but only for hashes that move several symbols.
+    """
+    by_hash = tracked.groupBy("transaction_hash").agg(F.count_distinct("asset_symbol").alias("symbols"), F.count("*"))
+    # Once saved, the hashes have a known size, so that Spark filters the scan by them if they are few enough.
+    mixed = Saved(by_hash.where("symbols > 1").drop("symbols").toDF("transaction_hash", "transfers")).rows
+    candidates = transactions.select("transaction_hash", "from_address").join(mixed, "transaction_hash")
+    signers = candidates.groupBy("transaction_hash", "transfers").agg(F.min("from_address").alias("signer"))
     moves = tracked.select("transaction_hash", "block_date", "asset_symbol", "from_address", "to_address", "amount")
-    signed = screened_join(moves, signers, ["transaction_hash"], flooded=looks_flooded("transaction_hash", moves))
+    signed = counted_join(moves, Saved(signers).rows, ["transaction_hash"], "transfers")
     transaction = ["block_date", "transaction_hash", "signer"]
     return (
         account_legs(signed)
@@ -120,6 +128,28 @@ def cross_asset_swaps(tracked: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def settled_transfer_volume(tracked: DataFrame) -> DataFrame:
+    """Split each day's volume exactly into redeliveries, issuance, void transfers, hops and what changed hands.
+
+    Within a transaction, only what a wallet receives beyond what it passes on has changed hands.
+    """
+    day, event = ["block_date", "asset_symbol"], tracked.drop("block_number").columns
+    between_two = F.col("from_address") != F.col("to_address")
+    kind = F.when(is_mint() | is_burn(), "issuance").when(between_two, "paid").otherwise("void")
+    deliveries = tracked.groupBy(*event).agg(F.sum("amount").alias("delivered")).withColumn("kind", kind)
+    events = Saved(deliveries.drop("event_index", "block_timestamp", "asset_name", "issuer"))
+    parts = events.rows.groupBy(*day).agg(
+        total("delivered").alias("gross_volume"),
+        exact_difference(total("delivered"), total("amount")).alias("repeat_volume"),
+        *[total("amount", F.col("kind") == name).alias(f"{name}_volume") for name in ("issuance", "void", "paid")],
+    )
+    by_wallet = account_legs(events.rows.where("kind = 'paid'")).groupBy(*day, "transaction_hash", "wallet_address")
+    gains = by_wallet.agg(net_flow().alias("net")).where("net > 0").groupBy(*day).agg(F.sum("net").alias("gained"))
+    settled = F.coalesce("gained", F.lit(0))
+    split = {"routed_volume": exact_difference("paid_volume", settled), "settled_volume": settled}
+    return events.advance(parts.join(gains, day, "left").withColumns(split).drop("paid_volume", "gained")).rows
+
+
 def registry_candidates(transfers: DataFrame, assets: DataFrame) -> DataFrame:
     """A profile of every token that the registry lacks.
 

@@ -13,7 +13,7 @@ from pegflow.operators.exports import file_order
 from pegflow.operators.marts import Marts
 from pegflow.operators.ranking import numbered, top_rows
 from pegflow.operators.reports import latest_vs_prior
-from pegflow.operators.reshape import side_by_side
+from pegflow.operators.reshape import side_by_side, stack
 from pegflow.sources.schemas import FLOWS, WALLETS, WALLETS_KEY
 
 WALLETS_TO_REVIEW = 5
@@ -118,11 +118,13 @@ def ops_summary(marts: Marts, signed: bool = False) -> DataFrame:
 
     The network and share marts each supply their own newest row, which need not be of the same day.
     """
+    newest_days = stack(daily.agg(F.max("block_date").alias("block_date")) for daily in (marts.share, marts.network))
+    newest_flows = marts.flows.join(newest_days, "block_date", "left_semi")
     highlights = F.map_from_entries(F.collect_list(F.struct("block_date", "highlights")))
     parts = side_by_side(
         _figures(marts.network, NETWORK_FIGURES, "network_day"),
         _figures(marts.share, SHARE_FIGURES, "share_day"),
-        daily_highlights(marts.flows).agg(highlights.alias("highlights_by_day")),
+        daily_highlights(newest_flows).agg(highlights.alias("highlights_by_day")),
         _records(wallets_to_review(marts.wallets, signed), WALLET_FIELDS).agg(
             _ordered_records().alias("top_wallets")
         ),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pegflow.functions.addresses import ZERO_ADDRESS, is_wallet
-from pegflow.functions.amounts import exact_difference, safe_ratio, total
+from pegflow.functions.amounts import AMOUNT, exact_difference, or_zero, safe_ratio, total
 from pegflow.functions.dates import dates_between
 from pegflow.operators.accounts import UNLABELED
 from pegflow.operators.ranking import rank_every_row, top_rows
@@ -16,6 +17,8 @@ from pegflow.operators.reshape import fill_dates
 from pegflow.operators.transfers import account_legs, net_flow, net_issuance, transfers_of_symbol, wallet_legs
 
 HOLDING = ["asset_symbol", "wallet_address"]
+# Band -> the age in days at which tokens leave it.
+AGE_BANDS = {"0": 1, "1-6": 7, "7-29": 30, "30+": None}
 
 
 def holder_balances(tracked: DataFrame) -> DataFrame:
@@ -117,6 +120,53 @@ def balances_on(history: DataFrame, day: date) -> DataFrame:
     return history.where((F.col("block_date") <= day) & ~superseded).select(*HOLDING, "closing_balance")
 
 
+def _held_by_band(tracked: DataFrame) -> DataFrame:
+    """What each holding has in each age band, on just the dates on which that can change.
+
+    Oldest tokens leave first, so the part of a balance under some age is the inflow since then, or else all of it.
+    Those inflows change only on an active day and when that day's inflow reaches the age.
+    """
+    ages = [age for age in AGE_BANDS.values() if age]
+    delays = F.when(F.col("inflow") > 0, F.lit([0, *ages])).otherwise(F.lit([0]))
+    events = wallet_days(tracked).withColumn("delay", F.explode(delays))
+
+    def after(delay: int, flow: str) -> Column:
+        return total(flow, F.col("delay") == delay)
+
+    changes = events.groupBy(*HOLDING, F.date_add("block_date", F.col("delay")).alias("block_date")).agg(
+        exact_difference(after(0, "inflow"), after(0, "outflow")).alias("balance"),
+        *[exact_difference(after(0, "inflow"), after(age, "inflow")).alias(f"under_{age}") for age in ages],
+    )
+    to_date, nothing = Window.partitionBy(*HOLDING).orderBy("block_date"), F.lit(0).cast(AMOUNT)
+    balance = F.greatest(F.sum("balance").over(to_date), nothing)
+    edges = [nothing, *[F.least(F.sum(f"under_{age}").over(to_date), balance) for age in ages], balance]
+    bands = [
+        F.struct(F.lit(band).alias("age_band"), exact_difference(upper, lower).alias("held"))
+        for band, (lower, upper) in zip(AGE_BANDS, pairwise(edges), strict=True)
+    ]
+    return changes.withColumn("bands", F.array(*bands)).select(*HOLDING, "block_date", F.inline("bands"))
+
+
+def holding_age_bands(tracked: DataFrame) -> DataFrame:
+    """For every date, how much of each symbol has lain in its wallet for how long, and in how many wallets.
+
+    Wallets report only their changes, so the work follows their active days and not wallets times the calendar.
+    """
+    moving = tracked.where(F.coalesce(F.col("from_address") != F.col("to_address"), F.lit(True)))
+    series, held, before = ["asset_symbol", "age_band"], F.col("held"), F.col("before")
+    previous = F.lag("held").over(Window.partitionBy(*HOLDING, "age_band").orderBy("block_date"))
+    changes = _held_by_band(moving).withColumn("before", or_zero(previous)).groupBy(*series, "block_date")
+    daily = changes.agg(
+        F.sum(exact_difference(held, before)).alias("held_amount"),
+        (F.count_if(held > 0) - F.count_if(before > 0)).alias("holder_count"),
+    )
+    last_date, figures = moving.agg(F.max("block_date")).first()[0], ["held_amount", "holder_count"]
+    filled = fill_dates(daily, series, dates_between(F.min("block_date"), last_date), figures)
+    to_date = Window.partitionBy(*series).orderBy("block_date")
+    running = [F.sum(name).over(to_date).alias(name) for name in figures]
+    return filled.select("asset_symbol", "block_date", "age_band", *running).where("held_amount > 0")
+
+
 def supply_reconciliation(tracked: DataFrame) -> DataFrame:
     """Each symbol's net issuance, split exactly into positive, negative and unattributed balances."""
     account, balance = F.col("wallet_address"), F.col("balance")

@@ -6,6 +6,7 @@ span the calendar and the registry, never the ledger.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -125,7 +126,10 @@ def week_comparison(value: Column | str) -> Column:
     """
     value, is_latest = or_zero(value).cast("double"), F.col("rank_no") == 1
     latest, prior = or_zero(F.max(F.when(is_latest, value))), or_zero(F.avg(F.when(~is_latest, value)))
-    return F.struct(latest.alias("latest"), prior.alias("prior"), (latest - prior).alias("delta"))
+    # Averaging rounds the last bits, and a change within them would get a sign that the figures do not have.
+    noise = PRIOR_ROWS * sys.float_info.epsilon * F.max(F.abs(value))
+    delta = F.when(F.abs(latest - prior) <= noise, 0.0).otherwise(latest - prior)
+    return F.struct(latest.alias("latest"), prior.alias("prior"), delta.alias("delta"))
 
 
 def latest_vs_prior(daily: DataFrame, metrics: Collection[str]) -> DataFrame:

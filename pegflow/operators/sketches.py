@@ -14,13 +14,15 @@ from pegflow.functions.amounts import WEI_PER_GWEI, total
 from pegflow.functions.dates import dates_between
 from pegflow.operators.fees import receipts_within
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import looks_flooded, screened_join
+from pegflow.operators.skew import with_copies
 from pegflow.sources.schemas import TRANSACTION_KEY
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
 # Quantile estimates are within 1/2,000 of the rows of their true rank.
 QUANTILE_ACCURACY = 2_000
+# Reading quantiles from a histogram of so many points adds up to 1/1,000 of the rows to that.
+HISTOGRAM_POINTS = 500
 # With this many counters for each sender that could be heavy, a sketch miscounts by under a fifth of the share.
 COUNTERS_PER_HEAVY_SENDER = 15
 
@@ -111,19 +113,41 @@ def approx_transfer_size_quantiles(tracked: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Sum up rows that each stand for ``copies`` rows as a bounded number of points per key, each with a ``mass``.
+
+    Sketches take no weights. So a row enters one sketch for each binary digit of its copies, and the evenly spaced
+    quantiles of a sketch weigh as much as that digit times its rows. The masses add up to copies * HISTOGRAM_POINTS.
+    """
+    digits = F.filter(F.sequence(F.lit(0), F.length(F.bin("copies")) - 1), lambda at: F.bit_get("copies", at) == 1)
+    steps = ", ".join(f"{(step + 0.5) / HISTOGRAM_POINTS}D" for step in range(HISTOGRAM_POINTS))
+    sketches = rows.withColumn("digit", F.explode(digits)).groupBy(*keys, "digit").agg(
+        F.percentile_approx(value, F.expr(f"array({steps})"), QUANTILE_ACCURACY).alias("points"),
+        F.expr("shiftleft(count(*), digit)").alias("mass"),
+    )
+    return sketches.select(*keys, F.explode("points").alias(value), "mass")
+
+
 def approx_gas_price_quantiles(transactions: DataFrame, receipts: DataFrame, tracked: DataFrame) -> DataFrame:
-    """Daily gas prices of the transactions that move a monitored asset, and of all others."""
+    """Daily gas prices of the transactions that move a monitored asset, and of all others.
+
+    Redelivered transactions and receipts multiply, but as counts: their rows are never paired.
+    """
     gwei = F.col("effective_gas_price_wei").cast("double") / WEI_PER_GWEI
-    signed = transactions.select(*TRANSACTION_KEY, "block_date").dropna(subset="transaction_hash")
-    prices = receipts_within(receipts, transactions).select(*TRANSACTION_KEY, gwei.alias("gwei")).dropna()
+    signed = with_copies(transactions.select(*TRANSACTION_KEY, "block_date").dropna(subset="transaction_hash"))
+    prices = with_copies(receipts_within(receipts, transactions).select(*TRANSACTION_KEY, gwei.alias("gwei")).dropna())
     moving = tracked.select("transaction_hash", F.lit(True).alias("moves_stablecoin")).distinct()
-    flooded = looks_flooded("transaction_hash", signed, prices)
-    priced = screened_join(signed, prices, TRANSACTION_KEY, "inner", flooded)
-    return (
-        screened_join(priced, moving, ["transaction_hash"], "left", flooded)
+    priced = (
+        signed.join(moving, "transaction_hash", "left")
         .fillna({"moves_stablecoin": False})
-        .groupBy("block_date", "moves_stablecoin")
-        .agg(F.count("*").alias("transaction_count"), *_quantiles(F.col("gwei"), p50_gwei=0.5, p95_gwei=0.95))
+        .join(prices.withColumnRenamed("copies", "receipts"), TRANSACTION_KEY)
+        .withColumn("copies", F.col("copies") * F.col("receipts"))
+    )
+    keys, estimates = ["block_date", "moves_stablecoin"], F.percentile("gwei", [0.5, 0.95], F.col("mass"))
+    return _weighted_histogram(priced, keys, "gwei").groupBy(*keys).agg(
+        F.expr(f"sum(mass) div {HISTOGRAM_POINTS}").alias("transaction_count"),
+        estimates[0].alias("p50_gwei"),
+        estimates[1].alias("p95_gwei"),
     )
 
 

@@ -7,7 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegflow.functions.amounts import MAX_DECIMALS, approximate_tokens, base_units, exact_difference, safe_ratio
+from pegflow.functions.amounts import (
+    MAX_DECIMALS,
+    approximate_tokens,
+    base_units,
+    exact_difference,
+    safe_ratio,
+    sign_of_squares,
+)
 from pegflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from pegflow.operators.holdings import HOLDING, wallet_days
 from pegflow.operators.transfers import account_legs
@@ -19,9 +26,8 @@ MIN_BASELINE_DAYS = 3
 def unusual_wallet_days(tracked: DataFrame, start: date, min_deviation: int = 10_000, sigmas: int = 3) -> DataFrame:
     """Days from ``start`` on which a holding's net flow is far from the mean of its previous active days.
 
-    Far means by more than both ``min_deviation`` tokens and ``sigmas`` standard deviations. Both sides of
-    each test are multiplied by the number of baseline days, so a flow right at a threshold is not tipped over
-    it by a division.
+    Far means by more than both ``min_deviation`` tokens and ``sigmas`` standard deviations. Both tests are
+    made on whole numbers, without a division or a root, so a flow right at a threshold is never tipped over it.
     """
     baseline = Window.partitionBy(*HOLDING).orderBy("block_date").rowsBetween(-BASELINE_DAYS, -1)
     days = (
@@ -44,12 +50,15 @@ def unusual_wallet_days(tracked: DataFrame, start: date, min_deviation: int = 10
     floor = count * F.lit(f"{min_deviation}E{MAX_DECIMALS}").cast("decimal(38,0)")
     # Offsets from one of the values are exactly 0 for a constant baseline and do not cancel out for a large one.
     offsets = F.transform("baseline", lambda flow: exact_difference(flow, F.get("baseline", 0)).cast("double"))
+    # With all deviations from the mean multiplied by n, the test is n * deviation^2 > sigmas^2 * sum(scatter^2).
+    scatter = F.transform("baseline", lambda flow: count * base_units(flow) - base_units("prior_net_flow"))
+    weights = F.array_append(F.array_repeat(F.lit(-(sigmas**2)).cast("long"), F.size("baseline")), count)
     return (
         days.withColumn("deviation", count * base_units("net_flow") - base_units("prior_net_flow"))
         .where(~deviation.between(0 - floor, floor))
+        .where(sign_of_squares(F.array_append(scatter, deviation), weights) > 0)
         .withColumns({"deviation": approximate_tokens(deviation), "offsets": offsets})
         .withColumn("spread", F.sqrt(count * moment(2) - moment(1) ** 2))
-        .where(F.abs(deviation) > sigmas * spread)
         .withColumn("z_score", safe_ratio(deviation, spread))
         .select(*HOLDING, "block_date", "net_flow", "prior_days", "prior_net_flow", "z_score")
     )

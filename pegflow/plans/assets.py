@@ -31,6 +31,11 @@ def cross_asset_swaps(spark: SparkSession, source: str, window: Lookback = WINDO
     return assets.cross_asset_swaps(Ledger(spark, source, window).tracked, Ledger(spark, source).transactions)
 
 
+def settled_transfer_volume(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
+    """How much of each day's volume changed hands, without redeliveries, issuance and hops inside a transaction."""
+    return assets.settled_transfer_volume(Ledger(spark, source, window).tracked)
+
+
 def registry_candidates(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """A profile of each unmonitored token, to tell assets worth adding from spam."""
     ledger = Ledger(spark, source, window)

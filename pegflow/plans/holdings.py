@@ -45,3 +45,8 @@ def supply_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def wallet_daily_balances(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every wallet's balance history, so that holdings can be looked up for any date."""
     return store(holdings.wallet_daily_balances(Ledger(spark, source).tracked), target, "wallet_daily_balances")
+
+
+def holding_age_bands(spark: SparkSession, source: str) -> DataFrame:
+    """For every day, how long each asset's tokens have lain in their wallets: money in use against dormant money."""
+    return holdings.holding_age_bands(Ledger(spark, source).tracked)
