@@ -119,5 +119,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     docs = docs.withColumn("leaks", leaks)
     if earlier:
         saved = stack(earlier).distinct().groupBy(*ROW_KEY).agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
-        docs = with_findings(docs, saved, lambda found: {"leaks": F.concat("leaks", F.coalesce(found.leaks, F.array()))})
+        docs = with_findings(docs, saved, lambda it: {"leaks": F.concat("leaks", F.coalesce(it.leaks, F.array()))})
     return docs.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))

@@ -87,7 +87,8 @@ def find_licenses(
         return F.struct(sentences.alias("sentences"), matched.alias("matched"))
 
     def columns(found: Column) -> dict[str, Column]:
-        strictest = F.get(F.array(*map(F.lit, CATEGORIES)), F.array_max(F.transform(found.matched, lambda at: ranks[at])))
+        highest_rank = F.array_max(F.transform(found.matched, lambda at: ranks[at]))
+        strictest = F.get(F.array(*map(F.lit, CATEGORIES)), highest_rank)
         return {
             "licenses": F.sort_array(F.array_distinct(F.transform(found.matched, lambda at: names[at]))),
             "license_category": F.coalesce(strictest, F.when(F.size(found.sentences) > 0, "unknown").otherwise("none")),

@@ -61,7 +61,8 @@ def _key_lines(batches: Iterable[pa.RecordBatch], min_chars: int) -> Iterator[pa
                     digests.append(xxh3_128_digest(key))
         owners = batch.select([*ROW_KEY, "holder"]).take(pa.array(rows, pa.int32()))
         halves = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
-        yield pa.record_batch([*owners.columns, pa.array(numbers, pa.int32()), *halves], [*ROW_KEY, "holder", "line", *_KEY])
+        columns = [*owners.columns, pa.array(numbers, pa.int32()), *halves]
+        yield pa.record_batch(columns, [*owners.column_names, "line", *_KEY])
 
 
 def _update_filter(shard: tuple, stored: pa.Table, changes: pa.Table, buckets: int) -> pa.Table:
@@ -133,7 +134,8 @@ class LineIndex:
         offered = self._lines(docs).select(*_KEY, "holder").distinct()
         added = save(offered.join(self.references, [*_KEY, "holder"], "left_anti")).rows
         gained = added.groupBy(*_KEY).agg(F.count("*").alias("gained"), F.max("holder").alias("largest"))
-        changed = gained.join(self.counts.toDF(*_KEY, "old_holders", "old_keeper"), _KEY, "left").fillna(0, "old_holders")
+        before = self.counts.toDF(*_KEY, "old_holders", "old_keeper")
+        changed = gained.join(before, _KEY, "left").fillna(0, "old_holders")
         now = {"holders": F.col("old_holders") + F.col("gained"), "keeper": F.greatest("old_keeper", "largest")}
         return self._advance(self.references.union(added), changed.withColumns(now))
 
@@ -174,11 +176,12 @@ class LineIndex:
 
     def _refiltered(self, filters: DataFrame, flipped: DataFrame, shards: int) -> DataFrame:
         repeated, buckets = F.col("holders") >= self.rule.min_docs, self.rule.buckets_per_shard
-        changes = flipped.select(F.pmod("key_high", F.lit(shards)).alias("shard"), "key_low", repeated.alias("repeated"))
+        shard = F.pmod("key_high", F.lit(shards)).alias("shard")
+        changes = flipped.select(shard, "key_low", repeated.alias("repeated"))
         touched = filters.join(changes.select("shard").distinct(), "shard", "left_semi")
         by_shard = touched.groupBy("shard").cogroup(changes.groupBy("shard"))
-        updated = by_shard.applyInArrow(lambda key, old, new: _update_filter(key, old, new, buckets), _TABLES["filters"])
-        updated = save(updated).rows
+        update = by_shard.applyInArrow(lambda key, old, new: _update_filter(key, old, new, buckets), _TABLES["filters"])
+        updated = save(update).rows
         return filters.join(updated, "shard", "left_anti").union(updated)
 
     def _surplus_lines(self, docs: DataFrame) -> DataFrame:

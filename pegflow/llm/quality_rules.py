@@ -147,7 +147,8 @@ def judge(measured: DataFrame, levels: Mapping[str | None, int], rules: Sequence
     strictness = F.col("strictness")
     failed = F.array_compact(F.array(*(F.when((strictness > 0) & it.rejects(strictness), it.name) for it in rules)))
     return (
-        measured.withColumns({"base_failed": _base_failed(), "strictness": F.coalesce(level, F.lit(levels.get(None, 0)))})
+        measured.withColumn("base_failed", _base_failed())
+        .withColumn("strictness", F.coalesce(level, F.lit(levels.get(None, 0))))
         .withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )

@@ -37,7 +37,12 @@ class SecretRule:
 
 
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8, 2),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        min_length=8,
+        group=2,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]+", 16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
@@ -70,7 +75,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
         index, found = TrigramIndex(texts, wanted), [[] for _ in texts]
         for rule, query in zip(rules, queries, strict=True):
             for candidate in index.search(query).tolist():
-                found[candidate] += [(rule.kind, *span) for span in rule.spans(texts[candidate].decode(errors="replace"))]
+                text = texts[candidate].decode(errors="replace")
+                found[candidate] += [(rule.kind, *span) for span in rule.spans(text)]
         return pa.array([sorted(secrets, key=lambda secret: secret[1]) for secrets in found], _SECRETS)
 
     secrets_of = text_function(scan, "array<struct<kind:string,start:int,end:int>>", batch_bytes=1 << 20)

@@ -31,9 +31,10 @@ def address(url: Column | str) -> Column:
 def validity_intervals(events: DataFrame) -> DataFrame:
     """The periods from ``valid_from`` until just before ``valid_to``, null if open, in which each entry is in force.
 
-    ``events`` has ``list_name``, ``verdict`` (block or allow), ``pattern``, ``action`` (add or remove), ``effective_at``
-    and ``expires_at``, which may be null. The latest event decides. At equal times a removal wins, and otherwise the
-    later expiry. Renewals that leave no gap form one period. Events that lack a time, a host or a known word are ignored.
+    ``events`` has ``list_name``, ``verdict`` (block or allow), ``pattern``, ``action`` (add or remove),
+    ``effective_at`` and ``expires_at``, which may be null. The latest event decides. At equal times a removal wins,
+    and otherwise the later expiry. Renewals that leave no gap form one period. Events that lack a time, a host or a
+    known verdict or action are ignored.
     """
     verdict, action = (F.lower(F.trim(name)) for name in ("verdict", "action"))
     usable = events.where(verdict.isin("block", "allow") & action.isin("add", "remove")).select(
@@ -46,7 +47,8 @@ def validity_intervals(events: DataFrame) -> DataFrame:
     )
     moments = usable.dropna(subset=["pattern", "valid_from"]).groupBy(*_ENTRY, "valid_from")
     settled = moments.agg(
-        F.every("adds").alias("adds"), F.when(F.every(F.isnotnull("expires_at")), F.max("expires_at")).alias("expires_at")
+        F.every("adds").alias("adds"),
+        F.when(F.every(F.isnotnull("expires_at")), F.max("expires_at")).alias("expires_at"),
     )
     history = Window.partitionBy(*_ENTRY).orderBy("valid_from")
     spells = settled.withColumn("valid_to", F.least("expires_at", F.lead("valid_from").over(history)))

@@ -61,7 +61,7 @@ def stored_rows(source: str, table: str = "documents", key: str = "doc_id") -> l
 def write_corpus(folder: Path, rows: Iterable[Row], labels: Iterable[tuple] = (), items: Iterable[Row] = ()) -> str:
     """A source with these documents, quality labels and benchmark items."""
     text, number = pa.string(), pa.int64()
-    documents = [(doc_id, body, None if doc_id is None else "en", "web", body and len(body) or 0) for doc_id, body in rows]
+    documents = [(doc_id, body, None if doc_id is None else "en", "web", len(body or "")) for doc_id, body in rows]
     tables = {
         "documents": ({"doc_id": number, "text": text, "lang": text, "source": text, "n_chars": number}, documents),
         "labels": ({"doc_id": number, "quality": pa.int32()}, labels),

@@ -83,7 +83,8 @@ def test_query_counts_match_brute_force_and_the_model_holds_up_on_held_out_text(
     result = language_model_scores(spark, write_corpus(tmp_path, rows)).collect()
     assert sorted((row[:6] for row in result), key=str) == sorted(expected, key=str)
     assert sum(row.score - row.base_score for row in result if not row.held_out) > 0
-    assert sum(row.score for row in result if row.held_out) > 1.01 * sum(row.base_score for row in result if row.held_out)
+    unseen = [row for row in result if row.held_out]
+    assert sum(row.score for row in unseen) > 1.01 * sum(row.base_score for row in unseen)
 
 
 def test_without_training_text_all_scores_are_zero(spark):

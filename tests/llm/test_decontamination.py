@@ -73,7 +73,8 @@ def test_matches_brute_force(spark, block_chars):
     for doc_id, text in rows:
         distances = [(item, fewest_edits(passage, folded(text)), len(passage)) for item, passage in passages]
         expected[doc_id, frozenset((item, edits) for item, edits, length in distances if edits <= length // 10)] += 1
-    result = find_leaks(frame(spark, rows), frame(spark, items).toDF("item_id", "text"), LeakRule(block_chars=block_chars))
+    benchmark = frame(spark, items).toDF("item_id", "text")
+    result = find_leaks(frame(spark, rows), benchmark, LeakRule(block_chars=block_chars))
     assert Counter((row.doc_id, frozenset(leak[:2] for leak in row.leaks)) for row in result.collect()) == expected
 
 
@@ -82,7 +83,8 @@ def test_spans_are_those_of_the_original_text_and_parts_of_long_items_count(spar
     short, long, lead = prose(rng, 20), prose(rng, 400), "😀 -- " + prose(rng, 50_000) + " ... "
     quoted = short.upper().replace(" ", " -- ")
     docs = frame(spark, [(1, f"{lead}{quoted}!"), (2, long[900:1300])])
-    first, second = find_leaks(docs, frame(spark, [(1, short), (2, long)]).toDF("item_id", "text")).orderBy("doc_id").collect()
+    benchmark = frame(spark, [(1, short), (2, long)]).toDF("item_id", "text")
+    first, second = find_leaks(docs, benchmark).orderBy("doc_id").collect()
     assert [tuple(leak) for leak in first.leaks] == [(1, 0, len(lead), len(lead) + len(quoted))]
     assert {leak.item_id for leak in second.leaks} == {2}
 

@@ -45,7 +45,10 @@ CASES = {
         "noncommercial",
     ),
     "This is not licensed under the MIT License. We discussed the GNU General Public License.": ([], "none"),
-    f"Licensed under GPLv3. {FILLER * 20_000}Tous droits réservés.": (["All-Rights-Reserved", "GPL-3.0-only"], "proprietary"),
+    f"Licensed under GPLv3. {FILLER * 20_000}Tous droits réservés.": (
+        ["All-Rights-Reserved", "GPL-3.0-only"],
+        "proprietary",
+    ),
 }
 
 NOTICES = {

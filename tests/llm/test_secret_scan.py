@@ -35,8 +35,9 @@ BORDERLINE = [
 
 
 def base_spans(text: str) -> list[str]:
+    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = {
-        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        "assign": (assignment, 2, 8),
         "access": ("AKIA[A-Z0-9]+", 0, 16),
         "hex": ("[0-9a-f]+", 0, 32),
     }
@@ -64,7 +65,8 @@ def test_index_narrows_the_texts():
 
 
 @pytest.mark.parametrize(
-    "pattern", [BASE_RULES[0].pattern, r"a(bc)?d[ef]{2}(gh|i+j)klm", r"(?i)x[^y]zé(ab|)cd+", r"(?:ab.){0,2}cd\d|q[r-t]uv"]
+    "pattern",
+    [BASE_RULES[0].pattern, r"a(bc)?d[ef]{2}(gh|i+j)klm", r"(?i)x[^y]zé(ab|)cd+", r"(?:ab.){0,2}cd\d|q[r-t]uv"],
 )
 @settings(deadline=None, max_examples=30)
 @given(st.data())

@@ -77,7 +77,7 @@ def test_matches_a_replay_of_the_lists(spark, as_if_large):
     captures = [(n, f"http://{rng.choice(hosts)}{rng.choice(paths)}", rng.randint(0, 26)) for n in range(400)]
     captures += [captures[0]] * 30 + [(None, "http://a.test", 9), (1, None, 9), (2, "", 9), (3, "http://a.test", None)]
     captures += [(4, f"http://{'y.' * 20_000}w.a.test{'/p' * 20_000}", 12)]
-    clashing = spark.createDataFrame(captures, CAPTURES).withColumns({name: F.lit(1) for name in ("pattern", "address")})
+    clashing = spark.createDataFrame(captures, CAPTURES).withColumns({"pattern": F.lit(1), "address": F.lit(1)})
     assert outcome(filter_captures(clashing, spark.createDataFrame(events, EVENTS))) == brute_force(captures, events)
 
 
