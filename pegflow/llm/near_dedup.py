@@ -4,16 +4,17 @@ Documents with the same set of shingles are one *node*. Each node enters the inv
 values, as many as it takes for any linked pair to meet in one. Nodes that meet are filtered by the estimate from
 their union sketch, and a link is made only by the exact Jaccard similarity of the full sets.
 
-A large group of near copies must not cost all its pairs, so links are found in two rounds:
+A large group of near copies must not cost all its pairs, so links are found in two phases:
 
 1. Nodes whose lists mostly have the same first member form a *family*, which is dealt into *cells* of bounded size.
    Each cell is clustered by itself, and a few scouts visit all cells of a family to give their clusters one label.
 2. The lists are searched in full, but only for nodes that differ in label. Such a node is sent once to each cell
-   in which it has candidates. The first round only saves work; the second one finds whatever it left.
+   in which it has candidates. The first phase only saves work; the second one finds whatever it left.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
@@ -28,11 +29,11 @@ from xxhash import xxh3_128_digest
 from pegflow.graph.clusters import connected_components
 from pegflow.llm.arrays import as_lists, bounded_slices, ranges, runs, small_batches, whole_groups
 from pegflow.llm.bottom_k import Cell, Similarity
-from pegflow.llm.corpus import ROW_KEY, discard, keyed_texts, save, with_findings
+from pegflow.llm.corpus import ROW_KEY, keyed_texts, once_per_row, save, with_findings
 from pegflow.operators.skew import counted_join, salted_join
-from pegflow.sources.scratch import Saved
+from pegflow.sources.scratch import Saved, discard
 
-_SCOUTS = 4
+_SCOUTS = 8
 # A node joins a family if the family's founder heads at least this share of its lists.
 _FAMILY_SHARE = 0.1
 # A node with more shingles than this takes up several places in a cell.
@@ -66,33 +67,61 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[Saved, Save
     texts = keyed_texts(docs, F.col("doc_id").cast("long"))
     sketched = save(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
     one_of_them = F.first(F.struct(*ROW_KEY, "n_shingles", "needed", "bitmap", "sketch")).alias("one")
-    sets = sketched.rows.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), one_of_them)
+    by_set = sketched.rows.where("n_shingles > 0").groupBy("fingerprint")
+    sets = by_set.agg(F.min("doc_id").alias("doc_id"), one_of_them)
     nodes = save(sets.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "doc_id", "one.*"))
     rows = save(sketched.rows.select(*ROW_KEY, "n_shingles", "fingerprint").distinct())
     sketched.discard()
     return rows, nodes
 
 
-def _index(nodes: DataFrame) -> Saved:
-    """Replace each node's sketch by the inverted ``lists`` that it enters, and give it a ``family``.
+def _possible_overlaps(shared: pa.RecordBatch, firsts: np.ndarray) -> np.ndarray:
+    """For each node, a bound on the values it shares with any one other node.
+
+    Nodes fall into 64 lots, and ``lots`` tells which of them hold a value. A partner's lot holds all that it shares.
+    """
+    lots, nodes = (shared[name].to_numpy().view(np.uint64) for name in ("lots", "node"))
+    own = np.uint64(1) << nodes % 64
+    alone_in_lot = np.bitwise_count(lots) == shared["holders"].to_numpy()
+    others = np.unpackbits(np.where(alone_in_lot, lots & ~own, lots).view(np.uint8)).reshape(-1, 64)
+    return np.add.reduceat(others, firsts, dtype=np.uint16).max(axis=1)
+
+
+def _enter_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From the shared values of each node that could link: the lists it enters, and the node that heads most of them.
 
     Two sketches that share ``needed`` values still share one after each has lost its ``needed`` - 1 most frequent
     ones. That keeps common phrases, whose lists hold much of the corpus, out of the index.
     """
+    for shared in whole_groups(batches, "node"):
+        nodes, needed, values, holders, heads = (
+            shared[name].to_numpy() for name in ("node", "needed", "value", "holders", "head")
+        )
+        firsts, sizes = runs(nodes)
+        hopeful = _possible_overlaps(shared, firsts) >= needed[firsts]
+        entered, favourites = [], []
+        for first, end in zip(firsts[hopeful], (firsts + sizes)[hopeful], strict=True):
+            entered.append(first + np.lexsort((values[first:end], -holders[first:end]))[needed[first] - 1 :])
+            favourites += Counter(heads[entered[-1]].tolist()).most_common(1)
+        if entered:
+            entries = shared.select(["value", "holders"]).take(np.concatenate(entered)).to_struct_array()
+            columns = [nodes[firsts[hopeful]], as_lists(entries, list(map(len, entered))), *np.array(favourites).T]
+            yield pa.record_batch(columns, ["node", "lists", "favourite", "votes"])
+
+
+def _index(nodes: DataFrame) -> Saved:
+    """Replace each node's sketch by the inverted ``lists`` that it enters, and give it a ``family``."""
     values = nodes.select("node", "needed", F.explode("sketch").alias("value"))
-    counted = values.groupBy("value").agg(F.count("*").alias("holders"), F.min("node").alias("head"))
+    lots = F.bit_or(F.expr("shiftleft(1L, int(node % 64))")).alias("lots")
+    counted = values.groupBy("value").agg(F.count("*").alias("holders"), F.min("node").alias("head"), lots)
     shared = save(counted.where("holders > 1"))
-    frequent_first = Window.partitionBy("node").orderBy(F.desc("holders"), "value")
-    ranked = counted_join(values, shared.rows, ["value"], "holders").withColumn("at", F.row_number().over(frequent_first))
-    entry = F.struct("value", "holders")
-    by_head = ranked.where("at >= needed").groupBy("node", "head").agg(F.collect_list(entry).alias("lists"))
-    entered = by_head.groupBy("node").agg(
-        F.flatten(F.collect_list("lists")).alias("lists"),
-        F.max(F.struct(F.size("lists").alias("votes"), "head")).alias("favourite"),
+    by_node = counted_join(values, shared.rows, ["value"], "holders").repartition("node").sortWithinPartitions("node")
+    schema = "node long, lists array<struct<value:long,holders:long>>, favourite long, votes long"
+    joined = nodes.withColumn("spare", F.size("sketch") - F.col("needed")).join(
+        by_node.mapInArrow(_enter_lists, schema), "node", "left"
     )
-    joins_family = F.col("favourite.votes") >= _FAMILY_SHARE * (F.size("sketch") - F.col("needed") + 1)
-    family = F.when(joins_family, F.col("favourite.head")).otherwise(F.col("node"))
-    indexed = save(nodes.join(entered, "node", "left").withColumn("family", family).drop("favourite", "sketch"))
+    family = F.when(F.col("votes") > _FAMILY_SHARE * F.col("spare"), F.col("favourite")).otherwise(F.col("node"))
+    indexed = save(joined.withColumn("family", family).drop("favourite", "votes", "needed", "sketch"))
     shared.discard()
     return indexed
 
@@ -136,7 +165,7 @@ def _compare_in_cells(seats: DataFrame, texts: DataFrame, similarity: Similarity
             yield pa.record_batch(list(np.array(chunk, np.int64).T), ["first", "second"])
 
     wanted = seats.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("cell", "visits", "label")).alias("seats"))
-    seated = texts.join(wanted, list(ROW_KEY)).dropDuplicates(ROW_KEY).select("text", F.inline("seats"))
+    seated = once_per_row(texts.join(wanted, list(ROW_KEY))).select("text", F.inline("seats"))
     ordered = seated.repartition("cell").sortWithinPartitions("cell", "visits", F.desc("label"))
     return ordered.mapInArrow(run, "first long, second long")
 
@@ -146,13 +175,15 @@ def _each_of(count: Column) -> Column:
 
 
 def _label_families(nodes: DataFrame, texts: DataFrame, similarity: Similarity, cell_size: int) -> Saved:
-    """The first round: give each node its ``cell``, the size of its family and a ``label``."""
+    """The first phase: give each node its ``cell``, the size of its family and a ``label``."""
     places = F.sum(F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("long"))
-    scouts = [F.min_by(F.struct(*ROW_KEY, "node"), F.xxhash64("node", F.lit(draw))) for draw in range(_SCOUTS)]
-    sized = nodes.groupBy("family").agg(
+    # The nodes in most lists have least text of their own, and so are the likeliest to link with their relatives.
+    merit, draw = F.struct(F.size("lists"), "node"), F.pmod(F.xxhash64("node"), F.lit(_SCOUTS))
+    scouts = [F.max_by(F.struct(*ROW_KEY, "node"), F.when(draw == number, merit)) for number in range(_SCOUTS)]
+    sized = nodes.dropna(subset="lists").groupBy("family").agg(
         F.count("*").alias("relatives"),
         F.ceil(places / cell_size).alias("cells"),
-        F.array_distinct(F.array(*scouts)).alias("scouts"),
+        F.array_compact(F.array(*scouts)).alias("scouts"),
     )
     families = save(sized.where("relatives > 1"))
     placed = counted_join(nodes, families.rows.drop("scouts"), ["family"], "relatives", "left")
@@ -175,7 +206,7 @@ def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
     A short list is one tile. A long one is cut both ways, and nodes with its most common label are no guests, so
     the list of a large group of near copies takes as many tiles as its length and not as its square.
     """
-    traits = ("node", "label", "cell", "relatives", "n_shingles", "needed", "bitmap")
+    traits = ("node", "label", "cell", "relatives", "n_shingles", "spare", "bitmap")
     entries = nodes.select(*traits, F.inline("lists"))
     short = entries.where(F.col("holders") <= tile_size).select(*traits, "value", F.lit(True), F.lit(True))
     long = entries.where(F.col("holders") > tile_size)
@@ -218,26 +249,38 @@ def _meetings(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray,
         yield np.repeat(guests[part], counts[part]), hosts[ranges(lowest[part], counts[part])]
 
 
-def _propose_visits(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """For nodes that meet and whose sketches may overlap enough, send the one of the smaller family to the other."""
-    for tiles in whole_groups(batches, "tile"):
-        nodes, labels, cells, relatives = (tiles[name].to_numpy() for name in ("node", "label", "cell", "relatives"))
-        spare = np.minimum(tiles["n_shingles"].to_numpy(), similarity.sketch_size) - tiles["needed"].to_numpy()
-        bitmaps = np.frombuffer(b"".join(tiles["bitmap"].to_pylist()), np.uint64).reshape(len(tiles), -1)
-        for one, other in _meetings(tiles, similarity.percent):
-            undecided = (labels[one] != labels[other]) & (cells[one] != cells[other])
-            one, other = one[undecided], other[undecided]
-            close = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1) <= spare[one] + spare[other]
-            one, other = one[close], other[close]
-            goes = np.where(relatives[one] == relatives[other], cells[one] < cells[other], relatives[one] < relatives[other])
-            visits = np.stack((nodes[np.where(goes, one, other)], cells[np.where(goes, other, one)]))
-            yield pa.record_batch(list(np.unique(visits, axis=1)), ["node", "cell"])
+def _visits(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[int, int]]:
+    """For nodes that meet and whose sketches may overlap enough: that of the smaller family, and the other's cell."""
+    nodes, labels, cells, sizes, spare = (
+        tiles[name].to_numpy() for name in ("node", "label", "cell", "relatives", "spare")
+    )
+    bitmaps = np.frombuffer(b"".join(tiles["bitmap"].to_pylist()), np.uint64).reshape(len(tiles), -1)
+    for one, other in _meetings(tiles, percent):
+        undecided = (labels[one] != labels[other]) & (cells[one] != cells[other])
+        one, other = one[undecided], other[undecided]
+        close = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1) <= spare[one] + spare[other]
+        one, other = one[close], other[close]
+        goes = np.where(sizes[one] == sizes[other], cells[one] < cells[other], sizes[one] < sizes[other])
+        visitors, hosts = np.where(goes, one, other), np.where(goes, other, one)
+        yield from set(zip(nodes[visitors].tolist(), cells[hosts].tolist(), strict=True))
+
+
+def _plan_tours(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Gather the cells that each node is to visit. Similar nodes meet in many lists, so most visits are repeats."""
+    visits = (visit for tiles in whole_groups(batches, "tile") for visit in _visits(tiles, percent))
+    while distinct := set(islice(visits, _PAIRS_AT_ONCE)):
+        tours = defaultdict(list)
+        for node, cell in distinct:
+            tours[node].append(cell)
+        yield pa.record_batch({"node": list(tours), "cells": list(tours.values())})
 
 
 def _links_between_labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> Saved:
-    """The second round, as the mutual links that ``connected_components`` takes."""
+    """The second phase, as the mutual links that ``connected_components`` takes."""
     tiles = _tiles(nodes, tile_size).repartition("tile").sortWithinPartitions("tile", "n_shingles")
-    visits = save(tiles.mapInArrow(partial(_propose_visits, similarity=similarity), "node long, cell long").distinct())
+    tours = tiles.mapInArrow(partial(_plan_tours, percent=similarity.percent), "node long, cells array<long>")
+    merged = tours.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
+    visits = save(merged.select("node", F.explode("cells").alias("cell")))
     known = nodes.select(*ROW_KEY, "node", "label", "cell")
     visitors = visits.rows.join(known.drop("cell"), "node").withColumn("visits", F.lit(True))
     members = known.join(visits.rows.select("cell").distinct(), "cell").withColumn("visits", F.lit(False))
