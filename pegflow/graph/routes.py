@@ -129,11 +129,11 @@ def mint_distance(tracked: DataFrame) -> DataFrame:
     issuers = links.rows.where(wallet == ZERO_ADDRESS).select("asset_symbol", wallet).distinct()
     starts = issuers.withColumn("route", route(F.lit(0), F.lit(None)))
     wallets = links.rows.select("asset_symbol", F.explode(F.array(wallet, other)).alias("wallet")).distinct()
-    return (
+    return links.advance(
         wallets.where(wallet != ZERO_ADDRESS)
         .join(best_routes(links, starts, extend, ["asset_symbol"]), ["asset_symbol", "wallet"], "left")
         .select("asset_symbol", wallet.alias("wallet_address"), "route.*")
-    )
+    ).rows
 
 
 def trace_funds(payments: DataFrame, sources: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def trace_funds(payments: DataFrame, sources: DataFrame) -> DataFrame:
         .select(F.col("wallet").alias("source"), F.col("other").alias("wallet"), F.lit(True).alias("is_direct"))
         .distinct()
     )
-    return (
+    return links.advance(
         reached.where("source != wallet")
         .join(direct, ["source", "wallet"], "left")
         .select(
@@ -164,4 +164,4 @@ def trace_funds(payments: DataFrame, sources: DataFrame) -> DataFrame:
             F.timestamp_micros("route.arrives").alias("first_reached_at"),
             F.col("is_direct").isNotNull().alias("is_direct"),
         )
-    )
+    ).rows

@@ -36,6 +36,9 @@ CHECKS = "quality_report"
 REGISTRY_CHECKS = "registry_checks"
 VIEWS_FILE = "published_views.json"
 
+# The stored registry also keeps each address in its original case, which only its checks need.
+_AS_WRITTEN = "written_address"
+
 # The amount that sums up each mart.
 MAIN_AMOUNTS = {
     NETWORK: "total_gas_paid_eth",
@@ -55,7 +58,7 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return self.table(name).read().drop(_AS_WRITTEN)
 
     def marts(self) -> Marts:
         return Marts.load(self.read)
@@ -64,8 +67,8 @@ class Warehouse:
         """A source as every job on this warehouse sees it: through the stored registry, or its own if there is none."""
         registry = None
         if self.table(REGISTRY).exists():
-            stored = self.read(REGISTRY)
-            written = "written_address" if "written_address" in stored.columns else "contract_address"
+            stored = self.table(REGISTRY).read()
+            written = _AS_WRITTEN if _AS_WRITTEN in stored.columns else "contract_address"
             registry = stored.withColumn("contract_address", F.col(written)).select(*RAW_SCHEMAS[REGISTRY].names)
         return Ledger(self.spark, source, window, registry, ingested_before)
 
@@ -130,8 +133,8 @@ def _report_checks(relations: dict[str, DataFrame], target: str, name: str) -> N
 
 def store_registry(registry: DataFrame, target: str) -> DataFrame:
     """Replace the stored registry with a normalised copy. No row is dropped or merged."""
-    staged = stage_assets(registry, keep=(F.col("contract_address").alias("written_address"),))
-    return store(staged.withColumn("decimals_ok", valid_decimals("decimals")), target, REGISTRY).drop("written_address")
+    staged = stage_assets(registry, keep=(F.col("contract_address").alias(_AS_WRITTEN),))
+    return store(staged.withColumn("decimals_ok", valid_decimals("decimals")), target, REGISTRY).drop(_AS_WRITTEN)
 
 
 def replace_registry(registry: DataFrame, target: str) -> DataFrame:

@@ -70,28 +70,27 @@ def rank_wallets(wallets: DataFrame, mode: str, k: int = 25) -> DataFrame:
     return top_rows(wallets, [_ranking_value(mode).desc(), *WALLETS_KEY], k).select(*_RANKED_COLUMNS).fillna(0)
 
 
+def _by_every_mode(wallets: DataFrame) -> DataFrame:
+    values = F.create_map(*[part for mode in RANKING_MODES for part in (F.lit(mode), _ranking_value(mode))])
+    return wallets.select("*", F.explode(values).alias("ranking_mode", "value"))
+
+
 def _shortlist(wallets: DataFrame, k: int) -> DataFrame:
     """The few rows that are in the export, or among the first ``k`` of their wallet type by some mode."""
-    leaders = [
-        of_type.withColumn("value", _ranking_value(mode)).orderBy(F.desc("value"), *WALLETS_KEY).limit(k)
-        for of_type in (wallets.where("is_contract"), wallets.where("NOT is_contract"))
-        for mode in RANKING_MODES
-    ]
-    return stack([export_wallets(wallets), *leaders]).drop("value").distinct()
+    leaders = top_rows(_by_every_mode(wallets), [F.desc("value"), *WALLETS_KEY], k, ["is_contract", "ranking_mode"])
+    return export_wallets(wallets).union(leaders.select(*wallets.columns)).distinct()
 
 
 def wallet_rankings(wallets: DataFrame, k: int = 25) -> DataFrame:
     """Every ranking at once: among all or only the exported rows, for each segment, by each mode.
 
-    The mart is scanned several times and never sorted, so it should be a stored one.
+    The mart is scanned twice and only its leading rows are shuffled, so it should be a stored one.
     """
     exported = F.when(F.col("rank_no") <= EXPORTED_WALLETS, "exported")
-    values = F.create_map(*[part for mode in RANKING_MODES for part in (F.lit(mode), _ranking_value(mode))])
-    entered = (
+    entered = _by_every_mode(
         numbered(_shortlist(wallets, k), export_order())
         .withColumn("wallet_scope", F.explode(F.array_compact(F.array(F.lit("all"), exported))))
         .withColumn("segment", F.explode(F.array(F.lit("All"), wallet_type())))
-        .select("*", F.explode(values).alias("ranking_mode", "value"))
         .drop("rank_no")
     )
     choices = ["wallet_scope", "segment", "ranking_mode"]

@@ -6,6 +6,9 @@ Spark prunes each mart to the columns a report reads. To serve many reports, bui
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pegflow.config import Lookback, Scope
@@ -21,9 +24,10 @@ def _network_and_share(ledger: Ledger, *figures: str) -> tuple[DataFrame, DataFr
     return network, marts.stablecoin_network_share(ledger.tracked, network)
 
 
-def _wallet_figures(ledger: Ledger) -> DataFrame:
-    """The wallet mart computed once, for reports that go over it several times."""
-    return Saved(ledger.wallets.drop("first_seen_at", "last_seen_at")).rows
+def _from_saved_wallets(ledger: Ledger, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A short report that goes over the wallet mart twice. The mart is computed once and then given up."""
+    wallets = Saved(ledger.wallets.drop("first_seen_at", "last_seen_at"))
+    return wallets.advance(report(wallets.rows)).rows
 
 
 def overview_kpis(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
@@ -93,12 +97,12 @@ def top_net_flow_wallets(spark: SparkSession, source: str, window: Lookback = WI
 
 def wallet_rankings(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 25) -> DataFrame:
     """The leading wallets of each segment by net flow, inflow, outflow and transactions."""
-    return wallet_reports.wallet_rankings(_wallet_figures(Ledger(spark, source, window)), k)
+    return _from_saved_wallets(Ledger(spark, source, window), partial(wallet_reports.wallet_rankings, k=k))
 
 
 def wallet_type_mix(spark: SparkSession, source: str, window: Lookback = WINDOW) -> DataFrame:
     """Active contracts against ordinary accounts, overall and among the exported wallets."""
-    return wallet_reports.wallet_type_mix(_wallet_figures(Ledger(spark, source, window)))
+    return _from_saved_wallets(Ledger(spark, source, window), wallet_reports.wallet_type_mix)
 
 
 def unlabeled_review_queue(spark: SparkSession, source: str, window: Lookback = WINDOW, k: int = 100) -> DataFrame:

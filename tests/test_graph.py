@@ -181,7 +181,6 @@ def test_every_level_of_communities_settles(spark, source, caplog):
     with caplog.at_level("INFO", communities.log.name):
         network.wallet_communities(spark, source)
     *levels, (modularity,) = [record.args for record in caplog.records if record.name == communities.log.name]
-    print(levels, modularity)
     assert max(passes for _, passes, _ in levels) > 5
     assert all(left_to_gain < communities.TOLERANCE for _, _, left_to_gain in levels)
     assert modularity >= 0.466
