@@ -1,11 +1,11 @@
 """Scoring texts with a class-based bigram language model that is learned from the corpus itself.
 
-P(word | previous) = P(class of word | class of previous) * P(word | its class), both with additive smoothing. Tokens are
-the words between ASCII white space, with A-Z lower-cased, and then one end of text. Unknown words share one token.
+P(word | previous) = P(class of word | class of previous) * P(word | its class), both with additive smoothing. Tokens
+are the words between ASCII white space, with A-Z lower-cased, and then one end of text. Unknown words share one token.
 
 The most frequent words, the *core*, are exchanged between classes on their exact bigram counts until none moves. Every
-other word then takes its exchange step in parallel, from the classes of all its neighbours in the corpus. The vocabulary
-is a table of any size: only its most frequent part is sent to the tasks, and the other words are looked up by a join.
+other word then takes its exchange step in parallel, from the classes of all its neighbours in the corpus. The
+vocabulary is a table of any size: only its most frequent part is sent to the tasks, and the rest is joined.
 """
 
 from __future__ import annotations
@@ -14,23 +14,27 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from pegflow.llm.arrays import as_binary, as_lists, offsets_of, runs, small_batches
-from pegflow.llm.corpus import ROW_KEY, discard, keyed_texts, save, with_findings
+from pegflow.llm.arrays import as_binary, as_lists, offsets_of, runs, small_batches, text_slices
+from pegflow.llm.corpus import ROW_KEY, keyed_texts, save, with_findings
 from pegflow.llm.exchange import BOUNDARY, FIXED, RARE, affinities, class_pairs, exchange
-from pegflow.operators.skew import salted_join
-from pegflow.sources.scratch import Saved
+from pegflow.operators.skew import counted_join
+from pegflow.sources.scratch import Saved, discard
 
 _END = b""
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
+_TOKENS_PER_SHARD = 200_000
+_TALLIED_BYTES = 1 << 19
 _LONGEST_SENT_WORD = 64
-_SEQUENCE = "classes binary, n_known long, log_counts double"
+_SEQUENCE = "n_known long, log_counts double, classes binary"
 
 _Batches = Iterable[pa.RecordBatch]
 
@@ -49,34 +53,35 @@ class ClassModel:
     sent_words: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if not FIXED < self.classes <= 256 or self.smoothing <= 0:
-            raise ValueError("need 3 to 256 classes and positive smoothing")
+        if not FIXED < self.classes <= 256 or self.smoothing <= 0 or self.core_words < 1:
+            raise ValueError("need 3 to 256 classes, positive smoothing and a core")
 
 
-class _Tokens:
-    """The tokens of some texts, as ``codes`` into their distinct ``words``, and how many each text has."""
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of some texts, one text after the other, and how many each has."""
+    # Exactly one space after the last word makes the split end in one empty word, which is the end of the text.
+    trimmed = pc.ascii_rtrim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " ")))
+    return split.flatten().view(pa.binary()), split.value_lengths().to_numpy()
 
-    def __init__(self, texts: pa.Array):
-        # Exactly one space after the last word makes the split end in one empty word, which is the end of the text.
-        trimmed = pc.ascii_rtrim_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-        split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, "", " ")))
-        encoded = split.flatten().view(pa.binary()).dictionary_encode()
-        self.words, self.codes = encoded.dictionary, encoded.indices.to_numpy()
-        self.sizes = split.value_lengths().to_numpy()
 
-    def places_in(self, known: pa.Array) -> np.ndarray:
-        """Each token's index in ``known``, or -1."""
-        return pc.index_in(self.words, value_set=known).fill_null(-1).to_numpy()[self.codes]
+def _places(tokens: pa.Array, known: pa.Array, otherwise: int) -> np.ndarray:
+    return pc.index_in(tokens, value_set=known).fill_null(otherwise).to_numpy()
 
 
 def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray().join(column.to_pylist()), np.uint8), pc.binary_length(column).to_numpy()
 
 
-def _count_words(batches: _Batches) -> Iterator[pa.RecordBatch]:
+def _nominate(batches: _Batches, core_words: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts of the words that are frequent in it. They only pick the core, which is then counted in full.
+
+    Under Zipf's law the last word of the core is some twenty times as frequent as the share demanded here.
+    """
     for batch in small_batches(batches, _BATCH_BYTES):
-        tokens = _Tokens(batch["text"])
-        yield pa.record_batch([tokens.words, np.bincount(tokens.codes)], ["word", "count"])
+        tokens, _ = _tokens(batch["text"])
+        counted = pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
+        yield counted.filter(pc.greater(counted["count"], len(tokens) // (300 * core_words)))
 
 
 def _most_frequent(counted: DataFrame, most: int) -> pa.RecordBatch:
@@ -116,57 +121,75 @@ def _count_pairs(rows: DataFrame, sequence: Callable[[pa.Array], np.ndarray], si
     return matrix
 
 
-def _gather_neighbours(batches: _Batches, core: pa.Array, core_classes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each word outside the core and each batch, the classes left and right of its occurrences."""
+def _gather_neighbours(batches: _Batches, core: pa.Array, classes: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """The words outside the core, their counts, and the classes left and right of each of their occurrences.
+
+    A batch gives one row per shard of the vocabulary instead of one per word, which spares Spark most of the rows.
+    """
     for batch in small_batches(batches, _BATCH_BYTES):
-        tokens = _Tokens(batch["text"])
-        places = tokens.places_in(core)
-        classes, outside = np.append(core_classes, RARE)[places], (places < 0).nonzero()[0]
-        entries = np.sort(tokens.codes[outside].astype(np.int64) << 16 | classes[outside + 1] << 8 | classes[outside - 1])
-        firsts, sizes = runs(entries >> 16)
-        words = tokens.words.take(entries[firsts] >> 16)
-        yield pa.record_batch([words, as_binary(entries.astype("<u2"), sizes)], ["word", "neighbours"])
+        tokens, _ = _tokens(batch["text"])
+        sequence = classes.astype(np.uint16)[_places(tokens, core, RARE)]
+        outside = (sequence == RARE).nonzero()[0]
+        encoded = tokens.take(outside).dictionary_encode()
+        shard_of = (np.fromiter(map(xxh3_64_intdigest, encoded.dictionary.to_pylist()), np.uint64) % shards).astype(int)
+        by_shard = np.argsort(shard_of)
+        numbers = np.argsort(by_shard)[encoded.indices.to_numpy()]
+        entries = np.sort(numbers << 16 | sequence[outside + 1] << 8 | sequence[outside - 1])
+        counts = np.bincount(numbers)
+        firsts, sizes = runs(shard_of[by_shard])
+        yield pa.record_batch(
+            {
+                "shard": shard_of[by_shard[firsts]],
+                "words": pc.binary_join(as_lists(encoded.dictionary.take(by_shard), sizes), b" "),
+                "counts": as_binary(counts.astype("<i4"), sizes),
+                "neighbours": as_binary(entries.astype("<u2"), np.add.reduceat(counts, firsts)),
+            }
+        )
 
 
-def _choose_classes(batches: _Batches, gains: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
-    """Tally the neighbours of each word, which arrive sorted by word, and move it to the class with the best gain."""
-    width = len(gains)
+def _tally(rows: Iterable[pa.RecordBatch], width: int) -> tuple[pa.Array, np.ndarray]:
+    """A shard's words, each with its left and then its right neighbours by class. Only these totals stay in memory."""
+    words, tallies = pa.array([], pa.binary()), np.zeros((0, width), np.int64)
+    for part in rows:
+        named = pc.split_pattern(part["words"].cast(pa.binary()), b" ").flatten()
+        encoded = pa.concat_arrays([words, named]).dictionary_encode()
+        counts, neighbours = _unpacked(part["counts"])[0].view("<i4"), _unpacked(part["neighbours"])[0]
+        cells = np.repeat(encoded.indices.to_numpy()[len(words) :] * width, 2 * counts) + neighbours
+        cells[1::2] += width // 2
+        grown = np.bincount(cells, minlength=len(encoded.dictionary) * width).reshape(-1, width)
+        grown[: len(words)] += tallies
+        words, tallies = encoded.dictionary, grown
+    return words, tallies
 
-    def decided(words: pa.Array, tallies: np.ndarray) -> pa.RecordBatch:
-        counts = tallies.sum(axis=1) // 2
-        classes = np.where(counts >= min_count, (tallies.astype(float) @ gains).argmax(axis=1), RARE)
-        return pa.record_batch([words, counts, classes], ["word", "count", "class"])
 
-    open_word, open_tally = pa.array([], pa.binary()), np.zeros((0, width), np.int64)
-    for batch in batches:
-        encoded = pa.concat_arrays([open_word, batch["word"].cast(pa.binary())]).dictionary_encode()
-        neighbours, sizes = _unpacked(batch["neighbours"])
-        cells = np.repeat(encoded.indices.to_numpy()[len(open_word) :] * width, sizes) + neighbours
-        cells[1::2] += width // 2
-        tallies = np.bincount(cells, minlength=len(encoded.dictionary) * width).reshape(-1, width)
-        tallies[: len(open_word)] += open_tally
-        yield decided(encoded.dictionary[:-1], tallies[:-1])
-        open_word, open_tally = encoded.dictionary[-1:], tallies[-1:]
-    yield decided(open_word, open_tally)
+def _choose_classes(batches: _Batches, gains: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
+    """Move each word to the class with the best gain. Rows arrive sorted by shard."""
+    shards = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy()), strict=True))
+    parts = (rows[part] for rows in shards for part in text_slices(rows["neighbours"], _TALLIED_BYTES))
+    for _, rows in groupby(parts, lambda part: part["shard"][0]):
+        words, tallies = _tally(rows, len(gains))
+        counts = tallies.sum(axis=1) // 2
+        classes = np.full(len(words), RARE)
+        classes[counts >= min_count] = (tallies[counts >= min_count].astype(float) @ gains).argmax(axis=1)
+        yield pa.record_batch([words, counts, classes], ["word", "count", "class"])
 
 
 def learn_vocabulary(training: DataFrame, model: ClassModel = ClassModel()) -> Saved:
     """Every ``word`` of the binary ``text`` column with its ``count`` and ``class``. The empty word ends a text."""
-    counted = training.mapInArrow(_count_words, "word binary, count long").groupBy("word")
-    counts = save(counted.agg(F.sum("count").alias("count")).where(F.col("count") >= model.min_count))
+    nominated = training.mapInArrow(partial(_nominate, core_words=model.core_words), "word binary, count long")
+    counts = save(nominated.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= model.min_count))
     frequent = _most_frequent(counts.rows, model.core_words)["word"].cast(pa.binary())
     counts.discard()
 
     # No word holds a space, so that entry can stand for all words outside the core.
     core = pa.concat_arrays([pa.array([_END, b" "]), frequent])
-    numbers = np.append(np.arange(len(core)), RARE)
-    bigrams = _count_pairs(training, lambda texts: numbers[_Tokens(texts).places_in(core)], len(core))
+    bigrams = _count_pairs(training, lambda texts: _places(_tokens(texts)[0], core, RARE), len(core))
     classes = exchange(bigrams, model.classes)
 
-    gather = partial(_gather_neighbours, core=core, core_classes=classes)
+    gather = partial(_gather_neighbours, core=core, classes=classes, shards=1 + int(bigrams.sum()) // _TOKENS_PER_SHARD)
+    gathered = training.mapInArrow(gather, "shard long, words binary, counts binary, neighbours binary")
     gains = affinities(class_pairs(bigrams, classes, model.classes))
-    by_word = training.mapInArrow(gather, "word binary, neighbours binary").repartition("word").sortWithinPartitions("word")
-    others = by_word.mapInArrow(
+    others = gathered.repartition("shard").sortWithinPartitions("shard").mapInArrow(
         partial(_choose_classes, gains=gains, min_count=model.min_count), "word binary, count long, class long"
     )
     exchanged = training.sparkSession.createDataFrame(pa.table([core, bigrams.sum(axis=0), classes], others.columns))
@@ -179,38 +202,29 @@ def _encode(batches: _Batches, sent: pa.RecordBatch, smoothing: float) -> Iterat
     classes = np.append(sent["class"].to_numpy(), RARE).astype(np.uint8)
     log_counts = np.log10(np.append(sent["count"].to_numpy(), 0) + smoothing)
     for batch in small_batches(batches, _BATCH_BYTES):
-        tokens = _Tokens(batch["text"])
-        places, starts = tokens.places_in(sent["word"]), offsets_of(tokens.sizes)
+        tokens, sizes = _tokens(batch["text"])
+        places, starts = _places(tokens, sent["word"], -1), offsets_of(sizes)
         missing = (places < 0).nonzero()[0]
         per_text = np.diff(np.searchsorted(missing, starts))
-        fields = [missing - np.repeat(starts[:-1], per_text), tokens.words.take(tokens.codes[missing])]
+        fields = [missing - np.repeat(starts[:-1], per_text), tokens.take(missing)]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*ROW_KEY, "trains")},
-                "classes": as_binary(classes[places], tokens.sizes),
-                "n_known": tokens.sizes - per_text,
+                "n_known": sizes - per_text,
                 "log_counts": np.add.reduceat(log_counts[places], starts[:-1]),
+                "classes": as_binary(classes[places], sizes),
                 "pending": as_lists(pa.StructArray.from_arrays(fields, ["at", "word"]), per_text),
             }
         )
 
 
-def _fill_in(batches: _Batches, smoothing: float) -> Iterator[pa.RecordBatch]:
+def _fill_in(batches: _Batches) -> Iterator[pa.RecordBatch]:
+    """Enter the ``found`` classes, each given as position * 256 + class, into their sequences."""
     for batch in batches:
         classes, sizes = _unpacked(batch["classes"])
-        per_text = batch["found"].value_lengths().fill_null(0).to_numpy()
-        at, counts, found_classes = (field.to_numpy() for field in batch["found"].flatten().flatten())
-        owners = np.repeat(np.arange(len(batch)), per_text)
-        classes[offsets_of(sizes)[owners] + at] = found_classes
-        gained = np.bincount(owners, np.log10(1 + counts / smoothing), len(batch))
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in (*ROW_KEY, "trains")},
-                "classes": as_binary(classes, sizes),
-                "n_known": batch["n_known"].to_numpy() + per_text,
-                "log_counts": batch["log_counts"].to_numpy() + gained,
-            }
-        )
+        found, per_text = batch["found"].flatten().to_numpy(), batch["found"].value_lengths().fill_null(0).to_numpy()
+        classes[np.repeat(offsets_of(sizes)[:-1], per_text) + found // 256] = found % 256
+        yield batch.drop_columns(["classes", "found"]).append_column("classes", as_binary(classes, sizes))
 
 
 def _class_sequences(texts: DataFrame, vocabulary: DataFrame, model: ClassModel) -> Saved:
@@ -222,12 +236,24 @@ def _class_sequences(texts: DataFrame, vocabulary: DataFrame, model: ClassModel)
     encode = partial(_encode, sent=sent, smoothing=model.smoothing)
     drafts = texts.mapInArrow(encode, f"{schema}, pending array<struct<at:long,word:binary>>")
     drafts = save(drafts.withColumn("draft", F.monotonically_increasing_id()))
-    looked_up = salted_join(drafts.rows.select("draft", F.inline("pending")), vocabulary, ["word"]).drop("word")
+    looked_up = counted_join(drafts.rows.select("draft", F.inline("pending")), vocabulary, ["word"], "count")
+    placed = F.when(F.col("class") != RARE, F.col("at") * 256 + F.col("class")).alias("placed")
     # The words of a text are scattered, so collecting them before the shuffle would only make it larger.
-    by_draft = looked_up.repartition("draft").groupBy("draft")
-    found = by_draft.agg(F.collect_list(F.struct("at", "count", "class")).alias("found"))
-    joined = drafts.rows.drop("pending").join(found, "draft", "left")
-    sequences = save(joined.mapInArrow(partial(_fill_in, smoothing=model.smoothing), schema))
+    by_draft = looked_up.select("draft", "count", placed).repartition("draft").groupBy("draft")
+    found = by_draft.agg(
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(1 + F.col("count") / model.smoothing)).alias("more_log_counts"),
+        F.collect_list("placed").alias("found"),
+    )
+    completed = drafts.rows.join(found, "draft", "left").select(
+        *ROW_KEY,
+        "trains",
+        (F.col("n_known") + F.zeroifnull("more_known")).alias("n_known"),
+        (F.col("log_counts") + F.zeroifnull("more_log_counts")).alias("log_counts"),
+        "classes",
+        "found",
+    )
+    sequences = save(completed.mapInArrow(_fill_in, schema))
     drafts.discard()
     return sequences
 
@@ -262,7 +288,8 @@ def score_texts(docs: DataFrame, trains: Column | None = None, model: ClassModel
     log_steps = np.log10(transitions / np.where(in_use, masses, 1))
 
     schema = "row_id long, row_hash long, n_known long, log_counts double, n_tokens long, log_steps double"
-    sums = save(rows.drop("trains").mapInArrow(partial(_sum_steps, log_steps=log_steps), schema).dropDuplicates(ROW_KEY))
+    summed = rows.drop("trains").mapInArrow(partial(_sum_steps, log_steps=log_steps), schema)
+    sums = save(summed.dropDuplicates(ROW_KEY))
     discard(vocabulary, sequences)
 
     def columns(found: Column) -> dict[str, Column]:

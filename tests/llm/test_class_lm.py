@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pegflow.llm import class_lm
 from pegflow.llm.class_lm import ClassModel, learn_vocabulary, score_texts
 from pegflow.llm.corpus import keyed_texts
 from pegflow.llm.exchange import BOUNDARY, FIXED, RARE, class_pairs, exchange, log_likelihood
@@ -37,7 +38,9 @@ def test_exchange_ends_where_no_single_move_helps():
             assert log_likelihood(class_pairs(bigrams, moved, 6)) <= reached + 1e-6
 
 
-def test_parts_of_speech_are_learned_and_scores_follow_the_formula(spark, as_if_large):
+def test_parts_of_speech_are_learned_and_scores_follow_the_formula(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(class_lm, "_TOKENS_PER_SHARD", 1_500)
+    monkeypatch.setattr(class_lm, "_BATCH_BYTES", 2_000)
     rng, model = random.Random(1), ClassModel(classes=5, core_words=27, sent_words=10)
     rows = [(doc_id, sentences(rng, 20)) for doc_id in range(100)]
     rows += [(100, "a1 seldom v2"), (100, "a1 seldom v2"), (101, None), (None, "A1 unseen V2")]
