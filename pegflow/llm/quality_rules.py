@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pegflow.llm.corpus import BLANKS, ROW_KEY, bind, keyed_texts, save, text_or_empty, with_fields, with_findings
+from pegflow.llm.corpus import ROW_KEY, bind, keyed_texts, save, text_or_empty, with_fields, with_findings
 from pegflow.llm.risk_control import RiskLimit, certify_levels, choose_levels
 
 MIN_WORDS = 20
@@ -60,6 +61,19 @@ RULES = (
 )
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, made by joining those of two half windows. Far cheaper than the windows' texts."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        halves = (F.slice(hashes, start, F.size(hashes) - width) for start in (1, 1 + width))
+        return F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, width)))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = bind(hashes, partial(doubled, width=2**power))
+    return hashes
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of ``REPEAT_WINDOW`` words that occurs more than once."""
 
@@ -74,27 +88,25 @@ def _repeated_words(words: Column) -> Column:
         nothing = F.struct(F.lit(0), F.lit(0)).cast("struct<total:int,end:int>")
         return F.aggregate(F.sort_array(F.filter(ordered, has_twin).start), nothing, extend).total
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("start")))
-        # Most texts repeat no window, which is found out without sorting.
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(F.sort_array(placed), covered))
+    def window(start: Column) -> Column:
+        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(windows, count)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)
+    # Most texts repeat no window, which their hashes prove. The others are judged by the words themselves.
+    all_differ = bind(_window_hashes(words), lambda hashes: F.size(F.array_distinct(hashes)) == F.size(hashes))
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(all_differ, 0).otherwise(bind(F.sort_array(windows), covered))
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """Add the ``MEASURES`` of each text; all are 0 for a null or blank one.
 
     Only lines with a word are counted, and ``n_dup_lines`` of them equal an earlier one. ``n_stutters`` counts the
-    words that equal the one before. Characters are code points.
+    words that equal the one before. Words are separated by ASCII white space, and characters are code points.
     """
 
-    def measures(text: Column, words: Column, lines: Column) -> Column:
+    def measures(words: Column, lines: Column, unusual: Column) -> Column:
         def characters(pattern: str) -> Column:
-            return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"{pattern}+", ""))
 
         values = {
             "n_words": F.size(words),
@@ -104,17 +116,19 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_capitals": characters(r"\p{Lu}"),
-            "n_non_letters": characters(rf"[^\p{{L}}\p{{M}}{BLANKS}]"),
+            "n_non_letters": characters(r"[^\p{L}\p{M}\s]"),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASURES))
 
     text = text_or_empty()
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(f"[^{BLANKS}]+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]")).alias("lines"),
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        # No count concerns these characters, and without them little text is left to search.
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
     )
-    measured = bind(parts, lambda split: measures(text, split.words, split.lines))
+    measured = bind(parts, lambda split: measures(split.words, split.lines, split.unusual))
     return with_fields(docs, measured, lambda found: {name: found[name] for name in MEASURES})
 
 
