@@ -30,6 +30,8 @@ from pegflow.operators.skew import counted_join
 from pegflow.sources.scratch import Saved, discard
 
 _END = b""
+# Stands in a sequence of classes for a word that is still to be looked up.
+_PENDING = 255
 _BATCH_BYTES = 4 << 20
 _TOKENS_PER_SHARD = 200_000
 _TALLIED_BYTES = 1 << 19
@@ -53,8 +55,8 @@ class ClassModel:
     sent_words: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if not FIXED < self.classes <= 256 or self.smoothing <= 0 or self.core_words < 1:
-            raise ValueError("need 3 to 256 classes, positive smoothing and a core")
+        if not FIXED < self.classes <= _PENDING or self.smoothing <= 0 or self.core_words < 1:
+            raise ValueError("need 3 to 255 classes, positive smoothing and a core")
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -76,12 +78,12 @@ def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _nominate(batches: _Batches, core_words: int) -> Iterator[pa.RecordBatch]:
     """Each batch's counts of the words that are frequent in it. They only pick the core, which is then counted in full.
 
-    Under Zipf's law the last word of the core is some twenty times as frequent as the share demanded here.
+    Under Zipf's law the last word of the core is some seven times as frequent as the share demanded here.
     """
     for batch in small_batches(batches, _BATCH_BYTES):
         tokens, _ = _tokens(batch["text"])
         counted = pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
-        yield counted.filter(pc.greater(counted["count"], len(tokens) // (300 * core_words)))
+        yield counted.filter(pc.greater(counted["count"], len(tokens) // (100 * core_words)))
 
 
 def _most_frequent(counted: DataFrame, most: int) -> pa.RecordBatch:
@@ -199,31 +201,33 @@ def learn_vocabulary(training: DataFrame, model: ClassModel = ClassModel()) -> S
 
 def _encode(batches: _Batches, sent: pa.RecordBatch, smoothing: float) -> Iterator[pa.RecordBatch]:
     """Turn texts into classes. Words that were not sent count as unknown for now, and are listed as ``pending``."""
-    classes = np.append(sent["class"].to_numpy(), RARE).astype(np.uint8)
+    classes = np.append(sent["class"].to_numpy(), _PENDING).astype(np.uint8)
     log_counts = np.log10(np.append(sent["count"].to_numpy(), 0) + smoothing)
     for batch in small_batches(batches, _BATCH_BYTES):
         tokens, sizes = _tokens(batch["text"])
         places, starts = _places(tokens, sent["word"], -1), offsets_of(sizes)
         missing = (places < 0).nonzero()[0]
         per_text = np.diff(np.searchsorted(missing, starts))
-        fields = [missing - np.repeat(starts[:-1], per_text), tokens.take(missing)]
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*ROW_KEY, "trains")},
                 "n_known": sizes - per_text,
                 "log_counts": np.add.reduceat(log_counts[places], starts[:-1]),
                 "classes": as_binary(classes[places], sizes),
-                "pending": as_lists(pa.StructArray.from_arrays(fields, ["at", "word"]), per_text),
+                "pending": pc.binary_join(as_lists(tokens.take(missing), per_text), b" "),
             }
         )
 
 
 def _fill_in(batches: _Batches) -> Iterator[pa.RecordBatch]:
-    """Enter the ``found`` classes, each given as position * 256 + class, into their sequences."""
+    """Enter the ``found`` classes, each given as 256 * its number among the text's pending words + class."""
     for batch in batches:
         classes, sizes = _unpacked(batch["classes"])
         found, per_text = batch["found"].flatten().to_numpy(), batch["found"].value_lengths().fill_null(0).to_numpy()
-        classes[np.repeat(offsets_of(sizes)[:-1], per_text) + found // 256] = found % 256
+        pending = (classes == _PENDING).nonzero()[0]
+        firsts = np.searchsorted(pending, offsets_of(sizes)[:-1])
+        classes[pending] = RARE
+        classes[pending[np.repeat(firsts, per_text) + found // 256]] = found % 256
         yield batch.drop_columns(["classes", "found"]).append_column("classes", as_binary(classes, sizes))
 
 
@@ -234,10 +238,12 @@ def _class_sequences(texts: DataFrame, vocabulary: DataFrame, model: ClassModel)
     sent = pa.concat_batches([sent, *(batch.cast(sent.schema) for batch in ends)])
     schema = f"row_id long, row_hash long, trains boolean, {_SEQUENCE}"
     encode = partial(_encode, sent=sent, smoothing=model.smoothing)
-    drafts = texts.mapInArrow(encode, f"{schema}, pending array<struct<at:long,word:binary>>")
+    drafts = texts.mapInArrow(encode, f"{schema}, pending binary")
     drafts = save(drafts.withColumn("draft", F.monotonically_increasing_id()))
-    looked_up = counted_join(drafts.rows.select("draft", F.inline("pending")), vocabulary, ["word"], "count")
-    placed = F.when(F.col("class") != RARE, F.col("at") * 256 + F.col("class")).alias("placed")
+    words = F.split(F.col("pending").cast("string"), " ").cast("array<binary>")
+    pending = drafts.rows.where(F.length("pending") > 0).select("draft", F.posexplode(words).alias("at", "word"))
+    looked_up = counted_join(pending, vocabulary, ["word"], "count")
+    placed = F.when(F.col("class") != RARE, F.col("at").cast("long") * 256 + F.col("class")).alias("placed")
     # The words of a text are scattered, so collecting them before the shuffle would only make it larger.
     by_draft = looked_up.select("draft", "count", placed).repartition("draft").groupBy("draft")
     found = by_draft.agg(
