@@ -22,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -134,8 +134,11 @@ def _cells(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterato
         yield Cell(similarity, least_shared), bound
 
 
-def _cluster_members(cell: Cell, rows: Iterable[dict]) -> Iterator[tuple[int, int]]:
-    """Each member's node with its label. A later text names the clusters that it links, so scouts name them last."""
+def _cluster_members(cell: Cell, rows: Iterable[dict]) -> Iterator[tuple[int, int, int]]:
+    """Each member's node, its label, and how many members have that label.
+
+    A later text names the clusters that it links, so scouts name them last.
+    """
     members = []
     for row in rows:
         content = cell.read(row["text"])
@@ -143,7 +146,8 @@ def _cluster_members(cell: Cell, rows: Iterable[dict]) -> Iterator[tuple[int, in
         if not row["visits"]:
             cell.add(*content, row["label"])
             members.append(row["label"])
-    yield from zip(members, cell.labels, strict=True)
+    sizes = Counter(cell.labels)
+    yield from ((node, label, sizes[label]) for node, label in zip(members, cell.labels, strict=True))
 
 
 def _link_visitors(cell: Cell, rows: Iterable[dict]) -> Iterator[tuple[int, int]]:
@@ -156,18 +160,20 @@ def _link_visitors(cell: Cell, rows: Iterable[dict]) -> Iterator[tuple[int, int]
             cell.add(*content, row["label"])
 
 
-def _compare_in_cells(seats: DataFrame, texts: DataFrame, similarity: Similarity, compare: Callable) -> DataFrame:
-    """Bring each text to the cells in which it has a seat, and return the pairs of numbers that ``compare`` gives."""
+def _compare_in_cells(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, compare: Callable, columns: list[str]
+) -> DataFrame:
+    """Bring each text to the cells in which it has a seat, and return the rows of numbers that ``compare`` gives."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for cell, rows in _cells(batches, similarity) for pair in compare(cell, rows))
-        while chunk := list(islice(pairs, _PAIRS_AT_ONCE)):
-            yield pa.record_batch(list(np.array(chunk, np.int64).T), ["first", "second"])
+        results = (result for cell, rows in _cells(batches, similarity) for result in compare(cell, rows))
+        while chunk := list(islice(results, _PAIRS_AT_ONCE)):
+            yield pa.record_batch(list(np.array(chunk, np.int64).T), columns)
 
     wanted = seats.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("cell", "visits", "label")).alias("seats"))
     seated = once_per_row(texts.join(wanted, list(ROW_KEY))).select("text", F.inline("seats"))
     ordered = seated.repartition("cell").sortWithinPartitions("cell", "visits", F.desc("label"))
-    return ordered.mapInArrow(run, "first long, second long")
+    return ordered.mapInArrow(run, ", ".join(f"{name} long" for name in columns))
 
 
 def _each_of(count: Column) -> Column:
@@ -175,7 +181,7 @@ def _each_of(count: Column) -> Column:
 
 
 def _label_families(nodes: DataFrame, texts: DataFrame, similarity: Similarity, cell_size: int) -> Saved:
-    """The first phase: give each node its ``cell``, the size of its family and a ``label``."""
+    """The first phase: give each node its ``cell``, a ``label``, and an estimate of how many ``allies`` share that."""
     places = F.sum(F.greatest(F.lit(1), F.col("n_shingles") / _SHINGLES_PER_PLACE).cast("long"))
     # The nodes in most lists have least text of their own, and so are the likeliest to link with their relatives.
     merit, draw = F.struct(F.size("lists"), "node"), F.pmod(F.xxhash64("node"), F.lit(_SCOUTS))
@@ -194,8 +200,9 @@ def _label_families(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
     visits = tours.select(F.inline("scouts"), F.xxhash64("family", "part").alias("cell"), F.lit(True).alias("visits"))
     members = placed.where("relatives > 1").select(*ROW_KEY, "node", "cell", F.lit(False).alias("visits"))
     seats = members.unionByName(visits).withColumnRenamed("node", "label")
-    labels = _compare_in_cells(seats, texts, similarity, _cluster_members).toDF("node", "label")
-    labelled = save(placed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    labels = _compare_in_cells(seats, texts, similarity, _cluster_members, ["node", "label", "allies"])
+    settled = {"label": F.coalesce("label", "node"), "allies": F.zeroifnull(F.col("allies") - 1) * F.col("cells")}
+    labelled = save(placed.join(labels, "node", "left").withColumns(settled))
     families.discard()
     return labelled
 
@@ -206,7 +213,7 @@ def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
     A short list is one tile. A long one is cut both ways, and nodes with its most common label are no guests, so
     the list of a large group of near copies takes as many tiles as its length and not as its square.
     """
-    traits = ("node", "label", "cell", "relatives", "n_shingles", "spare", "bitmap")
+    traits = ("node", "label", "cell", "allies", "n_shingles", "spare", "bitmap")
     entries = nodes.select(*traits, F.inline("lists"))
     short = entries.where(F.col("holders") <= tile_size).select(*traits, "value", F.lit(True), F.lit(True))
     long = entries.where(F.col("holders") > tile_size)
@@ -250,9 +257,9 @@ def _meetings(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[np.ndarray,
 
 
 def _visits(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[int, int]]:
-    """For nodes that meet and whose sketches may overlap enough: that of the smaller family, and the other's cell."""
-    nodes, labels, cells, sizes, spare = (
-        tiles[name].to_numpy() for name in ("node", "label", "cell", "relatives", "spare")
+    """For nodes that meet and whose sketches may overlap enough: the one with fewer allies, and the other's cell."""
+    nodes, labels, cells, allies, spare = (
+        tiles[name].to_numpy() for name in ("node", "label", "cell", "allies", "spare")
     )
     bitmaps = np.frombuffer(b"".join(tiles["bitmap"].to_pylist()), np.uint64).reshape(len(tiles), -1)
     for one, other in _meetings(tiles, percent):
@@ -260,7 +267,7 @@ def _visits(tiles: pa.RecordBatch, percent: int) -> Iterator[tuple[int, int]]:
         one, other = one[undecided], other[undecided]
         close = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1) <= spare[one] + spare[other]
         one, other = one[close], other[close]
-        goes = np.where(sizes[one] == sizes[other], cells[one] < cells[other], sizes[one] < sizes[other])
+        goes = np.where(allies[one] == allies[other], cells[one] < cells[other], allies[one] < allies[other])
         visitors, hosts = np.where(goes, one, other), np.where(goes, other, one)
         yield from set(zip(nodes[visitors].tolist(), cells[hosts].tolist(), strict=True))
 
@@ -282,9 +289,14 @@ def _links_between_labels(nodes: DataFrame, texts: DataFrame, similarity: Simila
     merged = tours.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("cells"))).alias("cells"))
     visits = save(merged.select("node", F.explode("cells").alias("cell")))
     known = nodes.select(*ROW_KEY, "node", "label", "cell")
-    visitors = visits.rows.join(known.drop("cell"), "node").withColumn("visits", F.lit(True))
-    members = known.join(visits.rows.select("cell").distinct(), "cell").withColumn("visits", F.lit(False))
-    pairs = _compare_in_cells(members.unionByName(visitors), texts, similarity, _link_visitors)
+    # A cell with many visitors is set up several times, and each visitor goes to one of its copies.
+    crowds = visits.rows.groupBy("cell").agg(F.count("*").alias("crowd"))
+    copies = F.ceil(F.col("crowd") / tile_size)
+    visitors = counted_join(visits.rows, crowds, ["cell"], "crowd").join(known.drop("cell"), "node")
+    visitors = visitors.withColumns({"copy": F.pmod(F.xxhash64("node"), copies), "visits": F.lit(True)})
+    members = known.join(crowds, "cell").withColumns({"copy": _each_of(copies), "visits": F.lit(False)})
+    seats = members.unionByName(visitors).withColumn("cell", F.xxhash64("cell", "copy"))
+    pairs = _compare_in_cells(seats, texts, similarity, _link_visitors, ["first", "second"])
     both_ways = pairs.select(F.stack(F.lit(2), "first", "second", "second", "first").alias("wallet", "other"))
     links = save(both_ways.groupBy("wallet", "other").agg(F.count("*").alias("weight")))
     visits.discard()
