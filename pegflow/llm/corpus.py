@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from pegflow.llm.arrays import text_slices
 from pegflow.sources.scratch import Saved
 
-# What separates words, for use in a character class: space, tab, line feed, vertical tab, form feed, return.
-BLANKS = r"\x20\x09-\x0D"
-
 # Ids may be null or repeated, so a row goes by its id and its text. Rows equal in both get equal results.
 ROW_KEY = ("row_id", "row_hash")
 
@@ -93,8 +90,3 @@ def save(frame: DataFrame, **aggregates: Column) -> Saved:
         return Saved(frame, **aggregates)
     finally:
         settings.set(_RELEASE_SHUFFLES, previous)
-
-
-def discard(*steps: Saved) -> None:
-    for step in steps:
-        step.discard()

@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from pegflow.llm.arrays import as_lists, merged_intervals, mix, offsets_of, ranges, runs, small_batches, whole_groups
-from pegflow.llm.corpus import ROW_KEY, bind, discard, keyed_texts, once_per_row, save, text_bytes, with_findings
+from pegflow.llm.corpus import ROW_KEY, bind, keyed_texts, once_per_row, save, text_bytes, with_findings
 from pegflow.llm.suffix_array import SuffixSorter, leading_words
 from pegflow.operators.skew import counted_join
+from pegflow.sources.scratch import discard
 
 # A long text is cut into stretches in parts of so many windows, which bounds the memory it takes.
 _WINDOWS_PER_PART = 1 << 18

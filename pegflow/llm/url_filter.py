@@ -12,8 +12,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegflow.llm.corpus import bind, discard, save
+from pegflow.llm.corpus import bind, save
 from pegflow.operators.skew import counted_join, rows_per_piece
+from pegflow.sources.scratch import discard
 
 _ENTRY = ["pattern", "list_name", "allows"]
 _CAPTURE = ["address", "fetched_at"]
