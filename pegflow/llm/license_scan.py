@@ -6,9 +6,8 @@ then matched against that sequence in order. All of it is one expression per row
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +17,26 @@ from pegflow.llm.license_rules import CATEGORIES, PREAMBLE, RULES, SENTENCES, Kn
 
 _OTHER = "_"
 
+# Folding just these spares every executor the Unicode case tables, which Spark takes long to build on first use.
+_LATIN_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x100))))
+
 # End punctuation before white space, unless it abbreviates or numbers a clause; or a line without words.
 # A single line break ends nothing, because licence texts are usually wrapped.
-_SENTENCE_END = r"[.!?](?<!\b(?:v|ver|inc|ltd)\.)(?<![\n*#/] {0,4}[0-9]\.)[^\p{L}\p{N}\s]{0,4}\s|\n[ \t\r*#/]{0,80}\n"
+_SENTENCE_END = r"[.!?](?<!\b(?i:v|ver|inc|ltd)\.)(?<![\n*#/] {0,4}[0-9]\.)[^\p{L}\p{N}\s]{0,4}\s|\n[ \t\r*#/]{0,80}\n"
 
 
 def normalize(sentence: Column) -> Column:
-    """The words of a lower-cased sentence with one space between them and at both ends."""
-    spaced = F.regexp_replace(F.concat(F.lit(" "), sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    """The words of a sentence, Latin letters in lower case, with one space between them and at both ends."""
+    folded = F.translate(sentence, _LATIN_CAPITALS, _LATIN_CAPITALS.lower())
+    spaced = F.regexp_replace(F.concat(F.lit(" "), folded, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
     return F.replace(spaced, F.lit("licence"), F.lit("license"))
 
 
-def _has_cue(lowered: Column, known: Sequence[KnownSentence]) -> Column:
-    return reduce(or_, (lowered.contains(cue) for cue in sorted({sentence.cue for sentence in known})))
+def _has_cue(text: Column, known: Sequence[KnownSentence]) -> Column:
+    return text.rlike("(?i)" + "|".join(sorted({re.escape(sentence.cue) for sentence in known})))
 
 
-def _identifiers(lowered: Column, known: Sequence[KnownSentence]) -> Column:
+def _identifiers(text: Column, known: Sequence[KnownSentence]) -> Column:
     """The names of the known sentences in the order of the text. A sentence that runs on may hold several."""
 
     def recognized(sentence: Column) -> Column:
@@ -48,7 +51,7 @@ def _identifiers(lowered: Column, known: Sequence[KnownSentence]) -> Column:
         found = F.when(_has_cue(sentence, known), bind(normalize(sentence), recognized))
         return F.coalesce(found, F.array(F.lit(_OTHER)))
 
-    return F.flatten(F.transform(F.split(lowered, _SENTENCE_END), identified))
+    return F.flatten(F.transform(F.split(text, _SENTENCE_END), identified))
 
 
 def _rule_pattern(rule: LicenseRule) -> str:
@@ -95,7 +98,7 @@ def find_licenses(
             "license_sentences": found.sentences,
         }
 
-    def scanned(lowered: Column) -> Column:
-        return F.when(_has_cue(lowered, known), _identifiers(lowered, known)).otherwise(F.array())
+    def scanned(text: Column) -> Column:
+        return F.when(_has_cue(text, known), _identifiers(text, known)).otherwise(F.array())
 
-    return with_fields(docs, bind(bind(F.lower(text_or_empty()), scanned), evidence), columns)
+    return with_fields(docs, bind(bind(text_or_empty(), scanned), evidence), columns)
