@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pegflow.llm.arrays import as_lists, offsets_of, ranges, runs
 from pegflow.llm.corpus import ROW_KEY, keyed_texts, save, text_bytes, text_function, with_findings
-from pegflow.llm.qgrams import PassageIndex
+from pegflow.llm.qgrams import WHOLE, PassageIndex
 from pegflow.operators.reshape import stack
 
 _LEAKS = "array<struct<item_id:long,edits:long,start:long,end:long>>"
@@ -25,11 +25,14 @@ _SPACE = ord(" ")
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A text leaks an item if it holds one of the item's passages with at most ``edit_percent`` of it edited.
+    """A text leaks an item if it holds one of its passages or excerpts with at most ``edit_percent`` of that edited.
 
     Both are compared in lower case, with each run of anything but letters and digits read as one space. An item is one
     passage, or half-overlapping ones if it has more than ``passage_chars`` characters. Items under ``min_chars`` are
     not searched for, since clean texts hold them by chance. ``q`` and ``block_chars`` do not change the result.
+
+    A passage has an excerpt of ``excerpt_chars`` at every ``excerpt_stride`` and at its end, so that a quote is found
+    also when it is partial or has lost lines. By default any 47 characters in a row, some eight words, are enough.
     """
 
     edit_percent: int = 10
@@ -37,10 +40,14 @@ class LeakRule:
     passage_chars: int = 256
     q: int = 8
     block_chars: int = 250_000
+    excerpt_chars: int = 48
+    excerpt_stride: int = 8
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_percent < 50 and 2 <= self.min_chars <= self.passage_chars and self.q > 0):
             raise ValueError("need an edit share under 50%, 2 <= min_chars <= passage_chars and a positive q")
+        if not 0 < self.excerpt_stride <= self.excerpt_chars:
+            raise ValueError("need 0 < excerpt_stride <= excerpt_chars")
 
 
 class _Folding:
@@ -86,15 +93,19 @@ def _blocks(benchmark: DataFrame, folding: _Folding, rule: LeakRule) -> Iterator
 
 def _leaks_of_block(block: list[tuple[int, np.ndarray]], folding: _Folding, rule: LeakRule) -> Column:
     item_ids = pa.array([item_id for item_id, _ in block], pa.int64())
-    index = PassageIndex([passage for _, passage in block], rule.edit_percent, rule.q)
+    passages = [passage for _, passage in block]
+    index = PassageIndex(passages, rule.edit_percent, rule.q, rule.excerpt_chars, rule.excerpt_stride)
 
     def search(texts: list[bytes]) -> pa.Array:
         folded, origins, text_starts = folding.join(texts, index.gap)
-        passage, edits, start, end = index.search(folded)
+        passage, edits, start, end, excerpt = index.search(folded)
         start, end = origins.take(start, mode="clip"), origins.take(end - 1, mode="clip") + 1
         owner = np.searchsorted(text_starts, end, "left") - 1
-        best_first = np.lexsort((start, end, edits, passage, owner))
-        best = best_first[runs(owner[best_first], passage[best_first])[0]]
+        best_first = np.lexsort((start, end, edits, excerpt, passage, owner))
+        best = best_first[runs(owner[best_first], passage[best_first], excerpt[best_first])[0]]
+        # A passage that is found whole comes before its excerpts, and stands for them.
+        whole, (firsts, sizes) = excerpt[best] == WHOLE, runs(owner[best], passage[best])
+        best = best[whole | ~np.repeat(whole[firsts], sizes)]
         first, length = text_starts[owner[best]], np.diff(text_starts)[owner[best]] - index.gap
         span = [np.clip(bound[best] - first, 0, length) for bound in (start, end)]
         fields = [item_ids.take(passage[best]), edits[best], *span]
@@ -107,6 +118,7 @@ def _leaks_of_block(block: list[tuple[int, np.ndarray]], folding: _Folding, rule
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add ``leaks``: for each passage found, its ``item_id``, the fewest ``edits`` and where that occurrence lies.
 
+    Where a text holds only part of a passage, each excerpt found is listed in the same way.
     ``benchmark`` has ``item_id`` and ``text``. Spans are code points of the original text, with exclusive ends.
     Null and empty texts and items match nothing, an item without an id is reported with a null one, and a repeated
     item is reported once. Every row is searched by itself. Each block of the benchmark takes a pass over the corpus.

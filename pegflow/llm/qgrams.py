@@ -3,6 +3,9 @@
 An edit destroys at most q of a passage's q-grams. So where a passage of m characters occurs with at most k edits,
 at least m - q + 1 - k * q of its q-grams occur too, all on k + 1 neighbouring diagonals. Shared q-grams are counted in
 bands that overlap by at least that much, and only bands that reach the bound are aligned. No occurrence is lost.
+
+The same holds for a passage's short excerpts. They use the passage's entries, so their overlap does not grow the index:
+a narrow band must reach an excerpt's bound over the whole passage, and only then is it counted excerpt by excerpt.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ import numpy as np
 
 from pegflow.llm.arrays import bounded_slices, offsets_of, ranges, runs
 
+WHOLE = -1
+
 _HITS_AT_ONCE = 1 << 21
 _BANDS_AT_ONCE = 2_048
 
@@ -27,22 +32,36 @@ def _gram_buckets(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
     return hashes >> (32 - bits)
 
 
+def _in_parts(bands: np.ndarray) -> Iterator[np.ndarray]:
+    return (bands[:, at : at + _BANDS_AT_ONCE] for at in range(0, bands.shape[1], _BANDS_AT_ONCE))
+
+
 class PassageIndex:
-    """The q-grams of some passages, which are arrays of code points above 0, each with its budget of edits."""
+    """The q-grams of some passages, which are arrays of code points above 0, each with its budget of edits.
+
+    A passage longer than ``excerpt_chars`` also has an excerpt of that length at every ``stride`` and at its end.
+    """
 
-    def __init__(self, passages: Sequence[np.ndarray], edit_percent: int, q: int):
+    def __init__(
+        self, passages: Sequence[np.ndarray], edit_percent: int, q: int, excerpt_chars: int = 0, stride: int = 1
+    ):
         self._lengths = np.array([len(passage) for passage in passages])
         self._budgets = self._lengths * edit_percent // 100
-        # The lemma must leave at least one q-gram to every passage.
-        self._q = min(q, int((self._lengths // (self._budgets + 1)).min()))
+        self._longest, self._edit_percent = int(self._lengths.max()), edit_percent
+        self._excerpt, self._stride = min(excerpt_chars or self._longest, self._longest), stride
+        excerpt_budget = self._excerpt * edit_percent // 100
+        # The lemma must leave at least one q-gram to every passage and excerpt.
+        self._q = min(q, int((self._lengths // (self._budgets + 1)).min()), self._excerpt // (excerpt_budget + 1))
         self._bounds = self._lengths + 1 - self._q * (self._budgets + 1)
-        self._bin_bits = int(self._budgets.max()).bit_length()
+        excerpt_bound = self._excerpt + 1 - self._q * (excerpt_budget + 1)
+        self._excerpt_bounds = np.where(self._lengths > self._excerpt, excerpt_bound, np.iinfo(np.int64).max)
+        self._bin_bits, self._excerpt_bits = int(self._budgets.max()).bit_length(), excerpt_budget.bit_length()
         self._characters, self._offsets = np.concatenate(passages), offsets_of(self._lengths)
-        self._longest = int(self._lengths.max())
 
         grams = self._lengths - self._q + 1
         self._bits = int(grams.sum()).bit_length() + 4
-        buckets = _gram_buckets(self._characters, self._q, self._bits)[ranges(self._offsets[:-1], grams)]
+        self._buckets = _gram_buckets(self._characters, self._q, self._bits)
+        buckets = self._buckets[ranges(self._offsets[:-1], grams)]
         # A hit at a text position lies on the diagonal that is this entry plus the position.
         entries = (np.repeat(np.arange(len(passages)), grams) << 40) + self._longest - ranges(0, grams)
         self._entries = entries[np.argsort(buckets)]
@@ -54,9 +73,8 @@ class PassageIndex:
         """So many zeros between two texts keep any alignment from spanning both."""
         return 1 << self._bin_bits
 
-    def _bin_counts(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bins of diagonals, each of one passage, in which q-grams are shared, and how many."""
-        buckets = _gram_buckets(text, self._q, self._bits)
+    def _bin_counts(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The narrow bins of diagonals, each of one passage, in which a text's q-grams are shared, and how many."""
         places = self._used.take(buckets).nonzero()[0]
         buckets = buckets[places]
         firsts = self._firsts.take(buckets)
@@ -64,7 +82,7 @@ class PassageIndex:
         bins, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for part in bounded_slices(sizes, _HITS_AT_ONCE):
             diagonals = self._entries[ranges(firsts[part], sizes[part])] + np.repeat(places[part], sizes[part])
-            hits = np.sort(diagonals >> self._bin_bits)
+            hits = np.sort(diagonals >> self._excerpt_bits)
             starts, lengths = runs(hits)
             if len(bins):
                 bins, merged = np.unique(np.concatenate((bins, hits[starts])), return_inverse=True)
@@ -73,43 +91,80 @@ class PassageIndex:
                 bins, counts = hits[starts], lengths
         return bins, counts
 
-    def candidate_bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the lowest diagonal of each band of two bins that shares enough q-grams."""
-        bins, counts = self._bin_counts(text)
-        counts[:-1] += counts[1:] * (bins[1:] == bins[:-1] + 1)
-        bands = bins[counts >= self._bounds[bins >> (40 - self._bin_bits)]] << self._bin_bits
+    def _bands(self, bins: np.ndarray, counts: np.ndarray, bits: int, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        totals = counts.copy()
+        totals[:-1] += counts[1:] * (bins[1:] == bins[:-1] + 1)
+        bands = bins[totals >= bounds[bins >> (40 - bits)]] << bits
         return bands >> 40, (bands & ((1 << 40) - 1)) - self._longest
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> Iterator[np.ndarray]:
+    def _passage_bands(self, bins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        wide = bins >> (self._bin_bits - self._excerpt_bits)
+        starts = runs(wide)[0]
+        return self._bands(wide[starts], np.add.reduceat(counts, starts), self._bin_bits, self._bounds)
+
+    def candidate_bands(self, text: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passage and the lowest diagonal of each band of two bins that shares enough q-grams for all of it."""
+        return self._passage_bands(*self._bin_counts(_gram_buckets(text, self._q, self._bits)))
+
+    def _excerpt_bands(self, buckets: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+        """Three rows: the passage, the lowest diagonal and the start of each excerpt that shares enough q-grams."""
+        bands = self._bands(bins, counts, self._excerpt_bits, self._excerpt_bounds)
+        width, places = 2 << self._excerpt_bits, np.arange(self._longest + (2 << self._excerpt_bits))
+        for passages, lowest in _in_parts(np.stack(bands)):
+            own = self._buckets.take(self._offsets[passages, None] + places[: self._longest], mode="clip")
+            seen, shared = buckets.take(lowest[:, None] + places, mode="clip"), np.zeros(own.shape, bool)
+            for diagonal in range(width):
+                shared |= own == seen[:, diagonal : diagonal + self._longest]
+            before = np.pad(shared, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32)
+            last = self._lengths[passages] - self._excerpt
+            excerpts = 1 + (last + self._stride - 1) // self._stride
+            band = np.repeat(np.arange(len(passages)), excerpts)
+            starts = np.minimum(ranges(0, excerpts) * self._stride, last[band])
+            totals = before[band, starts + self._excerpt - self._q + 1] - before[band, starts]
+            enough = totals >= self._excerpt_bounds[passages[band]]
+            yield np.stack((passages[band[enough]], lowest[band[enough]], starts[enough]))
+
+    def _align(self, text: np.ndarray, bands: np.ndarray, bits: int) -> Iterator[np.ndarray]:
         """Banded edit distance with free ends in the text, for many bands at once and one passage character a step.
 
         A cell holds edits * width + the diagonal on which its best alignment began.
         """
-        width = 3 * self.gap
-        diagonals = np.arange(width, dtype=np.int32)
+        passages, lowest, excerpts = bands
+        skipped, lengths = np.maximum(excerpts, 0), np.where(excerpts == WHOLE, self._lengths[passages], self._excerpt)
+        # Edits can lead an alignment through the bin below without sharing a q-gram there.
+        lowest, width = lowest + skipped - (1 << bits), 3 << bits
+        offsets, limits = self._offsets[passages] + skipped, width * (lengths * self._edit_percent // 100 + 1)
+        diagonals, live = np.arange(width, dtype=np.int32), np.arange(len(passages))
         cells = np.tile(diagonals, (len(passages), 1))
         for step in range(self._longest):
-            seen = text.take((lowest + step)[:, None] + diagonals, mode="clip")
-            ahead = cells + np.int32(width) * (seen != self._characters[self._offsets[passages] + step, None])
+            seen = text.take((lowest[live] + step)[:, None] + diagonals, mode="clip")
+            ahead = cells + np.int32(width) * (seen != self._characters[offsets[live] + step, None])
             np.minimum(ahead[:, :-1], cells[:, 1:] + width, out=ahead[:, :-1])
             cells = np.minimum.accumulate(ahead - width * diagonals, axis=1) + width * diagonals
-            within = cells < width * (self._budgets[passages, None] + 1)
-            whole = self._lengths[passages] == step + 1
-            if whole.any():
-                band, last = (within & whole[:, None]).nonzero()
-                edits, first = np.divmod(cells[band, last], width)
-                yield np.stack((passages[band], edits, lowest[band] + first, lowest[band] + last + step + 1))
-            going = within.any(axis=1) & ~whole
-            passages, lowest, cells = passages[going], lowest[going], cells[going]
-            if not len(passages):
+            within = cells < limits[live, None]
+            ended = lengths[live] == step + 1
+            if ended.any():
+                row, last = (within & ended[:, None]).nonzero()
+                (edits, first), band = np.divmod(cells[row, last], width), live[row]
+                span = lowest[band] + first, lowest[band] + last + step + 1
+                yield np.stack((passages[band], edits, *span, excerpts[band]))
+            going = within.any(axis=1) & ~ended
+            live, cells = live[going], cells[going]
+            if not len(live):
                 return
 
     def search(self, text: np.ndarray) -> np.ndarray:
-        """Four rows: the passage, edits, start and end of alignments within budget. Zeros must surround the text."""
-        passages, lowest = self.candidate_bands(text)
-        found = [np.zeros((4, 0), np.int64)]
-        for at in range(0, len(passages), _BANDS_AT_ONCE):
-            part = slice(at, at + _BANDS_AT_ONCE)
-            # Edits can lead an alignment through the bin below without sharing a q-gram there.
-            found += self._align(text, passages[part], lowest[part] - self.gap)
+        """Five rows: the passage, edits, start, end and excerpt of alignments within budget.
+
+        An excerpt goes by its start in the passage, and all of the passage by ``WHOLE``. Zeros must surround the text.
+        """
+        buckets = _gram_buckets(text, self._q, self._bits)
+        bins, counts = self._bin_counts(buckets)
+        passages, lowest = self._passage_bands(bins, counts)
+        found = [np.zeros((5, 0), np.int64)]
+        for part in _in_parts(np.stack((passages, lowest, np.full(len(passages), WHOLE)))):
+            found += self._align(text, part, self._bin_bits)
+        for bands in self._excerpt_bands(buckets, bins, counts):
+            for part in _in_parts(bands):
+                found += self._align(text, part, self._excerpt_bits)
         return np.concatenate(found, axis=1)

@@ -31,6 +31,14 @@ def fewest_edits(passage: str, text: str) -> int:
     return int(row.min())
 
 
+def leaked_edits(passage: str, text: str) -> set[int]:
+    """The edits of the passage if they are within budget, or else those of each excerpt that is."""
+    if (edits := fewest_edits(passage, text)) <= len(passage) // 10:
+        return {edits}
+    starts = [*range(0, len(passage) - 48, 8), len(passage) - 48] if len(passage) > 48 else []
+    return {edits for start in starts if (edits := fewest_edits(passage[start : start + 48], text)) <= 4}
+
+
 def corrupted(rng: random.Random, text: str, edits: int, kinds: str = "ids") -> str:
     """A deliberately damaged copy, with characters inserted, deleted or substituted."""
     for _ in range(edits):
@@ -54,6 +62,22 @@ def test_filter_loses_no_alignment_within_the_budget(percent, q):
         assert min(found[1][found[0] == number], default=None) == (best if best <= budget else None)
 
 
+@pytest.mark.parametrize(("percent", "q"), [(10, 8), (25, 3), (0, 11)])
+def test_filter_loses_no_excerpt_within_the_budget(percent, q):
+    rng = random.Random(percent)
+    passages = [prose(rng, 60)[:length] for length in (49, 79, 150, 256)]
+    index = PassageIndex([codes(passage) for passage in passages], percent, q, 48, 8)
+    for trial in range(60):
+        passage = passages[number := trial % len(passages)]
+        part = passage[rng.randrange(len(passage) - 44) :][: rng.randint(44, 90)]
+        text = prose(rng, rng.randint(0, 9)) + corrupted(rng, part, rng.randint(0, percent)) + prose(rng, trial % 3)
+        found = index.search(np.pad(codes(text), index.gap))
+        for start in [*range(0, len(passage) - 48, 8), len(passage) - 48]:
+            best = fewest_edits(passage[start : start + 48], text)
+            edits = found[1][(found[0] == number) & (found[4] == start)]
+            assert min(edits, default=None) == (best if best <= 48 * percent // 100 else None)
+
+
 def test_filter_passes_few_bands_of_unrelated_text():
     rng = random.Random(1)
     index = PassageIndex([codes(prose(rng, 30)) for _ in range(50)], 10, 8)
@@ -71,8 +95,8 @@ def test_matches_brute_force(spark, block_chars):
     passages = {(item, folded(text).strip()) for item, text in items if len(folded(text)) >= 32}
     expected = Counter()
     for doc_id, text in rows:
-        distances = [(item, fewest_edits(passage, folded(text)), len(passage)) for item, passage in passages]
-        expected[doc_id, frozenset((item, edits) for item, edits, length in distances if edits <= length // 10)] += 1
+        leaks = ((item, edits) for item, passage in passages for edits in leaked_edits(passage, folded(text)))
+        expected[doc_id, frozenset(leaks)] += 1
     benchmark = frame(spark, items).toDF("item_id", "text")
     result = find_leaks(frame(spark, rows), benchmark, LeakRule(block_chars=block_chars))
     assert Counter((row.doc_id, frozenset(leak[:2] for leak in row.leaks)) for row in result.collect()) == expected
@@ -89,6 +113,12 @@ def test_spans_are_those_of_the_original_text_and_parts_of_long_items_count(spar
     assert {leak.item_id for leak in second.leaks} == {2}
 
 
+def test_any_47_characters_of_an_item_are_found(spark):
+    item = prose(random.Random(5), 120)
+    docs = frame(spark, [(at, item[at : at + 47]) for at in range(len(item) - 46)])
+    assert find_leaks(docs, frame(spark, [(1, item)]).toDF("item_id", "text")).where("size(leaks) = 0").isEmpty()
+
+
 def test_query_flags_just_the_documents_that_quote_an_item(spark, source):
     items = [(item, folded(text).strip()) for item, text in stored_rows(source, "benchmark", "item_id")]
     texts = {doc_id: folded(text) for doc_id, text in stored_rows(source)}

@@ -43,6 +43,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row[name] for row in final.values() for name in clashing} == {"mine"}
 
 
+def test_a_quote_is_found_after_line_dedup_has_cut_its_inner_lines(spark, tmp_path):
+    rng = random.Random(2)
+    lines = [prose(rng, words) for words in (13, 12, 12, 3)]
+    item = "\n".join(lines)
+    rows = [(doc_id, f"{prose(rng, 40)} {item} {prose(rng, 40)}") for doc_id in (1, 2, 3)] + [(4, prose(rng, 80))]
+    source = write_corpus(tmp_path, rows, items=[(1, item)])
+    cut = corpus_pipeline.drop_shared_lines(spark, read_table(spark, source, "documents"), source)
+    assert sorted(sum(line in row.text for line in lines) for row in cut.collect()) == [0, 2, 2, 4]
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, cut, source).collect()] == [4]
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "piece_ids", "round_trip", "n_pieces"]
