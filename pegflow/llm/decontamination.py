@@ -28,8 +28,9 @@ class LeakRule:
     """A text leaks an item if it holds one of its passages or excerpts with at most ``edit_percent`` of that edited.
 
     Both are compared in lower case, with each run of anything but letters and digits read as one space. An item is one
-    passage, or half-overlapping ones if it has more than ``passage_chars`` characters. Items under ``min_chars`` are
-    not searched for, since clean texts hold them by chance. ``q`` and ``block_chars`` do not change the result.
+    passage, or half-overlapping ones if it has more than ``passage_chars`` characters. An item under ``min_chars`` must
+    occur without an edit and as whole words, since clean texts come close to it by chance. ``q`` and ``block_chars`` do
+    not change the result.
 
     A passage has an excerpt of ``excerpt_chars`` at every ``excerpt_stride`` and at its end, so that a quote is found
     also when it is partial or has lost lines. By default any 47 characters in a row, some eight words, are enough.
@@ -73,7 +74,7 @@ class _Folding:
     def passages(self, item: bytes, rule: LeakRule) -> list[np.ndarray]:
         folded = self.join([b" " + item + b" "], gap=1)[0][2:-2]
         last = max(0, len(folded) - rule.passage_chars)
-        starts = [*range(0, last, rule.passage_chars // 2), last] if len(folded) >= rule.min_chars else []
+        starts = [*range(0, last, rule.passage_chars // 2), last] if len(folded) else []
         return [folded[start : start + rule.passage_chars] for start in starts]
 
 
@@ -91,10 +92,35 @@ def _blocks(benchmark: DataFrame, folding: _Folding, rule: LeakRule) -> Iterator
         yield block
 
 
+class _BlockIndex:
+    """Searches for passages within their budgets of edits, and for those under ``min_chars`` as exact whole words."""
+
+    def __init__(self, passages: Sequence[np.ndarray], rule: LeakRule):
+        short = np.array([len(passage) < rule.min_chars for passage in passages])
+        self._long, self._short = (~short).nonzero()[0], short.nonzero()[0]
+        long = [passages[number] for number in self._long]
+        spaced = [np.pad(passages[number], 1, constant_values=_SPACE) for number in self._short]
+        excerpts = rule.excerpt_chars, rule.excerpt_stride
+        self._edited = PassageIndex(long, rule.edit_percent, rule.q, *excerpts) if long else None
+        self._exact = PassageIndex(spaced, 0, rule.q) if spaced else None
+        # The exact search reads a gap as spaces. No passage has two in a row, so none is found across it.
+        self.gap = max(2, self._edited.gap if self._edited else 0)
+
+    def search(self, text: np.ndarray) -> np.ndarray:
+        """The rows of ``PassageIndex.search``."""
+        found = []
+        if self._edited:
+            passage, *others = self._edited.search(text)
+            found.append(np.stack((self._long[passage], *others)))
+        if self._exact:
+            passage, edits, start, end, excerpt = self._exact.search(np.where(text == 0, _SPACE, text))
+            found.append(np.stack((self._short[passage], edits, start + 1, end - 1, excerpt)))
+        return np.concatenate(found, axis=1)
+
+
 def _leaks_of_block(block: list[tuple[int, np.ndarray]], folding: _Folding, rule: LeakRule) -> Column:
     item_ids = pa.array([item_id for item_id, _ in block], pa.int64())
-    passages = [passage for _, passage in block]
-    index = PassageIndex(passages, rule.edit_percent, rule.q, rule.excerpt_chars, rule.excerpt_stride)
+    index = _BlockIndex([passage for _, passage in block], rule)
 
     def search(texts: list[bytes]) -> pa.Array:
         folded, origins, text_starts = folding.join(texts, index.gap)
@@ -120,8 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     Where a text holds only part of a passage, each excerpt found is listed in the same way.
     ``benchmark`` has ``item_id`` and ``text``. Spans are code points of the original text, with exclusive ends.
-    Null and empty texts and items match nothing, an item without an id is reported with a null one, and a repeated
-    item is reported once. Every row is searched by itself. Each block of the benchmark takes a pass over the corpus.
+    Texts and items without a letter or digit match nothing, an item without an id is reported with a null one, and a
+    repeated item once. Every row is searched by itself. Each block of the benchmark takes a pass over the corpus.
     """
     folding, leaks, earlier = _Folding(), F.array().cast(_LEAKS), []
     for number, block in enumerate(_blocks(benchmark, folding, rule)):

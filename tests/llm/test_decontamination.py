@@ -33,6 +33,8 @@ def fewest_edits(passage: str, text: str) -> int:
 
 def leaked_edits(passage: str, text: str) -> set[int]:
     """The edits of the passage if they are within budget, or else those of each excerpt that is."""
+    if len(passage) < 32:
+        return {0} if f" {passage} " in f" {text} " else set()
     if (edits := fewest_edits(passage, text)) <= len(passage) // 10:
         return {edits}
     starts = [*range(0, len(passage) - 48, 8), len(passage) - 48] if len(passage) > 48 else []
@@ -92,7 +94,7 @@ def test_matches_brute_force(spark, block_chars):
     texts = [f"{prose(rng, 30)} {corrupted(rng, text, rng.randint(0, 25))}" for _, text in items[:8] * 4]
     texts += [items[1][1].upper().replace(" ", ",\n"), items[2][1][:70], items[2][1][70:], "too short"]
     rows = [*enumerate([*texts, " ".join(texts)]), *odd_rows()[:6], *odd_rows()[7:]]
-    passages = {(item, folded(text).strip()) for item, text in items if len(folded(text)) >= 32}
+    passages = {(item, folded(text).strip()) for item, text in items if text}
     expected = Counter()
     for doc_id, text in rows:
         leaks = ((item, edits) for item, passage in passages for edits in leaked_edits(passage, folded(text)))
@@ -119,6 +121,15 @@ def test_any_47_characters_of_an_item_are_found(spark):
     assert find_leaks(docs, frame(spark, [(1, item)]).toDF("item_id", "text")).where("size(leaks) = 0").isEmpty()
 
 
+@pytest.mark.parametrize("others", [[], [(4, prose(random.Random(6), 30))]])
+def test_short_items_match_exactly_and_as_whole_words(spark, others):
+    texts = ["Red fox", "😀 The RED -- fox!", "bred fox", "red foxes", "red fix", "a red", "fox", "7", "17 ?!", None]
+    benchmark = frame(spark, [*others, (1, "red fox?"), (2, "7"), (3, "?!")]).toDF("item_id", "text")
+    result = find_leaks(frame(spark, enumerate(texts)).coalesce(1), benchmark).collect()
+    found = {row.doc_id: [tuple(leak) for leak in row.leaks] for row in result if row.leaks}
+    assert found == {0: [(1, 0, 0, 7)], 1: [(1, 0, 6, 16)], 7: [(2, 0, 0, 1)]}
+
+
 def test_query_flags_just_the_documents_that_quote_an_item(spark, source):
     items = [(item, folded(text).strip()) for item, text in stored_rows(source, "benchmark", "item_id")]
     texts = {doc_id: folded(text) for doc_id, text in stored_rows(source)}
