@@ -154,7 +154,7 @@ def tally_holdout(measured: DataFrame, labels: DataFrame, rules: Sequence[Qualit
 def judge(measured: DataFrame, levels: Mapping[str | None, int], rules: Sequence[QualityRule] = RULES) -> DataFrame:
     """Add ``base_failed``, the ``strictness`` of the row's ``stratum``, its ``failed_rules`` and ``kept``.
 
-    A stratum without a level of its own takes that of the pool, whose key is None. At level 0 only base rules apply.
+    A stratum without a level of its own takes the fallback, whose key is None. At level 0 only base rules apply.
     """
     own = [F.lit(part) for stratum, level in levels.items() if stratum is not None for part in (stratum, level)]
     level = F.try_element_at(F.create_map(*own).cast("map<string,int>"), F.col("stratum"))
@@ -178,7 +178,7 @@ def apply_quality_rules(
     """Measure all documents, calibrate on those with ``labels``, and add the columns of ``measure`` and ``judge``.
 
     Null and empty texts fail the base rules. Rows without an id are judged but never labelled, and a null stratum
-    belongs to the pool. Where the labels certify no level, as when there are none, only the base rules reject.
+    takes the fallback. Where the labels certify no level, as when there are none, only the base rules reject.
     """
     traits = (F.col("doc_id"), F.col(stratum).cast("string").alias("stratum"), F.xxhash64("text").alias("text_hash"))
     texts = keyed_texts(docs, *traits).withColumn("text", F.col("text").cast("string"))

@@ -20,7 +20,8 @@ class RiskLimit:
     """With probability 1 - ``error_chance``, no stratum loses more than ``false_rejection`` of its good documents.
 
     That holds if the good holdout documents are a random sample of the stratum's. The ``max_strata`` largest strata
-    with ``min_good`` of them stand alone. All others, and a null stratum, form a pool for which it holds as a whole.
+    with ``min_good`` of them stand alone. All others, and a null stratum, take a fallback level. That is certified on
+    all labelled documents, so its guarantee is for the corpus as a whole and not for each stratum that takes it.
     """
 
     false_rejection: float = 0.05
@@ -47,25 +48,33 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def certify_levels(tallies: DataFrame, levels: int, limit: RiskLimit = RiskLimit()) -> DataFrame:
-    """Test every level in every stratum, where a null ``stratum`` is the pool.
+    """Test every level in every stratum, and on all documents together for the fallback, whose ``stratum`` is null.
 
     ``tallies`` counts the ``good`` and ``bad`` holdout documents by ``stratum`` and ``rejected_from``, the first level
     that rejects them or null. The result has at most ``levels`` * (``max_strata`` + 1) rows.
     """
     sizes = tallies.where(F.isnotnull("stratum")).groupBy("stratum").agg(F.sum("good").alias("size"))
     alone = sizes.where(F.col("size") >= limit.min_good).orderBy(F.desc("size"), "stratum").limit(limit.max_strata)
-    pooled = tallies.join(alone, "stratum", "left").withColumn("stratum", F.when(F.isnotnull("size"), F.col("stratum")))
+    sized = tallies.join(alone, "stratum", "left")
+    samples = sized.where(F.isnotnull("size")).union(sized.withColumn("stratum", F.lit(None)))
     rejected = F.coalesce(F.col("rejected_from") <= F.col("level"), F.lit(False)).cast("int")
-    by_level = pooled.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels)))).groupBy("stratum", "level")
+    by_level = samples.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels)))).groupBy("stratum", "level")
+    falling_back = F.col("good") * F.isnull("size").cast("int")
     outcomes = by_level.agg(
         F.sum("good").alias("good"),
         F.sum(F.col("good") * rejected).alias("good_rejected"),
         F.sum(F.col("bad") * (1 - rejected)).alias("bad_kept"),
+        F.sum(falling_back).alias("falling_back"),
+        F.sum(falling_back * rejected).alias("lost"),
     )
     tested = outcomes.withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("good"), limit.false_rejection))
     strata = F.count("*").over(Window.partitionBy("level"))
     worst_so_far = F.max("p_value").over(Window.partitionBy("stratum").orderBy("level"))
-    return tested.withColumn("certified", worst_so_far <= limit.error_chance / strata)
+    # Large strata must not outvote the labels of those that take the fallback, where these prove a level too strict.
+    fewer = binomial_cdf(F.col("lost") - 1, F.col("falling_back"), limit.false_rejection)
+    refuted = F.when(F.col("lost") > 0, 1 - fewer < limit.error_chance / strata).otherwise(False)
+    certified = (worst_so_far <= limit.error_chance / strata) & ~refuted
+    return tested.withColumn("certified", certified).drop("falling_back", "lost")
 
 
 def choose_levels(certificates: DataFrame) -> dict[str | None, int]:

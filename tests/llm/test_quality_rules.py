@@ -53,10 +53,27 @@ def test_a_certificate_takes_more_labels_when_there_are_more_strata(spark):
         tallies = [row for name, count in good.items() for row in ((name, None, count, 0), (name, 2, 0, 9))]
         return choose_levels(certify_levels(spark.createDataFrame(tallies, TALLIES), 3, RiskLimit(min_good=50)))
 
-    # Without a false rejection, 0.95 ** n falls below 0.05 at n = 59 and below 0.025 at n = 72.
-    assert chosen(a=58) == {"a": 0}
+    # Without a false rejection, 0.95 ** n falls below 0.05 at n = 59, below 0.05 / 2 at 72 and below 0.05 / 3 at 80.
+    # The fallback counts as a stratum.
+    assert chosen(a=58) == {"a": 0, None: 0}
+    assert chosen(a=29, b=29) == {None: 0}
     assert chosen(a=30, b=29) == {None: 2}
-    assert chosen(a=71, b=72) == {"a": 0, "b": 2}
+    assert chosen(a=71, b=72) == {"a": 0, "b": 0, None: 2}
+    assert chosen(a=79, b=80) == {"a": 0, "b": 2, None: 2}
+
+
+def test_rules_apply_to_null_and_unlabelled_strata_when_all_labelled_ones_stand_alone(spark):
+    rng = random.Random(3)
+    kinds = [("en", " ", 1)] * 150 + [("en", " | ", 0)] * 10 + [(None, " | ", None), ("xx", " | ", None)]
+    rows = [(doc_id, prose(rng, 40).replace(" ", gap), lang, good) for doc_id, (lang, gap, good) in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    judged = apply_quality_rules(docs, docs.select("doc_id", "quality")).where("quality IS NULL")
+    assert {row.lang: row.failed_rules for row in judged.collect()} == {None: ["symbols"], "xx": ["symbols"]}
+
+
+def test_the_fallback_is_no_level_that_the_labels_of_small_strata_refute(spark):
+    tallies = [("a", None, 5_000, 0), ("a", 1, 0, 50), ("a", 2, 0, 50), ("b", 2, 20, 0)]
+    assert choose_levels(certify_levels(spark.createDataFrame(tallies, TALLIES), 3)) == {"a": 2, None: 1}
 
 
 def test_too_strict_levels_are_not_certified_by_luck(spark):
@@ -66,7 +83,7 @@ def test_too_strict_levels_are_not_certified_by_luck(spark):
         drawn = Counter(rng.choices([1, 2, None], [1, 5, 94], k=800))
         tallies += [(str(stratum), level, count, 500 * (level == 2)) for level, count in drawn.items()]
     levels = Counter(choose_levels(certify_levels(spark.createDataFrame(tallies, TALLIES), 2)).values())
-    assert levels == {1: 300}
+    assert levels == {1: 301}
 
 
 def test_each_stratum_gets_the_cutoffs_that_its_labels_allow(spark):
