@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ _END = b""
 # Stands in a sequence of classes for a word that is still to be looked up.
 _PENDING = 255
 _BATCH_BYTES = 4 << 20
+_COUNTED_BYTES = 32 << 20
 _TOKENS_PER_SHARD = 200_000
 _TALLIED_BYTES = 1 << 19
 _LONGEST_SENT_WORD = 64
@@ -75,15 +76,16 @@ def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(bytearray().join(column.to_pylist()), np.uint8), pc.binary_length(column).to_numpy()
 
 
-def _nominate(batches: _Batches, core_words: int) -> Iterator[pa.RecordBatch]:
-    """Each batch's counts of the words that are frequent in it. They only pick the core, which is then counted in full.
-
-    Under Zipf's law the last word of the core is some seven times as frequent as the share demanded here.
-    """
-    for batch in small_batches(batches, _BATCH_BYTES):
-        tokens, _ = _tokens(batch["text"])
-        counted = pa.record_batch(pc.value_counts(tokens).flatten(), ["word", "count"])
-        yield counted.filter(pc.greater(counted["count"], len(tokens) // (100 * core_words)))
+def _count_words(batches: _Batches) -> Iterator[pa.RecordBatch]:
+    """Partial counts of all words. Several batches are counted together, which spares Spark most of the rows."""
+    gathered, size = [], 0
+    for batch in chain(small_batches(batches, _BATCH_BYTES), [None]):
+        if batch is not None:
+            gathered.append(_tokens(batch["text"])[0])
+            size += gathered[-1].nbytes
+        if gathered and (batch is None or size >= _COUNTED_BYTES):
+            yield pa.record_batch(pc.value_counts(pa.chunked_array(gathered)).flatten(), ["word", "count"])
+            gathered, size = [], 0
 
 
 def _most_frequent(counted: DataFrame, most: int) -> pa.RecordBatch:
@@ -178,8 +180,8 @@ def _choose_classes(batches: _Batches, gains: np.ndarray, min_count: int) -> Ite
 
 def learn_vocabulary(training: DataFrame, model: ClassModel = ClassModel()) -> Saved:
     """Every ``word`` of the binary ``text`` column with its ``count`` and ``class``. The empty word ends a text."""
-    nominated = training.mapInArrow(partial(_nominate, core_words=model.core_words), "word binary, count long")
-    counts = save(nominated.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= model.min_count))
+    counted = training.mapInArrow(_count_words, "word binary, count long")
+    counts = save(counted.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= model.min_count))
     frequent = _most_frequent(counts.rows, model.core_words)["word"].cast(pa.binary())
     counts.discard()
 

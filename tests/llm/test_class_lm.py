@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -90,6 +91,19 @@ def test_query_counts_match_brute_force_and_the_model_holds_up_on_held_out_text(
     assert sum(row.score for row in unseen) > 1.01 * sum(row.base_score for row in unseen)
 
 
+def test_the_core_follows_corpus_counts_however_the_input_is_split(spark):
+    # "thin" is the most frequent word of the corpus, but rare within each text.
+    once = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda number: F.concat_ws("_", "id", number))
+    text = F.concat_ws(" ", F.lit("thin"), once, F.when(F.col("id") == 0, "burst " * 5))
+    vocabularies = []
+    for partitions in (1, 6):
+        training = spark.range(0, 6, 1, partitions).select(text.cast("binary").alias("text"))
+        with mock.patch.object(class_lm, "exchange", wraps=exchange) as exchanged:
+            vocabularies.append(sorted(learn_vocabulary(training, ClassModel(classes=4, core_words=1)).rows.collect()))
+        assert exchanged.call_args.args[0][FIXED:].sum(axis=1).tolist() == [6]
+    assert vocabularies[0] == vocabularies[1]
+
+
 def test_without_training_text_all_scores_are_zero(spark):
     scored = score_texts(frame(spark, [(1, "a b"), (2, None)]), F.lit(False)).orderBy("doc_id")
     figures = scored.select("n_tokens", "n_known", "train_tokens", "base_score", "score").collect()
