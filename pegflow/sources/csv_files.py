@@ -6,13 +6,14 @@ import csv
 import io
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from pegflow.functions.amounts import plain_text
 from pegflow.sources import files
 from pegflow.sources.schemas import LONG, RAW_SCHEMAS, REGISTRY, TEXT, schema_of
+from pegflow.sources.scratch import Saved
 
 # RFC 4180 quoting instead of Spark's backslashes, no trimming, and instants in UTC to the microsecond.
 DIALECT = {
@@ -24,6 +25,7 @@ DIALECT = {
     "timeZone": "UTC",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_CELL_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -41,6 +43,36 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return read_csv(spark, path, schema).withColumn("row_no", F.monotonically_increasing_id() + 1)
 
 
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text ``cells`` of each record of an exported file, with ``row_no`` from 0 for the header.
+
+    Tasks read the file in splits. A line ends a record if the quotes up to there are even in number, so a few counts
+    per split tell where in the file's records each split begins, also when cells hold line breaks.
+    """
+    odd = F.regexp_count("value", F.lit('"')) % 2
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line")
+    read = spark.read.text(path, lineSep="\n").select("value", odd.alias("odd"), *place)
+    earlier = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = read.withColumn("flipped", (F.sum("odd").over(earlier) - F.col("odd")) % 2)
+    lines = Saved(flips.withColumns({"lines": F.count("*").over(earlier), "flips": F.sum("flipped").over(earlier)}))
+
+    beginnings, quoted, records = [], False, 0
+    totals = lines.rows.groupBy("split").agg(F.count("*"), F.sum("flipped"), F.sum("odd") % 2 == 1)
+    for split, count, flipped, toggles in sorted(totals.collect()):
+        beginnings.append((split, quoted, records))
+        quoted, records = quoted != toggles, records + (flipped if quoted else count - flipped)
+    offsets = spark.createDataFrame(beginnings, "split long, quoted boolean, records long")
+    begun = F.when(F.col("quoted"), F.col("flips")).otherwise(F.col("lines") - F.col("flips"))
+    by_record = lines.rows.join(offsets, "split").groupBy((F.col("records") + begun - 1).alias("row_no"))
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value"))).value, "\n")
+
+    def unquoted(cell: Column) -> Column:
+        return F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    cells = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return by_record.agg(record.alias("record")).select("row_no", F.transform(cells, unquoted).alias("cells"))
+
+
 def write_csv_folder(frame: DataFrame, folder: str, header: bool = True) -> None:
     """Write a new folder of CSV files, with decimals in plain digits and nulls as empty cells."""
     decimals = {f.name: plain_text(frame[f.name]) for f in frame.schema if isinstance(f.dataType, DecimalType)}
@@ -62,7 +94,8 @@ def write_ordered_csv(frame: DataFrame, path: str) -> None:
         write_csv_folder(frame.toDF(*map(str, range(len(frame.columns)))), drafts.path, header=False)
         names = [name for name in files.list_names(spark, drafts.path) if name.startswith("part-")]
         names.sort(key=lambda name: int(name.split("-")[1]))
-        files.write_text(spark, path, header.getvalue(), [f"{drafts.path}/{name}" for name in names])
+        files.write_text(spark, f"{drafts.path}/header", header.getvalue())
+        drafts.join(["header", *names], path)
     finally:
         drafts.remove()
 

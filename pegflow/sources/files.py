@@ -48,15 +48,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str, followed_by: Sequence[str] = ()) -> None:
-    """Create or replace a UTF-8 file, and append the files ``followed_by``. Readers never see a part of it."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 file. Readers never see a part of it."""
     draft = draft_path(path)
     file_system, hadoop_path = _resolve(spark, draft)
     with closing(file_system.create(hadoop_path, False)) as stream:
         stream.write(bytearray(text.encode("utf-8")))
-        for part in followed_by:
-            with closing(file_system.open(_resolve(spark, part)[1])) as content:
-                content.transferTo(stream)
     publish(spark, draft, path)
 
 
@@ -81,6 +78,12 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         contexts.getFileContext(file_system.getUri(), file_system.getConf()).rename(source, destination, options)
 
 
+def _can_concat(file_system, folder) -> bool:
+    # HDFS refuses inside an encryption zone, where each file has a key of its own.
+    capable = file_system.hasPathCapability(folder, "fs.capability.paths.concat")
+    return capable and not file_system.getFileStatus(folder).isEncrypted()
+
+
 class WorkFolder:
     """A new folder with a random name below ``parent``: the only kind of path this library ever removes."""
 
@@ -88,6 +91,28 @@ class WorkFolder:
         self._spark = spark
         self.path = f"{parent}/{label}-{uuid4().hex}"
 
+    def join(self, names: Sequence[str], path: str) -> None:
+        """Publish these files of the folder, one after the other, as the file ``path``. That may use them up.
+
+        Where the file system can concatenate, it does the work; HDFS then moves no data. Elsewhere they are copied.
+        """
+        spark, draft = self._spark, f"{self.path}/{uuid4().hex}"
+        file_system, joined = _resolve(spark, draft)
+        parts = [_resolve(spark, part)[1] for name in names if size(spark, part := f"{self.path}/{name}")]
+        if parts and _can_concat(file_system, joined.getParent()):
+            path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            sources = spark.sparkContext._gateway.new_array(path_class, len(parts))
+            for number, part in enumerate(parts):
+                sources[number] = part
+            file_system.create(joined, False).close()
+            file_system.concat(joined, sources)
+        else:
+            with closing(file_system.create(joined, False)) as stream:
+                for part in parts:
+                    with closing(file_system.open(part)) as content:
+                        content.transferTo(stream)
+        publish(spark, draft, path)
+
     def remove(self) -> None:
         file_system, hadoop_path = _resolve(self._spark, self.path)
         file_system.delete(hadoop_path, True)
