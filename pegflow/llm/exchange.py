@@ -44,22 +44,30 @@ def exchange(bigrams: np.ndarray, n_classes: int) -> np.ndarray:
         pairs[:, word_class] += before
         pairs[word_class, word_class] += loop
 
-    def gains(after: np.ndarray, before: np.ndarray, loop: float) -> np.ndarray:
-        """What adding a word that is in no class would do for the likelihood, for each class."""
+    def gains(after: np.ndarray, before: np.ndarray, loop: float, exact: bool) -> np.ndarray:
+        """What adding a word that is in no class would do for the likelihood, for each class.
+
+        Unless ``exact``, this is an estimate that leaves the word's neighbours out of the totals of their classes.
+        """
         now, own, lefts, rights = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1), pairs.sum(axis=0)
+        if exact:
+            lefts, rights = lefts + before, rights + after
         grown = (_n_log_n(pairs + after) - now).sum(axis=1) + (_n_log_n(pairs + before[:, None]) - now).sum(axis=0)
         # The row and the column of a class cross in one cell, which takes both additions at once.
         grown += _n_log_n(own + after + before + loop) - _n_log_n(own + after) - _n_log_n(own + before) + now.diagonal()
         grown -= _n_log_n(lefts + after.sum() + loop) - _n_log_n(lefts)
         return grown - _n_log_n(rights + before.sum() + loop) + _n_log_n(rights)
 
-    settled = False
+    settled, exact, visited = False, False, set()
     while not settled:
+        # Estimates can lead in a circle. From then on every move must truly raise the likelihood, so the passes end.
+        exact = exact or classes.tobytes() in visited
+        visited.add(classes.tobytes())
         settled = True
         for word in words[FIXED:]:
             after, before = (np.bincount(classes, counts, n_classes) for counts in (bigrams[word], bigrams[:, word]))
             add(classes[word], -after, -before, -loops[word])
-            gain = gains(after, before, loops[word])
+            gain = gains(after, before, loops[word], exact)
             if gain[best := FIXED + gain[FIXED:].argmax()] > gain[classes[word]] + noise:
                 classes[word], settled = best, False
             add(classes[word], after, before, loops[word])

@@ -39,6 +39,26 @@ def test_exchange_ends_where_no_single_move_helps():
             assert log_likelihood(class_pairs(bigrams, moved, 6)) <= reached + 1e-6
 
 
+@pytest.mark.parametrize(
+    "counts",
+    [
+        [[1, 0, 0, 1], [0, 4, 1, 0], [0, 4, 9, 1], [0, 1, 4, 1]],
+        [[0, 0, 0, 12], [0, 0, 12, 12], [0, 3, 3, 12], [0, 12, 12, 3]],
+    ],
+)
+def test_exchange_does_not_move_words_back_and_forth(counts):
+    bigrams, bincount, steps = np.array(counts), np.bincount, iter(range(100))
+
+    def counted_step(*arguments):
+        assert next(steps, None) is not None, "the exchange does not settle"
+        return bincount(*arguments)
+
+    with mock.patch.object(np, "bincount", counted_step):
+        classes = exchange(bigrams, 4)
+    best = max(log_likelihood(class_pairs(bigrams, np.array([0, 1, 2, last]), 4)) for last in (2, 3))
+    assert log_likelihood(class_pairs(bigrams, classes, 4)) == pytest.approx(best)
+
+
 def test_parts_of_speech_are_learned_and_scores_follow_the_formula(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(class_lm, "_TOKENS_PER_SHARD", 1_500)
     monkeypatch.setattr(class_lm, "_BATCH_BYTES", 2_000)
