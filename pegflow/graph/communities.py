@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pegflow.functions.amounts import or_zero, safe_ratio, total
 from pegflow.graph.contraction import contract, final_groups
 from pegflow.graph.links import Links, mutual_links
+from pegflow.graph.moves import best_moves, bundled
 from pegflow.operators.ranking import rank_every_row
 from pegflow.operators.reshape import stack
-from pegflow.operators.skew import salted_join
+from pegflow.operators.skew import hot_keys, salted_join
 from pegflow.sources.scratch import Saved
 
 log = logging.getLogger(__name__)
@@ -41,23 +42,11 @@ def _nodes(links: Saved) -> tuple[Saved, float]:
     return saved, saved.stats["modularity"]
 
 
-def _move_nodes(ties: Links, members: Saved, total_weight: int, seed: str) -> DataFrame:
+def _move_nodes(ties: Links, tie_count: int, members: Saved, total_weight: int, seed: str) -> DataFrame:
     """One pass: nodes move to the neighbouring community that adds most modularity, and stay on a tie."""
     strengths = members.rows.groupBy("leader").agg(F.sum("strength").alias("group_strength"))
     offers = salted_join(members.rows.select("wallet", "leader"), strengths, ["leader"], at_most=members.count)
-    options = (
-        ties.follow(offers)
-        .groupBy("other", "strength", "leader", "group_strength")
-        .agg(F.sum("weight").alias("weight"), F.max(F.col("wallet") == F.col("other")).alias("is_own"))
-    )
-    strength, is_own = F.col("strength"), F.col("is_own")
-    others = F.col("group_strength") - F.when(is_own, strength).otherwise(0)
-    gain = F.col("weight") - strength / total_weight * others
-    choices = options.groupBy(F.col("other").alias("wallet"), "strength").agg(
-        F.max(F.struct(gain, is_own, "leader"))["leader"].alias("best"),
-        F.max(F.when(is_own, F.col("leader"))).alias("current"),
-        (2 * (F.max(gain) - F.max(F.when(is_own, gain))) / total_weight).alias("prospect"),
-    )
+    choices = best_moves(ties.follow(offers), tie_count, total_weight).withColumnRenamed("node", "wallet")
     may_move = F.pmod(F.xxhash64("wallet", F.lit(seed)), 100) < MOVING_PERCENT
     return choices.select(
         "wallet",
@@ -74,10 +63,10 @@ def _settle(links: Saved, nodes: Saved, depth: int) -> Saved:
     ties = stack([outward, nodes.rows.withColumns({"other": F.col("wallet"), "weight": F.lit(0)})]).select(
         F.col("other").alias("wallet"), F.col("wallet").alias("other"), "weight", "strength"
     )
-    members, total_weight = nodes, nodes.stats["weight"]
-    with Links(ties) as followed:
+    members, total_weight, tie_count = nodes, nodes.stats["weight"], links.count + nodes.count
+    with Links(bundled(ties, hot_keys(links.rows, ["wallet"]))) as followed:
         for number in itertools.count(1):
-            moved = _move_nodes(followed, members, total_weight, f"{depth}.{number}")
+            moved = _move_nodes(followed, tie_count, members, total_weight, f"{depth}.{number}")
             members = members.advance(moved, prospect=total("prospect"))
             if (prospect := members.stats["prospect"]) < TOLERANCE:
                 log.info("Level %d settled after %d passes, with %.5f left to gain", depth, number, prospect)

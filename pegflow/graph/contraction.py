@@ -19,7 +19,8 @@ def contract(links: Saved, level: Saved) -> DataFrame:
     rows, leaders = links.rows, level.rows.select("wallet", "leader")
     for _ in ("wallet", "other"):
         # Replacing the start of every link and turning it around, twice, replaces both of its ends.
-        relabelled = salted_join(rows, leaders, ["wallet"], at_most=links.count)
+        # Links are mutual, so no wallet starts more rows the second time than the first.
+        relabelled = salted_join(rows, leaders, ["wallet"], at_most=links.count, hot_in=links.rows)
         turned = relabelled.groupBy(F.col("other").alias("wallet"), F.col("leader").alias("other"))
         rows = turned.agg(F.sum("weight").alias("weight"))
     return rows

@@ -97,15 +97,21 @@ def replicate(lookup: DataFrame, keys: Sequence[str], hot: DataFrame, salt: str
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", at_most: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of ``facts`` with a lookup of any size that has few rows per key.
 
     Callers that know ``facts`` to have ``at_most`` so many rows spare a small input the search for hot keys.
+    That search computes ``facts`` a second time, unless cheaper rows that its keys are ``hot_in`` too are given.
     """
     if at_most is not None and at_most <= rows_per_piece(facts.sparkSession):
         return facts.join(lookup, list(keys), how)
-    return _join_in_pieces(facts, lookup, keys, how, hot_keys(facts, keys))
+    return _join_in_pieces(facts, lookup, keys, how, hot_keys(facts if hot_in is None else hot_in, keys))
 
 
 def counted_join(facts: DataFrame, totals: DataFrame, keys: Sequence[str], rows: str, how: str = "inner") -> DataFrame:
