@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pegflow.config import Load, epoch_micros, start_of_day
 from pegflow.defaults import LOADS
 from pegflow.functions.amounts import exact_difference, or_zero, total
+from pegflow.functions.packing import packed, unpacked
 from pegflow.jobs.warehouse import Warehouse, arrival_mark
 from pegflow.operators import marts
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.holdings import HOLDING
-from pegflow.operators.reshape import among, stack, unseen
+from pegflow.operators.reshape import among, few_values, stack, unseen
 from pegflow.operators.transfers import distinct_endpoints, wallet_legs
 from pegflow.plans.ledger import Ledger
-from pegflow.sources.schemas import FLOWS, FLOWS_KEY, MART_SCHEMAS, WALLETS, WALLETS_KEY
+from pegflow.sources.schemas import ASSET, FLOWS, FLOWS_KEY, MART_SCHEMAS, WALLETS, WALLETS_KEY
 from pegflow.sources.scratch import Saved, target_or_new
 from pegflow.sources.tables import Table
 
@@ -87,43 +88,66 @@ class DailyFlowsUpdater:
 class WalletActivityUpdater:
     """Maintains the wallet mart in ``target``. A load rewrites only the wallets that gain or lose a transfer.
 
-    The state has one row per wallet, day and load, however busy the wallet is. A transaction counts on the last day
-    on which it was seen, so that it expires exactly when its last transfer does.
+    ``days`` has one row per wallet, day and load, however busy the wallet is. A transaction counts on the last day on
+    which it was seen, so that it expires exactly when its last transfer does; ``state`` holds these sightings. Both
+    keep addresses and hashes packed. They file a load under its last day, which takes no shuffle, so readers skip
+    its expired rows until all of them can be dropped.
     """
 
     def __init__(self, spark: SparkSession, target: str, accounts: DataFrame):
-        self.accounts = accounts
+        self.accounts = packed(accounts, "address")
         self.mart = Table(spark, f"{target}/{WALLETS}", sort_by="first_seen_at")
-        self.state = Table(spark, f"{target}/{WALLETS}_days", partition_by="block_date", sort_by="wallet_address")
-        self.hashes = Table(spark, f"{target}/{WALLETS}_hashes", partition_by="block_date", sort_by="transaction_hash")
+        self.state = Table(spark, f"{target}/{WALLETS}_counted", partition_by="last_day", sort_by="transaction_hash")
+        self.days = Table(spark, f"{target}/{WALLETS}_daily", partition_by="last_day", sort_by="wallet_address")
 
     def apply(self, load: int, tracked: DataFrame, start: date, note: dict | None = None) -> None:
         """Take in a load of tracked transfers, and stop counting those before ``start``."""
         if self.mart.has_load(load):
             return
         afresh = not self.mart.exists() or bool(note and note["since"] is None)
-        legs = wallet_legs(tracked.where(F.col("block_date") >= start))
-        later = Saved(self._later_sightings(legs, start, afresh))
-        days = self._daily_changes(legs, later.rows).withColumn("load_no", F.lit(load).cast("long"))
-        self.state.append(days, load, _outdated_days(self.state, start, afresh), note)
-        self.hashes.append(later.rows.drop("counted_on"), load, _outdated_days(self.hashes, start, afresh))
-        later.discard()
+        current = tracked.where(F.col("block_date") >= start)
+        last_day = current.agg(F.max("block_date")).first()[0] or start
+
+        def record(table: Table, rows: DataFrame) -> None:
+            marked = rows.withColumns({"load_no": F.lit(load).cast("long"), "last_day": F.lit(last_day)})
+            table.append(marked, load, _outdated_days(table, start, afresh), note, gathered=True)
+
+        legs = packed(wallet_legs(packed(current, "transaction_hash")), "wallet_address")
+        record(self.state, self._later_sightings(legs, start, afresh))
+        record(self.days, self._daily_changes(legs, self.state.read().where(F.col("load_no") == load)))
+        days = self.days.read().where(F.col("block_date") >= start)
         if afresh:
-            self.mart.replace(self._rows(self.state.read(), self.accounts), load, note)
+            self.mart.replace(self._rows(days, self.accounts), load, note)
             return
-        lost = self.mart.read().where(F.col("first_seen_at") < start_of_day(start))
-        changed = Saved(stack(rows.select(*HOLDING) for rows in (legs, lost)).distinct())
-        days = among(self.state.read(), changed.rows, "wallet_address").join(changed.rows, HOLDING, "left_semi")
+        changed = Saved(self._changed_wallets(legs, start))
+        lost = unpacked(changed.rows.select("wallet_address", F.inline("expiring")), "wallet_address")
         accounts = among(self.accounts, changed.rows.withColumnRenamed("wallet_address", "address"), "address")
-        self.mart.merge(self._rows(days, accounts), WALLETS_KEY, lost, load, note)
+        self.mart.merge(self._rows(self._days_of(changed.rows, days), accounts), WALLETS_KEY, lost, load, note)
         changed.discard()
 
+    def _changed_wallets(self, legs: DataFrame, start: date) -> DataFrame:
+        """Wallets with the ``symbols`` in which they gain or lose transfers, and the assets with ``expiring`` ones."""
+        lost = packed(self.mart.read().where(F.col("first_seen_at") < start_of_day(start)), "wallet_address")
+        changes = stack([legs.select(*HOLDING), lost.select(*HOLDING, F.struct(*ASSET).alias("expiring"))])
+        return changes.groupBy("wallet_address").agg(
+            F.collect_set("asset_symbol").alias("symbols"), F.collect_set("expiring").alias("expiring")
+        )
+
+    @staticmethod
+    def _days_of(changed: DataFrame, days: DataFrame) -> DataFrame:
+        """The days of the changed holdings. Joining on the wallet alone leaves them partitioned for ``_rows``."""
+        wallet = F.col("wallet_address")
+        if (named := few_values(changed, "wallet_address")) is not None:
+            days = days.where(wallet.isin(named))
+        same_holding = (wallet == F.col("changed")) & F.array_contains("symbols", F.col("asset_symbol"))
+        return days.join(changed.select(wallet.alias("changed"), "symbols"), same_holding, "left_semi")
+
     def _later_sightings(self, legs: DataFrame, start: date, afresh: bool) -> DataFrame:
         """The transactions of wallets that are new, or seen after the day that they are ``counted_on``."""
         keys = [*WALLETS_KEY, "transaction_hash"]
         arrived = legs.dropna(subset="transaction_hash").select(*keys, "block_date")
-        known = arrived.limit(0) if afresh else among(self.hashes.read(), arrived, "transaction_hash")
-        counted = known.where(F.col("block_date") >= start).withColumnRenamed("block_date", "counted_on")
+        known = arrived.limit(0) if afresh else among(self.state.read(), arrived, "transaction_hash")
+        counted = known.where(F.col("block_date") >= start).select(*keys, F.col("block_date").alias("counted_on"))
         both = stack([arrived, counted]).groupBy(*keys)
         latest = both.agg(F.max("block_date").alias("block_date"), F.max("counted_on").alias("counted_on"))
         return latest.where("counted_on IS NULL OR block_date > counted_on")
@@ -140,7 +164,8 @@ class WalletActivityUpdater:
 
     @staticmethod
     def _rows(days: DataFrame, accounts: DataFrame) -> DataFrame:
-        rollup = days.groupBy(*WALLETS_KEY).agg(
+        # A wallet has few rows, so one shuffle can serve the sums, the count of days and the join with the accounts.
+        rollup = days.repartition("wallet_address").groupBy(*WALLETS_KEY).agg(
             F.min("first_seen_at").alias("first_seen_at"),
             F.max("last_seen_at").alias("last_seen_at"),
             total("transactions").alias("transaction_count"),
@@ -150,7 +175,8 @@ class WalletActivityUpdater:
             F.count_distinct("block_date").alias("active_days"),
             F.max("load_no").alias("last_load_no"),
         )
-        return attach_contract_flag(rollup, accounts).select(*MART_SCHEMAS[WALLETS].names, "last_load_no")
+        flagged = unpacked(attach_contract_flag(rollup, accounts), "wallet_address")
+        return flagged.select(*MART_SCHEMAS[WALLETS].names, "last_load_no")
 
 
 Updater = DailyFlowsUpdater | WalletActivityUpdater
@@ -161,7 +187,7 @@ def _bounds(updater: Updater, ledger: Ledger, load: Load) -> dict:
 
     A mart records these with its rows. A load goes on where the last one ended, so an overlap counts once and a gap
     is refused. It starts afresh, with all rows so far, if it has no ``since``, if the mart was built rather than
-    loaded, or if the registry has changed or the lookback grown.
+    loaded or lacks its state, or if the registry has changed or the lookback grown.
     """
     if updater.state.has_load(load.number):
         return updater.state.note
@@ -169,7 +195,7 @@ def _bounds(updater: Updater, ledger: Ledger, load: Load) -> dict:
     registry = str(ledger.assets.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()[0])
     before = epoch_micros(load.before) if load.before else ledger.raw("token_transfers").agg(arrival_mark()).first()[0]
     reached = (last.get("before") if load.since else None) or 0
-    continues = load.since and last.get("registry") == registry and last["start"] <= start
+    continues = load.since and updater.state.exists() and last.get("registry") == registry and last["start"] <= start
     if continues and epoch_micros(load.since) > reached:
         skipped = _arrivals(ledger, reached, epoch_micros(load.since))
         if not skipped.isEmpty():
@@ -188,7 +214,7 @@ def _apply_loads(warehouse: Warehouse, source: str, loads: Sequence[Load], *upda
         ledger = warehouse.ledger(source, load.window)
         for updater in (updater for updater in updaters if not updater.mart.has_load(load.number)):
             bounds = _bounds(updater, ledger, load)
-            tracked = Saved(ledger.track(_arrivals(ledger, bounds["since"], bounds["before"])))
+            tracked = Saved(ledger.track(_arrivals(ledger, bounds["since"], bounds["before"])), compact=True)
             updater.apply(load.number, tracked.rows, date.fromisoformat(bounds["start"]), bounds)
             tracked.discard()
     warehouse.refresh_views()

@@ -12,6 +12,8 @@ from pegflow.functions.amounts import or_zero
 
 # Up to so many values are looked up by name, which lets the Parquet reader skip the pages that lack them.
 MAX_NAMED_VALUES = 200
+# So many rows nearly always show whether there are more values than that, without a shuffle.
+_FIRST_ROWS = 5_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,14 +36,24 @@ def within_range_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(lowest, highest))
 
 
+def few_values(rows: DataFrame, key: str) -> list | None:
+    """The distinct values of ``key`` if they are few enough to be looked up by name, else ``None``."""
+    values = rows.select(key)
+    first = values.take(_FIRST_ROWS)
+    named = list({repr(value): value for (value,) in first}.values())
+    if len(first) == _FIRST_ROWS and len(named) <= MAX_NAMED_VALUES:
+        named = [value for (value,) in values.distinct().take(MAX_NAMED_VALUES + 1)]
+    return named if len(named) <= MAX_NAMED_VALUES else None
+
+
 def among(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose text ``key``, null included, occurs in ``rows``.
+    """The stored rows whose ``key``, null included, occurs in ``rows``.
 
     A few values are looked up by name. More need a scan, and a shuffle only if they are too many to broadcast.
     """
-    wanted = rows.select(F.col(key).alias("_wanted")).distinct()
-    named = [value for (value,) in wanted.take(MAX_NAMED_VALUES + 1)]
-    if len(named) > MAX_NAMED_VALUES:
+    named = few_values(rows, key)
+    if named is None:
+        wanted = rows.select(F.col(key).alias("_wanted")).distinct()
         return stored.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
     listed = F.col(key).isin([value for value in named if value is not None])
     return stored.where(listed | F.isnull(key) if None in named else listed)

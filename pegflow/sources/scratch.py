@@ -13,6 +13,9 @@ from pegflow.sources.files import WorkFolder
 # A session's checkpoint folder cannot be set once it runs, so on a single machine this variable may name one instead.
 LOCAL_FOLDER_VARIABLE = "PEGFLOW_LOCAL_SCRATCH"
 
+# Unlike the default codec, this one halves hex digits.
+COMPACT_CODEC = "zstd"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. The library never picks one, and a cluster never gets a machine's own."""
@@ -33,14 +36,15 @@ class Saved:
     """An intermediate result, computed once and written to the shared folder.
 
     This cuts lineage as ``checkpoint()`` does. It also gives the optimizer the true size of the rows, whereas
-    a checkpoint inherits an estimate that multiplies with every join of a loop.
+    a checkpoint inherits an estimate that multiplies with every join of a loop. Rows that are mostly hashes and
+    addresses are worth saving ``compact``.
     """
 
-    def __init__(self, frame: DataFrame, **aggregates: Column):
+    def __init__(self, frame: DataFrame, *, compact: bool = False, **aggregates: Column):
         spark = frame.sparkSession
         self._aggregates = {"count": F.count("*"), **aggregates}
         self._folder = WorkFolder(spark, shared_root(spark), "step")
-        frame.write.parquet(self._folder.path)
+        frame.write.parquet(self._folder.path, compression=COMPACT_CODEC if compact else None)
         self.rows = spark.read.schema(frame.schema).parquet(self._folder.path)
 
     @cached_property

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pegflow.sources import files
 from pegflow.sources.schemas import FLAG, LONG, schema_of
-from pegflow.sources.scratch import target_or_new
+from pegflow.sources.scratch import COMPACT_CODEC, target_or_new
 
 # A partition written in this many pieces is rewritten as one, which keeps reads of a long-lived table cheap.
 MAX_PIECES = 16
@@ -112,13 +112,18 @@ class Table:
         self._commit(frame.schema, self._pieces_without(drop) | self._write(frame), note=note)
 
     def append(
-        self, frame: DataFrame, load: int | None = None, drop: Collection[str] = (), note: dict | None = None
+        self,
+        frame: DataFrame,
+        load: int | None = None,
+        drop: Collection[str] = (),
+        note: dict | None = None,
+        gathered: bool = False,
     ) -> None:
-        """Let go of the partitions in ``drop``, and add rows."""
+        """Let go of the partitions in ``drop``, and add rows. Those ``gathered`` by partition are not shuffled."""
         if self.has_load(load):
             return
         pieces = self._pieces_without(drop)
-        for value, added in self._write(frame).items():
+        for value, added in self._write(frame, gathered).items():
             pieces[value] = pieces.get(value, []) + added
         self._commit(frame.schema, pieces, load, note)
         if crowded := [value for value, folders in pieces.items() if len(folders) >= MAX_PIECES]:
@@ -196,16 +201,17 @@ class Table:
     def _size(self, piece: str) -> int:
         return files.size(self.spark, f"{self.path}/{piece}")
 
-    def _write(self, frame: DataFrame) -> dict[str, list[str]]:
+    def _write(self, frame: DataFrame, gathered: bool = False) -> dict[str, list[str]]:
         path = files.WorkFolder(self.spark, f"{self.path}/data", "write").path
         piece, split_by, options = path.removeprefix(f"{self.path}/"), [], {}
         if self.partition_by:
+            frame, split_by = frame.withColumn("part", F.col(self.partition_by)), ["part"]
             # Rebalancing gathers each partition into few files, yet splits one that is too large for a task.
-            frame, split_by = frame.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part"), ["part"]
+            frame = frame if gathered else frame.hint("rebalance", "part")
         if self.sort_by:
             frame = frame.sortWithinPartitions(*split_by, self.sort_by)
             options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE}
-        frame.write.options(**options).partitionBy(*split_by).parquet(path)
+        frame.write.options(**options).partitionBy(*split_by).parquet(path, compression=COMPACT_CODEC)
         if not self.partition_by:
             return {_UNPARTITIONED: [piece]}
         names = [name for name in files.list_names(self.spark, path) if name.startswith("part=")]

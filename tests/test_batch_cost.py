@@ -1,4 +1,4 @@
-"""What a five-row batch costs a large stored table, counted from Spark's own task metrics."""
+"""What whole loads cost, and a five-row batch into a large stored table, counted from Spark's own task metrics."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from tests.ledgers import address, deliver, march, transfer
 
 
 def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """The rows that the stages of an action ``read``, ``shuffled`` and ``wrote``."""
+    """The rows that the stages of an action ``read``, ``shuffled`` and ``wrote``, and the ``bytes`` put on disk."""
     context = spark.sparkContext._jsc.sc()
 
     def stages():
@@ -32,6 +32,7 @@ def rows_moved(spark: SparkSession, action: Callable[[], object]) -> Counter:
     newest_first = stages()
     while (stage := newest_first.next()).stageId() > last:
         moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+        moved.update(bytes=stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes())
     return moved
 
 
@@ -64,3 +65,13 @@ def test_a_small_load_is_cheap(spark, growing, tmp_path, target):
     moved = rows_moved(spark, lambda: incremental_wallet_activity(spark, str(tmp_path), target, loads))
     # The accounts, which the source does not sort, are still scanned once.
     assert moved["read"] < 25_000 and moved["shuffled"] < 500 and 0 < moved["wrote"] < 100, moved
+
+
+def bytes_per_transfer(spark: SparkSession, source: str, action: Callable[[], object]) -> float:
+    transfers = spark.read.parquet(f"{source}/token_transfers.parquet").count()
+    return rows_moved(spark, action)["bytes"] / transfers
+
+
+def test_wallet_loads_put_little_on_disk(spark, large_source, target):
+    cost = bytes_per_transfer(spark, large_source, lambda: incremental_wallet_activity(spark, large_source, target))
+    assert cost < 550
