@@ -21,11 +21,11 @@ from pegflow.jobs.warehouse import Warehouse, arrival_mark
 from pegflow.operators import marts
 from pegflow.operators.accounts import attach_contract_flag
 from pegflow.operators.holdings import HOLDING
-from pegflow.operators.reshape import among, few_values, stack, unseen
-from pegflow.operators.transfers import distinct_endpoints, wallet_legs
+from pegflow.operators.reshape import among, few_values, stack
+from pegflow.operators.transfers import wallet_legs
 from pegflow.plans.ledger import Ledger
 from pegflow.sources.schemas import ASSET, FLOWS, FLOWS_KEY, MART_SCHEMAS, WALLETS, WALLETS_KEY
-from pegflow.sources.scratch import Saved, target_or_new
+from pegflow.sources.scratch import Saved, discard, target_or_new
 from pegflow.sources.tables import Table
 
 _DAY_AND_SYMBOL = ["block_date", "asset_symbol"]
@@ -49,10 +49,14 @@ class DailyFlowsUpdater:
         afresh = not self.mart.exists() or bool(note and note["since"] is None)
         current = tracked.where(F.col("block_date") >= start)
         hashes = current.select(*FLOWS_KEY, F.col("transaction_hash").alias("member"), F.lit(False).alias("is_wallet"))
-        wallets = distinct_endpoints(current, _DAY_AND_SYMBOL).toDF(*_DAY_AND_SYMBOL, "member")
+        wallets = wallet_legs(current).select(*_DAY_AND_SYMBOL, F.col("wallet_address").alias("member"))
         members = stack([hashes.dropna(subset="member"), wallets.withColumn("is_wallet", F.lit(True))])
-        new = members.distinct() if afresh else unseen(members, self.state.read_near(current), "member")
-        self.state.append(new.withColumn("load_no", F.lit(load)), load, _outdated_days(self.state, start, afresh), note)
+        new = packed(members, "member").distinct()
+        if not afresh:
+            known = among(self.state.read_near(current), members, "member")
+            new = new.subtract(packed(known, "member").select(*new.columns))
+        by_day = unpacked(new.hint("rebalance", "block_date"), "member").withColumn("load_no", F.lit(load))
+        self.state.append(by_day, load, _outdated_days(self.state, start, afresh), note, gathered=True)
 
         counted = self.state.read_near(current).where(F.col("load_no") == load)
         rows = self._added_up(self.mart.read().limit(0) if afresh else self.mart.read(), current, counted)
@@ -212,11 +216,14 @@ def _arrivals(ledger: Ledger, since: int | None, before: int) -> DataFrame:
 def _apply_loads(warehouse: Warehouse, source: str, loads: Sequence[Load], *updaters: Updater) -> None:
     for load in loads:
         ledger = warehouse.ledger(source, load.window)
+        tracked: dict[tuple[int | None, int], Saved] = {}
         for updater in (updater for updater in updaters if not updater.mart.has_load(load.number)):
             bounds = _bounds(updater, ledger, load)
-            tracked = Saved(ledger.track(_arrivals(ledger, bounds["since"], bounds["before"])), compact=True)
-            updater.apply(load.number, tracked.rows, date.fromisoformat(bounds["start"]), bounds)
-            tracked.discard()
+            if (span := (bounds["since"], bounds["before"])) not in tracked:
+                arrived = ledger.track(_arrivals(ledger, *span))
+                tracked[span] = Saved(arrived.drop("event_index", "block_number"), compact=True)
+            updater.apply(load.number, tracked[span].rows, date.fromisoformat(bounds["start"]), bounds)
+        discard(*tracked.values())
     warehouse.refresh_views()
 
 

@@ -163,9 +163,10 @@ def replace_marts(ledger: Ledger, target: str) -> Marts:
 
     def from_transfers() -> Saved:
         needed = ledger.track(ledger.raw("token_transfers"), keep=("ingested_at",)).drop("event_index", "block_number")
-        tracked = Saved(needed, before=arrival_mark(), span=F.date_diff(F.max("block_date"), F.min("block_date")))
+        span = F.date_diff(F.max("block_date"), F.min("block_date"))
+        tracked = Saved(needed, compact=True, before=arrival_mark(), span=span)
         short_span, before = (tracked.stats["span"] or 0) < SHORT_SPAN_DAYS, tracked.stats["before"]
-        wallets = marts.stablecoin_wallet_activity(tracked.rows, ledger.accounts, short_span)
+        wallets = marts.screened_wallet_activity(tracked.rows, ledger.accounts, short_span)
         *_, daily_totals = together(
             ledger.spark,
             partial(replace, WALLETS, wallets, before=before),

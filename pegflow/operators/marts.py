@@ -1,7 +1,8 @@
 """The four marts: network activity, asset flows, share of the network, and wallet activity.
 
 Marts keep nulls where a figure is unknown; only reports read them as 0. Aggregation comes before joining,
-so a busy wallet or a flood of redelivered rows collapses instead of piling up in one task.
+so a busy wallet or a flood of redelivered rows collapses instead of piling up in one task. Hashes and addresses
+are most of what is shuffled, so they travel packed.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pegflow.functions.addresses import is_burn, is_mint
 from pegflow.functions.amounts import WEI_PER_GWEI, exact_difference, fee_wei, safe_ratio, total, wei_to_eth
 from pegflow.functions.dates import distinct_days
+from pegflow.functions.packing import packed, unpacked
 from pegflow.operators.accounts import attach_contract_flag
-from pegflow.operators.skew import screen, with_copies
-from pegflow.operators.transfers import distinct_endpoints, wallet_legs
+from pegflow.operators.skew import may_be_hot, screen, with_copies
+from pegflow.operators.transfers import wallet_legs
 from pegflow.sources.schemas import (
     FLOWS,
     FLOWS_KEY,
@@ -55,6 +57,7 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
     so the join never grows, however often something was delivered.
     """
     blocks = screen("block_number", transactions)
+    transactions, receipts = packed(transactions, "transaction_hash"), packed(receipts, "transaction_hash")
     outcomes = (
         receipts.where(F.col("block_number").between(blocks.lowest, blocks.highest))
         .groupBy(*TRANSACTION_KEY)
@@ -81,7 +84,7 @@ def daily_transaction_stats(transactions: DataFrame, receipts: DataFrame) -> Dat
 
 def daily_address_stats(transactions: DataFrame) -> DataFrame:
     """Distinct signers and called accounts per day. Kept apart so that addresses stay out of the receipt join."""
-    return transactions.groupBy("block_date").agg(
+    return packed(transactions, "from_address", "to_address").groupBy("block_date").agg(
         F.count_distinct("from_address").alias("active_senders"),
         F.count_distinct("to_address").alias("active_receivers"),
     )
@@ -106,7 +109,8 @@ def daily_network_activity(transactions: DataFrame, receipts: DataFrame, blocks:
 
 def active_wallets(tracked: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The exact number of wallets per value of ``keys``. A group without any wallet has no row."""
-    return distinct_endpoints(tracked, keys).groupBy(*keys).agg(F.count("*").alias(name))
+    endpoints = packed(wallet_legs(tracked).select(*keys, "wallet_address"), "wallet_address")
+    return endpoints.distinct().groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def flow_sums() -> dict[str, Column]:
@@ -129,7 +133,8 @@ def stablecoin_daily_flows(tracked: DataFrame) -> DataFrame:
     day_and_symbol = ["block_date", "asset_symbol"]
     sums = [figure.alias(name) for name, figure in flow_sums().items()]
     return (
-        tracked.groupBy(*FLOWS_KEY)
+        packed(tracked, "transaction_hash")
+        .groupBy(*FLOWS_KEY)
         .agg(F.count_distinct("transaction_hash").alias("transaction_count"), *sums)
         .withColumn("net_issuance", exact_difference("minted_quantity", "burned_quantity"))
         .join(active_wallets(tracked, day_and_symbol, "active_wallet_count"), day_and_symbol, "left")
@@ -139,7 +144,7 @@ def stablecoin_daily_flows(tracked: DataFrame) -> DataFrame:
 
 def tracked_daily_totals(tracked: DataFrame) -> DataFrame:
     """Daily activity across all assets. Its distinct counts cannot be added up from the flows mart."""
-    totals = tracked.groupBy("block_date").agg(
+    totals = packed(tracked, "transaction_hash").groupBy("block_date").agg(
         F.count("*").alias("stablecoin_transfer_count"),
         F.count_distinct("transaction_hash").alias("stablecoin_transaction_count"),
         F.sum("amount").alias("stablecoin_quantity_transferred"),
@@ -180,7 +185,23 @@ def wallet_rollup(legs: DataFrame, short_span: bool = False) -> DataFrame:
     )
 
 
+def _wallet_rows(packed_legs: DataFrame, accounts: DataFrame, short_span: bool) -> DataFrame:
+    flagged = attach_contract_flag(wallet_rollup(packed_legs, short_span=short_span), packed(accounts, "address"))
+    return unpacked(flagged, "wallet_address").select(*MART_SCHEMAS[WALLETS].names)
+
+
 def stablecoin_wallet_activity(tracked: DataFrame, accounts: DataFrame, short_span: bool = False) -> DataFrame:
     """The wallet mart. Net flow covers the given transfers only, so under a lookback it is not a balance."""
-    flagged = attach_contract_flag(wallet_rollup(wallet_legs(tracked), short_span=short_span), accounts)
-    return flagged.select(*MART_SCHEMAS[WALLETS].names)
+    legs = packed(wallet_legs(packed(tracked, "transaction_hash")), "wallet_address")
+    return _wallet_rows(legs, accounts, short_span)
+
+
+def screened_wallet_activity(tracked: DataFrame, accounts: DataFrame, short_span: bool = False) -> DataFrame:
+    """The wallet mart with less shuffling, from transfers that are cheap to scan several times.
+
+    Only the legs of busy wallets need reducing step by step. One shuffle by wallet serves all steps for the others.
+    """
+    legs, keys = wallet_legs(tracked), ("wallet_address", "transaction_hash")
+    is_busy = may_be_hot(legs, "wallet_address")
+    busy, quiet = packed(legs.where(is_busy), *keys), packed(legs.where(~is_busy), *keys).repartition("wallet_address")
+    return _wallet_rows(quiet, accounts, short_span).union(_wallet_rows(busy, accounts, short_span))

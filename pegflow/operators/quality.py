@@ -7,8 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pegflow.functions.amounts import total
+from pegflow.functions.packing import packed
 from pegflow.operators.reshape import stack
 from pegflow.sources.schemas import FLOWS, NETWORK, REGISTRY, SHARE, WALLETS
 
@@ -38,6 +40,8 @@ def check_relation(relation: DataFrame, expectation: Expectation) -> DataFrame:
     """Run a relation's checks in one pass: null rows per column, and key values that occur more than once."""
     key = expectation.key
     columns = [key, *expectation.required] if key else list(expectation.required)
+    if key and relation.select(key).schema[0].dataType == StringType():
+        relation = packed(relation, key)
     groups = relation.groupBy([key] if key else []).agg(
         F.count("*").alias("rows"), *[F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in columns]
     )

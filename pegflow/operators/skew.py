@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -54,6 +54,14 @@ def looks_flooded(key: str, *sides: DataFrame) -> bool:
     return screen(key, *sides).flooded
 
 
+def may_be_hot(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for every hot value of ``key``, and for the few others that share its hash bucket."""
+    bucket = F.pmod(F.xxhash64(key), _SCREENING_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = rows_per_piece(rows.sparkSession) + 2 * sum(sizes.values()) / _SCREENING_BUCKETS
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def with_copies(rows: DataFrame, collapse: bool = True) -> DataFrame:
     """Weigh rows by their number of ``copies``. Without a flood, collapsing equal rows may not be worth its shuffle."""
     if collapse:

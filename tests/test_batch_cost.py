@@ -12,8 +12,9 @@ from pyspark.sql import SparkSession
 
 from pegflow.catalog import QUERIES
 from pegflow.config import Load
-from pegflow.defaults import WINDOW
-from pegflow.jobs.incremental import incremental_wallet_activity
+from pegflow.defaults import LOADS, WINDOW
+from pegflow.jobs.incremental import incremental_wallet_activity, update_marts
+from pegflow.jobs.warehouse import build
 from pegflow.sources import tables
 from tests.ledgers import address, deliver, march, transfer
 
@@ -75,3 +76,11 @@ def bytes_per_transfer(spark: SparkSession, source: str, action: Callable[[], ob
 def test_wallet_loads_put_little_on_disk(spark, large_source, target):
     cost = bytes_per_transfer(spark, large_source, lambda: incremental_wallet_activity(spark, large_source, target))
     assert cost < 550
+
+
+def test_a_build_and_an_update_put_little_on_disk(spark, large_source, target):
+    def build_and_update() -> None:
+        build(spark, large_source, target, WINDOW, ingested_before=LOADS[-1].since)
+        update_marts(spark, large_source, target, LOADS[-1])
+
+    assert bytes_per_transfer(spark, large_source, build_and_update) < 700

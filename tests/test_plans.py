@@ -10,8 +10,9 @@ from pegflow.catalog import QUERIES
 from pegflow.defaults import WINDOW
 from pegflow.functions.dates import utc_date
 from pegflow.graph.links import Links
-from pegflow.operators import skew
+from pegflow.operators import marts, skew
 from pegflow.operators.ranking import rank_every_row
+from pegflow.operators.transfers import wallet_legs
 from pegflow.plans.ledger import Ledger
 from tests.comparison import assert_same_rows, rows, stated
 from tests.ledgers import address, transfer, write_ledger
@@ -76,6 +77,17 @@ def test_active_days_use_one_bit_each_only_while_they_fit(spark, tmp_path, plan,
     assert rows(wallets.select("active_days")) == [(last_day,)]
 
 
+def test_busy_and_quiet_wallets_together_make_the_whole_mart(spark, small_source):
+    ledger = Ledger(spark, small_source, WINDOW)
+    legs = wallet_legs(ledger.tracked)
+    with session_settings(spark, {skew.ROWS_PER_PIECE_SETTING: "10"}):
+        quiet = legs.where(~skew.may_be_hot(legs, "wallet_address"))
+        mart = marts.screened_wallet_activity(ledger.tracked, ledger.accounts)
+    assert 0 < quiet.count() < legs.count()
+    assert quiet.groupBy("wallet_address").count().where("count > 10").isEmpty()
+    assert_same_rows(mart, stated("stablecoin_wallet_activity", small_source))
+
+
 def test_a_source_partitioned_by_date_is_pruned_and_streamed(spark, small_source, tmp_path, plan):
     ledger = Ledger(spark, small_source)
     ledger.registry.write.parquet(f"{tmp_path}/monitored_assets.parquet")
